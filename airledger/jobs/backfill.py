@@ -66,9 +66,13 @@ def backfill_estimates(store: Store, max_gap_days: int = gaps.MAX_GAP_DAYS) -> i
     with store.transaction():
         daily = store.read(DAILY)
         inserted = store.write(DAILY, gaps.new_estimates(daily, max_gap_days))
-        store.publish(SKIPPED_GAPS, gaps.gap_spans(daily, max_gap_days).where(~F.col("fillable")))
-        report = store.publish(INTERPOLATION_REPORT, gaps.insertion_report(store.read(LOCATIONS), daily, inserted))
-    total, too_short = report.agg(F.max("inserted"), F.count_if("too_few")).first()
+        report, _ = store.publish_all(
+            {
+                INTERPOLATION_REPORT: gaps.insertion_report(store.read(LOCATIONS), daily, inserted),
+                SKIPPED_GAPS: gaps.gap_spans(daily, max_gap_days).where(~F.col("fillable")),
+            }
+        )
+    total, too_short = report.agg(F.max_by("inserted", "is_total"), F.count_if("too_few")).first()
     log.info("estimates: %d inserted; %d locations have too few real rows", total, too_short)
     return total
 

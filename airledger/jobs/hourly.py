@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import epoch_hour, hour_end, utc_date
@@ -87,7 +86,7 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
         transitions = checkpointed(alerts.replay(scored, store.read(ALERT_STATE), threshold, "hour", blocks=1))
         return store.write_all(
             {
-                FORECASTS: changed_forecasts(store, scored, "run_at"),
+                FORECASTS: changed_forecasts(store, scored),
                 OUTBOX: alerts.notifications(transitions, threshold),
                 ALERT_STATE: alerts.state_after(alerts.last_transitions(transitions, "run_at")),
             }

@@ -19,7 +19,7 @@ from airledger.jobs.train import load_active_model
 from airledger.models.baseline import BaselineModel
 from airledger.models.regression import FOREST, FeatureModel
 from airledger.operators import alerts, forecasts
-from airledger.operators.calendar import DayRange, days_touched
+from airledger.operators.calendar import DayRange, days_touched, days_touched_by_each
 from airledger.operators.daily import staleness
 from airledger.operators.locations import with_names
 from airledger.operators.readings import accepted, rejected
@@ -61,7 +61,7 @@ def forecast_and_notify(
         entries = ALERT_LOG.conform(alerts.log_entries(run, threshold)).unionByName(warning)
         store.write_all(
             {
-                FORECASTS: changed_forecasts(store, run, "run_at"),
+                FORECASTS: changed_forecasts(store, run),
                 ALERT_LOG: store.absent(ALERT_LOG, entries, [DayRange(run_at.date(), run_at.date())]),
                 OUTBOX: alerts.notifications(run, threshold),
             }
@@ -70,10 +70,10 @@ def forecast_and_notify(
     return run
 
 
-def changed_forecasts(store: Store, scored: DataFrame, order: str) -> DataFrame:
-    """The rows that applying ``scored`` forecasts in ``order`` changes in the forecast table."""
+def changed_forecasts(store: Store, scored: DataFrame) -> DataFrame:
+    """The rows of the forecast table that the ``scored`` forecasts of one or more runs change."""
     stored = store.read(FORECASTS, days_touched(scored, "target_date"))
-    return forecasts.forecast_changes(scored, stored, order)
+    return forecasts.forecast_changes(scored, stored, order="run_at")
 
 
 def upsert_forecasts(store: Store, incoming: DataFrame) -> DataFrame:
@@ -83,10 +83,11 @@ def upsert_forecasts(store: Store, incoming: DataFrame) -> DataFrame:
     """
     with store.transaction():
         checked = forecasts.with_reject_reason(incoming, store.read(LOCATIONS))
+        targets, run_days = days_touched_by_each(incoming, "target_date", utc_date("run_at"))
         return store.write_all(
             {
-                FORECASTS: changed_forecasts(store, accepted(checked), "ingest_seq"),
-                REJECTED_FORECASTS: store.absent(REJECTED_FORECASTS, rejected(checked)),
+                FORECASTS: forecasts.forecast_changes(accepted(checked), store.read(FORECASTS, targets)),
+                REJECTED_FORECASTS: store.absent(REJECTED_FORECASTS, rejected(checked), run_days),
             }
         )[FORECASTS]
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from airledger.operators.accuracy import mean_absolute_error
 from airledger.operators.dashboard import DAYS_BACK, Dashboard, cards
 from airledger.operators.forecasts import latest_forecasts
+from airledger.session import checkpointed
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS
 
@@ -15,9 +16,9 @@ LATEST_FORECASTS = "latest_forecasts"
 
 def publish_latest_forecasts(store: Store) -> DataFrame:
     """Publish ``latest_forecasts`` as JSON lines, ordered by location across the files; return them."""
-    served = latest_forecasts(store.read(FORECASTS), store.read(LOCATIONS))
-    path = store.save(LATEST_FORECASTS, served.write.option("ignoreNullFields", False).json)
-    return store.spark.read.schema(served.schema).json(path).orderBy("location_id", "model_name")
+    served = checkpointed(latest_forecasts(store.read(FORECASTS), store.read(LOCATIONS)))
+    store.save(LATEST_FORECASTS, served.write.option("ignoreNullFields", False).json)
+    return served
 
 
 def refresh_dashboard(store: Store, days_back: int = DAYS_BACK, location_name: str | None = None) -> DataFrame:
@@ -28,8 +29,12 @@ def refresh_dashboard(store: Store, days_back: int = DAYS_BACK, location_name: s
     with store.transaction():
         board = Dashboard(store.read(LOCATIONS), store.read(DAILY), days_back, location_name)
         forecasts = store.read(FORECASTS)
-        newest = store.publish("dashboard_cards", cards(forecasts, board.selected))
-        trend = store.publish("dashboard_trend", board.trend())
-        pairs = store.publish("dashboard_accuracy", board.against_actuals(forecasts))
+        newest, trend, pairs = store.publish_all(
+            {
+                "dashboard_cards": cards(forecasts, board.selected),
+                "dashboard_trend": board.trend(),
+                "dashboard_accuracy": board.against_actuals(forecasts),
+            }
+        )
         store.publish("dashboard_mae", mean_absolute_error(pairs))
     return board.summary(newest, trend, pairs)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -14,8 +13,6 @@ from airledger.sources import files
 from airledger.sources.store import Store
 from airledger.sources.tables import CORE_TABLES, DAILY, LOCATIONS, REJECTED_LOCATIONS, STORE_TABLES, Table
 
-log = logging.getLogger(__name__)
-
 
 def create_tables(store: Store, source_folder: str | None = None) -> None:
     """Create the five core tables where absent, leaving existing ones alone.

@@ -1 +1 @@
-"""Forecasting models and the ways to judge them."""
+"""Forecasting models and their evaluation."""

@@ -76,7 +76,8 @@ def forecast_ahead(models: DataFrame, days: int, coverage: float = 0.9) -> DataF
         )
 
     # The error of a forecast is the sum of the echoes of all the shocks up to its day.
-    paths = models.withColumns({"path": continued(F.col("recent")), "echoes": F.reverse(continued(F.array(F.lit(1.0))))})
+    shock = F.array(F.lit(1.0))
+    paths = models.withColumns({"path": continued(F.col("recent")), "echoes": F.reverse(continued(shock))})
     steps = paths.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
     echoes = F.slice("echoes", 1, F.col("horizon"))
     centre = F.col("level") + F.col("path")[days - F.col("horizon")]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from airledger.models.baseline import MEAN, PERSISTENCE
 from airledger.models.regression import FeatureModel, ForestSettings, fit_forest
 from airledger.models.splits import Split
 from airledger.operators.daily import real_rows
-from airledger.session import checkpointed
+from airledger.session import checkpointed, concurrently
 
 
 def holdout_scores(split: Split, **models: FeatureModel) -> DataFrame:
@@ -47,7 +48,7 @@ def walk_forward(examples: DataFrame, settings: ForestSettings = ForestSettings(
     months = examples.groupBy(month_start("date").alias("dated"), month_start("known_on").alias("known"))
     sizes = months.count().collect()
 
-    def score(month) -> DataFrame:
+    def score(month: date | None) -> DataFrame:
         start = F.lit(month).cast("date")
         flags = {"in_train": F.col("known_on") < start, "in_test": month_start("date") == start}
         n_train = sum(row["count"] for row in sizes if row["known"] < month)
@@ -55,7 +56,8 @@ def walk_forward(examples: DataFrame, settings: ForestSettings = ForestSettings(
         return score_fresh_forest(split, settings).withColumn("month_start", start)
 
     tested = sorted({row["dated"] for row in sizes}) or [None]
-    return reduce(DataFrame.unionByName, map(score, tested))
+    scores = concurrently(examples.sparkSession, [partial(score, month) for month in tested])
+    return reduce(DataFrame.unionByName, scores)
 
 
 def backtest_baselines(daily: DataFrame) -> DataFrame:

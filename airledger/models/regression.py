@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import regression
@@ -26,20 +27,23 @@ from airledger.sources import files
 FOREST = "random_forest_v1"
 LEAST_SQUARES = "least_squares_v1"
 
-# Each training task holds a bootstrap count per tree and row, so its rows are kept few.
-_ROWS_PER_TRAINING_TASK = 250_000
-_MIN_TRAINING_TASKS = 8
+# Each training task sends histograms of every tree node, about as costly as this many rows. The
+# square root of the ratio is the number of tasks that balances the two.
+_ROWS_PER_HISTOGRAM = 1000
 
-# Means are summed in whole thousandths, which gives the same result in any order.
-_THOUSANDTHS = 1000
+# How many rows a tree's bootstrap should have to draw from.
+_FEWEST_DRAWS, _ENOUGH_DRAWS = 32, 1000
+
+# MLlib refuses to require half of all weight, or more, in every leaf.
+_LARGEST_LEAF_SHARE = 0.49
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How the forest is grown.
 
-    Examples whose features all agree to within the relative ``resolution`` are merged into one
-    weighted example (see :func:`merge_similar`); ``None`` trains on every example by itself.
+    ``resolution`` is the relative width of a feature bin (see :func:`bin_examples`). A finer one
+    needs a greater ``max_bins`` to take effect.
     """
 
     trees: int = 100
@@ -47,7 +51,7 @@ class ForestSettings:
     max_depth: int = 8
     max_bins: int = 128
     min_leaf_examples: int = 5
-    resolution: float | None = 0.1
+    resolution: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -128,23 +132,24 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings())
     MLlib seeds its bootstrap by partition and position. Both are made to follow from the data
     alone, so the same examples give the same forest on any cluster and after any lost executor.
     """
-    forest = regression.RandomForestRegressor(
-        labelCol="target",
-        weightCol="weight",
-        numTrees=settings.trees,
-        seed=settings.seed,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_examples,
-        featureSubsetStrategy="all",
-    )
-    with cached(merge_similar(examples, settings.resolution)) as weighted:
-        rows = weighted.count()
-        if rows == 0:
+    with cached(bin_examples(examples, settings.resolution)) as bins:
+        n_bins, n_examples = bins.agg(F.count("*"), F.sum("weight")).first()
+        if n_bins == 0:
             return FeatureModel(FOREST)
-        tasks = max(_MIN_TRAINING_TASKS, rows // _ROWS_PER_TRAINING_TASK)
-        placed = weighted.repartition(tasks, "place").sortWithinPartitions(*weighted.columns)
-        return FeatureModel(FOREST, forest.fit(_with_vector(placed)))
+        forest = regression.RandomForestRegressor(
+            labelCol="target",
+            weightCol="weight",
+            numTrees=settings.trees,
+            seed=settings.seed,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minWeightFractionPerNode=min(settings.min_leaf_examples / n_examples, _LARGEST_LEAF_SHARE),
+            featureSubsetStrategy="all",
+            cacheNodeIds=True,
+        )
+        tasks = max(1, math.isqrt(n_bins // _ROWS_PER_HISTOGRAM))
+        placed = bins.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+        return FeatureModel(FOREST, forest.fit(_with_vector(_split_heavy_bins(placed, n_examples))))
 
 
 def fit_least_squares(examples: DataFrame) -> FeatureModel:
@@ -155,23 +160,26 @@ def fit_least_squares(examples: DataFrame) -> FeatureModel:
     return FeatureModel(LEAST_SQUARES, line.fit(_with_vector(examples)))
 
 
-def merge_similar(examples: DataFrame, resolution: float | None) -> DataFrame:
-    """Merge the examples in each cell of a logarithmic feature grid into their mean, with a ``weight``.
+def bin_examples(examples: DataFrame, resolution: float) -> DataFrame:
+    """Snap features to a logarithmic grid, and merge examples that become equal into a weighted one.
+
+    MLlib's trees split on binned features in any case, and of the examples in one bin they need
+    only the count and the mean target. So every example still counts. But the AQI's range has only
+    so many bins: the forest's many passes stop growing with the table, and only this one does.
+    """
+    snapped = [F.sinh(F.rint(F.asinh(name) / resolution) * resolution).alias(name) for name in FEATURES]
+    return examples.groupBy(*snapped).agg(F.avg("target").alias("target"), F.count("*").alias("weight"))
+
+
+def _split_heavy_bins(bins: DataFrame, n_examples: int) -> DataFrame:
+    """Share the weight of heavy bins among copies, so that a bootstrap of rows is like one of examples.
 
-    A regression tree needs only the count and the target sum on each side of a split, so little
-    is lost and every example still counts. But the AQI's range has only so many cells: the forest's
-    passes over its input stop growing with the table, and only this one aggregation does.
+    MLlib draws every row independently. Without this a tree could miss a bin that holds most of the
+    examples, or draw nothing at all and predict 0.
     """
-    columns = (*FEATURES, "target")
-    if resolution is None:
-        return examples.select(F.xxhash64(*examples.columns).alias("place"), *columns, F.lit(1).alias("weight"))
-    cell = [F.floor(F.asinh(name) / resolution).alias(f"{name}_cell") for name in FEATURES]
-    means = [
-        (F.sum(F.rint(F.col(name) * _THOUSANDTHS).cast("long")) / F.count("*") / _THOUSANDTHS).alias(name)
-        for name in columns
-    ]
-    merged = examples.groupBy(*cell).agg(*means, F.count("*").alias("weight"))
-    return merged.select(F.xxhash64(*FEATURES).alias("place"), *columns, "weight")
+    draws = min(max(n_examples, _FEWEST_DRAWS), _ENOUGH_DRAWS)
+    copies = F.ceil(F.col("weight") * draws / n_examples).cast("int")
+    return bins.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
 
 
 def _with_vector(examples: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class Split:
 
     @property
     def test(self) -> DataFrame:
-        """The examples to judge on."""
+        """The held-out examples."""
         return self.examples.where("in_test")
 
 

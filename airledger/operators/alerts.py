@@ -20,6 +20,8 @@ from airledger.operators.ordering import with_blocks
 ALERT = "alert"
 ALL_CLEAR = "all_clear"
 
+_BLOCK_KEY = ["location_id", "block"]
+
 
 def alerting_forecasts(incoming: DataFrame, locations: DataFrame, model_name: str) -> DataFrame:
     """The scored forecasts that drive alerts: one model's, with a value, for a known location."""
@@ -141,7 +143,7 @@ def _with_streaks(forecasts: DataFrame, threshold: int, order: str, blocks: int
     each block inherits.
     """
     in_alert, previous = F.col("in_alert"), F.col("previous")
-    in_block = Window.partitionBy("location_id", "block").orderBy(order)
+    in_block = Window.partitionBy(*_BLOCK_KEY).orderBy(order)
     opens = in_alert & ~F.coalesce(previous, F.lit(False))
     opening = F.struct(F.col(order).alias("place"), "run_at", previous.isNull().alias("is_first"))
     local = (
@@ -159,14 +161,13 @@ def _with_streaks(forecasts: DataFrame, threshold: int, order: str, blocks: int
     )
     over_blocks = Window.partitionBy("location_id").orderBy("block")
     earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    block_ends = last_by(local.select("location_id", "block", order, in_alert, "opening"), ["location_id", "block"], order)
+    block_ends = last_by(local.select(*_BLOCK_KEY, order, in_alert, "opening"), _BLOCK_KEY, order)
     inherited = block_ends.withColumn("entry_flag", F.lag(in_alert).over(over_blocks)).select(
-        "location_id",
-        "block",
+        *_BLOCK_KEY,
         "entry_flag",
         F.last(own_opening, ignorenulls=True).over(earlier_blocks).alias("entry_opening"),
     )
-    return local.join(inherited, ["location_id", "block"]).select(
+    return local.join(inherited, _BLOCK_KEY).select(
         *forecasts.columns,
         in_alert,
         F.coalesce(previous, "entry_flag").alias("previous"),

@@ -59,7 +59,12 @@ def cover(days: Iterable[date], max_ranges: int = MAX_RANGES) -> list[DayRange]:
 
 def days_touched(rows: DataFrame, day: Column | str) -> list[DayRange]:
     """Ranges that cover the days of ``rows``. One value per distinct day is collected."""
-    return cover(found for (found,) in rows.select(day).dropna().distinct().collect())
+    return days_touched_by_each(rows, day)[0]
+
+
+def days_touched_by_each(rows: DataFrame, *days: Column | str) -> list[list[DayRange]]:
+    """:func:`days_touched` for several date columns, in one pass."""
+    return [cover(found) for found in rows.agg(*(F.collect_set(day) for day in days)).first()]
 
 
 def any_of(conditions: Sequence[Column]) -> Column:

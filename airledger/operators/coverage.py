@@ -6,6 +6,8 @@ therefore never joined or shuffled; it is unfolded, where it is needed at all, i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,14 @@ def presence_flags(locations: DataFrame, daily: DataFrame, calendar: DayRange) -
     return cells.select("location_id", "name", calendar.day_at(F.col("offset")).alias("date"), "has_data")
 
 
+def presence_by_name(
+    locations: DataFrame, daily: DataFrame, calendar: DayRange, names: Sequence[str]
+) -> DataFrame:
+    """The matrix transposed, for a chart: a row per date and a 0 or 1 column for each of ``names``."""
+    flags = presence_flags(locations.where(F.col("name").isin(list(names))), daily, calendar)
+    return flags.groupBy("date").pivot("name", list(names)).agg(F.max("has_data"))
+
+
 def presence_preview(
     locations: DataFrame, daily: DataFrame, calendar: DayRange, rows: int = 10
 ) -> DataFrame:

@@ -29,15 +29,20 @@ def estimated_rows(daily: DataFrame) -> DataFrame:
     return daily.where(F.col("is_interpolated"))
 
 
-def roll_up(observations: DataFrame) -> DataFrame:
-    """Real daily rows from readings. Pollutants are pooled and every reading weighs the same."""
-    days = observations.groupBy("location_id", utc_date("timestamp_utc").alias("date")).agg(
+def day_metrics() -> list[Column]:
+    """The aggregates of a day's readings. Pollutants are pooled and every reading weighs the same."""
+    return [
         F.max("aqi").alias("max_aqi"),
         F.avg("aqi").alias("mean_aqi"),
         F.min("aqi").alias("min_aqi"),
         F.count("*").alias("readings"),
-    )
-    return days.withColumn("is_interpolated", F.lit(False))
+    ]
+
+
+def roll_up(observations: DataFrame) -> DataFrame:
+    """A real daily row for each location and day that has readings."""
+    days = observations.groupBy("location_id", utc_date("timestamp_utc").alias("date"))
+    return days.agg(*day_metrics()).withColumn("is_interpolated", F.lit(False))
 
 
 def lookback_start(run_at: datetime, lookback: timedelta = LOOKBACK, whole_days: bool = True) -> datetime:

@@ -9,7 +9,7 @@ from airledger.functions.aqi import ALERT_THRESHOLD, is_breach, severity_label
 from airledger.functions.numbers import round_half_even
 from airledger.functions.times import utc_date
 from airledger.operators.daily import newest_real_days, recompute_days
-from airledger.operators.keys import DAY_KEY, FORECAST_KEY, READING_KEY, Key, join_on, matching
+from airledger.operators.keys import DAY_KEY, FORECAST_KEY, READING_KEY, Key, join_on, matching, unseen
 from airledger.operators.locations import with_location_problem, with_names
 
 
@@ -43,13 +43,10 @@ def forecast_changes(scored: DataFrame, stored: DataFrame, order: str = "ingest_
         F.max_by("forecast_aqi", order).alias("offered_aqi"),
         F.min_by("run_at", order).alias("first_run_at"),
     )
-    paired = join_on(offers, matching(stored, offers, FORECAST_KEY), FORECAST_KEY, "left")
-    return paired.where(~F.col("offered_aqi").eqNullSafe(F.col("forecast_aqi"))).select(
-        "id",
-        *FORECAST_KEY,
-        F.col("offered_aqi").alias("forecast_aqi"),
-        F.coalesce("created_at", "first_run_at").alias("created_at"),
-    )
+    updates = join_on(stored, offers, FORECAST_KEY).where(F.col("offered_aqi") != F.col("forecast_aqi"))
+    inserts = unseen(offers, stored, FORECAST_KEY).withColumnRenamed("first_run_at", "created_at")
+    changes = updates.unionByName(inserts, allowMissingColumns=True)
+    return changes.select("id", *FORECAST_KEY, F.col("offered_aqi").alias("forecast_aqi"), "created_at")
 
 
 def on_latest_target_date(forecasts: DataFrame) -> DataFrame:

@@ -44,9 +44,8 @@ def readings_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from stored readings to each location's persistence forecast, label and alert flag."""
     newest = newest_observed_days(OBSERVATIONS.read_from(spark, data_dir))
     forecasts = with_names(BaselineModel(PERSISTENCE).transform(newest), LOCATIONS.read_from(spark, data_dir))
-    return with_severity(
-        forecasts.select("location_id", F.col("name").alias("location_name"), "target_date", "forecast_aqi", "model_name")
-    )
+    location_name = F.col("name").alias("location_name")
+    return with_severity(forecasts.select("location_id", location_name, "target_date", "forecast_aqi", "model_name"))
 
 
 def train_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:

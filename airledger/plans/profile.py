@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import profile
+from airledger.session import spread
 from airledger.sources.tables import DAILY, INCOMING_READINGS, LOCATIONS, OBSERVATIONS
 
 
@@ -42,7 +43,7 @@ def aqi_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late readings arrive, to judge whether the two-day lookback is enough."""
+    """How late readings arrive, to see whether the two-day lookback is enough."""
     return profile.arrival_delays(INCOMING_READINGS.read_from(spark, data_dir))
 
 
@@ -58,7 +59,7 @@ def category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's true UTC time, since the hourly feed's local hour is stored unconverted."""
-    return profile.true_utc_times(OBSERVATIONS.read_from(spark, data_dir))
+    return profile.true_utc_times(spread(OBSERVATIONS.read_from(spark, data_dir), "id"))
 
 
 def _readings_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

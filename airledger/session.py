@@ -1,14 +1,21 @@
-"""Spark session settings, and the shared folder that holds intermediate data."""
+"""Spark session settings, the shared folder for intermediate data, and how work is run."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
+_MAX_CONCURRENT_JOBS = 4
+
 _SQL_DEFAULTS = {
     # The default timestamp encoding has no Parquet statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -82,3 +89,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give a scan at least one partition per core, ahead of work that costs far more than a shuffle.
+
+    A few small, well-compressed files would otherwise be parsed by as few tasks. A scan that has
+    enough partitions already, as any large one does, is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, and return their results in order.
+
+    All of them have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -14,17 +14,16 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_date
 from airledger.operators.calendar import DayRange, any_of
 from airledger.operators.keys import lacking, last_by, unseen
-from airledger.session import prepare
+from airledger.session import concurrently, prepare
 from airledger.sources import files
 from airledger.sources.tables import Table
 
@@ -119,16 +118,11 @@ class Store:
         """Like :meth:`write` for several tables, as concurrent Spark jobs in one transaction."""
         with self.transaction():
             parts = {table: self._new_part(self._entry(table)) for table in changes}
-            with ThreadPoolExecutor() as pool:
-                jobs = [
-                    pool.submit(
-                        inheritable_thread_target(table.conform(rows).write.parquet),
-                        self._part_path(table, parts[table]),
-                    )
-                    for table, rows in changes.items()
-                ]
-            for job in jobs:
-                job.result()
+            writes = [
+                partial(table.conform(changes[table]).write.parquet, self._part_path(table, part))
+                for table, part in parts.items()
+            ]
+            concurrently(self.spark, writes)
             for table, part in parts.items():
                 self._entry(table)["changes"].append(part)
                 if len(self._entry(table)["changes"]) >= self._compact_after:
@@ -178,6 +172,11 @@ class Store:
         """Save ``rows`` as the Parquet output called ``name``, and return them read back."""
         return self.spark.read.schema(rows.schema).parquet(self.save(name, rows.write.parquet))
 
+    def publish_all(self, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Like :meth:`publish` for several outputs, as concurrent Spark jobs in one transaction."""
+        with self.transaction():
+            return concurrently(self.spark, [partial(self.publish, name, rows) for name, rows in outputs.items()])
+
     def outputs(self) -> list[str]:
         """The names of all saved models and published reports."""
         return sorted(self._state["outputs"])

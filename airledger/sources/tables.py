@@ -9,10 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.operators.keys import DAY_KEY, FORECAST_KEY, LOCATION_KEY, READING_KEY, Key
-from airledger.session import prepare
+from airledger.session import prepare, spread
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,6 +20,7 @@ class Table:
 
     ``key`` identifies a row. In an ``updatable`` table a written row replaces the one with its
     key; any other table only grows. ``time_column`` is what the table is laid out and pruned by.
+    Rows that are costly to parse are spread over all cores by ``spread_by`` when they are read.
     """
 
     name: str
@@ -28,6 +28,7 @@ class Table:
     key: Key | None = None
     time_column: str | None = None
     updatable: bool = False
+    spread_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -36,7 +37,8 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Read files that hold this table."""
-        return prepare(spark).read.format(file_format).schema(self.schema).load(path)
+        rows = prepare(spark).read.format(file_format).schema(self.schema).load(path)
+        return spread(rows, self.spread_by) if self.spread_by else rows
 
     def path_in(self, folder: str) -> str:
         """Where this table lies in a folder of Parquet tables."""
@@ -47,8 +49,10 @@ class Table:
         return self.read(spark, self.path_in(folder))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, in order and type. Those that ``rows`` lack are null."""
+        """Exactly this table's columns, in order and type. Optional ones that ``rows`` lack are null."""
         present = set(rows.columns)
+        if self.key and (lacking := set(self.key.required) - present):
+            raise ValueError(f"rows for {self.name} lack the key columns {sorted(lacking)}")
         return rows.selectExpr(
             *(
                 f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
@@ -58,7 +62,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows."""
-        return self.conform(spark.range(0)).where(F.lit(False))
+        return self.conform(spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self.types))).limit(0)
 
 
 _READING = {
@@ -98,10 +102,12 @@ DAILY_LEGACY = Table("daily_legacy", _DAY)
 CURRENT_RESPONSES = Table(
     "current_responses",
     {"ingest_seq": "bigint", "location_id": "bigint", "fetched_at": "timestamp", "body": "string"},
+    spread_by="ingest_seq",
 )
 HISTORY_RESPONSES = Table(
     "history_responses",
     {**CURRENT_RESPONSES.types, "request_date": "date", "param_code": "string"},
+    spread_by="ingest_seq",
 )
 INCOMING_READINGS = Table(
     "incoming_readings", {"ingest_seq": "bigint", "received_at": "timestamp", **_READING}
@@ -198,12 +204,15 @@ ACCURACY = Table(
 _RECORD = {"source": "string", "record_index": "int", **INCOMING_READINGS.types}
 _RECORD_KEY = Key(("source", "ingest_seq", "record_index"))
 
-REJECTED_READINGS = Table("rejected_readings", {**_RECORD, "reject_reason": "string"}, _RECORD_KEY)
-LATE_READINGS = Table("late_readings", _RECORD, _RECORD_KEY)
+REJECTED_READINGS = Table(
+    "rejected_readings", {**_RECORD, "reject_reason": "string"}, _RECORD_KEY, time_column="received_at"
+)
+LATE_READINGS = Table("late_readings", _RECORD, _RECORD_KEY, time_column="received_at")
 REJECTED_FORECASTS = Table(
     "rejected_forecasts",
     {**INCOMING_FORECASTS.types, "reject_reason": "string"},
     Key(("ingest_seq",)),
+    time_column="run_at",
 )
 REJECTED_LOCATIONS = Table(
     "rejected_locations",

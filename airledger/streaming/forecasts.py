@@ -1,7 +1,7 @@
 """Streams that concern forecasts: storing them, alerting on them, and scoring them.
 
 Their state lies in tables of the store, which batch jobs read and write as well. Each takes an
-``interval`` as described in :func:`~airledger.streaming.micro_batches.apply_to_store`.
+``interval`` as described in :func:`~airledger.streaming.micro_batches.trigger_for`.
 """
 
 from __future__ import annotations

@@ -29,19 +29,22 @@ def read_landing(
     return reader.load(folder)
 
 
+def trigger_for(interval: str | None) -> dict[str, object]:
+    """Run every ``interval`` (such as '5 minutes'), or without one handle what has landed and stop."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 def apply_to_store(
     store: Store,
     name: str,
     stream: DataFrame,
     apply: Callable[[DataFrame], object],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` on each micro-batch, inside a store transaction.
 
     The batch's number is committed with its writes, so a batch that Spark delivers again after a
-    failure is skipped. The query's checkpoint lies in the store under ``name``. It runs every
-    ``interval`` (such as '5 minutes'), or else handles what has landed and stops.
+    failure is skipped. The query's checkpoint lies in the store under ``name``.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -50,16 +53,11 @@ def apply_to_store(
         with store.transaction():
             if store.claim_batch(f"{name}/{query_id}", batch_id):
                 apply(batch)
-            else:
-                # Stateful operators save their state only if the batch is run.
-                batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
+        .trigger(**trigger_for(interval))
         .start()
     )
 

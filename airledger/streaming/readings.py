@@ -2,7 +2,7 @@
 
 A repeat has to be recognized however long after the first reading it comes, which no watermark
 allows. These jobs therefore use the observation table as their memory, not Spark's state store.
-Each takes an ``interval`` as described in :func:`~airledger.streaming.micro_batches.apply_to_store`.
+Each takes an ``interval`` as described in :func:`~airledger.streaming.micro_batches.trigger_for`.
 """
 
 from __future__ import annotations
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.aqi import ALERT_THRESHOLD
+from airledger.functions.times import utc_date
 from airledger.jobs.ingest import load_readings
 from airledger.jobs.notify import forecast_and_notify
 from airledger.jobs.rollup import repair_days
 from airledger.models.baseline import BaselineModel
 from airledger.models.regression import FeatureModel
+from airledger.operators.calendar import days_touched
 from airledger.operators.daily import LOOKBACK
 from airledger.operators.keys import without_copies
 from airledger.operators.readings import is_on_time
+from airledger.session import spread
 from airledger.sources import feeds
 from airledger.sources.store import Store
 from airledger.sources.tables import LATE_READINGS
@@ -32,7 +35,7 @@ def ingest_feed(store: Store, responses: DataFrame, interval: str | None = None)
     """Append the hourly feed's unseen readings, so that repeated polls of an hour store one."""
 
     def ingest(batch: DataFrame) -> None:
-        load_readings(store, feeds.current_readings(batch))
+        load_readings(store, _feed_readings(batch))
 
     return apply_to_store(store, "ingest_feed", responses, ingest, interval)
 
@@ -49,7 +52,8 @@ def keep_days_current(
     def update(batch: DataFrame) -> None:
         readings = feeds.typed_readings(batch)
         is_late = ~F.coalesce(is_on_time(horizon), F.lit(True))
-        store.insert(LATE_READINGS, without_copies(readings.where(is_late)))
+        received = days_touched(batch, utc_date("received_at"))
+        store.insert(LATE_READINGS, without_copies(readings.where(is_late)), received)
         repair_days(store, load_readings(store, readings.where(~is_late)))
 
     return apply_to_store(store, "keep_days_current", incoming, update, interval)
@@ -80,7 +84,11 @@ def run_continuously(
     def run(batch: DataFrame) -> None:
         (last_fetch,) = batch.agg(F.unix_seconds(F.max("fetched_at"))).first()
         if last_fetch is not None:
-            repair_days(store, load_readings(store, feeds.current_readings(batch)))
+            repair_days(store, load_readings(store, _feed_readings(batch)))
             forecast_and_notify(store, datetime.fromtimestamp(last_fetch, timezone.utc), model, threshold)
 
     return apply_to_store(store, "run_continuously", responses, run, interval)
+
+
+def _feed_readings(batch: DataFrame) -> DataFrame:
+    return feeds.current_readings(spread(batch, "ingest_seq"))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airledger.sources.store import Store
+from airledger.sources.tables import STORE_TABLES
+from tests.rows import values
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` with each Parquet table of ``data_dir`` as a view."""
@@ -21,6 +27,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def content_of(store: Store) -> dict[str, list]:
+    """The committed rows of every table that the store has."""
+    committed = Store(store.spark, store.root)
+    return {table.name: values(committed.read(table)) for table in STORE_TABLES if committed.has(table)}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
