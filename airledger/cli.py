@@ -223,6 +223,13 @@ def compact(store: Store, args: Namespace) -> None:
     setup.compact_tables(store)
 
 
+@_command()
+def unused_folders(store: Store, args: Namespace) -> None:
+    """List the folders that the store no longer needs. Nothing is removed."""
+    for path in store.unused_folders():
+        print(path)
+
+
 @_command(*_STREAMED)
 def stream_feed(store: Store, args: Namespace) -> None:
     """Ingest responses of the hourly feed as they land."""

@@ -10,54 +10,37 @@ _DIGITS = r"^[0-9]+\z"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: null unless column ``text`` is exactly one JSON value.
+def with_parsed_json(rows: DataFrame, text: str, name: str, path: str = "$") -> DataFrame:
+    """Add the variant at ``path`` as ``name``: null unless column ``text`` is exactly one JSON value.
 
     Spark's parser stops after the first value and overlooks what follows. Parsing the text as the
     head of an array that ends in a mark forces it to read the text to its end.
     """
     framed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
-    is_whole = text_at(F.col(name), "$[1]") == _END_MARK
-    return rows.withColumn(name, framed).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    value = F.try_variant_get(name, path.replace("$", "$[0]", 1), "variant")
+    return rows.withColumn(name, framed).withColumn(name, F.when(is_whole, value))
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast("struct<>").isNotNull()
+def is_string(value: Column) -> Column:
+    """Whether a variant is written as a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
-def elements_at(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path``, or null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+def as_integer(value: Column) -> Column:
+    """A variant that is a 32-bit integer, written as a number or as text."""
+    number = _as_number(value)
+    return F.coalesce(_spelled(value, _SIGNED_DIGITS), F.when(number % 1 == 0, number.try_cast("int")))
 
 
-def text_at(value: Column, path: str) -> Column:
-    """The value at ``path`` as text, with escapes decoded and nothing trimmed."""
-    return F.try_variant_get(value, path, "string")
+def as_truncated(value: Column) -> Column:
+    """A variant that is any number, with its fraction cut off, or a text made of digits only."""
+    return F.coalesce(_spelled(value, _DIGITS), _as_number(value).try_cast("int"))
 
 
-def is_string_at(value: Column, path: str) -> Column:
-    """Whether the value at ``path`` is written as a JSON string; null if there is no value."""
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+def _spelled(value: Column, pattern: str) -> Column:
+    return F.regexp_extract(value.cast("string"), pattern, 0).try_cast("int")
 
 
-def integer_at(value: Column, path: str) -> Column:
-    """A 32-bit integer, written as a number or as text."""
-    text, number = text_at(value, path), _number_at(value, path)
-    return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("int")).when(
-        number % 1 == 0, number.try_cast("int")
-    )
-
-
-def truncated_at(value: Column, path: str) -> Column:
-    """Any number with its fraction cut off, or a text made of digits only."""
-    text = text_at(value, path)
-    return F.when(text.rlike(_DIGITS), text.try_cast("int")).otherwise(
-        _number_at(value, path).try_cast("int")
-    )
-
-
-def _number_at(value: Column, path: str) -> Column:
-    return F.when(~is_string_at(value, path), text_at(value, path).try_cast("double"))
+def _as_number(value: Column) -> Column:
+    return F.when(~is_string(value), value.cast("string").try_cast("double"))

@@ -58,7 +58,7 @@ def forecast_and_notify(
         warning = _staleness_warning(daily, run_at)
         scored = with_names(model.forecast(daily), store.read(LOCATIONS)).withColumn("run_at", F.lit(run_at))
         run = store.publish(LATEST_RUN, alerts.step(scored, store.read(ALERT_STATE), threshold))
-        entries = ALERT_LOG.conform(alerts.log_entries(run, threshold)).unionByName(warning)
+        entries = ALERT_LOG.conform(alerts.log_entries(run, run, threshold)).unionByName(warning)
         store.write_all(
             {
                 FORECASTS: changed_forecasts(store, run),
@@ -110,11 +110,11 @@ def apply_scoring_runs(
         waiting = alerts.pending(alerts.alerting_forecasts(incoming, locations, model_name), state)
         with cached(waiting), cached(alerts.replay(waiting, state, threshold)) as transitions:
             days = days_touched(transitions, utc_date("run_at"))
-            named = with_names(transitions, locations)
+            named = with_names(transitions.where(F.col("in_alert") | F.col("was_in_alert")), locations)
             final = alerts.last_transitions(transitions).withColumn("last_seq", F.col("ingest_seq"))
             changes = {OUTBOX: alerts.notifications(named, threshold), ALERT_STATE: alerts.state_after(final)}
             if write_log:
-                changes[ALERT_LOG] = store.absent(ALERT_LOG, alerts.log_entries(named, threshold), days)
+                changes[ALERT_LOG] = store.absent(ALERT_LOG, alerts.log_entries(named, waiting, threshold), days)
             store.write_all(changes)
 
 

@@ -74,7 +74,8 @@ def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) ->
     """Make a least-squares model the active one, but only if it beats the baseline and the forest.
 
     The forest is fitted afresh to the same examples, since a saved one may have seen the test set.
-    Publishes and returns ``promotion_report``, which has no row without examples.
+    It is kept only if it wins and the store has no model yet. Publishes and returns
+    ``promotion_report``, which has no row without examples.
     """
     split = holdout_split(store)
     forest, challenger = fit_forest(split.train, settings), fit_least_squares(split.train)
@@ -84,6 +85,8 @@ def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) ->
         report = store.publish(PROMOTION_REPORT, scores.withColumn("promote", promote))
         if not report.where("promote").isEmpty():
             _activate(store, challenger)
+        elif ACTIVE_MODEL not in store.outputs() and not forest.is_blank:
+            _activate(store, forest)
     return report
 
 

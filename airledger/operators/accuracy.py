@@ -63,9 +63,13 @@ def alert_skill(forecasts: DataFrame, daily: DataFrame, threshold: int = ALERT_T
     )
 
 
-def raised_actuals(readings: DataFrame, actuals: DataFrame) -> DataFrame:
-    """The days whose maximum ``readings`` set or raise, with the ``previous_aqi`` in ``actuals``."""
-    maxima = roll_up(readings).select(*DAY_KEY, F.col("max_aqi").alias("actual_aqi"))
+def daily_maxima(readings: DataFrame) -> DataFrame:
+    """The highest of ``readings`` per location and day, as ``actual_aqi``."""
+    return roll_up(readings).select(*DAY_KEY, F.col("max_aqi").alias("actual_aqi"))
+
+
+def raised_actuals(maxima: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The daily ``maxima`` that set or raise one of ``actuals``, with its ``previous_aqi``."""
     previous = matching(actuals, maxima, DAY_KEY).withColumnRenamed("actual_aqi", "previous_aqi")
     is_raised = F.col("previous_aqi").isNull() | (F.col("actual_aqi") > F.col("previous_aqi"))
     return join_on(maxima, previous, DAY_KEY, "left").where(is_raised)

@@ -113,14 +113,14 @@ def run_summaries(forecasts: DataFrame, threshold: int = ALERT_THRESHOLD) -> Dat
     )
 
 
-def log_entries(transitions: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """From named transitions: an entry per breach and per event, and a summary per quiet run."""
+def log_entries(noteworthy: DataFrame, forecasts: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """An entry per breach and per event among named transitions, and one per quiet run of ``forecasts``."""
     kinds = F.array_compact(F.array(F.when(F.col("in_alert"), "breach"), "event"))
-    quiet = run_summaries(transitions, threshold).where(~F.col("any_breach"))
-    entries = transitions.withColumn("kind", F.explode(kinds)).unionByName(
-        quiet.select("run_at", F.lit("summary").alias("kind"), F.col("max_forecast_aqi").alias("forecast_aqi")),
-        allowMissingColumns=True,
+    quiet_runs = run_summaries(forecasts, threshold).where(~F.col("any_breach"))
+    summaries = quiet_runs.select(
+        "run_at", F.lit("summary").alias("kind"), F.col("max_forecast_aqi").alias("forecast_aqi")
     )
+    entries = noteworthy.withColumn("kind", F.explode(kinds)).unionByName(summaries, allowMissingColumns=True)
     return entries.withColumns(
         {"stamp": utc_stamp("run_at"), "message": _render_by("kind", messages.LOG_LINES, threshold)}
     )

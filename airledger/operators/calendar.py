@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -32,17 +32,16 @@ class DayRange:
 
     def holds_day(self, day: str) -> Column:
         """Whether a date column lies in the range."""
-        return F.col(day).between(_date(self.first), _date(self.last))
+        return F.expr(f"`{day}` >= DATE '{self.first}' AND `{day}` <= DATE '{self.last}'")
 
     def holds_instant(self, instant: str) -> Column:
         """Whether a timestamp column lies in the range."""
-        start = datetime.combine(self.first, time.min, timezone.utc)
-        end = datetime.combine(self.last, time.max, timezone.utc)
-        return F.col(instant).between(_timestamp(start), _timestamp(end))
+        start, end = f"TIMESTAMP '{self.first} 00:00:00Z'", f"TIMESTAMP '{self.last} 23:59:59.999999Z'"
+        return F.expr(f"`{instant}` >= {start} AND `{instant}` <= {end}")
 
     def day_at(self, offset: Column) -> Column:
         """The date ``offset`` days into the range."""
-        return F.date_add(_date(self.first), offset.cast("int"))
+        return F.date_add(F.lit(self.first), offset.cast("int"))
 
 
 def cover(days: Iterable[date], max_ranges: int = MAX_RANGES) -> list[DayRange]:
@@ -70,11 +69,3 @@ def days_touched_by_each(rows: DataFrame, *days: Column | str) -> list[list[DayR
 def any_of(conditions: Sequence[Column]) -> Column:
     """True where at least one condition holds; false if there is none."""
     return reduce(or_, conditions, F.lit(False))
-
-
-def _date(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
-
-
-def _timestamp(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp")

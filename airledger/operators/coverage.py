@@ -73,7 +73,7 @@ def presence_preview(
     """
     leading = locations.orderBy("name", "id").limit(rows)
     order = ("name", "date", "location_id")
-    flags = presence_flags(leading, at_known_locations(daily, leading), calendar)
+    flags = presence_flags(leading, at_known_locations(daily, F.broadcast(leading)), calendar)
     row_no = F.row_number().over(Window.orderBy(*order))
     return flags.orderBy(*order).limit(rows).select(row_no.alias("row_no"), "*")
 

@@ -40,7 +40,7 @@ def scan_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw record of the history feed, none filtered."""
     records = feeds.history_records(without_copies(HISTORY_RESPONSES.read_from(spark, data_dir)))
-    return records.select(*_RECORD_ORIGIN, *feeds.HISTORY_TEXT_FIELDS, "aqi", "raw_json")
+    return records.drop("source", "received_at")
 
 
 def normalize_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,15 @@ STREAM_DAILY_AGGREGATES = rolled_up(
     )
 )
 
-_TIMELY_READINGS = f"""
-SELECT * FROM ({VALID_READINGS})
-WHERE timestamp_utc BETWEEN received_at - INTERVAL 48 HOURS AND received_at + INTERVAL 24 HOURS"""
+_TIMELY_READINGS = """
+SELECT * FROM incoming_readings
+WHERE location_id IS NOT NULL AND aqi IS NOT NULL
+  AND timestamp_utc BETWEEN received_at - INTERVAL 48 HOURS AND received_at + INTERVAL 24 HOURS"""
 
 STREAM_SETTLED_DAYS = f"""
 SELECT * FROM ({rolled_up(first_per_reading(_TIMELY_READINGS, "ingest_seq"))})
-WHERE timezone('UTC', (date + 1)::TIMESTAMP)
+WHERE location_id IN (SELECT id FROM locations)
+  AND timezone('UTC', (date + 1)::TIMESTAMP)
       <= (SELECT max(timestamp_utc) - INTERVAL 72 HOURS FROM ({_TIMELY_READINGS}))"""
 
 STREAM_LATE_REPAIR = daily_with(repaired_days(ADDED_TYPED_READINGS))

@@ -10,53 +10,53 @@ a reading came from, ``received_at`` when, and the observation columns follow.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.aqi import health_category, pollutant_of_code
-from airledger.functions.json_values import (
-    elements_at,
-    integer_at,
-    is_object,
-    text_at,
-    truncated_at,
-    with_parsed_json,
-)
+from airledger.functions.json_values import as_integer, as_truncated, with_parsed_json
 from airledger.functions.times import parse_day, utc_instant
 
 CURRENT = "current"
 HISTORY = "history"
 TYPED = "typed"
 
+# The fields that are read from each feed's records. Numbers may also come as text, so they stay
+# variants until they are checked.
+_CURRENT_RECORD = """struct<
+    DateObserved: string, HourObserved: variant, LocalTimeZone: string,
+    ParameterName: string, AQI: variant, Category: struct<Name: string>>"""
+_HISTORY_RECORD = """struct<
+    date_local: string, parameter_code: string, parameter: string,
+    sample_duration_code: string, aqi: variant>"""
+
 # The history feed's duration code of a 24-hour sample.
 DAILY_SAMPLE = "X"
 
-HISTORY_TEXT_FIELDS = ("date_local", "parameter_code", "parameter", "sample_duration_code")
+_ORIGIN = ("source", "ingest_seq", "record_index", "received_at", "location_id")
 
 
 def current_records(responses: DataFrame) -> DataFrame:
     """One row per record of the hourly feed, with its fields extracted but none required."""
     record = F.col("record")
-    return _records(responses, _current_elements(F.col("document")), CURRENT).withColumns(
-        {
-            "date_observed": text_at(record, "$.DateObserved"),
-            "local_time_zone": text_at(record, "$.LocalTimeZone"),
-            "timestamp_utc": _observed_at(record),
-            "pollutant": text_at(record, "$.ParameterName"),
-            "aqi": integer_at(record, "$.AQI"),
-            "category": text_at(record, "$.Category.Name"),
-        }
-    ).drop("record")
+    return _records(responses, CURRENT, "$", _CURRENT_RECORD, _array_or_lone).select(
+        *_ORIGIN,
+        record["DateObserved"].alias("date_observed"),
+        record["LocalTimeZone"].alias("local_time_zone"),
+        _observed_at(record).alias("timestamp_utc"),
+        record["ParameterName"].alias("pollutant"),
+        as_integer(record["AQI"]).alias("aqi"),
+        record["Category"]["Name"].alias("category"),
+        "raw_json",
+    )
 
 
 def history_records(responses: DataFrame) -> DataFrame:
     """One row per record of the history feed, with its fields extracted but none required."""
-    record = F.col("record")
-    fields = {name: text_at(record, f"$.{name}") for name in HISTORY_TEXT_FIELDS}
-    records = _records(responses, elements_at(F.col("document"), "$.Data"), HISTORY)
-    return records.withColumns({**fields, "aqi": integer_at(record, "$.aqi")}).drop("record")
+    records = _records(responses, HISTORY, "$.Data", _HISTORY_RECORD, _array)
+    return records.select(*_ORIGIN, "record.*", "raw_json").withColumn("aqi", as_integer(F.col("aqi")))
 
 
 def allow_pollutants(rows: DataFrame, allowed: Collection[str] | None) -> DataFrame:
@@ -69,21 +69,21 @@ def allow_pollutants(rows: DataFrame, allowed: Collection[str] | None) -> DataFr
 def current_readings(responses: DataFrame, pollutants: Collection[str] | None = None) -> DataFrame:
     """The hourly feed's records that have a usable time, as readings. The AQI may be null."""
     records = allow_pollutants(current_records(responses), pollutants)
-    return records.where(F.col("timestamp_utc").isNotNull()).drop("date_observed", "local_time_zone")
+    return records.dropna(subset=["timestamp_utc"]).drop("date_observed", "local_time_zone")
 
 
 def history_readings(responses: DataFrame) -> DataFrame:
     """The history feed's dated 24-hour samples with an AQI, as readings at UTC midnight."""
     samples = history_records(responses).where(F.col("sample_duration_code") == DAILY_SAMPLE)
-    readings = samples.withColumns(
-        {
-            "timestamp_utc": utc_instant(parse_day(F.col("date_local"))),
-            "pollutant": F.coalesce(pollutant_of_code(F.col("parameter_code")), "parameter"),
-            "category": health_category(F.col("aqi")),
-        }
+    readings = samples.select(
+        *_ORIGIN,
+        utc_instant(parse_day(F.col("date_local"))).alias("timestamp_utc"),
+        F.coalesce(pollutant_of_code(F.col("parameter_code")), "parameter").alias("pollutant"),
+        "aqi",
+        health_category(F.col("aqi")).alias("category"),
+        "raw_json",
     )
-    usable = readings.where(F.col("timestamp_utc").isNotNull() & F.col("aqi").isNotNull())
-    return usable.drop(*HISTORY_TEXT_FIELDS)
+    return readings.dropna(subset=["timestamp_utc", "aqi"])
 
 
 def typed_readings(incoming: DataFrame) -> DataFrame:
@@ -98,37 +98,47 @@ def classify_polls(responses: DataFrame) -> DataFrame:
     record has a usable time, and is 'unusable' otherwise.
     """
     document = F.col("document")
-    has_time = F.exists(_current_elements(document), lambda item: _observed_at(item).isNotNull())
+    records = _array_or_lone(document, _CURRENT_RECORD)
     outcome = (
         F.when(document.isNull(), "failed")
-        .when(has_time, "usable")
-        .when(F.array_size(elements_at(document)) == 0, "empty")
+        .when(F.exists(records, lambda record: _observed_at(record).isNotNull()), "usable")
+        .when(F.array_size(records) == 0, "empty")
         .otherwise("unusable")
     )
-    return _parsed(responses).withColumn("outcome", outcome).drop("body", "document")
+    return with_parsed_json(responses, "body", "document").withColumn("outcome", outcome).drop("body", "document")
 
 
 def _observed_at(record: Column) -> Column:
     """The hour a record describes. The feed's local wall time is stored as if it were UTC."""
-    hour = truncated_at(record, "$.HourObserved")
-    day = parse_day(F.rtrim(text_at(record, "$.DateObserved")))
-    return F.when(hour.between(0, 23), utc_instant(day, hour))
+    hours_of_a_day = F.sequence(F.lit(0), F.lit(23))
+    hour = F.get(hours_of_a_day, as_truncated(record["HourObserved"]))
+    return utc_instant(parse_day(F.rtrim(record["DateObserved"])), hour)
 
 
-def _current_elements(document: Column) -> Column:
-    return F.coalesce(elements_at(document), F.array(document))
+def _array(document: Column, element_type: str) -> Column:
+    return document.try_cast(f"array<{element_type}>")
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    return with_parsed_json(responses, "body", "document")
+def _array_or_lone(document: Column, element_type: str) -> Column:
+    return F.coalesce(_array(document, element_type), F.array(document.try_cast(element_type)))
 
 
-def _records(responses: DataFrame, elements: Column, source: str) -> DataFrame:
-    unpacked = _parsed(responses).select(
+def _records(
+    responses: DataFrame, source: str, path: str, record_type: str, elements: Callable[[Column, str], Column]
+) -> DataFrame:
+    """Each object among the ``elements`` at ``path`` of a body, as the struct ``record`` and as ``raw_json``.
+
+    Casting a body's records all at once is several times cheaper than looking up field by field.
+    Only an object can be cast to a struct, so any other element comes out as null.
+    """
+    document = F.col("document")
+    structs, texts = elements(document, record_type), elements(document, "string")
+    pairs = F.arrays_zip(structs.alias("record"), texts.alias("raw_json"))
+    unpacked = with_parsed_json(responses, "body", "document", path).select(
         F.lit(source).alias("source"),
         "ingest_seq",
         F.col("fetched_at").alias("received_at"),
         "location_id",
-        F.posexplode(elements).alias("record_index", "record"),
+        F.posexplode(pairs).alias("record_index", "pair"),
     )
-    return unpacked.where(is_object(F.col("record"))).withColumn("raw_json", F.to_json("record"))
+    return unpacked.select(*_ORIGIN, "pair.*").where(F.col("record").isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match a glob pattern, if any does."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, starting with the one that sorts last."""
     system, location = _resolve(spark, pattern)
-    in_order = system.globStatus(location)
-    return in_order[len(in_order) - 1].getPath().toString() if in_order else None
+    for status in reversed(system.globStatus(location) or []):
+        yield status.getPath().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -40,7 +41,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if system.exists(location) else OSError(f"could not create {path}")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -5,7 +5,8 @@ the changed rows only, and a small version file says which folders make up each
 a write once its version file exists. Nothing is ever overwritten or deleted, so a DataFrame that
 was read from the store keeps its content whatever is written later.
 
-A store has one writer at a time and any number of readers.
+Jobs that write different tables may run at the same time, each with a :class:`Store` object of its
+own, where renaming a file refuses to overwrite another (as on HDFS). Elsewhere, run one at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import copy
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +31,12 @@ from airledger.sources.tables import Table
 # A table is compacted once it has gathered this many change folders.
 COMPACT_AFTER = 48
 
+# What a version file lists, each by name.
+_SECTIONS = ("tables", "outputs", "batches")
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the store during this transaction, which has had no effect."""
+    """Another writer changed a table that this transaction wrote, so it has had no effect."""
 
 
 class Store:
@@ -47,8 +51,8 @@ class Store:
 
     def refresh(self) -> None:
         """Move on to the newest committed version."""
-        newest = files.last_match(self.spark, f"{self.root}/_versions/*.json")
-        blank = {"version": 0, "tables": {}, "outputs": {}, "batches": {}}
+        newest = next(files.matches(self.spark, f"{self.root}/_versions/*.json"), None)
+        blank = {"version": 0, **{section: {} for section in _SECTIONS}}
         self._state = json.loads(files.read_text(self.spark, newest)) if newest else blank
 
     @contextmanager
@@ -65,8 +69,7 @@ class Store:
         self._in_transaction = True
         try:
             yield
-            if self._state != before:
-                self._commit()
+            self._commit(before)
         except BaseException:
             self._state = before
             raise
@@ -187,6 +190,17 @@ class Store:
             raise FileNotFoundError(f"the store at {self.root} has no {name!r}")
         return f"{self.root}/{self._state['outputs'][name]}"
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the current version does not need: replaced ones, and those of failed runs.
+
+        They may be removed once no job that started earlier is still running.
+        """
+        in_use = set(self._state["outputs"].values())
+        for name, entry in self._state["tables"].items():
+            in_use.update(f"tables/{name}/part={part}" for part in entry["compacted"] + entry["changes"])
+        found = files.matches(self.spark, f"{self.root}/{{outputs,tables}}/*/*")
+        return sorted(path for path in found if "/".join(path.split("/")[-3:]) not in in_use)
+
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Record, in the current transaction, that a micro-batch is applied. False if it was."""
         with self.transaction():
@@ -195,13 +209,25 @@ class Store:
             self._state["batches"][stream_id] = batch_id
             return True
 
-    def _commit(self) -> None:
-        self._state["version"] += 1
-        path = f"{self.root}/_versions/{self._state['version']:012d}.json"
-        try:
-            files.create_text(self.spark, path, json.dumps(self._state, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"another writer committed {path} first") from taken
+    def _commit(self, before: dict) -> None:
+        """Write the next version. If another writer took it, go on from theirs unless both changed one thing."""
+        changed = [
+            (section, name, value)
+            for section in _SECTIONS
+            for name, value in self._state[section].items()
+            if value != before[section].get(name)
+        ]
+        while changed:
+            self._state["version"] += 1
+            with suppress(FileExistsError):
+                path = f"{self.root}/_versions/{self._state['version']:012d}.json"
+                files.create_text(self.spark, path, json.dumps(self._state, indent=1))
+                return
+            self.refresh()
+            for section, name, value in changed:
+                if self._state[section].get(name) != before[section].get(name):
+                    raise ConcurrentWriteError(f"another writer changed {name} in the store at {self.root}")
+                self._state[section][name] = value
 
     def _entry(self, table: Table) -> dict:
         self.create(table)
@@ -212,11 +238,11 @@ class Store:
         return f"{self._state['version'] + 1:012d}-{len(entry['changes']):06d}-{uuid.uuid4().hex[:8]}"
 
     def _part_path(self, table: Table, part: str) -> str:
-        return f"{self.root}/{table.name}/part={part}"
+        return f"{self.root}/tables/{table.name}/part={part}"
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, part string, day date")
-        reader = reader.option("basePath", f"{self.root}/{table.name}")
+        reader = reader.option("basePath", f"{self.root}/tables/{table.name}")
         return reader.parquet(*(self._part_path(table, part) for part in parts))
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.aqi import ALERT_THRESHOLD
-from airledger.functions.times import utc_date
 from airledger.jobs import notify
 from airledger.models.regression import FOREST
-from airledger.operators.accuracy import raised_actuals, updated_accuracy
+from airledger.operators.accuracy import daily_maxima, raised_actuals, updated_accuracy
 from airledger.operators.calendar import days_touched
 from airledger.session import cached
 from airledger.sources.store import Store
@@ -48,10 +47,11 @@ def track_accuracy(store: Store, observations: DataFrame, interval: str | None =
     """
 
     def update(batch: DataFrame) -> None:
-        days = days_touched(batch, utc_date("timestamp_utc"))
-        with cached(raised_actuals(batch, store.read(ACTUALS, days))) as raised:
-            store.write(ACTUALS, raised)
-            store.write(ACCURACY, updated_accuracy(store.read(ACCURACY), store.read(FORECASTS, days), raised))
+        with cached(daily_maxima(batch)) as maxima:
+            days = days_touched(maxima, "date")
+            raised = raised_actuals(maxima, store.read(ACTUALS, days))
+            accuracy = updated_accuracy(store.read(ACCURACY), store.read(FORECASTS, days), raised)
+            store.write_all({ACTUALS: raised, ACCURACY: accuracy})
 
     readings = observations.select("location_id", "timestamp_utc", "aqi")
     return apply_to_store(store, "track_accuracy", readings, update, interval)

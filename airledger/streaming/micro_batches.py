@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,19 +66,20 @@ def replay(
     table: Table,
     rows: DataFrame,
     start: Callable[[DataFrame], StreamingQuery],
-    order: str = "ingest_seq",
+    order: Column | str = "ingest_seq",
     batches: int = 3,
 ) -> None:
-    """Feed a backlog of ``rows`` to a streaming job, as about equal batches in ``order``.
+    """Feed a backlog of ``rows`` to a streaming job, as about equal batches by the integer ``order``.
 
     Each batch is landed by all executors at once, as many files as it takes. The job is started,
     takes the batch and stops, so every batch after the first resumes from the checkpoint.
     """
     spark = rows.sparkSession
     landing = scratch_path(spark, f"landing-{table.name}")
-    bounds = [int(bound) for bound in quantile_bounds(rows, order, batches)]
+    place = F.col(order) if isinstance(order, str) else order
+    bounds = [int(bound) for bound in quantile_bounds(rows.select(place.alias("place")), "place", batches)]
     for after, up_to in pairwise([None, *bounds, None]):
-        batch = rows if after is None else rows.where(F.col(order) > after)
-        batch = batch if up_to is None else batch.where(F.col(order) <= up_to)
+        batch = rows if after is None else rows.where(place > after)
+        batch = batch if up_to is None else batch.where(place <= up_to)
         batch.write.mode("append").parquet(landing)
         start(read_landing(spark, table, landing)).awaitTermination()

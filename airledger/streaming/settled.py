@@ -25,19 +25,16 @@ from airledger.streaming.micro_batches import trigger_for
 MAX_CLOCK_LEAD = timedelta(days=1)
 
 
-def first_readings(
-    incoming: DataFrame, locations: DataFrame, horizon: timedelta = LOOKBACK, lead: timedelta = MAX_CLOCK_LEAD
-) -> DataFrame:
-    """The ``aqi`` of the first valid, timely reading of each key, with its day as ``window``.
+def first_readings(incoming: DataFrame, horizon: timedelta = LOOKBACK, lead: timedelta = MAX_CLOCK_LEAD) -> DataFrame:
+    """The ``aqi`` of the first complete, timely reading of each key, with its day as ``window``.
 
     The watermark trails by ``horizon`` plus ``lead``. In a stream that is ordered by receipt, no
     timely reading can lie behind it, so the result does not depend on batch boundaries.
     """
     not_ahead = F.unix_micros("timestamp_utc") - F.unix_micros("received_at") <= lead // timedelta(microseconds=1)
-    timely = incoming.where(is_on_time(horizon) & not_ahead & F.col("aqi").isNotNull())
+    timely = incoming.dropna(subset=["location_id", "aqi"]).where(is_on_time(horizon) & not_ahead)
     return (
-        at_known_locations(timely, locations)
-        .withWatermark("timestamp_utc", f"{(horizon + lead) // timedelta(seconds=1)} seconds")
+        timely.withWatermark("timestamp_utc", f"{(horizon + lead) // timedelta(seconds=1)} seconds")
         .groupBy(
             F.window("timestamp_utc", "1 day"),
             "location_id",
@@ -48,9 +45,13 @@ def first_readings(
     )
 
 
-def settled_days(firsts: DataFrame) -> DataFrame:
-    """The daily metrics of :func:`first_readings`, each row appended once its day has closed."""
-    days = firsts.groupBy("window", "location_id").agg(*day_metrics())
+def settled_days(firsts: DataFrame, locations: DataFrame) -> DataFrame:
+    """The known locations' daily metrics of :func:`first_readings`, each appended once its day has closed.
+
+    Spark does not split skewed joins in a stateful stream, so locations are looked up last, when
+    even the busiest has only one row per day.
+    """
+    days = at_known_locations(firsts.groupBy("window", "location_id").agg(*day_metrics()), locations)
     return days.withColumn("date", utc_date("window.start")).select(*DAY_METRICS, "readings")
 
 
@@ -59,7 +60,7 @@ def append_settled_days(
 ) -> StreamingQuery:
     """Start a query that appends settled days to Parquet files in ``folder``, exactly once."""
     return (
-        settled_days(first_readings(incoming, locations))
+        settled_days(first_readings(incoming), locations)
         .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger_for(interval))
         .start(f"{folder}/days", "parquet")

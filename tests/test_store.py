@@ -78,13 +78,36 @@ def test_a_failed_write_undoes_its_whole_transaction(store, frame):
         assert [view.read(table).count() for table in (LOCATIONS, DAILY, ALERT_STATE)] == [0, 0, 0]
 
 
-def test_the_slower_of_two_writers_fails_without_effect(store, frame):
+def test_the_slower_of_two_writers_of_a_table_fails_without_effect(store, frame):
     with pytest.raises(ConcurrentWriteError), store.transaction():
         store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
         reopened(store).write(LOCATIONS, frame(LOCATIONS, [place(2)]))
     assert values(reopened(store).read(LOCATIONS), "id") == [2]
 
 
+def test_writers_of_different_tables_both_succeed(store, frame):
+    with store.transaction():
+        store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+        for number in (1, 2):
+            reopened(store).write(DAILY, frame(DAILY, [daily_row(1, 1, number)]))
+    store.write(DAILY, frame(DAILY, [daily_row(1, 2, 3)]))
+    assert values(reopened(store).read(LOCATIONS), "id") == [1]
+    assert values(reopened(store).read(DAILY), "max_aqi") == [2, 3]
+
+
+def test_replaced_and_abandoned_folders_are_listed_as_unused(store, frame):
+    days, places = frame(DAILY, [daily_row(1, 1, 10)]), frame(LOCATIONS, [place(1)])
+    outdated = [store.write(DAILY, days), store.publish("places", places)]
+    assert store.unused_folders() == []
+    store.compact(DAILY)
+    store.publish("places", places)
+    with pytest.raises(TimeoutError), store.transaction():
+        outdated.append(store.write(LOCATIONS, places))
+        raise TimeoutError
+    folders = sorted(Path(rows.inputFiles()[0]).parent for rows in outdated)
+    assert [Path(path) for path in store.unused_folders()] == folders
+
+
 def test_rows_once_read_keep_their_content(store, frame):
     store.write(DAILY, frame(DAILY, [daily_row(1, 1, 10)]))
     before = store.read(DAILY)

@@ -30,8 +30,8 @@ from tests.rows import at, day, place, reading, scored, values
 class FailingAfterCommit(Store):
     """Stands for a process that dies once the store has a batch, before Spark has noted that."""
 
-    def _commit(self) -> None:
-        super()._commit()
+    def _commit(self, before: dict) -> None:
+        super()._commit(before)
         raise ConnectionError("gone")
 
 
