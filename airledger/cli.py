@@ -46,6 +46,7 @@ _OPTIONS = {
     "trees": {"type": int, "default": ForestSettings.trees},
     "max-depth": {"type": int, "default": ForestSettings.max_depth},
     "max-gap-days": {"type": int, "default": MAX_GAP_DAYS, "help": "longest gap to fill"},
+    "days-ahead": {"type": int, "default": 3, "help": "how many days to forecast"},
     "days-back": {"type": int, "default": DAYS_BACK, "help": "length of the dashboard's period"},
     "location": {"help": "show only locations of this name (default: all)"},
     "name": {"required": True, "choices": sorted(reports.REPORTS), "help": "the report to publish"},
@@ -97,6 +98,12 @@ def ingest_feed(store: Store, args: Namespace) -> None:
     print(added.count(), "readings added")
 
 
+@_command(*_LANDED)
+def screen_readings(store: Store, args: Namespace) -> None:
+    """Split typed readings into accepted and rejected ones, without loading any."""
+    print(ingest.screen_readings(store, _read(store, tables.INCOMING_READINGS, args)).count(), "readings accepted")
+
+
 @_command(*_LANDED)
 def load_readings(store: Store, args: Namespace) -> None:
     """Load typed readings of any age and recompute the days they touch."""
@@ -198,6 +205,12 @@ def latest_forecasts(store: Store, args: Namespace) -> None:
     print(store.output_path(serve.LATEST_FORECASTS))
 
 
+@_command("days-ahead")
+def outlook(store: Store, args: Namespace) -> None:
+    """Publish the active model's forecasts for the next few days."""
+    serve.publish_outlook(store, args.days_ahead).show()
+
+
 @_command("days-back", "location")
 def dashboard(store: Store, args: Namespace) -> None:
     """Publish the data behind the dashboard."""

@@ -15,7 +15,7 @@ from airledger.jobs.ingest import ingest_current_feed, load_readings
 from airledger.jobs.notify import changed_forecasts, forecast_and_notify
 from airledger.jobs.rollup import refresh_recent_days, repair_days
 from airledger.models.baseline import PERSISTENCE, BaselineModel
-from airledger.models.regression import FeatureModel
+from airledger.models.forecaster import Forecaster
 from airledger.operators import alerts
 from airledger.operators.calendar import days_touched
 from airledger.operators.forecasts import newest_days_by_run
@@ -41,7 +41,7 @@ def run_hourly(
     store: Store,
     responses: DataFrame,
     run_at: datetime,
-    model: FeatureModel | BaselineModel | None = None,
+    model: Forecaster | None = None,
     threshold: int = ALERT_THRESHOLD,
     pollutants: Collection[str] | None = None,
 ) -> RunResult:

@@ -16,8 +16,8 @@ from airledger.functions import messages
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, utc_date, utc_stamp
 from airledger.jobs.train import load_active_model
-from airledger.models.baseline import BaselineModel
-from airledger.models.regression import FOREST, FeatureModel
+from airledger.models.forecaster import Forecaster
+from airledger.models.regression import FOREST
 from airledger.operators import alerts, forecasts
 from airledger.operators.calendar import DayRange, days_touched, days_touched_by_each
 from airledger.operators.daily import staleness
@@ -43,7 +43,7 @@ LATEST_RUN = "latest_run"
 def forecast_and_notify(
     store: Store,
     run_at: datetime,
-    model: FeatureModel | BaselineModel | None = None,
+    model: Forecaster | None = None,
     threshold: int = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Forecast each known location's next day, store the forecasts, and update the alerts.
@@ -54,10 +54,11 @@ def forecast_and_notify(
     run_at = as_utc(run_at)
     with store.transaction():
         model = model or load_active_model(store)
-        daily = store.read(DAILY)
-        warning = _staleness_warning(daily, run_at)
-        scored = with_names(model.forecast(daily), store.read(LOCATIONS)).withColumn("run_at", F.lit(run_at))
-        run = store.publish(LATEST_RUN, alerts.step(scored, store.read(ALERT_STATE), threshold))
+        with cached(model.newest_rows(store.read(DAILY))) as newest:
+            warning = _staleness_warning(newest, run_at)
+            scored = model.transform(with_names(newest, store.read(LOCATIONS))).dropna(subset=["forecast_aqi"])
+            transitions = alerts.step(scored.withColumn("run_at", F.lit(run_at)), store.read(ALERT_STATE), threshold)
+            run = store.publish(LATEST_RUN, transitions)
         entries = ALERT_LOG.conform(alerts.log_entries(run, run, threshold)).unionByName(warning)
         store.write_all(
             {
@@ -118,16 +119,15 @@ def apply_scoring_runs(
             store.write_all(changes)
 
 
-def _staleness_warning(daily: DataFrame, run_at: datetime) -> DataFrame:
+def _staleness_warning(real_days: DataFrame, run_at: datetime) -> DataFrame:
     """A log entry if the newest real day is too old, else no row."""
-    check = staleness(daily, run_at.date()).first()
+    spark = real_days.sparkSession
+    check = staleness(real_days, run_at.date()).first()
     if check.newest_date is None:
         log.warning("there are no real daily rows to forecast from")
     if not check.is_stale:
-        return ALERT_LOG.empty(daily.sparkSession)
+        return ALERT_LOG.empty(spark)
     message = messages.STALE_LINE.format(**check.asDict())
     log.warning(message)
-    entry = daily.sparkSession.range(1).withColumns(
-        {"run_at": F.lit(run_at), "kind": F.lit("stale"), "message": F.lit(message)}
-    )
+    entry = spark.range(1).withColumns({"run_at": F.lit(run_at), "kind": F.lit("stale"), "message": F.lit(message)})
     return ALERT_LOG.conform(entry.withColumn("stamp", utc_stamp("run_at")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from airledger.jobs.train import load_active_model
 from airledger.operators.accuracy import mean_absolute_error
 from airledger.operators.dashboard import DAYS_BACK, Dashboard, cards
 from airledger.operators.forecasts import latest_forecasts
@@ -16,11 +17,18 @@ LATEST_FORECASTS = "latest_forecasts"
 
 def publish_latest_forecasts(store: Store) -> DataFrame:
     """Publish ``latest_forecasts`` as JSON lines, ordered by location across the files; return them."""
-    served = checkpointed(latest_forecasts(store.read(FORECASTS), store.read(LOCATIONS)))
-    store.save(LATEST_FORECASTS, served.write.option("ignoreNullFields", False).json)
+    with store.transaction():
+        served = checkpointed(latest_forecasts(store.read(FORECASTS), store.read(LOCATIONS)))
+        store.save(LATEST_FORECASTS, served.write.option("ignoreNullFields", False).json)
     return served
 
 
+def publish_outlook(store: Store, days: int) -> DataFrame:
+    """Publish and return ``outlook``: the active model's forecasts for the next ``days``."""
+    with store.transaction():
+        return store.publish("outlook", load_active_model(store).forecast_ahead(store.read(DAILY), days))
+
+
 def refresh_dashboard(store: Store, days_back: int = DAYS_BACK, location_name: str | None = None) -> DataFrame:
     """Publish the dashboard's views together, and return a summary line per location name.
 

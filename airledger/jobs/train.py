@@ -14,6 +14,7 @@ from airledger.models.regression import FeatureModel, ForestSettings, fit_forest
 from airledger.models.splits import Split, split_by_position
 from airledger.operators.daily import real_rows
 from airledger.operators.features import training_examples
+from airledger.session import concurrently
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY
 
@@ -62,12 +63,10 @@ def train_forest(store: Store, settings: ForestSettings = ForestSettings(), spli
     forest = fit_forest(split.train, settings)
     scores = holdout_scores(split, forest=forest).where(F.col("n_train") > 0)
     verdict = {"model_name": F.lit(forest.name), "beats_baseline": F.col("mae_forest") < F.col("mae_lag1")}
+    steps = [partial(store.publish, TRAINING_REPORT, scores.withColumns(verdict)), partial(_activate, store, forest)]
     with store.transaction():
-        if forest.is_blank:
-            log.warning("no training examples, so no forest was saved")
-        else:
-            _activate(store, forest)
-        return store.publish(TRAINING_REPORT, scores.withColumns(verdict))
+        report, _ = concurrently(store.spark, steps)
+    return report
 
 
 def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -85,11 +84,14 @@ def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) ->
         report = store.publish(PROMOTION_REPORT, scores.withColumn("promote", promote))
         if not report.where("promote").isEmpty():
             _activate(store, challenger)
-        elif ACTIVE_MODEL not in store.outputs() and not forest.is_blank:
+        elif ACTIVE_MODEL not in store.outputs():
             _activate(store, forest)
     return report
 
 
 def _activate(store: Store, model: FeatureModel) -> None:
+    if model.is_blank:
+        log.warning("no training examples, so no model was saved")
+        return
     path = store.save(ACTIVE_MODEL, partial(model.save, store.spark))
     log.info("%s is now the active model, at %s", model.name, path)

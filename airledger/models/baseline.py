@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.models.forecaster import Forecaster, NotFittedError
 from airledger.operators.daily import newest_real_days, real_rows
 from airledger.operators.forecasts import next_day_forecasts
 from airledger.sources import files
@@ -19,12 +20,8 @@ STRATEGIES = (PERSISTENCE, MEAN)
 _MEANS_SCHEMA = "location_id bigint, prediction double"
 
 
-class NotFittedError(RuntimeError):
-    """A model that learns from data was used before it had seen any."""
-
-
 @dataclass(frozen=True)
-class BaselineModel:
+class BaselineModel(Forecaster):
     """Tomorrow's maximum is today's ('persistence') or the location's historical mean ('mean').
 
     The means are a DataFrame with a row per location; they are never collected.
@@ -44,18 +41,18 @@ class BaselineModel:
         means = real_rows(daily).groupBy("location_id").agg(F.avg("max_aqi").alias("prediction"))
         return BaselineModel(MEAN, means)
 
-    def transform(self, days: DataFrame) -> DataFrame:
+    def newest_rows(self, daily: DataFrame) -> DataFrame:
+        """Each location's newest real row."""
+        return newest_real_days(daily)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
         """Forecast the day after each row. The mean of a location never seen is null."""
         if self.strategy == PERSISTENCE:
-            predicted = days.withColumn("prediction", F.col("max_aqi").cast("double"))
+            predicted = rows.withColumn("prediction", F.col("max_aqi").cast("double"))
         else:
-            predicted = days.join(self._fitted_means(), "location_id", "left")
+            predicted = rows.join(self._fitted_means(), "location_id", "left")
         return next_day_forecasts(predicted).withColumn("model_name", F.lit(self.strategy))
 
-    def forecast(self, daily: DataFrame) -> DataFrame:
-        """Forecast the day after each location's newest real row, where that gives a value."""
-        return self.transform(newest_real_days(daily)).dropna(subset=["prediction"])
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         if self.strategy == MEAN:

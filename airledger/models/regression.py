@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numbers import round_half_even
 from airledger.models.baseline import PERSISTENCE
+from airledger.models.forecaster import Forecaster, NotFittedError
 from airledger.operators.features import (
     FEATURES,
     has_all_features,
@@ -55,7 +56,7 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class FeatureModel:
+class FeatureModel(Forecaster):
     """A fitted model from ``pyspark.ml.regression``, and the name that its forecasts carry.
 
     Fitting to no examples gives a blank model, which has no regressor and predicts null.
@@ -78,13 +79,16 @@ class FeatureModel:
         value = F.when(has_all_features(), F.col(self.regressor.getPredictionCol()))
         return scored.select(*rows.columns, value.alias(output))
 
-    def forecast(self, daily: DataFrame) -> DataFrame:
-        """Forecast the day after each location's newest real row, if that row has a maximum.
+    def newest_rows(self, daily: DataFrame) -> DataFrame:
+        """Each location's newest real row with its features."""
+        return latest_features(daily)
 
-        A location whose history is too short for the features is forecast by persistence, and its
-        ``model_name`` says so.
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Forecast the day after each row.
+
+        A row that lacks a feature is forecast by persistence, and its ``model_name`` says so.
         """
-        predicted = self.predict(latest_features(daily).dropna(subset=["max_aqi"]))
+        predicted = self.predict(rows)
         with_fallback = predicted.withColumns(
             {
                 "model_name": F.when(F.col("prediction").isNull(), PERSISTENCE).otherwise(self.name),
@@ -114,6 +118,8 @@ class FeatureModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
+        if self.is_blank:
+            raise NotFittedError("a model that was fitted to no examples cannot be saved")
         self.regressor.write().save(f"{path}/regressor")
         description = {"name": self.name, "class": type(self.regressor).__name__}
         files.create_text(spark, f"{path}/model.json", json.dumps(description))

@@ -3,6 +3,14 @@
 Only a change of state is an event, so a lasting alert is announced once. :func:`step` applies one
 forecast per location and :func:`replay` any number in order. Both return *transitions*: the
 forecasts with ``was_in_alert``, ``in_alert``, ``event`` and ``alert_started_at`` added.
+
+A forecast inherits two things from its location's earlier ones. ``previous`` is the preceding
+``in_alert``, null for the first forecast. ``opening`` is the forecast that began the latest streak
+of breaches: its ``place`` in the order, its ``run_at``, and whether it ``is_first`` of all.
+
+One location may hold a large share of all forecasts, so no window spans a whole location's rows.
+They are scanned within blocks of the order, as if each block stood alone. A second scan, over one
+summary per block, finds what each block starts from, and a join hands that back to the rows.
 """
 
 from __future__ import annotations
@@ -38,14 +46,14 @@ def pending(forecasts: DataFrame, state: DataFrame) -> DataFrame:
 
 def step(forecasts: DataFrame, state: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """The transitions for at most one forecast per location."""
-    alone = forecasts.withColumns(
+    alone = _with_stored_state(forecasts, state).withColumns(
         {
             "in_alert": is_breach(threshold=threshold),
             "previous": F.lit(None).cast("boolean"),
             "opening": F.struct("run_at", F.lit(True).alias("is_first")),
         }
     )
-    return _continue_from(alone, state)
+    return _as_transitions(alone)
 
 
 def replay(
@@ -56,12 +64,14 @@ def replay(
     blocks: int | None = None,
 ) -> DataFrame:
     """The transitions for any number of forecasts per location, applied by the number ``order``."""
-    return _continue_from(_with_streaks(forecasts, threshold, order, blocks), state)
+    local = _scan_blocks(forecasts, threshold, order, blocks)
+    return _as_transitions(_inherit(local, _with_stored_state(_block_entries(local, order), state)))
 
 
 def episodes(forecasts: DataFrame, threshold: int = ALERT_THRESHOLD, blocks: int | None = None) -> DataFrame:
     """Each unbroken stretch of breaching forecasts, with the time of the one that cleared it."""
-    streaks = _with_streaks(forecasts, threshold, "ingest_seq", blocks)
+    local = _scan_blocks(forecasts, threshold, "ingest_seq", blocks)
+    streaks = _inherit(local, _block_entries(local, "ingest_seq"))
     breaching_or_clearing = streaks.where(F.col("in_alert") | F.col("previous"))
     return breaching_or_clearing.groupBy(
         F.col("opening.place").alias("first_seq"), "location_id", F.col("opening.run_at").alias("started_at")
@@ -131,65 +141,63 @@ def _render_by(column: str, templates: dict[str, str], threshold: int) -> Column
     return lookup(F.col(column), texts)
 
 
-def _with_streaks(forecasts: DataFrame, threshold: int, order: str, blocks: int | None) -> DataFrame:
-    """Add what each forecast inherits from its location's earlier ones.
-
-    ``previous`` is the preceding ``in_alert``, null for the first forecast. ``opening`` describes
-    the forecast that began the latest streak of breaches: its ``place`` in the order, its
-    ``run_at``, and whether it ``is_first`` of all.
-
-    One location may hold a large share of all rows, so no window spans a whole location. Rows are
-    scanned within blocks of the order; a second scan, over one summary per block, then finds what
-    each block inherits.
-    """
+def _scan_blocks(forecasts: DataFrame, threshold: int, order: str, blocks: int | None) -> DataFrame:
+    """Add ``block`` and ``in_alert``, and ``previous`` and ``opening`` as seen from within the block."""
     in_alert, previous = F.col("in_alert"), F.col("previous")
     in_block = Window.partitionBy(*_BLOCK_KEY).orderBy(order)
     opens = in_alert & ~F.coalesce(previous, F.lit(False))
     opening = F.struct(F.col(order).alias("place"), "run_at", previous.isNull().alias("is_first"))
-    local = (
+    return (
         with_blocks(forecasts, order, blocks)
         .withColumn("in_alert", is_breach(threshold=threshold))
         .withColumn("previous", F.lag(in_alert).over(in_block))
         .withColumn("opening", F.last(F.when(opens, opening), ignorenulls=True).over(in_block))
     )
 
-    # A streak that opens on a block's first row is no new one if the block before ended in alert.
-    is_continued = F.col("opening.is_first") & F.coalesce("entry_flag", F.lit(False))
-    own_opening = F.when(
-        ~is_continued,
-        F.col("opening").withField("is_first", F.col("opening.is_first") & F.col("entry_flag").isNull()),
-    )
+
+def _block_entries(local: DataFrame, order: str) -> DataFrame:
+    """Per block: the ``entry_flag`` and ``entry_opening`` that the location's earlier blocks leave."""
     over_blocks = Window.partitionBy("location_id").orderBy("block")
     earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    block_ends = last_by(local.select(*_BLOCK_KEY, order, in_alert, "opening"), _BLOCK_KEY, order)
-    inherited = block_ends.withColumn("entry_flag", F.lag(in_alert).over(over_blocks)).select(
-        *_BLOCK_KEY,
-        "entry_flag",
-        F.last(own_opening, ignorenulls=True).over(earlier_blocks).alias("entry_opening"),
-    )
-    return local.join(inherited, _BLOCK_KEY).select(
-        *forecasts.columns,
-        in_alert,
-        F.coalesce(previous, "entry_flag").alias("previous"),
-        F.coalesce(own_opening, "entry_opening").alias("opening"),
-    )
+    ends = last_by(local.select(*_BLOCK_KEY, order, "in_alert", "opening"), _BLOCK_KEY, order)
+    entry_opening = F.last(_own_opening(), ignorenulls=True).over(earlier_blocks)
+    flagged = ends.withColumn("entry_flag", F.lag("in_alert").over(over_blocks))
+    return flagged.select(*_BLOCK_KEY, "entry_flag", entry_opening.alias("entry_opening"))
 
 
-def _continue_from(streaks: DataFrame, state: DataFrame) -> DataFrame:
-    """Let the stored state stand for all that came before a location's first forecast."""
+def _inherit(local: DataFrame, entries: DataFrame) -> DataFrame:
+    """Correct ``previous`` and ``opening`` for what came before each block."""
+    inherited = {
+        "previous": F.coalesce("previous", "entry_flag"),
+        "opening": F.coalesce(_own_opening(), "entry_opening"),
+    }
+    return local.join(entries, _BLOCK_KEY).withColumns(inherited).drop("block", "entry_flag", "entry_opening")
+
+
+def _own_opening() -> Column:
+    """The opening seen within a block, unless that is its first row and only continues a streak."""
+    on_first_row = F.col("opening.is_first")
+    is_continued = on_first_row & F.coalesce("entry_flag", F.lit(False))
+    return F.when(~is_continued, F.col("opening").withField("is_first", on_first_row & F.col("entry_flag").isNull()))
+
+
+def _with_stored_state(rows: DataFrame, state: DataFrame) -> DataFrame:
     stored = state.select(
         "location_id",
         F.col("in_alert").alias("stored_flag"),
         F.col("alert_started_at").alias("stored_start"),
         "last_seq",
     )
+    return rows.join(stored, "location_id", "left")
+
+
+def _as_transitions(streaks: DataFrame) -> DataFrame:
+    """Let the stored state stand for all that came before a location's first forecast."""
     in_alert, was_in_alert = F.col("in_alert"), F.coalesce("previous", "stored_flag", F.lit(False))
     start = F.coalesce(F.when(F.col("opening.is_first"), F.col("stored_start")), "opening.run_at")
-    transitions = streaks.join(stored, "location_id", "left").withColumns(
-        {
-            "was_in_alert": was_in_alert,
-            "event": F.when(in_alert & ~was_in_alert, ALERT).when(was_in_alert & ~in_alert, ALL_CLEAR),
-            "alert_started_at": F.when(in_alert, start),
-        }
-    )
-    return transitions.drop("previous", "opening", "stored_flag", "stored_start")
+    outcome = {
+        "was_in_alert": was_in_alert,
+        "event": F.when(in_alert & ~was_in_alert, ALERT).when(was_in_alert & ~in_alert, ALL_CLEAR),
+        "alert_started_at": F.when(in_alert, start),
+    }
+    return streaks.withColumns(outcome).drop("previous", "opening", "stored_flag", "stored_start")

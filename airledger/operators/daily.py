@@ -118,9 +118,9 @@ def newest_real_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def staleness(daily: DataFrame, today: date, limit_hours: int = STALE_AFTER_HOURS) -> DataFrame:
-    """One row: the newest real day anywhere, its age, and whether that is over the limit."""
-    newest = real_rows(daily).agg(F.max("date").alias("newest_date"))
+def staleness(real_days: DataFrame, today: date, limit_hours: int = STALE_AFTER_HOURS) -> DataFrame:
+    """One row: the newest of ``real_days`` anywhere, its age, and whether that is over the limit."""
+    newest = real_days.agg(F.max("date").alias("newest_date"))
     return newest.withColumns({"age_hours": _age(today), "is_stale": _age(today) > limit_hours})
 
 

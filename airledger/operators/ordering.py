@@ -14,6 +14,9 @@ from airledger.session import checkpointed
 # monotonically_increasing_id() holds the partition above this many bits of position within it.
 _POSITION_BITS = 33
 
+# Finding more quantiles than this costs more than the finer split saves.
+_MAX_BLOCKS = 4096
+
 
 def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     """Add ``row_no``, from 1 and without holes, in the total order given. Also returns the count.
@@ -37,9 +40,9 @@ def with_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataF
     """Add ``block``, which cuts the numeric column ``order`` into ranges of about equal size.
 
     Partitioning a window by a key and the block spreads even the busiest key over many tasks.
-    There is one block per shuffle partition unless ``blocks`` says otherwise.
+    There is about one block per shuffle partition unless ``blocks`` says otherwise.
     """
-    blocks = blocks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
     bounds = quantile_bounds(rows, order, blocks)
     if not bounds:
         return rows.withColumn("block", F.lit(0.0))

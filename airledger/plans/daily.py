@@ -60,7 +60,7 @@ def category_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staleness_check(spark: SparkSession, data_dir: str, today: date = RUN_AT.date()) -> DataFrame:
     """Whether the newest real daily row anywhere is too old to forecast from."""
-    return daily.staleness(DAILY.read_from(spark, data_dir), today)
+    return daily.staleness(daily.real_rows(DAILY.read_from(spark, data_dir)), today)
 
 
 def stale_locations(spark: SparkSession, data_dir: str, today: date = RUN_AT.date()) -> DataFrame:

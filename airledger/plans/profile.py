@@ -59,7 +59,7 @@ def category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's true UTC time, since the hourly feed's local hour is stored unconverted."""
-    return profile.true_utc_times(spread(OBSERVATIONS.read_from(spark, data_dir), "id"))
+    return profile.true_utc_times(spread(OBSERVATIONS.read_from(spark, data_dir)))
 
 
 def _readings_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -91,14 +91,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give a scan at least one partition per core, ahead of work that costs far more than a shuffle.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out over all cores, ahead of work that costs far more than a shuffle.
 
-    A few small, well-compressed files would otherwise be parsed by as few tasks. A scan that has
-    enough partitions already, as any large one does, is left alone.
+    A few small, well-compressed files would otherwise be parsed by as few tasks. A scan that keeps
+    most cores busy already, as any large one does, is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

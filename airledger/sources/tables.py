@@ -20,7 +20,7 @@ class Table:
 
     ``key`` identifies a row. In an ``updatable`` table a written row replaces the one with its
     key; any other table only grows. ``time_column`` is what the table is laid out and pruned by.
-    Rows that are costly to parse are spread over all cores by ``spread_by`` when they are read.
+    Rows that are ``costly_to_parse`` are spread over all cores when they are read.
     """
 
     name: str
@@ -28,7 +28,7 @@ class Table:
     key: Key | None = None
     time_column: str | None = None
     updatable: bool = False
-    spread_by: str | None = None
+    costly_to_parse: bool = False
 
     @property
     def schema(self) -> str:
@@ -38,7 +38,7 @@ class Table:
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Read files that hold this table."""
         rows = prepare(spark).read.format(file_format).schema(self.schema).load(path)
-        return spread(rows, self.spread_by) if self.spread_by else rows
+        return spread(rows) if self.costly_to_parse else rows
 
     def path_in(self, folder: str) -> str:
         """Where this table lies in a folder of Parquet tables."""
@@ -102,12 +102,12 @@ DAILY_LEGACY = Table("daily_legacy", _DAY)
 CURRENT_RESPONSES = Table(
     "current_responses",
     {"ingest_seq": "bigint", "location_id": "bigint", "fetched_at": "timestamp", "body": "string"},
-    spread_by="ingest_seq",
+    costly_to_parse=True,
 )
 HISTORY_RESPONSES = Table(
     "history_responses",
     {**CURRENT_RESPONSES.types, "request_date": "date", "param_code": "string"},
-    spread_by="ingest_seq",
+    costly_to_parse=True,
 )
 INCOMING_READINGS = Table(
     "incoming_readings", {"ingest_seq": "bigint", "received_at": "timestamp", **_READING}

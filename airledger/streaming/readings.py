@@ -18,8 +18,7 @@ from airledger.functions.times import utc_date
 from airledger.jobs.ingest import load_readings
 from airledger.jobs.notify import forecast_and_notify
 from airledger.jobs.rollup import repair_days
-from airledger.models.baseline import BaselineModel
-from airledger.models.regression import FeatureModel
+from airledger.models.forecaster import Forecaster
 from airledger.operators.calendar import days_touched
 from airledger.operators.daily import LOOKBACK
 from airledger.operators.keys import without_copies
@@ -72,7 +71,7 @@ def run_continuously(
     store: Store,
     responses: DataFrame,
     interval: str | None = None,
-    model: FeatureModel | BaselineModel | None = None,
+    model: Forecaster | None = None,
     threshold: int = ALERT_THRESHOLD,
 ) -> StreamingQuery:
     """Ingest, recompute the touched days, forecast and alert, once for each batch of responses.
@@ -91,4 +90,4 @@ def run_continuously(
 
 
 def _feed_readings(batch: DataFrame) -> DataFrame:
-    return feeds.current_readings(spread(batch, "ingest_seq"))
+    return feeds.current_readings(spread(batch))

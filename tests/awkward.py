@@ -129,7 +129,9 @@ def _observation(random: Random, row_id: int) -> dict:
 
 
 def _incoming(random: Random, seq: int) -> dict:
-    row = {**_observation(random, seq), "received_at": at(random.choice([7, 16, 16, 17]), random.choice([0, 14]))}
+    row = _observation(random, seq)
+    delay = timedelta(hours=random.choice([-24, 0, 1, 1, 48, 500]), microseconds=_mostly(random, 0, [1, -1]))
+    row["received_at"] = row["timestamp_utc"] + delay
     for name in ("location_id", "timestamp_utc", "aqi"):
         row[name] = row[name] if random.random() < 0.9 else None
     return row

@@ -6,12 +6,14 @@ import io
 import json
 import math
 from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airledger.session import concurrently
 from airledger.sources.store import Store
 from airledger.sources.tables import STORE_TABLES
 from tests.rows import values
@@ -30,7 +32,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def content_of(store: Store) -> dict[str, list]:
     """The committed rows of every table that the store has."""
     committed = Store(store.spark, store.root)
-    return {table.name: values(committed.read(table)) for table in STORE_TABLES if committed.has(table)}
+    reads = {table.name: partial(values, committed.read(table)) for table in STORE_TABLES if committed.has(table)}
+    return dict(zip(reads, concurrently(store.spark, reads.values())))
 
 
 def physical_plan(rows: DataFrame) -> str:

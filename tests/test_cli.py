@@ -75,17 +75,21 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     run("catch-up", "--input", tables.CURRENT_RESPONSES)
     run("hourly-run", "--input", tables.CURRENT_RESPONSES, *now)
     run("ingest-feed", "--input", tables.CURRENT_RESPONSES, "--history", tables.HISTORY_RESPONSES)
+    run("screen-readings", "--input", tables.INCOMING_READINGS)
     run("load-readings", "--input", tables.INCOMING_READINGS)
     run("apply-forecasts", "--input", tables.INCOMING_FORECASTS)
+    run("repair-late")
     run("rebuild-daily")
     run("compact")
+    run("unused-folders")
+    run("outlook", "--days-ahead", 7)
     run("dashboard", "--days-back", 30, "--location", "Varrowmere")
     run("report", "--name", "overview")
     capsys.readouterr()
     run("outputs")
 
     listed = dict(line.split() for line in capsys.readouterr().out.splitlines())
-    assert {"active_model", "dashboard_cards", "history_requests", "latest_run", "overview"} <= listed.keys()
+    assert {"active_model", "dashboard_cards", "history_requests", "latest_run", "outlook"} <= listed.keys()
     counts = dict(values(store.spark.read.parquet(listed["overview"]), "table_name", "row_count"))
     assert counts["observations"] == sum(filter(None, values(store.read(tables.DAILY), "readings"))) > 400
 

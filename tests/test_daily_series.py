@@ -29,7 +29,7 @@ def test_a_midday_run_sees_all_of_its_oldest_day(store, frame, whole_days, highe
 @pytest.mark.parametrize(("today", "age", "is_stale"), [(0, -24, False), (3, 48, False), (4, 72, True)])
 def test_data_turns_stale_on_the_third_day(frame, today, age, is_stale):
     rows = frame(DAILY, [daily_row(1, 1, None), daily_row(1, 4, 50, estimate=True)])
-    assert values(daily.staleness(rows, day(today))) == [(day(1), age, is_stale)]
+    assert values(daily.staleness(daily.real_rows(rows), day(today))) == [(day(1), age, is_stale)]
 
 
 def test_estimates_round_half_to_even_except_the_mean(frame):

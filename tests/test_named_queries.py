@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,17 +13,35 @@ from tests.named_queries import QUERIES, SQL
 _UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Runs the selected queries ahead, several at a time, since a small one mostly waits on planning."""
+
+    def run(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, data_dir)
-    assert not _UNSCALABLE.search(physical_plan(result))
-    expected = run_sql(SQL[name], data_dir)
+def test_query_matches_its_sql(request, outcomes, name, folder):
+    expected = run_sql(SQL[name], request.getfixturevalue(folder))
     assert expected.num_rows > 0 or folder == "empty_dir"
-    assert_same_table(result.toArrow(), expected)
+    result, rows = outcomes[name, folder].result()
+    assert_same_table(rows, expected)
+    assert not _UNSCALABLE.search(physical_plan(result))
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
-def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_query_without_sql_returns_nothing_for_empty_tables(outcomes, name, folder):
+    _, rows = outcomes[name, folder].result()
+    assert rows.num_rows == 0

@@ -43,6 +43,6 @@ def test_settings_that_the_owner_chose_stay(spark):
 
 def test_only_scans_with_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert spread(spark.range(0, 100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
     wide = spark.range(0, 100, numPartitions=cores + 1)
-    assert spread(wide, "id") is wide
+    assert spread(wide) is wide

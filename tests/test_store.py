@@ -147,6 +147,14 @@ def test_tables_are_compacted_as_changes_gather(spark, tmp_path, frame):
     assert store.read(OBSERVATIONS, []).count() == 0
 
 
+def test_compacting_nothing_does_not_disturb_later_reads(store, frame):
+    for rows in ([], [reading(1, 1, at(1), 40)], []):
+        store.write(OBSERVATIONS, frame(OBSERVATIONS, rows))
+        store.compact(OBSERVATIONS)
+        assert store.read(OBSERVATIONS, [DayRange(day(2))]).isEmpty()
+    assert values(store.read(OBSERVATIONS, [DayRange(day(1))]), "aqi") == [40]
+
+
 def test_day_filters_reach_the_scan_of_a_source(awkward_store):
     plan = physical_plan(awkward_store.read(OBSERVATIONS, [DayRange(day(15))]).select("aqi"))
     assert "GreaterThanOrEqual(timestamp_utc" in plan
