@@ -70,7 +70,7 @@ def daily_maxima(readings: DataFrame) -> DataFrame:
 
 def raised_actuals(maxima: DataFrame, actuals: DataFrame) -> DataFrame:
     """The daily ``maxima`` that set or raise one of ``actuals``, with its ``previous_aqi``."""
-    previous = matching(actuals, maxima, DAY_KEY).withColumnRenamed("actual_aqi", "previous_aqi")
+    previous = matching(actuals, maxima, DAY_KEY).select(*DAY_KEY, F.col("actual_aqi").alias("previous_aqi"))
     is_raised = F.col("previous_aqi").isNull() | (F.col("actual_aqi") > F.col("previous_aqi"))
     return join_on(maxima, previous, DAY_KEY, "left").where(is_raised)
 

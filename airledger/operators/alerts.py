@@ -39,7 +39,9 @@ def alerting_forecasts(incoming: DataFrame, locations: DataFrame, model_name: st
 
 def pending(forecasts: DataFrame, state: DataFrame) -> DataFrame:
     """The forecasts that arrived after the last one applied to their location's state."""
-    applied = state.select("location_id", "last_seq").dropna()
+    # Spark splits a busy location's partition only if both sides of the join come from a shuffle,
+    # which a state table that is already partitioned by location would not.
+    applied = state.select("location_id", "last_seq").dropna().hint("rebalance")
     is_new = F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq"))
     return forecasts.join(applied, "location_id", "left").where(is_new).drop("last_seq")
 

@@ -54,8 +54,14 @@ def with_count(rows: DataFrame, counted: DataFrame, name: str) -> DataFrame:
 
 
 def with_total(per_location: DataFrame, *counts: str) -> DataFrame:
-    """Add a row that sums ``counts`` and is marked by ``is_total``, even if there are no others."""
-    total = per_location.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
-    return per_location.select(F.lit(False).alias("is_total"), "*").unionByName(
-        total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
+    """Add a row that sums ``counts`` and is marked by ``is_total``, even if there are no others.
+
+    Each row is counted once for itself and once for the total, so its input is computed only once.
+    """
+    labels = [F.when(~F.col("is_total"), F.col(name)).alias(name) for name in per_location.drop(*counts).columns]
+    twice = per_location.withColumn("is_total", F.explode(F.lit([False, True])))
+    zero = per_location.sparkSession.range(0, 1, numPartitions=1).select(
+        F.lit(True).alias("is_total"), *(F.lit(0).alias(name) for name in counts)
     )
+    groups = twice.unionByName(zero, allowMissingColumns=True).groupBy("is_total", *labels)
+    return groups.agg(*(F.sum(name).alias(name) for name in counts))

@@ -181,7 +181,7 @@ ALERT_LOG = Table(
 )
 ACTUALS = Table(
     "actuals",
-    {"location_id": "bigint", "date": "date", "actual_aqi": "int"},
+    {"location_id": "bigint", "date": "date", "actual_aqi": "int", "previous_aqi": "int"},
     DAY_KEY,
     time_column="date",
     updatable=True,

@@ -49,9 +49,8 @@ def track_accuracy(store: Store, observations: DataFrame, interval: str | None =
     def update(batch: DataFrame) -> None:
         with cached(daily_maxima(batch)) as maxima:
             days = days_touched(maxima, "date")
-            raised = raised_actuals(maxima, store.read(ACTUALS, days))
-            accuracy = updated_accuracy(store.read(ACCURACY), store.read(FORECASTS, days), raised)
-            store.write_all({ACTUALS: raised, ACCURACY: accuracy})
+            raised = store.write(ACTUALS, raised_actuals(maxima, store.read(ACTUALS, days)))
+        store.write(ACCURACY, updated_accuracy(store.read(ACCURACY), store.read(FORECASTS, days), raised))
 
     readings = observations.select("location_id", "timestamp_utc", "aqi")
     return apply_to_store(store, "track_accuracy", readings, update, interval)
