@@ -318,7 +318,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
-    args.run(Store(build_session(f"airledger {args.run.__name__}"), args.store), args)
+    store = Store(build_session(f"airledger {args.run.__name__}"), args.store)
+    if args.run not in (init, seed_locations) and not store.has(tables.LOCATIONS):
+        raise SystemExit(f"there is no store at {args.store}; create one with init or seed-locations")
+    args.run(store, args)
 
 
 def _read(store: Store, table: tables.Table, args: Namespace) -> DataFrame:

@@ -7,12 +7,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.times import utc_date
+from airledger.functions.times import utc_date, utc_instant
 from airledger.jobs.rollup import repair_days
 from airledger.operators import coverage, gaps
 from airledger.operators.calendar import DayRange, days_touched
 from airledger.operators.daily import count_per_day, with_replaced
-from airledger.operators.keys import DAY_KEY, Key, join_on, matching
+from airledger.operators.keys import DAY_KEY, READING_KEY, Key, join_on, matching, unseen
 from airledger.operators.readings import first_arrivals
 from airledger.session import checkpointed
 from airledger.sources import feeds
@@ -45,7 +45,11 @@ def backfill_history(store: Store, responses: DataFrame, counties: DataFrame, ca
         daily_before = store.read(DAILY)
         answers = matching(responses, history_requests(store, counties, calendar), _REQUEST_KEY)
         samples = checkpointed(first_arrivals(feeds.history_readings(answers)))
-        added = store.insert(OBSERVATIONS, samples, days_touched(samples, utc_date("timestamp_utc")))
+        day = utc_date("timestamp_utc")
+        stored = store.read(OBSERVATIONS, days_touched(samples, day))
+        # Daily samples stand at midnight, so no reading of another time can share their key.
+        at_midnight = stored.where(F.col("timestamp_utc") == utc_instant(day))
+        added = store.write(OBSERVATIONS, unseen(samples, at_midnight, READING_KEY))
         repaired = repair_days(store, samples)
         recount = coverage.missing_days_by_stage(
             store.read(LOCATIONS), calendar, missing_before=daily_before, missing_after=store.read(DAILY)

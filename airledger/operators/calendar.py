@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,9 @@ class DayRange:
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def holds_day(self, day: str) -> Column:
         """Whether a date column lies in the range."""
         return F.expr(f"`{day}` >= DATE '{self.first}' AND `{day}` <= DATE '{self.last}'")
@@ -56,6 +59,14 @@ def cover(days: Iterable[date], max_ranges: int = MAX_RANGES) -> list[DayRange]:
     return [DayRange(first, last) for first, last in zip(firsts, lasts)]
 
 
+def split_by_load(rows_per_day: Mapping[date, int], max_quiet_rows: int) -> tuple[list[DayRange], list[DayRange]]:
+    """Ranges for the busy days, and for the quiet rest, which hold at most ``max_quiet_rows`` in all."""
+    lightest_first = sorted(rows_per_day, key=rows_per_day.get)
+    totals = accumulate(rows_per_day[day] for day in lightest_first)
+    busy = cover(day for day, total in zip(lightest_first, totals) if total > max_quiet_rows)
+    return busy, cover(day for day in rows_per_day if not any(day in span for span in busy))
+
+
 def days_touched(rows: DataFrame, day: Column | str) -> list[DayRange]:
     """Ranges that cover the days of ``rows``. One value per distinct day is collected."""
     return days_touched_by_each(rows, day)[0]

@@ -44,20 +44,21 @@ def lacking(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     return join_on(rows, others.select(*key), key, "left_anti")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
+def unseen(batch: DataFrame, stored: DataFrame, key: Key, narrow: bool = True) -> DataFrame:
     """Like :func:`lacking`, for a batch with unique keys against a much larger table.
 
-    An anti-join can only broadcast its right side, so the table is first cut down to the batch's
-    keys. A small batch is then broadcast, and the table is never shuffled. With a large one, the
-    table's keys are made distinct ahead of their one shuffle, so no repeated key can load a task.
+    An anti-join can only broadcast its right side, so the table is first narrowed to the batch's
+    keys, unless the caller has done that. A small batch is then broadcast, and the table is never
+    shuffled. With a large one, the table's keys are made distinct ahead of their one shuffle, so no
+    repeated key can load a task.
     """
     # Structs are equal even where their fields are null. A plain equality on one lets the joins
     # reuse the partitioning of the distinct, which a null-safe comparison would not.
     packed = [F.struct(*key.nullable).alias("_nullable")] if key.nullable else []
-    stored_keys, batch_keys = (rows.select(*key.required, *packed) for rows in (stored, batch))
-    on = stored_keys.columns
-    known = stored_keys.distinct().join(batch_keys, on, "left_semi")
-    return batch.select("*", *packed).join(known, on, "left_anti").select(*batch.columns)
+    known = stored.select(*key.required, *packed).distinct()
+    if narrow:
+        known = known.join(batch.select(*key.required, *packed), known.columns, "left_semi")
+    return batch.select("*", *packed).join(known, known.columns, "left_anti").select(*batch.columns)
 
 
 def first_by(rows: DataFrame, key: Key | Sequence[str], *order: Column | str) -> DataFrame:

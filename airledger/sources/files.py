@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, so that it means the same from any working directory."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, starting with the one that sorts last."""
     system, location = _resolve(spark, pattern)

@@ -85,6 +85,7 @@ class Store:
 
         The source is read where it lies; it is neither copied nor changed.
         """
+        source = source and files.qualified(self.spark, source)
         with self.transaction():
             entry = {"schema": table.schema, "source": source, "compacted": [], "changes": []}
             self._state["tables"].setdefault(table.name, entry)

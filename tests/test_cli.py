@@ -15,6 +15,7 @@ from airledger.cli import main
 from airledger.jobs import reports
 from airledger.operators.calendar import DayRange
 from airledger.sources import tables
+from airledger.streaming.settled import read_settled_days
 from tests.rows import at, daily_row, day, feed_record, place, response, values
 
 
@@ -45,6 +46,12 @@ def test_the_package_runs_as_a_program():
     assert shown.returncode == 0 and "hourly-run" in shown.stdout
 
 
+def test_a_mistyped_store_is_refused_and_not_created(run, store):
+    with pytest.raises(SystemExit, match="no store"):
+        run("ingest-feed", "--input", tables.CURRENT_RESPONSES)
+    assert not Path(store.root).exists()
+
+
 def test_from_an_empty_store_to_an_alert_with_json_input(run, store, tmp_path, capsys):
     offers, polls = tmp_path / "offers.json", tmp_path / "polls.json"
     offers.write_text(json.dumps({"line_no": 1, **place(1, "Bay")}))
@@ -113,6 +120,11 @@ def test_every_stream_command_fills_its_table(run, awkward_store, command, sourc
     assert awkward_store.read(target).count() > before
 
 
+def test_settled_days_go_to_their_own_folder(run, awkward_store, tmp_path):
+    run("stream-settled", "--input", tables.INCOMING_READINGS, "--output", tmp_path / "settled")
+    assert not read_settled_days(awkward_store.spark, str(tmp_path / "settled")).isEmpty()
+
+
 @pytest.mark.parametrize("name", reports.REPORTS)
 def test_every_report_is_published(awkward_store, name):
     assert not reports.publish_report(awkward_store, name, DayRange(day(1), day(16)), day(17)).isEmpty()

@@ -83,6 +83,15 @@ def test_ingestion_keeps_what_it_rejects_and_accounts_for_everything(store, fram
     ]
 
 
+@pytest.mark.parametrize(("max_broadcast", "ids"), [(0, [1, 2, 4, 5]), (1, [1, 4, 5]), (3, [1, 4])])
+def test_busy_days_are_taken_whole_and_stragglers_pick_their_rivals(store, frame, max_broadcast, ids):
+    times = {1: at(1), 2: at(1, 5), 3: at(8), 4: at(16), 5: at(16, 5)}
+    store.write(OBSERVATIONS, frame(OBSERVATIONS, [reading(row_id, 1, time, 40) for row_id, time in times.items()]))
+    batch = frame(tables.INCOMING_READINGS, [reading(9, 1, time, 55) for time in (at(1), at(16), at(16, 9))])
+    rivals = ingest.stored_rivals(store, batch, {day(1): 1, day(16): 2}, max_broadcast)
+    assert values(rivals, "id") == ids
+
+
 def test_a_stop_between_readings_and_days_loses_no_repair(awkward_store, awkward_dir):
     spark = awkward_store.spark
     readings = feeds.typed_readings(tables.INCOMING_READINGS.read_from(spark, awkward_dir))

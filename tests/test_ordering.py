@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airledger.operators.calendar import DayRange, cover
+from airledger.operators.calendar import DayRange, cover, split_by_load
 from airledger.operators.ordering import number_rows, with_blocks
 from tests.compare import physical_plan
 from tests.rows import arrow_table, day, values
@@ -46,11 +46,20 @@ def test_blocks_follow_the_order_and_stay_even_despite_an_outlier(spark):
 def test_ranges_cover_all_days_and_bridge_only_the_smallest_holes(numbers, limit):
     ranges = cover(map(day, numbers), limit)
     assert len(ranges) <= limit
-    assert all(any(span.first <= day(number) <= span.last for span in ranges) for number in numbers)
+    assert all(any(day(number) in span for span in ranges) for number in numbers)
     holes = sorted((after - before - 1 for before, after in pairwise(sorted(numbers))), reverse=True)
     assert sum(map(len, ranges)) == len(numbers) + sum(holes[limit - 1 :])
 
 
+@settings(database=None, deadline=None)
+@given(st.dictionaries(st.integers(0, 90).map(day), st.integers(1, 50)), st.integers(0, 300))
+def test_every_day_is_busy_or_quiet_and_the_quiet_ones_stay_within_the_limit(rows_per_day, limit):
+    busy, quiet = split_by_load(rows_per_day, limit)
+    others = [found for found in rows_per_day if not any(found in span for span in busy)]
+    assert all(any(found in span for span in quiet) for found in others)
+    assert sum(rows_per_day[found] for found in others) <= limit
+
+
 def test_a_range_cannot_run_backwards():
     with pytest.raises(ValueError):
         DayRange(day(2), day(1))
