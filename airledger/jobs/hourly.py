@@ -64,11 +64,11 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
     """Make up for missed runs, one at the end of each hour with a response, forecasting by persistence.
 
     The store ends up as if the runs had happened one after another, but all of them are computed
-    together: an outage of a week takes as many Spark jobs as one of an hour. Returns the
-    notifications that the runs queue.
+    together: an outage of a week takes as many Spark jobs as one of an hour. Only the alert log
+    gets no entries for them. Returns the notifications that the runs queue.
     """
     with store.transaction():
-        before = Store(store.spark, store.root)
+        before = store.snapshot()
         runs = responses.select(hour_end("fetched_at").alias("run_at"))
         added = load_readings(store, feeds.current_readings(responses), (epoch_hour("received_at"), *ARRIVAL_ORDER))
         repair_days(store, added)

@@ -19,7 +19,7 @@ from airledger.jobs.train import load_active_model
 from airledger.models.forecaster import Forecaster
 from airledger.models.regression import FOREST
 from airledger.operators import alerts, forecasts
-from airledger.operators.calendar import DayRange, days_touched, days_touched_by_each
+from airledger.operators.calendar import DayRange, collectable, days_touched, days_touched_by_each
 from airledger.operators.daily import staleness
 from airledger.operators.locations import with_names
 from airledger.operators.readings import accepted, rejected
@@ -30,6 +30,7 @@ from airledger.sources.tables import (
     ALERT_STATE,
     DAILY,
     FORECASTS,
+    INCOMING_FORECASTS,
     LOCATIONS,
     OUTBOX,
     REJECTED_FORECASTS,
@@ -74,7 +75,7 @@ def forecast_and_notify(
 def changed_forecasts(store: Store, scored: DataFrame) -> DataFrame:
     """The rows of the forecast table that the ``scored`` forecasts of one or more runs change."""
     stored = store.read(FORECASTS, days_touched(scored, "target_date"))
-    return forecasts.forecast_changes(scored, stored, order="run_at")
+    return forecasts.forecast_changes(INCOMING_FORECASTS.conform(scored), stored)
 
 
 def upsert_forecasts(store: Store, incoming: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def apply_scoring_runs(
 def _staleness_warning(real_days: DataFrame, run_at: datetime) -> DataFrame:
     """A log entry if the newest real day is too old, else no row."""
     spark = real_days.sparkSession
-    check = staleness(real_days, run_at.date()).first()
+    check = staleness(real_days, run_at.date()).withColumn("newest_date", collectable("newest_date")).first()
     if check.newest_date is None:
         log.warning("there are no real daily rows to forecast from")
     if not check.is_stale:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.models import autoregressive, evaluation
 from airledger.operators import accuracy, coverage, daily, gaps, profile
-from airledger.operators.calendar import DayRange
+from airledger.operators.calendar import DayRange, collectable
 from airledger.operators.features import training_examples
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
@@ -58,7 +58,7 @@ def expected_days(store: Store, today: date, first: date | None = None, last: da
     """The days that the store should cover: by default from its oldest daily row up to yesterday."""
     last = last or today - timedelta(days=1)
     if first is None:
-        (oldest,) = store.read(DAILY).agg(F.min("date")).first()
+        (oldest,) = store.read(DAILY).agg(collectable(F.min("date"))).first()
         first = min(oldest or last, last)
     return DayRange(first, last)
 

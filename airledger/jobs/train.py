@@ -73,7 +73,7 @@ def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) ->
     """Make a least-squares model the active one, but only if it beats the baseline and the forest.
 
     The forest is fitted afresh to the same examples, since a saved one may have seen the test set.
-    It is kept only if it wins and the store has no model yet. Publishes and returns
+    It is kept only if the challenger loses and the store has no model yet. Publishes and returns
     ``promotion_report``, which has no row without examples.
     """
     split = holdout_split(store)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -45,17 +44,16 @@ def score_fresh_forest(split: Split, settings: ForestSettings = ForestSettings()
 def walk_forward(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Score each month with a forest fitted to the examples whose target was known before it."""
     examples = checkpointed(examples)
-    months = examples.groupBy(month_start("date").alias("dated"), month_start("known_on").alias("known"))
-    sizes = months.count().collect()
+    dated, known = (F.unix_date(month_start(day)) for day in ("date", "known_on"))
+    sizes = examples.groupBy(dated.alias("dated"), known.alias("known")).count().collect()
 
-    def score(month: date | None) -> DataFrame:
-        start = F.lit(month).cast("date")
-        flags = {"in_train": F.col("known_on") < start, "in_test": month_start("date") == start}
-        n_train = sum(row["count"] for row in sizes if row["known"] < month)
-        split = Split(examples.withColumns(flags), n_train)
-        return score_fresh_forest(split, settings).withColumn("month_start", start)
+    def score(month: int) -> DataFrame:
+        flags = {"in_train": known < month, "in_test": dated == month}
+        split = Split(examples.withColumns(flags), sum(row["count"] for row in sizes if row["known"] < month))
+        return score_fresh_forest(split, settings).withColumn("month_start", F.date_from_unix_date(F.lit(month)))
 
-    tested = sorted({row["dated"] for row in sizes}) or [None]
+    # Without examples, any one month gives the empty result its columns.
+    tested = sorted({row["dated"] for row in sizes}) or [0]
     scores = concurrently(examples.sparkSession, [partial(score, month) for month in tested])
     return reduce(DataFrame.unionByName, scores)
 

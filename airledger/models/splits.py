@@ -47,8 +47,9 @@ def split_by_position(examples: DataFrame, share: Fraction = TRAIN_SHARE) -> Spl
 def split_by_date(examples: DataFrame, share: Fraction = TRAIN_SHARE) -> Split:
     """Train on the earliest of the distinct dates, which holds out the latest days everywhere."""
     examples = checkpointed(examples)
-    per_date = sorted(examples.groupBy("date").count().collect())
-    training_dates = per_date[: int(len(per_date) * share)]
-    in_train = F.col("date") <= training_dates[-1]["date"] if training_dates else F.lit(False)
-    n_train = sum(row["count"] for row in training_dates)
+    day_number = F.unix_date("date")
+    per_date = sorted(examples.groupBy(day_number).count().collect())
+    training_dates = dict(per_date[: int(len(per_date) * share)])
+    in_train = day_number <= max(training_dates) if training_dates else F.lit(False)
+    n_train = sum(training_dates.values())
     return Split(examples.withColumns({"in_train": in_train, "in_test": ~in_train}), n_train)

@@ -18,7 +18,7 @@ MAX_RANGES = 16
 
 @dataclass(frozen=True)
 class DayRange:
-    """Every day from ``first`` to ``last``, both included."""
+    """Every day from ``first`` to ``last``, both included. ``date.min`` and ``date.max`` are open ends."""
 
     first: date
     last: date = date.max
@@ -35,17 +35,28 @@ class DayRange:
 
     def holds_day(self, day: str) -> Column:
         """Whether a date column lies in the range."""
-        return F.expr(f"`{day}` >= DATE '{self.first}' AND `{day}` <= DATE '{self.last}'")
+        return self._holds(day, f"DATE '{self.first}'", f"DATE '{self.last}'")
 
     def holds_instant(self, instant: str) -> Column:
         """Whether a timestamp column lies in the range."""
-        start, end = f"TIMESTAMP '{self.first} 00:00:00Z'", f"TIMESTAMP '{self.last} 23:59:59.999999Z'"
-        return F.expr(f"`{instant}` >= {start} AND `{instant}` <= {end}")
+        return self._holds(instant, f"TIMESTAMP '{self.first} 00:00:00Z'", f"TIMESTAMP '{self.last} 23:59:59.999999Z'")
 
     def day_at(self, offset: Column) -> Column:
         """The date ``offset`` days into the range."""
         return F.date_add(F.lit(self.first), offset.cast("int"))
 
+    def _holds(self, column: str, start: str, end: str) -> Column:
+        lower = "true" if self.first == date.min else f"`{column}` >= {start}"
+        upper = "true" if self.last == date.max else f"`{column}` <= {end}"
+        return F.expr(f"{lower} AND {upper}")
+
+
+def collectable(day: Column | str) -> Column:
+    """A date column that Python can hold, whatever a wrong clock wrote: far days become its first or last."""
+    day = F.col(day) if isinstance(day, str) else day
+    earliest, latest = F.expr(f"DATE '{date.min}'"), F.expr(f"DATE '{date.max}'")
+    return F.when(day < earliest, earliest).when(day > latest, latest).otherwise(day)
+
 
 def cover(days: Iterable[date], max_ranges: int = MAX_RANGES) -> list[DayRange]:
     """At most ``max_ranges`` ranges that hold all ``days`` and as few other days as possible."""
@@ -74,7 +85,7 @@ def days_touched(rows: DataFrame, day: Column | str) -> list[DayRange]:
 
 def days_touched_by_each(rows: DataFrame, *days: Column | str) -> list[list[DayRange]]:
     """:func:`days_touched` for several date columns, in one pass."""
-    return [cover(found) for found in rows.agg(*(F.collect_set(day) for day in days)).first()]
+    return [cover(found) for found in rows.agg(*(F.collect_set(collectable(day)) for day in days)).first()]
 
 
 def any_of(conditions: Sequence[Column]) -> Column:

@@ -135,4 +135,4 @@ def stale_locations(
 
 def _age(today: date) -> Column:
     """Daily rows have no time of day, so their age in hours grows a whole day at a time."""
-    return F.datediff(F.lit(today), "newest_date") * 24
+    return F.try_multiply(F.datediff(F.lit(today), "newest_date"), F.lit(24))

@@ -23,7 +23,7 @@ def cards(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
     Ties on the date go to the greatest model name, then to the row stored last.
     """
     order = ("target_date", "model_name", F.col("id").isNull(), "id", "location_id")
-    newest = last_by(forecasts.drop("created_at"), ["location_id"], *order)
+    newest = last_by(forecasts.drop("created_at", "last_seq"), ["location_id"], *order)
     per_name = last_by(with_names(newest, locations), ["name"], *order)
     return with_severity(per_name.select("name", "location_id", "target_date", "forecast_aqi", "model_name"))
 

@@ -34,19 +34,31 @@ def with_reject_reason(incoming: DataFrame, locations: DataFrame) -> DataFrame:
     return checked.withColumn("reject_reason", F.coalesce("reject_reason", no_value))
 
 
-def forecast_changes(scored: DataFrame, stored: DataFrame, order: str = "ingest_seq") -> DataFrame:
+def forecast_changes(scored: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows to upsert so that the last value of a key wins and its first creation time stays.
 
-    Stored rows that share a key all take the new value. Rows that already hold it are left out.
+    Stored rows that share a key all take the new value. Delivered forecasts are ordered by their
+    ``ingest_seq``, and a row remembers the last, so one that is delivered again cannot undo a newer
+    value. Forecasts without a number are ordered by their run.
     """
+    order = F.coalesce("ingest_seq", F.unix_micros("run_at"))
     offers = scored.groupBy(*FORECAST_KEY).agg(
         F.max_by("forecast_aqi", order).alias("offered_aqi"),
+        F.max("ingest_seq").alias("offered_seq"),
         F.min_by("run_at", order).alias("first_run_at"),
     )
-    updates = join_on(stored, offers, FORECAST_KEY).where(F.col("offered_aqi") != F.col("forecast_aqi"))
+    is_news = F.when(F.col("offered_seq").isNull(), F.col("offered_aqi") != F.col("forecast_aqi")).otherwise(
+        F.col("last_seq").isNull() | (F.col("offered_seq") > F.col("last_seq"))
+    )
+    updates = join_on(stored, offers, FORECAST_KEY).where(is_news)
     inserts = unseen(offers, stored, FORECAST_KEY).withColumnRenamed("first_run_at", "created_at")
-    changes = updates.unionByName(inserts, allowMissingColumns=True)
-    return changes.select("id", *FORECAST_KEY, F.col("offered_aqi").alias("forecast_aqi"), "created_at")
+    return updates.unionByName(inserts, allowMissingColumns=True).select(
+        "id",
+        *FORECAST_KEY,
+        F.col("offered_aqi").alias("forecast_aqi"),
+        "created_at",
+        F.coalesce("offered_seq", "last_seq").alias("last_seq"),
+    )
 
 
 def on_latest_target_date(forecasts: DataFrame) -> DataFrame:
@@ -66,7 +78,8 @@ def latest_forecasts(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
 def newest_observed_days(observations: DataFrame) -> DataFrame:
     """``date`` and ``max_aqi`` of each location's newest day, straight from its readings.
 
-    Of stored rows that share a key, only the one with the lowest ``id`` counts.
+    Of stored rows that share a key, only the one with the lowest ``id`` counts. Rows without an
+    ``id`` were added by the library, and are alone with their key.
     """
     dated = observations.withColumn("date", utc_date("timestamp_utc"))
     newest = dated.groupBy("location_id").agg(F.max("date").alias("date"))

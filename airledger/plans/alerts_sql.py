@@ -52,18 +52,16 @@ SELECT * FROM final
 UNION ALL BY NAME
 SELECT * FROM alert_state ANTI JOIN final USING (location_id)"""
 
-NOTIFICATION_OUTBOX = f"""
+NOTIFICATION_OUTBOX = rf"""
 SELECT ingest_seq, location_id, run_at, event,
-       if(in_alert, concat('⚠️ AQI Alert: ', name, ' forecast ', forecast_aqi),
-                    concat('✅ AQI All-Clear: ', name)) AS subject,
-       concat_ws(chr(10),
-           if(in_alert, 'Air quality alert for ',
-                        'Air quality has returned to acceptable levels for ') || name || '.',
-           '',
-           concat('Forecast AQI: ', forecast_aqi),
-           concat('Target date: ', target_date),
-           if(in_alert, 'Threshold: 100', 'Now below threshold of 100.'),
-           '') AS body
+       if(in_alert, printf('⚠️ AQI Alert: %s forecast %d', name, forecast_aqi),
+                    printf('✅ AQI All-Clear: %s', name)) AS subject,
+       printf(
+           if(in_alert,
+              E'Air quality alert for %s.\n\nForecast AQI: %d\nTarget date: %s\nThreshold: 100\n',
+              E'Air quality has returned to acceptable levels for %s.\n\n'
+                  || E'Forecast AQI: %d\nTarget date: %s\nNow below threshold of 100.\n'),
+           name, forecast_aqi, target_date::VARCHAR) AS body
 FROM ({TRANSITIONS})
 WHERE event IS NOT NULL"""
 

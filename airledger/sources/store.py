@@ -55,6 +55,12 @@ class Store:
         blank = {"version": 0, **{section: {} for section in _SECTIONS}}
         self._state = json.loads(files.read_text(self.spark, newest)) if newest else blank
 
+    def snapshot(self) -> Store:
+        """A view for reading the tables as they are now, even after this store has changed them."""
+        view = copy.copy(self)
+        view._state = copy.deepcopy(self._state)
+        return view
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Make all writes of the block visible together, or none of them if the block raises.
@@ -94,9 +100,8 @@ class Store:
         """The table's rows, or those on ``days``. A table that was never written is empty."""
         entry = self._state["tables"].get(table.name, {})
         wanted = _on_days(table, days)
-        rows = table.empty(self.spark)
-        if entry.get("source"):
-            rows = table.read(self.spark, entry["source"]).where(wanted)
+        source = entry.get("source")
+        rows = table.read(self.spark, source).where(wanted) if source else table.empty(self.spark)
         if entry.get("compacted"):
             compacted = self._scan(table, entry["compacted"])
             if days is not None:

@@ -117,6 +117,7 @@ INCOMING_FORECASTS = Table(
 )
 
 # The store. Readings and forecasts keep the ``id`` they were taken over with; new ones have none.
+# ``last_seq`` is the ``ingest_seq`` of the last delivered forecast that was applied to a row.
 
 LOCATIONS = Table("locations", _PLACE, Key(("id",)))
 OBSERVATIONS = Table(
@@ -130,7 +131,7 @@ DAILY = Table(
 )
 FORECASTS = Table(
     "forecasts",
-    {"id": "bigint", **_FORECAST, "created_at": "timestamp"},
+    {"id": "bigint", **_FORECAST, "created_at": "timestamp", "last_seq": "bigint"},
     Key(FORECAST_KEY.required, nullable=(*FORECAST_KEY.nullable, "id")),
     time_column="target_date",
     updatable=True,

@@ -36,7 +36,7 @@ _FOLDER_TABLES = {
     tables.OBSERVATIONS: ("source", "received_at"),
     tables.DAILY: ("readings",),
     tables.DAILY_LEGACY: ("is_interpolated",),
-    tables.FORECASTS: (),
+    tables.FORECASTS: ("last_seq",),
     tables.ALERT_STATE: ("last_seq",),
 }
 

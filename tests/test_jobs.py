@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.jobs import backfill, ingest, notify, rollup, serve, setup
+from airledger.jobs import backfill, hourly, ingest, notify, rollup, serve, setup
+from airledger.models.baseline import BaselineModel
 from airledger.operators.calendar import DayRange
 from airledger.plans import daily_sql, streams_sql
 from airledger.plans.runs import InterruptingStore, RunInterrupted
@@ -34,6 +35,7 @@ JOBS = {
         store, read(tables.HISTORY_RESPONSES), read(tables.COUNTIES), CALENDAR
     ),
     "forecasts": lambda store, read: notify.upsert_forecasts(store, read(tables.INCOMING_FORECASTS)),
+    "catch up": lambda store, read: hourly.catch_up(store, read(tables.CURRENT_RESPONSES)),
     "alerts": lambda store, read: notify.apply_scoring_runs(store, read(tables.INCOMING_FORECASTS)),
 }
 
@@ -152,6 +154,26 @@ def test_a_forecast_keeps_its_first_creation_time(store, frame):
     assert values(store.read(tables.REJECTED_FORECASTS), "reject_reason") == ["missing_forecast", "unknown_location"]
 
 
+def test_a_forecast_delivered_again_does_not_undo_a_newer_one(store, frame):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+    for batch in ([scored(1, 1, 70)], [scored(2, 1, 85), scored(3, 1, 70)], [scored(2, 1, 85)]):
+        notify.upsert_forecasts(store, frame(tables.INCOMING_FORECASTS, batch))
+    assert values(store.read(FORECASTS), "forecast_aqi") == [70]
+
+
+def test_clocks_that_are_wrong_by_millennia_stop_nothing(store, frame):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+    incoming = frame(tables.INCOMING_READINGS, [reading(factor, 1, at(1), 40) for factor in (-1000, 1, 1000)])
+    misread = F.timestamp_seconds(F.unix_seconds("timestamp_utc") * F.col("ingest_seq"))
+    readings = feeds.typed_readings(incoming.withColumn("timestamp_utc", misread))
+
+    assert rollup.load_and_repair(store, readings).count() == 3
+    setup.compact_tables(store)
+    assert rollup.load_and_repair(store, readings).count() == 0
+    assert rollup.refresh_recent_days(store, at(2)) == 2
+    assert notify.forecast_and_notify(store, at(2), BaselineModel()).count() == 1
+
+
 def test_served_forecasts_are_whole_json_records_in_location_order(awkward_store):
     served = serve.publish_latest_forecasts(awkward_store).collect()
     files = sorted(Path(awkward_store.output_path(serve.LATEST_FORECASTS)).glob("part-*"))
