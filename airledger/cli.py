@@ -36,6 +36,7 @@ _OPTIONS = {
     "source-folder": {"help": "folder of existing <table>.parquet data to start from, in place"},
     "output": {"required": True, "help": "folder to write to"},
     "run-at": {"type": datetime.fromisoformat, "help": "time of the run, UTC unless it has a zone (default: now)"},
+    "resume": {"action": "store_true", "help": "skip the stages that were finished for the same --run-at"},
     "first-day": {"type": date.fromisoformat, "help": "first day of the calendar (default: the oldest daily row)"},
     "last-day": {"type": date.fromisoformat, "help": "last day of the calendar (default: the day before the run)"},
     "pollutants": {"nargs": "*", "help": "keep only these pollutants (default: all)"},
@@ -184,11 +185,11 @@ def apply_forecasts(store: Store, args: Namespace) -> None:
         notify.apply_scoring_runs(store, incoming, args.model_name, args.threshold)
 
 
-@_command(*_LANDED, "run-at", "baseline", "threshold", "pollutants")
+@_command(*_LANDED, "run-at", "baseline", "threshold", "pollutants", "resume")
 def hourly_run(store: Store, args: Namespace) -> None:
     """Ingest, refresh the daily rows, forecast and alert."""
-    responses = _read(store, tables.CURRENT_RESPONSES, args)
-    hourly.run_hourly(store, responses, _run_at(args), _baseline(store, args), args.threshold, args.pollutants)
+    responses, model = _read(store, tables.CURRENT_RESPONSES, args), _baseline(store, args)
+    hourly.run_hourly(store, responses, _run_at(args), model, args.threshold, args.pollutants, args.resume)
 
 
 @_command(*_LANDED, "threshold")

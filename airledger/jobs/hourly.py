@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from airledger.functions.aqi import ALERT_THRESHOLD
-from airledger.functions.times import epoch_hour, hour_end, utc_date
+from airledger.functions.times import as_utc, epoch_hour, hour_end, utc_date
 from airledger.jobs.ingest import ingest_current_feed, load_readings
 from airledger.jobs.notify import changed_forecasts, forecast_and_notify
 from airledger.jobs.rollup import refresh_recent_days, repair_days
@@ -28,13 +29,18 @@ from airledger.sources.tables import ALERT_STATE, DAILY, FORECASTS, LOCATIONS, O
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class RunResult:
-    """The readings that a run added, and its forecasts with what they did to the alert state."""
+    """The readings that a run added, and its forecasts with what they did to the alert state.
+
+    Either is ``None`` if its stage was left out because an earlier attempt had finished it.
+    """
 
-    added: DataFrame
-    transitions: DataFrame
+    added: DataFrame | None
+    transitions: DataFrame | None
 
 
 def run_hourly(
@@ -44,18 +50,28 @@ def run_hourly(
     model: Forecaster | None = None,
     threshold: int = ALERT_THRESHOLD,
     pollutants: Collection[str] | None = None,
+    resume: bool = False,
 ) -> RunResult:
     """Run the three stages in order, with the store's active model unless one is given.
 
     A stage that fails raises, and later ones do not start. Each stage commits by itself and
-    changes nothing when repeated, so a stopped run is resumed by starting it again.
+    changes nothing when repeated, so a stopped run can always be started again. If no responses
+    have been added since, ``resume`` saves repeating the stages that it finished for ``run_at``.
     """
-    log.info("run %s, stage 1 of 3: ingest", run_at)
-    added = ingest_current_feed(store, responses, pollutants)
-    log.info("run %s, stage 2 of 3: refresh daily rows", run_at)
-    refresh_recent_days(store, run_at)
-    log.info("run %s, stage 3 of 3: forecast and notify", run_at)
-    transitions = forecast_and_notify(store, run_at, model, threshold)
+    run_number = int(as_utc(run_at).timestamp())
+
+    def stage(name: str, work: Callable[[], T]) -> T | None:
+        with store.transaction():
+            if resume and store.progress(f"hourly_run/{name}") == run_number:
+                log.info("run %s: stage %s is done already", run_at, name)
+                return None
+            log.info("run %s: stage %s starts", run_at, name)
+            store.record_progress(f"hourly_run/{name}", run_number)
+            return work()
+
+    added = stage("ingest", lambda: ingest_current_feed(store, responses, pollutants))
+    stage("refresh", lambda: refresh_recent_days(store, run_at))
+    transitions = stage("forecast", lambda: forecast_and_notify(store, run_at, model, threshold))
     log.info("run %s finished", run_at)
     return RunResult(added, transitions)
 

@@ -11,6 +11,7 @@ from airledger.functions.times import utc_date
 from airledger.operators.daily import newest_real_days, recompute_days
 from airledger.operators.keys import DAY_KEY, FORECAST_KEY, READING_KEY, Key, join_on, matching, unseen
 from airledger.operators.locations import with_location_problem, with_names
+from airledger.operators.readings import first_stored_aqi
 
 
 def next_day_forecasts(predicted: DataFrame) -> DataFrame:
@@ -78,13 +79,11 @@ def latest_forecasts(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
 def newest_observed_days(observations: DataFrame) -> DataFrame:
     """``date`` and ``max_aqi`` of each location's newest day, straight from its readings.
 
-    Of stored rows that share a key, only the one with the lowest ``id`` counts. Rows without an
-    ``id`` were added by the library, and are alone with their key.
+    Of stored rows that share a key, only the one with the lowest ``id`` counts.
     """
     dated = observations.withColumn("date", utc_date("timestamp_utc"))
     newest = dated.groupBy("location_id").agg(F.max("date").alias("date"))
-    first_stored = F.min_by("aqi", F.coalesce("id", F.lit(0))).alias("aqi")
-    readings = matching(dated, newest, DAY_KEY).groupBy(*READING_KEY).agg(first_stored)
+    readings = matching(dated, newest, DAY_KEY).groupBy(*READING_KEY).agg(first_stored_aqi().alias("aqi"))
     return readings.groupBy("location_id").agg(
         utc_date(F.max("timestamp_utc")).alias("date"), F.max("aqi").alias("max_aqi")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.aqi import ALERT_THRESHOLD, is_breach
-from airledger.operators.keys import READING_KEY, first_by, join_on, matching, unseen
+from airledger.operators.keys import READING_KEY, first_by, join_on, unseen, without_copies
 from airledger.operators.locations import with_location_problem, with_total
 
 ARRIVAL_ORDER = ("ingest_seq", "record_index")
@@ -42,7 +42,7 @@ def first_arrivals(readings: DataFrame, order: Sequence[Column | str] = ARRIVAL_
 
 def first_arrivals_counted(incoming: DataFrame) -> DataFrame:
     """The first complete typed reading of each key, with the key's number of ``arrivals``."""
-    complete = incoming.dropna(subset=["location_id", "timestamp_utc", "aqi"]).distinct()
+    complete = without_copies(_complete(incoming))
     first = F.min_by(F.struct("aqi", "category", "raw_json", "ingest_seq"), "ingest_seq")
     per_key = complete.groupBy(*READING_KEY).agg(first.alias("first"), F.count("*").alias("arrivals"))
     return per_key.select(*READING_KEY, "first.*", "arrivals")
@@ -75,24 +75,36 @@ def new_keys(valid: DataFrame, observations: DataFrame) -> DataFrame:
     return unseen(valid.select(*READING_KEY).distinct(), observations, READING_KEY)
 
 
-def ignored_revisions(
-    valid: DataFrame, observations: DataFrame, threshold: int = ALERT_THRESHOLD
-) -> DataFrame:
-    """The keys for which a valid reading disagrees with the value that first-wins keeps."""
-    deliveries = valid.select(*READING_KEY, "aqi", "ingest_seq").distinct()
-    values = deliveries.groupBy(*READING_KEY, "aqi").agg(
-        F.count("*").alias("deliveries"),
-        F.min("ingest_seq").alias("first_seq"),
-        F.max("ingest_seq").alias("last_seq"),
+def ignored_revisions(incoming: DataFrame, observations: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """The keys for which a complete typed reading disagrees with the value that first-wins keeps.
+
+    One aggregation over both tables finds the kept values and discards the keys without a dispute,
+    which are nearly all, before anything is joined.
+    """
+    offered = _complete(incoming).select(*READING_KEY, "ingest_seq", F.col("aqi").alias("offered_aqi"))
+    both = offered.unionByName(observations.select(*READING_KEY, "id", "aqi"), allowMissingColumns=True)
+    kept = both.groupBy(*READING_KEY).agg(
+        F.coalesce(first_stored_aqi(), F.min_by("offered_aqi", "ingest_seq")).alias("kept_aqi"),
+        F.min("offered_aqi").alias("lowest"),
+        F.max("offered_aqi").alias("highest"),
     )
-    first = values.groupBy(*READING_KEY).agg(F.min_by("aqi", "first_seq").alias("first_aqi"))
-    stored = matching(observations, first, READING_KEY).groupBy(*READING_KEY)
-    kept = join_on(first, stored.agg(F.min_by("aqi", "id").alias("stored_aqi")), READING_KEY, "left")
-    kept = kept.select(*READING_KEY, F.coalesce("stored_aqi", "first_aqi").alias("kept_aqi"))
+    disputed = kept.where("lowest != kept_aqi OR highest != kept_aqi")
 
-    revised = join_on(values, kept, READING_KEY).where(F.col("aqi") != F.col("kept_aqi"))
+    revised = join_on(offered, disputed, READING_KEY).where("offered_aqi != kept_aqi")
     per_key = revised.groupBy(*READING_KEY, "kept_aqi").agg(
-        F.max_by("aqi", "last_seq").alias("revised_aqi"), F.sum("deliveries").alias("revisions")
+        F.max_by("offered_aqi", "ingest_seq").alias("revised_aqi"), F.count_distinct("ingest_seq").alias("revisions")
     )
     crosses = is_breach("kept_aqi", threshold) != is_breach("revised_aqi", threshold)
     return per_key.withColumn("crosses_threshold", crosses)
+
+
+def first_stored_aqi() -> Column:
+    """Aggregate: the ``aqi`` of the stored row with the lowest ``id`` among those of one key.
+
+    Only rows that were taken over can share a key. One that a job added has no ``id`` and no rival.
+    """
+    return F.coalesce(F.min_by("aqi", "id"), F.min("aqi"))
+
+
+def _complete(incoming: DataFrame) -> DataFrame:
+    return incoming.dropna(subset=["location_id", "timestamp_utc", "aqi"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.jobs import ingest, setup
 from airledger.operators import readings
+from airledger.operators.locations import at_known_locations
 from airledger.plans.workspace import working_store
 from airledger.sources.feeds import typed_readings
 from airledger.sources.tables import (
@@ -56,17 +57,13 @@ def append_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming readings a load would reject, insert and skip, per location and in total."""
-    checked = _checked_readings(spark, data_dir)
+    incoming = typed_readings(INCOMING_READINGS.read_from(spark, data_dir))
+    checked = readings.with_reject_reason(incoming, LOCATIONS.read_from(spark, data_dir))
     new = readings.new_keys(readings.accepted(checked), OBSERVATIONS.read_from(spark, data_dir))
     return readings.account_for(checked, new)
 
 
 def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose later corrections are lost because the first write wins."""
-    valid = readings.accepted(_checked_readings(spark, data_dir))
-    return readings.ignored_revisions(valid, OBSERVATIONS.read_from(spark, data_dir))
-
-
-def _checked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    incoming = typed_readings(INCOMING_READINGS.read_from(spark, data_dir))
-    return readings.with_reject_reason(incoming, LOCATIONS.read_from(spark, data_dir))
+    incoming, observations = INCOMING_READINGS.read_from(spark, data_dir), OBSERVATIONS.read_from(spark, data_dir)
+    return at_known_locations(readings.ignored_revisions(incoming, observations), LOCATIONS.read_from(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,10 +91,11 @@ def hourly_run_restart(spark: SparkSession, data_dir: str, run_at: datetime = RU
     """
     root = working_store(spark, data_dir, *CORE_TABLES).root
     responses, model = CURRENT_RESPONSES.read_from(spark, data_dir), BaselineModel(PERSISTENCE)
+    attempt = partial(hourly.run_hourly, responses=responses, run_at=run_at, model=model, resume=True)
     for table in (DAILY, ALERT_STATE):
         with suppress(RunInterrupted):
-            hourly.run_hourly(InterruptingStore(spark, root, before=table), responses, run_at, model)
-    hourly.run_hourly(Store(spark, root), responses, run_at, model)
+            attempt(InterruptingStore(spark, root, before=table))
+    attempt(Store(spark, root))
 
     store = Store(spark, root)
     outcome = with_count(persistence_outcome(store), store.read(OBSERVATIONS), "stored_readings")

@@ -32,7 +32,7 @@ from airledger.sources.tables import Table
 COMPACT_AFTER = 48
 
 # What a version file lists, each by name.
-_SECTIONS = ("tables", "outputs", "batches")
+_SECTIONS = ("tables", "outputs", "progress")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -207,13 +207,14 @@ class Store:
         found = files.matches(self.spark, f"{self.root}/{{outputs,tables}}/*/*")
         return sorted(path for path in found if "/".join(path.split("/")[-3:]) not in in_use)
 
-    def claim_batch(self, stream_id: str, batch_id: int) -> bool:
-        """Record, in the current transaction, that a micro-batch is applied. False if it was."""
+    def progress(self, name: str) -> int | None:
+        """How far the job or stream called ``name`` had got when it last committed, if it ever did."""
+        return self._state["progress"].get(name)
+
+    def record_progress(self, name: str, position: int) -> None:
+        """Note how far a job or stream has got, together with the current transaction's writes."""
         with self.transaction():
-            if batch_id <= self._state["batches"].get(stream_id, -1):
-                return False
-            self._state["batches"][stream_id] = batch_id
-            return True
+            self._state["progress"][name] = position
 
     def _commit(self, before: dict) -> None:
         """Write the next version. If another writer took it, go on from theirs unless both changed one thing."""

@@ -51,8 +51,10 @@ def apply_to_store(
         # The id belongs to the checkpoint, so a new checkpoint's batch numbers start afresh.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with store.transaction():
-            if store.claim_batch(f"{name}/{query_id}", batch_id):
+            applied = store.progress(f"{name}/{query_id}")
+            if applied is None or batch_id > applied:
                 apply(batch)
+                store.record_progress(f"{name}/{query_id}", batch_id)
 
     return (
         stream.writeStream.foreachBatch(apply_once)

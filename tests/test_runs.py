@@ -28,7 +28,7 @@ from airledger.sources.tables import (
 )
 from tests.awkward import awkward_tables
 from tests.compare import content_of, run_sql
-from tests.rows import at, daily_row, day, place, values
+from tests.rows import at, daily_row, day, feed_record, place, response, values
 
 PERSISTENCE = BaselineModel()
 
@@ -95,7 +95,7 @@ def test_a_missing_model_fails_the_last_stage_only(awkward_store, polls, caplog)
         hourly.run_hourly(awkward_store, polls, RUN_AT)
     after = content_of(awkward_store)
     assert [name for name in before if before[name] != after[name]] == [OBSERVATIONS.name, DAILY.name]
-    assert "stage 3 of 3" in caplog.text and "finished" not in caplog.text
+    assert "stage forecast starts" in caplog.text and "finished" not in caplog.text
 
 
 def test_a_run_stopped_before_any_write_ends_like_an_uninterrupted_one(awkward_store, twin_store, polls):
@@ -116,6 +116,19 @@ def test_a_run_stopped_before_any_write_ends_like_an_uninterrupted_one(awkward_s
         assert content_of(awkward_store) == finished
 
 
+def test_resuming_skips_only_what_the_same_run_finished(store, frame):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+    polls = frame(CURRENT_RESPONSES, [response(1, 1, [feed_record(at(16), 120)])])
+    with pytest.raises(FileNotFoundError):
+        hourly.run_hourly(store, polls, RUN_AT)
+
+    resumed = hourly.run_hourly(store, polls, RUN_AT, PERSISTENCE, resume=True)
+    assert resumed.added is None and values(resumed.transitions, "event") == ["alert"]
+    assert hourly.run_hourly(store, polls, RUN_AT, PERSISTENCE, resume=True) == hourly.RunResult(None, None)
+    with pytest.raises(RunInterrupted):
+        hourly.run_hourly(InterruptingStore(store.spark, store.root, OBSERVATIONS), polls, at(17, 1), resume=True)
+
+
 def test_old_data_is_a_warning_and_unforecast_locations_keep_their_state(store, frame, caplog):
     store.write_all(
         {
