@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,21 +100,21 @@ class Store:
         """The table's rows, or those on ``days``. A table that was never written is empty."""
         entry = self._state["tables"].get(table.name, {})
         wanted = _on_days(table, days)
-        source = entry.get("source")
-        rows = table.read(self.spark, source).where(wanted) if source else table.empty(self.spark)
+        changes = self._scan(table, entry["changes"]).where(wanted) if entry.get("changes") else None
+        has_upserts = table.updatable and changes is not None
+
+        layers = []
+        if entry.get("source"):
+            source = table.read(self.spark, entry["source"]).where(wanted)
+            layers.append(lacking(source, changes, table.key) if has_upserts else source)
         if entry.get("compacted"):
-            compacted = self._scan(table, entry["compacted"])
+            compacted = self._scan(table, entry["compacted"]).where(wanted)
             if days is not None:
                 compacted = compacted.where(any_of([span.holds_day("day") for span in days]))
-            rows = rows.unionByName(compacted.where(wanted).select(*table.types))
-        if entry.get("changes"):
-            changes = self._scan(table, entry["changes"]).where(wanted)
-            if table.updatable:
-                rows = lacking(rows, changes, table.key)
-                if len(entry["changes"]) > 1:
-                    changes = last_by(changes, table.key, "part")
-            rows = rows.unionByName(changes.select(*table.types))
-        return rows
+            layers.append(_not_replaced(table, compacted, changes) if has_upserts else compacted)
+        if changes is not None:
+            layers.append(last_by(changes, table.key, "part") if has_upserts and entry["changes"][1:] else changes)
+        return reduce(DataFrame.union, [layer.select(*table.types) for layer in layers] or [table.empty(self.spark)])
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table is updatable. Keys must not repeat in them.
@@ -253,6 +253,14 @@ class Store:
         return reader.parquet(*(self._part_path(table, part) for part in parts))
 
 
+def _not_replaced(table: Table, compacted: DataFrame, changes: DataFrame) -> DataFrame:
+    """The compacted rows that no change replaces. Days before the first changed one skip the join."""
+    if table.time_column is None:
+        return lacking(compacted, changes, table.key)
+    may_be_changed = F.coalesce(F.col("day") >= changes.agg(F.min(_day_of(table))).scalar(), F.lit(False))
+    return compacted.where(~may_be_changed).union(lacking(compacted.where(may_be_changed), changes, table.key))
+
+
 def _is_dated(table: Table) -> bool:
     return table.types[table.time_column] == "date"
 

@@ -77,6 +77,7 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     run("list-requests", "--counties", tables.COUNTIES, *now)
     run("backfill-history", "--input", tables.HISTORY_RESPONSES, "--counties", tables.COUNTIES, *now)
     run("interpolate", "--max-gap-days", 3)
+    run("compact")
     run("train-forest", *small)
     run("try-challenger", *small)
     run("catch-up", "--input", tables.CURRENT_RESPONSES)

@@ -147,6 +147,20 @@ def test_tables_are_compacted_as_changes_gather(spark, tmp_path, frame):
     assert store.read(OBSERVATIONS, []).count() == 0
 
 
+def test_upserts_replace_compacted_rows_of_their_own_days_only(store, frame):
+    store.write(DAILY, frame(DAILY, [daily_row(1, number, number) for number in (1, 2, 3)]))
+    store.write(ALERT_STATE, frame(ALERT_STATE, [{"location_id": number, "in_alert": False} for number in (1, 2)]))
+    compact_tables(store)
+    store.write(DAILY, frame(DAILY, []))
+    assert values(store.read(DAILY), "max_aqi") == [1, 2, 3]
+
+    store.write(DAILY, frame(DAILY, [daily_row(1, 2, 20), daily_row(2, 3, 30)]))
+    store.write(ALERT_STATE, frame(ALERT_STATE, [{"location_id": 2, "in_alert": True}]))
+    assert values(store.read(DAILY), "max_aqi") == [1, 3, 20, 30]
+    assert values(store.read(DAILY, [DayRange(day(1), day(1))]), "max_aqi") == [1]
+    assert values(store.read(ALERT_STATE), "location_id", "in_alert") == [(1, False), (2, True)]
+
+
 def test_compacting_nothing_does_not_disturb_later_reads(store, frame):
     for rows in ([], [reading(1, 1, at(1), 40)], []):
         store.write(OBSERVATIONS, frame(OBSERVATIONS, rows))
