@@ -33,7 +33,8 @@ _FILLER = frozenset(
 _NEGATIONS = frozenset("cannot isn neither never no non nor not".split())
 _DECISIVE = _NEGATIONS | set("affero commercial except lesser nc nd noncommercial only sa unless without".split())
 
-_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+# Letters or a version number. "GPLv3" is three words.
+_WORD = re.compile(r"[^\W\d_]+(?=[vV]\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 
 # A block takes in this many characters around its cues.
 _REACH = 240

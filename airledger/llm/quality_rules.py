@@ -53,13 +53,15 @@ class QualityRules:
     """The fixed rules, the forest's shape, and what its threshold may cost.
 
     The trees draw their rows from at most ``max_sample`` documents, chosen by a hash, labelled ones
-    first. The threshold rejects at most the share ``max_good_loss`` of the documents labelled good.
+    first. Junk of one kind forms a cluster that hides from trees with many rows, so of the choices in
+    ``rows_per_tree`` the first that best separates the sample's labels is used. The threshold rejects
+    at most the share ``max_good_loss`` of the documents labelled good.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    trees: int = 200
-    rows_per_tree: int = 128
+    trees: int = 150
+    rows_per_tree: tuple[int, ...] = (128, 64, 32, 16)
     max_sample: int = 20_000
     max_good_loss: float = 0.02
     seed: int = 42
@@ -109,12 +111,17 @@ def calibrate(labelled: DataFrame, max_good_loss: float) -> float:
     good, bad = np.zeros((2, _SCORE_STEPS + 2))
     for step, good_rows, rows in steps.agg(F.sum("quality"), F.count("*")).collect():
         good[step], bad[step] = good_rows, rows - good_rows
+    return _best_threshold(good, bad, max_good_loss)[0]
+
+
+def _best_threshold(good: np.ndarray, bad: np.ndarray, max_good_loss: float) -> tuple[float, float]:
+    """From histograms of the anomaly: the threshold, and how many errors it saves over keeping everything."""
     if not good.any() or not bad.any():
-        return (_SCORE_STEPS + 1) / _SCORE_STEPS
+        return (_SCORE_STEPS + 1) / _SCORE_STEPS, 0.0
     good_lost, bad_caught = (np.cumsum(rows[::-1])[::-1] for rows in (good, bad))
     gain = np.where(good_lost <= max_good_loss * good.sum(), bad_caught - good_lost, -math.inf)
     best = np.flatnonzero(gain == gain.max())
-    return int(best[len(best) // 2]) / _SCORE_STEPS
+    return int(best[len(best) // 2]) / _SCORE_STEPS, gain.max()
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -139,14 +146,22 @@ def _grow_forest(candidates: DataFrame, rules: QualityRules) -> IsolationForest:
     order = [F.col("quality").isNull(), F.xxhash64(F.lit(rules.seed), "doc_id", *STATISTICS)]
     sample = candidates.orderBy(*order).limit(rules.max_sample).select("quality", _ratios().alias("ratios")).collect()
     rows = np.array([row.ratios for row in sample], float).reshape(-1, len(_RATIOS))
+    quality = np.array([row.quality for row in sample if row.quality is not None])
+    labelled = rows[: len(quality)]
     # A constant column is never split on.
-    rows[:, _harmless(rows, np.array([row.quality for row in sample], float))] = 0
-    return IsolationForest.grow(rows, rules.trees, rules.rows_per_tree, rules.seed)
+    rows[:, _harmless(labelled, quality)] = 0
+
+    def errors_saved(forest: IsolationForest) -> float:
+        steps = (forest.anomaly(labelled) * _SCORE_STEPS).astype(int)
+        good, bad = (np.bincount(steps, weights, _SCORE_STEPS + 2) for weights in (quality, 1 - quality))
+        return _best_threshold(good, bad, rules.max_good_loss)[1]
+
+    forests = (IsolationForest.grow(rows, rules.trees, size, rules.seed) for size in rules.rows_per_tree)
+    return max(forests, key=errors_saved)
 
 
 def _harmless(rows: np.ndarray, quality: np.ndarray) -> np.ndarray:
     """The ratios whose outliers are mostly labelled good."""
-    rows, quality = rows[~np.isnan(quality)], quality[~np.isnan(quality)]
     if len(np.unique(quality)) < 2:
         return np.zeros(len(_RATIOS), bool)
     by_oddness = np.argsort(-np.abs(rows - np.median(rows, axis=0)), axis=0, kind="stable")
