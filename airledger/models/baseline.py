@@ -30,6 +30,8 @@ class BaselineModel(Forecaster):
     strategy: str = PERSISTENCE
     means: DataFrame | None = None
 
+    history_rows = 1
+
     def __post_init__(self) -> None:
         if self.strategy not in STRATEGIES:
             raise ValueError(f"unknown strategy {self.strategy!r}; choose from {STRATEGIES}")

@@ -14,6 +14,9 @@ class NotFittedError(RuntimeError):
 class Forecaster(ABC):
     """A next-day model. Subclass it to run the jobs and streams with a model of your own."""
 
+    # How many of a location's newest real rows the model reads; None for its whole history.
+    history_rows: int | None = None
+
     @abstractmethod
     def newest_rows(self, daily: DataFrame) -> DataFrame:
         """Each location's newest real row: its ``date``, ``max_aqi`` and all else that the model reads."""

@@ -16,6 +16,7 @@ from airledger.models.baseline import PERSISTENCE
 from airledger.models.forecaster import Forecaster, NotFittedError
 from airledger.operators.features import (
     FEATURES,
+    HISTORY_ROWS,
     has_all_features,
     latest_features,
     latest_history,
@@ -28,23 +29,16 @@ from airledger.sources import files
 FOREST = "random_forest_v1"
 LEAST_SQUARES = "least_squares_v1"
 
-# Each training task sends histograms of every tree node, about as costly as this many rows. The
-# square root of the ratio is the number of tasks that balances the two.
-_ROWS_PER_HISTOGRAM = 1000
-
-# How many rows a tree's bootstrap should have to draw from.
-_FEWEST_DRAWS, _ENOUGH_DRAWS = 32, 1000
-
-# MLlib refuses to require half of all weight, or more, in every leaf.
-_LARGEST_LEAF_SHARE = 0.49
+# MLlib draws each example independently, so from fewer than this a tree might draw none and predict 0.
+_FEWEST_TO_BOOTSTRAP = 16
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How the forest is grown.
 
-    ``resolution`` is the relative width of a feature bin (see :func:`bin_examples`). A finer one
-    needs a greater ``max_bins`` to take effect.
+    Every training task sends histograms of all open tree nodes, so on a large cluster it pays to
+    raise ``examples_per_task`` until there is about one task for each core.
     """
 
     trees: int = 100
@@ -52,19 +46,22 @@ class ForestSettings:
     max_depth: int = 8
     max_bins: int = 128
     min_leaf_examples: int = 5
-    resolution: float = 0.1
+    examples_per_task: int = 25_000
 
 
 @dataclass(frozen=True)
 class FeatureModel(Forecaster):
     """A fitted model from ``pyspark.ml.regression``, and the name that its forecasts carry.
 
-    Fitting to no examples gives a blank model, which has no regressor and predicts null.
+    Fitting to no examples gives a blank model. It has no regressor, predicts null, and refuses to
+    forecast for a location that needs one.
     """
 
     name: str
     regressor: regression.RegressionModel | None = None
 
+    history_rows = HISTORY_ROWS
+
     @property
     def is_blank(self) -> bool:
         """Whether there was nothing to learn from."""
@@ -88,11 +85,12 @@ class FeatureModel(Forecaster):
 
         A row that lacks a feature is forecast by persistence, and its ``model_name`` says so.
         """
-        predicted = self.predict(rows)
-        with_fallback = predicted.withColumns(
+        if self.is_blank and not rows.where(has_all_features()).isEmpty():
+            raise NotFittedError(f"a location needs the model {self.name}, but none has been trained")
+        with_fallback = self.predict(rows).withColumns(
             {
-                "model_name": F.when(F.col("prediction").isNull(), PERSISTENCE).otherwise(self.name),
-                "prediction": F.coalesce("prediction", "max_aqi"),
+                "model_name": F.when(has_all_features(), self.name).otherwise(PERSISTENCE),
+                "prediction": F.when(has_all_features(), F.col("prediction")).otherwise(F.col("max_aqi")),
             }
         )
         return next_day_forecasts(with_fallback)
@@ -133,29 +131,28 @@ class FeatureModel(Forecaster):
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> FeatureModel:
-    """Fit a random forest to the examples' features and ``target``.
+    """Fit a random forest to the features and ``target`` of all examples, just as they are.
 
     MLlib seeds its bootstrap by partition and position. Both are made to follow from the data
     alone, so the same examples give the same forest on any cluster and after any lost executor.
     """
-    with cached(bin_examples(examples, settings.resolution)) as bins:
-        n_bins, n_examples = bins.agg(F.count("*"), F.sum("weight")).first()
-        if n_bins == 0:
+    with cached(examples.select(*FEATURES, "target")) as rows:
+        count = rows.count()
+        if count == 0:
             return FeatureModel(FOREST)
         forest = regression.RandomForestRegressor(
             labelCol="target",
-            weightCol="weight",
             numTrees=settings.trees,
             seed=settings.seed,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            minWeightFractionPerNode=min(settings.min_leaf_examples / n_examples, _LARGEST_LEAF_SHARE),
+            minInstancesPerNode=settings.min_leaf_examples,
+            bootstrap=count >= _FEWEST_TO_BOOTSTRAP,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
         )
-        tasks = max(1, math.isqrt(n_bins // _ROWS_PER_HISTOGRAM))
-        placed = bins.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-        return FeatureModel(FOREST, forest.fit(_with_vector(_split_heavy_bins(placed, n_examples))))
+        dealt = rows.repartition(math.ceil(count / settings.examples_per_task), *rows.columns)
+        return FeatureModel(FOREST, forest.fit(_with_vector(dealt.sortWithinPartitions(*rows.columns))))
 
 
 def fit_least_squares(examples: DataFrame) -> FeatureModel:
@@ -166,27 +163,5 @@ def fit_least_squares(examples: DataFrame) -> FeatureModel:
     return FeatureModel(LEAST_SQUARES, line.fit(_with_vector(examples)))
 
 
-def bin_examples(examples: DataFrame, resolution: float) -> DataFrame:
-    """Snap features to a logarithmic grid, and merge examples that become equal into a weighted one.
-
-    MLlib's trees split on binned features in any case, and of the examples in one bin they need
-    only the count and the mean target. So every example still counts. But the AQI's range has only
-    so many bins: the forest's many passes stop growing with the table, and only this one does.
-    """
-    snapped = [F.sinh(F.rint(F.asinh(name) / resolution) * resolution).alias(name) for name in FEATURES]
-    return examples.groupBy(*snapped).agg(F.avg("target").alias("target"), F.count("*").alias("weight"))
-
-
-def _split_heavy_bins(bins: DataFrame, n_examples: int) -> DataFrame:
-    """Share the weight of heavy bins among copies, so that a bootstrap of rows is like one of examples.
-
-    MLlib draws every row independently. Without this a tree could miss a bin that holds most of the
-    examples, or draw nothing at all and predict 0.
-    """
-    draws = min(max(n_examples, _FEWEST_DRAWS), _ENOUGH_DRAWS)
-    copies = F.ceil(F.col("weight") * draws / n_examples).cast("int")
-    return bins.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / copies, copies)))
-
-
 def _with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -119,7 +119,10 @@ def location_time_series_models(spark: SparkSession, data_dir: str, days: int =
 
 
 def saved_forest(store: Store, split: Split) -> FeatureModel:
-    """Train the forest into the store and load it again; a blank model if there are no examples."""
+    """Train the forest into the store and load it again.
+
+    Without examples nothing is saved. The blank model that stands in raises as soon as a location needs it.
+    """
     train.train_forest(store, split=split)
     return train.load_active_model(store) if split.n_train else FeatureModel(FOREST)
 
