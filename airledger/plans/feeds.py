@@ -59,8 +59,8 @@ def filter_pollutants(
     spark: SparkSession, data_dir: str, allowed: Collection[str] = ("PM2.5", "OZONE")
 ) -> DataFrame:
     """The hourly feed's records whose pollutant is ``allowed``, in any case. An empty list allows all."""
-    records = feeds.current_records(without_copies(CURRENT_RESPONSES.read_from(spark, data_dir)))
-    return feeds.allow_pollutants(records, allowed).select(*_RECORD_ORIGIN, "pollutant", "raw_json")
+    records = feeds.allow_pollutants(feeds.current_records(CURRENT_RESPONSES.read_from(spark, data_dir)), allowed)
+    return without_copies(records.select(*_RECORD_ORIGIN, "pollutant", "raw_json"))
 
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
