@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ class Dashboard:
         """The locations that are shown."""
         return named(self.locations, self.location_name)
 
+    @cached_property
+    def first_day(self) -> Column:
+        """The start of the period. It is found once and then a constant, by which scans skip older days."""
+        latest = self.daily.groupBy("location_id").agg(F.max("date").alias("date"))
+        (last_day,) = at_known_locations(latest, self.locations).agg(F.unix_date(F.max("date"))).first()
+        return F.date_sub(F.date_from_unix_date(F.lit(last_day)), self.days_back)
+
     def history(self) -> DataFrame:
         """The period's daily rows, numbered by name, then newest first, for browsing page by page."""
         rows = self._named(self._recent_days()).select(
@@ -72,7 +80,7 @@ class Dashboard:
 
     def against_actuals(self, forecasts: DataFrame, real_only: bool = False) -> DataFrame:
         """The period's forecasts beside the maximum that followed, by default even an estimated one."""
-        recent = forecasts.where(F.col("target_date") >= self._first_day())
+        recent = forecasts.where(F.col("target_date") >= self.first_day)
         return self._named(with_actuals(recent, self._recent_days(), real_only)).select(
             F.col("id").alias("forecast_id"),
             "location_id",
@@ -105,9 +113,4 @@ class Dashboard:
         return with_names(rows, self.selected)
 
     def _recent_days(self) -> DataFrame:
-        return self.daily.where(F.col("date") >= self._first_day())
-
-    def _first_day(self) -> Column:
-        latest = self.daily.groupBy("location_id").agg(F.max("date").alias("date"))
-        known = at_known_locations(latest, self.locations)
-        return known.agg(F.date_sub(F.max("date"), self.days_back)).scalar()
+        return self.daily.where(F.col("date") >= self.first_day)
