@@ -6,7 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,8 @@ from airledger.jobs import backfill, hourly, ingest, notify, reports, rollup, se
 from airledger.models.baseline import PERSISTENCE, STRATEGIES, BaselineModel
 from airledger.models.regression import FOREST, ForestSettings
 from airledger.operators.calendar import DayRange
+from airledger.operators.coverage import presence_by_name
+from airledger.operators.daily import LOOKBACK
 from airledger.operators.dashboard import DAYS_BACK
 from airledger.operators.gaps import MAX_GAP_DAYS
 from airledger.session import build_session
@@ -28,16 +30,20 @@ from airledger.streaming.micro_batches import read_landing
 
 Command = Callable[[Store, Namespace], None]
 
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _OPTIONS = {
     "input": {"required": True, "help": "files of landed input"},
     "format": {"default": "parquet", "choices": ("parquet", "json", "orc"), "help": "format of the input files"},
     "history": {"help": "landed responses of the history feed, to load along with the hourly feed"},
     "counties": {"required": True, "help": "files with each location's state and county code"},
     "source-folder": {"help": "folder of existing <table>.parquet data to start from, in place"},
-    "output": {"required": True, "help": "folder to write to"},
     "run-at": {"type": datetime.fromisoformat, "help": "time of the run, UTC unless it has a zone (default: now)"},
     "resume": {"action": "store_true", "help": "skip the stages that were finished for the same --run-at"},
-    "first-day": {"type": date.fromisoformat, "help": "first day of the calendar (default: the oldest daily row)"},
+    "first-day": {"type": date.fromisoformat, "help": "first day of the calendar; needed wherever coverage is judged"},
     "last-day": {"type": date.fromisoformat, "help": "last day of the calendar (default: the day before the run)"},
     "pollutants": {"nargs": "*", "help": "keep only these pollutants (default: all)"},
     "threshold": {"type": int, "default": ALERT_THRESHOLD, "help": "AQI from which a forecast alerts"},
@@ -52,10 +58,12 @@ _OPTIONS = {
     "location": {"help": "show only locations of this name (default: all)"},
     "name": {"required": True, "choices": sorted(reports.REPORTS), "help": "the report to publish"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes' (default: stop when done)"},
-    "max-files": {"type": int, "help": "most landed files to take into one batch"},
+    "horizon-hours": {"type": _hours, "default": LOOKBACK, "help": "how long after its time a reading may arrive"},
+    "lead-hours": {"type": _hours, "default": settled.MAX_CLOCK_LEAD, "help": "how long before its time it may"},
+    "names": {"required": True, "nargs": "+", "help": "the location names to show"},
 }
 _LANDED = ("input", "format")
-_STREAMED = (*_LANDED, "interval", "max-files")
+_STREAMED = (*_LANDED, "interval")
 _CALENDAR = ("first-day", "last-day", "run-at")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -115,7 +123,7 @@ def load_readings(store: Store, args: Namespace) -> None:
 @_command()
 def repair_late(store: Store, args: Namespace) -> None:
     """Load the readings that a stream set aside as too late."""
-    print(rollup.load_and_repair(store, store.read(tables.LATE_READINGS)).count(), "days recomputed")
+    print(rollup.repair_late_readings(store).count(), "days recomputed")
 
 
 @_command("run-at")
@@ -134,7 +142,7 @@ def rebuild_daily(store: Store, args: Namespace) -> None:
 def list_requests(store: Store, args: Namespace) -> None:
     """Publish the requests to make to the history feed."""
     counties = tables.COUNTIES.read(store.spark, args.counties, args.format)
-    store.publish("history_requests", backfill.history_requests(store, counties, _calendar(store, args))).show()
+    store.publish("history_requests", backfill.history_requests(store, counties, _calendar(args))).show()
 
 
 @_command(*_LANDED, "counties", *_CALENDAR)
@@ -142,7 +150,7 @@ def backfill_history(store: Store, args: Namespace) -> None:
     """Repair missing days from landed responses of the history feed."""
     responses = _read(store, tables.HISTORY_RESPONSES, args)
     counties = tables.COUNTIES.read(store.spark, args.counties, args.format)
-    print(backfill.backfill_history(store, responses, counties, _calendar(store, args)).count(), "days recomputed")
+    print(backfill.backfill_history(store, responses, counties, _calendar(args)).count(), "days recomputed")
 
 
 @_command("max-gap-days")
@@ -221,7 +229,16 @@ def dashboard(store: Store, args: Namespace) -> None:
 @_command("name", *_CALENDAR)
 def report(store: Store, args: Namespace) -> None:
     """Publish a report on the store's content or on its forecasts."""
-    reports.publish_report(store, args.name, _calendar(store, args), _run_at(args).date()).show()
+    calendar = _calendar(args) if args.first_day else None
+    reports.publish_report(store, args.name, calendar, _run_at(args).date()).show()
+
+
+@_command("names", *_CALENDAR)
+def presence(store: Store, args: Namespace) -> None:
+    """Show on which days the named locations have data, a column for each name."""
+    calendar = _calendar(args)
+    matrix = presence_by_name(store.read(tables.LOCATIONS), store.read(tables.DAILY, [calendar]), calendar, args.names)
+    matrix.orderBy(1).show(len(calendar))
 
 
 @_command()
@@ -232,16 +249,9 @@ def outputs(store: Store, args: Namespace) -> None:
 
 
 @_command()
-def compact(store: Store, args: Namespace) -> None:
-    """Fold each table's changes together."""
-    setup.compact_tables(store)
-
-
-@_command()
-def unused_folders(store: Store, args: Namespace) -> None:
-    """List the folders that the store no longer needs. Nothing is removed."""
-    for path in store.unused_folders():
-        print(path)
+def lay_out(store: Store, args: Namespace) -> None:
+    """Give each day of every table one folder, copying in the tables that were taken over."""
+    setup.lay_out_tables(store)
 
 
 @_command(*_STREAMED)
@@ -258,11 +268,11 @@ def stream_run(store: Store, args: Namespace) -> None:
     reading_streams.run_continuously(store, responses, args.interval, model, args.threshold).awaitTermination()
 
 
-@_command(*_STREAMED)
+@_command(*_STREAMED, "horizon-hours")
 def stream_daily(store: Store, args: Namespace) -> None:
-    """Keep daily rows current as typed readings land, setting aside those over two days late."""
+    """Keep daily rows current as typed readings land, setting aside those that come too late."""
     incoming = _stream(store, tables.INCOMING_READINGS, args)
-    reading_streams.keep_days_current(store, incoming, args.interval).awaitTermination()
+    reading_streams.keep_days_current(store, incoming, args.interval, args.horizon_hours).awaitTermination()
 
 
 @_command(*_STREAMED)
@@ -272,11 +282,11 @@ def stream_repair(store: Store, args: Namespace) -> None:
     reading_streams.repair_continuously(store, incoming, args.interval).awaitTermination()
 
 
-@_command(*_STREAMED, "output")
+@_command(*_STREAMED, "horizon-hours", "lead-hours")
 def stream_settled(store: Store, args: Namespace) -> None:
-    """Append each day's final metrics to a folder once no reading for it can be on time."""
-    incoming, locations = _stream(store, tables.INCOMING_READINGS, args), store.read(tables.LOCATIONS)
-    settled.append_settled_days(incoming, locations, args.output, args.interval).awaitTermination()
+    """Store each day's final metrics once no reading for it can be on time, setting the others aside."""
+    incoming = _stream(store, tables.INCOMING_READINGS, args)
+    settled.settle_days(store, incoming, args.interval, args.horizon_hours, args.lead_hours).awaitTermination()
 
 
 @_command(*_STREAMED)
@@ -330,15 +340,17 @@ def _read(store: Store, table: tables.Table, args: Namespace) -> DataFrame:
 
 
 def _stream(store: Store, table: tables.Table, args: Namespace) -> DataFrame:
-    return read_landing(store.spark, table, args.input, args.format, args.max_files)
+    return read_landing(store.spark, table, args.input, args.format)
 
 
 def _run_at(args: Namespace) -> datetime:
     return as_utc(args.run_at or datetime.now(timezone.utc))
 
 
-def _calendar(store: Store, args: Namespace) -> DayRange:
-    return reports.expected_days(store, _run_at(args).date(), args.first_day, args.last_day)
+def _calendar(args: Namespace) -> DayRange:
+    if args.first_day is None:
+        raise SystemExit("give --first-day, the first day that the store should cover")
+    return DayRange(args.first_day, args.last_day or _run_at(args).date() - timedelta(days=1))
 
 
 def _baseline(store: Store, args: Namespace) -> BaselineModel | None:

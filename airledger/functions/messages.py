@@ -27,6 +27,10 @@ LOG_LINES = {
     "all_clear": "{name} came out of alert at AQI {forecast_aqi}",
     "summary": "All forecasts are below {threshold}; the highest is {forecast_aqi}",
 }
+RUN_LINES = {
+    "run": "Run stored {forecast_count} forecasts, made by {model_names}.",
+    "empty_run": "Run stored no forecasts: it had no daily rows to work on.",
+}
 STALE_LINE = "The newest real day, {newest_date}, is {age_hours} hours old"
 
 

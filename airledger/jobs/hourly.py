@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, epoch_hour, hour_end, utc_date
 from airledger.jobs.ingest import ingest_current_feed, load_readings
-from airledger.jobs.notify import changed_forecasts, forecast_and_notify
+from airledger.jobs.notify import as_log, changed_forecasts, forecast_and_notify
 from airledger.jobs.rollup import refresh_recent_days, repair_days
 from airledger.models.baseline import PERSISTENCE, BaselineModel
 from airledger.models.forecaster import Forecaster
 from airledger.operators import alerts
-from airledger.operators.calendar import days_touched
+from airledger.operators.calendar import days_touched, on_days
 from airledger.operators.forecasts import newest_days_by_run
 from airledger.operators.locations import with_names
 from airledger.operators.readings import ARRIVAL_ORDER
 from airledger.session import checkpointed
 from airledger.sources import feeds
 from airledger.sources.store import Store
-from airledger.sources.tables import ALERT_STATE, DAILY, FORECASTS, LOCATIONS, OBSERVATIONS, OUTBOX
+from airledger.sources.tables import ALERT_LOG, ALERT_STATE, DAILY, FORECASTS, LOCATIONS, OBSERVATIONS, OUTBOX
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +81,11 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
 
     The store ends up as if the runs had happened one after another, but all of them are computed
     together: an outage of a week takes as many Spark jobs as one of an hour. Only the alert log
-    gets no entries for them. Returns the notifications that the runs queue.
+    is shorter: after the first run it covers just the locations that a run brought readings for.
+    Returns the notifications that the runs queue.
     """
     with store.transaction():
-        before = store.snapshot()
+        daily_before, observations_before = store.read(DAILY), store.read(OBSERVATIONS)
         runs = responses.select(hour_end("fetched_at").alias("run_at"))
         added = load_readings(store, feeds.current_readings(responses), (epoch_hour("received_at"), *ARRIVAL_ORDER))
         repair_days(store, added)
@@ -92,17 +93,20 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
         seen = newest_days_by_run(
             added.withColumn("run_at", hour_end("received_at")),
             runs,
-            before.read(OBSERVATIONS, days_touched(added, utc_date("timestamp_utc"))),
-            before.read(DAILY),
+            on_days(observations_before, days_touched(added, utc_date("timestamp_utc"))),
+            daily_before,
         )
         scored = BaselineModel(PERSISTENCE).transform(seen.dropna(subset=["max_aqi"]))
         scored = checkpointed(with_names(scored, store.read(LOCATIONS)).withColumn("hour", epoch_hour("run_at")))
 
         # A location has at most one row per hour, so there is nothing to spread over blocks.
         transitions = checkpointed(alerts.replay(scored, store.read(ALERT_STATE), threshold, "hour", blocks=1))
+        changes = alerts.log_entries(transitions, scored, threshold).where("kind != 'summary'")
+        entries = as_log(alerts.run_entries(runs.dropna(), scored), changes)
         return store.write_all(
             {
                 FORECASTS: changed_forecasts(store, scored),
+                ALERT_LOG: store.absent(ALERT_LOG, entries, days_touched(runs, utc_date("run_at"))),
                 OUTBOX: alerts.notifications(transitions, threshold),
                 ALERT_STATE: alerts.state_after(alerts.last_transitions(transitions, "run_at")),
             }

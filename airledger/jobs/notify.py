@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from airledger.functions import messages
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, utc_date, utc_stamp
+from airledger.jobs.rollup import update_recent_days
 from airledger.jobs.train import load_active_model
 from airledger.models.forecaster import Forecaster
 from airledger.models.regression import FOREST
 from airledger.operators import alerts, forecasts
 from airledger.operators.calendar import DayRange, collectable, days_touched, days_touched_by_each
 from airledger.operators.daily import staleness
+from airledger.operators.features import HISTORY_ROWS
 from airledger.operators.locations import with_names
 from airledger.operators.readings import accepted, rejected
 from airledger.session import cached
@@ -28,6 +31,7 @@ from airledger.sources.store import Store
 from airledger.sources.tables import (
     ALERT_LOG,
     ALERT_STATE,
+    ALERTED_FORECASTS,
     DAILY,
     FORECASTS,
     INCOMING_FORECASTS,
@@ -49,18 +53,21 @@ def forecast_and_notify(
 ) -> DataFrame:
     """Forecast each known location's next day, store the forecasts, and update the alerts.
 
-    Uses the store's active model unless one is given. Old data causes a warning, not a failure.
+    Uses the store's active model unless one is given. Old data causes a warning, not a failure,
+    and the alert log records the run even if it had nothing to forecast.
     Publishes and returns ``latest_run``: each forecast with what it did to the alert state.
     """
     run_at = as_utc(run_at)
     with store.transaction():
         model = model or load_active_model(store)
-        with cached(model.newest_rows(store.read(DAILY))) as newest:
+        needs_little = model.history_rows is not None and model.history_rows <= HISTORY_ROWS
+        with cached(model.newest_rows(update_recent_days(store) if needs_little else store.read(DAILY))) as newest:
             warning = _staleness_warning(newest, run_at)
             scored = model.transform(with_names(newest, store.read(LOCATIONS))).dropna(subset=["forecast_aqi"])
             transitions = alerts.step(scored.withColumn("run_at", F.lit(run_at)), store.read(ALERT_STATE), threshold)
             run = store.publish(LATEST_RUN, transitions)
-        entries = ALERT_LOG.conform(alerts.log_entries(run, run, threshold)).unionByName(warning)
+        record = alerts.run_entries(store.spark.range(1).select(F.lit(run_at).alias("run_at")), run)
+        entries = as_log(record, warning, alerts.log_entries(run, run, threshold))
         store.write_all(
             {
                 FORECASTS: changed_forecasts(store, run),
@@ -72,6 +79,11 @@ def forecast_and_notify(
     return run
 
 
+def as_log(*entries: DataFrame) -> DataFrame:
+    """Entries of several kinds as rows of the alert log."""
+    return reduce(DataFrame.union, map(ALERT_LOG.conform, entries))
+
+
 def changed_forecasts(store: Store, scored: DataFrame) -> DataFrame:
     """The rows of the forecast table that the ``scored`` forecasts of one or more runs change."""
     stored = store.read(FORECASTS, days_touched(scored, "target_date"))
@@ -103,18 +115,28 @@ def apply_scoring_runs(
 ) -> None:
     """Take one model's incoming forecasts through the alert state, in order of arrival.
 
-    Queues the notifications, saves the state and appends to the alert log. The state remembers
-    each location's last forecast, so those delivered again are passed over. The log sums up whole
-    runs, so turn ``write_log`` off where a run may be split over several calls.
+    Queues the notifications, saves the state and appends to the alert log. A forecast that is
+    delivered again is passed over. One that first arrives after a later one of its location has been
+    applied goes to ``rejected_forecasts`` as 'out_of_order'. The log sums up whole runs, so turn
+    ``write_log`` off where a run may be split over several calls.
     """
     with store.transaction():
         locations, state = store.read(LOCATIONS), store.read(ALERT_STATE)
-        waiting = alerts.pending(alerts.alerting_forecasts(incoming, locations, model_name), state)
-        with cached(waiting), cached(alerts.replay(waiting, state, threshold)) as transitions:
-            days = days_touched(transitions, utc_date("run_at"))
+        offered = alerts.with_pending_flag(alerts.alerting_forecasts(incoming, locations, model_name), state)
+        waiting = offered.where("is_pending")
+        with cached(offered), cached(alerts.replay(waiting, state, threshold)) as transitions:
+            days = days_touched(offered, utc_date("run_at"))
+            overtaken = store.absent(ALERTED_FORECASTS, offered.where("NOT is_pending"), days).withColumns(
+                {"model_name": F.lit(model_name), "reject_reason": F.lit("out_of_order")}
+            )
             named = with_names(transitions.where(F.col("in_alert") | F.col("was_in_alert")), locations)
             final = alerts.last_transitions(transitions).withColumn("last_seq", F.col("ingest_seq"))
-            changes = {OUTBOX: alerts.notifications(named, threshold), ALERT_STATE: alerts.state_after(final)}
+            changes = {
+                ALERT_STATE: alerts.state_after(final),
+                OUTBOX: alerts.notifications(named, threshold),
+                ALERTED_FORECASTS: waiting,
+                REJECTED_FORECASTS: store.absent(REJECTED_FORECASTS, overtaken, days),
+            }
             if write_log:
                 changes[ALERT_LOG] = store.absent(ALERT_LOG, alerts.log_entries(named, waiting, threshold), days)
             store.write_all(changes)
@@ -131,4 +153,4 @@ def _staleness_warning(real_days: DataFrame, run_at: datetime) -> DataFrame:
     message = messages.STALE_LINE.format(**check.asDict())
     log.warning(message)
     entry = spark.range(1).withColumns({"run_at": F.lit(run_at), "kind": F.lit("stale"), "message": F.lit(message)})
-    return ALERT_LOG.conform(entry.withColumn("stamp", utc_stamp("run_at")))
+    return entry.withColumn("stamp", utc_stamp("run_at"))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airledger.models import autoregressive, evaluation
 from airledger.operators import accuracy, coverage, daily, gaps, profile
-from airledger.operators.calendar import DayRange, collectable
+from airledger.operators.calendar import DayRange
 from airledger.operators.features import training_examples
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
@@ -25,9 +24,16 @@ class Snapshot:
     observations: DataFrame
     daily: DataFrame
     forecasts: DataFrame
-    calendar: DayRange
+    expected_days: DayRange | None
     today: date
 
+    @property
+    def calendar(self) -> DayRange:
+        """The expected days. They are never guessed from the data, where one wrong clock could add decades."""
+        if self.expected_days is None:
+            raise ValueError("this report needs the first day that the store should cover")
+        return self.expected_days
+
 
 REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "overview": lambda s: profile.store_overview(s.locations, s.observations, s.daily),
@@ -41,6 +47,7 @@ REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "missing_dates": lambda s: coverage.missing_dates(s.locations, s.daily, s.calendar),
     "missing_days": lambda s: coverage.missing_days_by_name(s.locations, s.daily, s.calendar),
     "presence_matrix": lambda s: coverage.presence_matrix(s.locations, s.daily, s.calendar),
+    "presence_by_name": lambda s: coverage.presence_pages(s.locations, s.daily, s.calendar),
     "coverage_by_date": lambda s: coverage.coverage_by_date(s.locations, s.daily, s.calendar),
     "gap_spans": lambda s: gaps.gap_spans(s.daily),
     "estimated_days": lambda s: gaps.interpolation_report(s.locations, s.daily),
@@ -54,16 +61,7 @@ REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
 }
 
 
-def expected_days(store: Store, today: date, first: date | None = None, last: date | None = None) -> DayRange:
-    """The days that the store should cover: by default from its oldest daily row up to yesterday."""
-    last = last or today - timedelta(days=1)
-    if first is None:
-        (oldest,) = store.read(DAILY).agg(collectable(F.min("date"))).first()
-        first = min(oldest or last, last)
-    return DayRange(first, last)
-
-
-def publish_report(store: Store, name: str, calendar: DayRange, today: date) -> DataFrame:
+def publish_report(store: Store, name: str, calendar: DayRange | None, today: date) -> DataFrame:
     """Publish one of the :data:`REPORTS` under its name, and return it."""
     tables = (store.read(table) for table in (LOCATIONS, OBSERVATIONS, DAILY, FORECASTS))
     return store.publish(name, REPORTS[name](Snapshot(*tables, calendar, today)))

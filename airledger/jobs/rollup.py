@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_date
 from airledger.jobs.ingest import load_readings
-from airledger.operators.calendar import DayRange, days_touched
+from airledger.operators.calendar import DayRange, any_of, days_touched
 from airledger.operators.daily import (
     LOOKBACK,
     count_per_day,
@@ -19,12 +19,15 @@ from airledger.operators.daily import (
     roll_up,
     with_replaced,
 )
+from airledger.operators.features import HISTORY_ROWS, with_recency
 from airledger.operators.keys import DAY_KEY, join_on
 from airledger.sources.store import Store
-from airledger.sources.tables import DAILY, OBSERVATIONS
+from airledger.sources.tables import DAILY, LATE_READINGS, OBSERVATIONS
 
 log = logging.getLogger(__name__)
 
+RECENT_DAYS = "recent_days"
+
 
 def refresh_recent_days(
     store: Store, run_at: datetime, lookback: timedelta = LOOKBACK, whole_days: bool = True
@@ -62,3 +65,29 @@ def load_and_repair(store: Store, readings: DataFrame) -> DataFrame:
         added = load_readings(store, readings)
         repaired = repair_days(store, added)
     return join_on(with_replaced(repaired, daily_before), count_per_day(added, "inserted"), DAY_KEY)
+
+
+def repair_late_readings(store: Store) -> DataFrame:
+    """:func:`load_and_repair` the readings that wait in ``late_readings``, and take them out of it."""
+    with store.transaction():
+        repaired = load_and_repair(store, store.read(LATE_READINGS))
+        store.clear(LATE_READINGS)
+    return repaired
+
+
+def update_recent_days(store: Store) -> DataFrame:
+    """Publish and return ``recent_days``: the newest real rows of each location, as many as features need.
+
+    Only the first call reads the whole daily table. Real rows never go away, so later ones need just
+    their predecessor's result and the days written since, however old a location's newest rows are.
+    """
+    with store.transaction():
+        if (seen := store.progress(RECENT_DAYS)) is None:
+            candidates = store.read(DAILY)
+        else:
+            changed = store.days_written_after(DAILY, seen)
+            before = DAILY.read(store.spark, store.output_path(RECENT_DAYS))
+            unchanged = before.where(~any_of([span.holds_day("date") for span in changed]))
+            candidates = unchanged.union(store.read(DAILY, changed))
+        store.record_progress(RECENT_DAYS, store.writes)
+        return store.publish(RECENT_DAYS, with_recency(candidates, HISTORY_ROWS).drop("recency"))

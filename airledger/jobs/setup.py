@@ -58,7 +58,7 @@ def migrate_legacy_days(store: Store, legacy: DataFrame) -> DataFrame:
     return store.insert(DAILY, with_estimate_flag(legacy), days_touched(legacy, "date"))
 
 
-def compact_tables(store: Store) -> None:
-    """Fold every table's change folders together, which makes reading it cheaper."""
+def lay_out_tables(store: Store) -> None:
+    """Give each day of every table one folder, which makes reading it cheaper."""
     for table in STORE_TABLES:
-        store.compact(table)
+        store.lay_out(table)

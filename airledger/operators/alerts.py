@@ -8,7 +8,7 @@ A forecast inherits two things from its location's earlier ones. ``previous`` is
 ``in_alert``, null for the first forecast. ``opening`` is the forecast that began the latest streak
 of breaches: its ``place`` in the order, its ``run_at``, and whether it ``is_first`` of all.
 
-One location may hold a large share of all forecasts, so no window spans a whole location's rows.
+One location may hold a large share of all forecasts, so no window spans a busy location's rows.
 They are scanned within blocks of the order, as if each block stood alone. A second scan, over one
 summary per block, finds what each block starts from, and a join hands that back to the rows.
 """
@@ -24,10 +24,14 @@ from airledger.functions.times import utc_stamp
 from airledger.operators.keys import last_by, without_copies
 from airledger.operators.locations import at_known_locations
 from airledger.operators.ordering import with_blocks
+from airledger.session import checkpointed
 
 ALERT = "alert"
 ALL_CLEAR = "all_clear"
 
+# A location with more forecasts than this is busy. So few can be that they are safe to broadcast.
+BUSY_ROWS = 1_000_000
+
 _BLOCK_KEY = ["location_id", "block"]
 
 
@@ -37,13 +41,13 @@ def alerting_forecasts(incoming: DataFrame, locations: DataFrame, model_name: st
     return at_known_locations(without_copies(scored.drop("model_name")), locations)
 
 
-def pending(forecasts: DataFrame, state: DataFrame) -> DataFrame:
-    """The forecasts that arrived after the last one applied to their location's state."""
+def with_pending_flag(forecasts: DataFrame, state: DataFrame) -> DataFrame:
+    """Add ``is_pending``: whether a forecast arrived after the last one applied to its location's state."""
     # Spark splits a busy location's partition only if both sides of the join come from a shuffle,
     # which a state table that is already partitioned by location would not.
     applied = state.select("location_id", "last_seq").dropna().hint("rebalance")
-    is_new = F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq"))
-    return forecasts.join(applied, "location_id", "left").where(is_new).drop("last_seq")
+    is_pending = F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq"))
+    return forecasts.join(applied, "location_id", "left").withColumn("is_pending", is_pending).drop("last_seq")
 
 
 def step(forecasts: DataFrame, state: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
@@ -64,16 +68,20 @@ def replay(
     threshold: int = ALERT_THRESHOLD,
     order: str = "ingest_seq",
     blocks: int | None = None,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
-    """The transitions for any number of forecasts per location, applied by the number ``order``."""
-    local = _scan_blocks(forecasts, threshold, order, blocks)
-    return _as_transitions(_inherit(local, _with_stored_state(_block_entries(local, order), state)))
+    """The transitions for any number of forecasts per location, applied by the number ``order``.
+
+    The forecasts are computed once. Those of locations with over ``busy_rows`` are scanned in ``blocks``.
+    """
+    return _as_transitions(_with_stored_state(_streaks(forecasts, threshold, order, blocks, busy_rows), state))
 
 
-def episodes(forecasts: DataFrame, threshold: int = ALERT_THRESHOLD, blocks: int | None = None) -> DataFrame:
+def episodes(
+    forecasts: DataFrame, threshold: int = ALERT_THRESHOLD, blocks: int | None = None, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Each unbroken stretch of breaching forecasts, with the time of the one that cleared it."""
-    local = _scan_blocks(forecasts, threshold, "ingest_seq", blocks)
-    streaks = _inherit(local, _block_entries(local, "ingest_seq"))
+    streaks = _streaks(forecasts, threshold, "ingest_seq", blocks, busy_rows)
     breaching_or_clearing = streaks.where(F.col("in_alert") | F.col("previous"))
     return breaching_or_clearing.groupBy(
         F.col("opening.place").alias("first_seq"), "location_id", F.col("opening.run_at").alias("started_at")
@@ -138,20 +146,44 @@ def log_entries(noteworthy: DataFrame, forecasts: DataFrame, threshold: int = AL
     )
 
 
+def run_entries(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """A log entry for each ``run_at`` of ``runs``: how many ``forecasts`` it stored, and from which models."""
+    made = forecasts.groupBy("run_at").agg(
+        F.count("*").alias("forecast_count"),
+        F.array_join(F.sort_array(F.collect_set("model_name")), ", ").alias("model_names"),
+    )
+    kind = F.when(F.col("forecast_count").isNull(), "empty_run").otherwise("run")
+    entries = runs.distinct().join(made, "run_at", "left").withColumn("kind", kind)
+    message = lookup(F.col("kind"), {kind: messages.render(line) for kind, line in messages.RUN_LINES.items()})
+    return entries.withColumns({"stamp": utc_stamp("run_at"), "message": message})
+
+
 def _render_by(column: str, templates: dict[str, str], threshold: int) -> Column:
     texts = {value: messages.render(template, threshold=threshold) for value, template in templates.items()}
     return lookup(F.col(column), texts)
 
 
-def _scan_blocks(forecasts: DataFrame, threshold: int, order: str, blocks: int | None) -> DataFrame:
-    """Add ``block`` and ``in_alert``, and ``previous`` and ``opening`` as seen from within the block."""
+def _streaks(forecasts: DataFrame, threshold: int, order: str, blocks: int | None, busy_rows: int) -> DataFrame:
+    """Add ``in_alert``, ``previous`` and ``opening``."""
+    if blocks == 1:
+        return _scan(forecasts, ["location_id"], threshold, order)
+    forecasts = checkpointed(forecasts)
+    busy = forecasts.groupBy("location_id").count().where(F.col("count") > busy_rows)
+    if busy.isEmpty():
+        return _scan(forecasts, ["location_id"], threshold, order)
+    quiet, crowded = (forecasts.join(F.broadcast(busy), "location_id", how) for how in ("left_anti", "left_semi"))
+    local = checkpointed(_scan(with_blocks(crowded, order, blocks), _BLOCK_KEY, threshold, order))
+    return _scan(quiet, ["location_id"], threshold, order).unionByName(_inherit(local, _block_entries(local, order)))
+
+
+def _scan(forecasts: DataFrame, key: list[str], threshold: int, order: str) -> DataFrame:
+    """Add ``in_alert``, and ``previous`` and ``opening`` as seen from within the rows of each ``key``."""
     in_alert, previous = F.col("in_alert"), F.col("previous")
-    in_block = Window.partitionBy(*_BLOCK_KEY).orderBy(order)
+    in_block = Window.partitionBy(*key).orderBy(order)
     opens = in_alert & ~F.coalesce(previous, F.lit(False))
     opening = F.struct(F.col(order).alias("place"), "run_at", previous.isNull().alias("is_first"))
     return (
-        with_blocks(forecasts, order, blocks)
-        .withColumn("in_alert", is_breach(threshold=threshold))
+        forecasts.withColumn("in_alert", is_breach(threshold=threshold))
         .withColumn("previous", F.lag(in_alert).over(in_block))
         .withColumn("opening", F.last(F.when(opens, opening), ignorenulls=True).over(in_block))
     )

@@ -88,6 +88,12 @@ def days_touched_by_each(rows: DataFrame, *days: Column | str) -> list[list[DayR
     return [cover(found) for found in rows.agg(*(F.collect_set(collectable(day)) for day in days)).first()]
 
 
+def on_days(rows: DataFrame, days: Sequence[DayRange], column: str = "timestamp_utc") -> DataFrame:
+    """The rows whose date or timestamp ``column`` lies on one of the ``days``."""
+    holds = DayRange.holds_day if dict(rows.dtypes)[column] == "date" else DayRange.holds_instant
+    return rows.where(any_of([holds(span, column) for span in days]))
+
+
 def any_of(conditions: Sequence[Column]) -> Column:
     """True where at least one condition holds; false if there is none."""
     return reduce(or_, conditions, F.lit(False))

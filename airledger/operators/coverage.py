@@ -15,6 +15,7 @@ from airledger.functions.aqi import POLLUTANT_BY_CODE, code_of_pollutant
 from airledger.functions.times import compact_date
 from airledger.operators.calendar import DayRange
 from airledger.operators.locations import at_known_locations, location_names
+from airledger.operators.ordering import number_rows
 
 _WORD_BITS = 64
 
@@ -63,6 +64,19 @@ def presence_by_name(
     return flags.groupBy("date").pivot("name", list(names)).agg(F.max("has_data"))
 
 
+def presence_pages(locations: DataFrame, daily: DataFrame, calendar: DayRange, names_per_page: int = 20) -> DataFrame:
+    """The transposed matrix for all names, in pages: a row per ``page`` and date, with ``names`` and ``has_data``.
+
+    Names are in order, and a name has data on a day if any location of that name does.
+    """
+    names, _ = number_rows(locations.select("name").dropna().distinct(), "name")
+    pages = names.select("name", F.expr(f"(row_no - 1) div {names_per_page} + 1").alias("page"))
+    flags = presence_flags(locations, daily, calendar).groupBy("name", "date").agg(F.max("has_data").alias("has_data"))
+    cells = F.sort_array(F.collect_list(F.struct("name", "has_data")))
+    by_page = flags.join(pages, "name").groupBy("page", "date")
+    return by_page.agg(cells["name"].alias("names"), cells["has_data"].alias("has_data"))
+
+
 def presence_preview(
     locations: DataFrame, daily: DataFrame, calendar: DayRange, rows: int = 10
 ) -> DataFrame:

@@ -47,11 +47,15 @@ def training_examples(daily: DataFrame) -> DataFrame:
     return examples.dropna(subset=[*FEATURES, "target"])
 
 
-def recent_rows(daily: DataFrame, rows: int) -> DataFrame:
+def with_recency(daily: DataFrame, rows: int) -> DataFrame:
     """Each location's newest ``rows`` real days, with ``recency`` 1 for the newest."""
     recency = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("date")))
-    ranked = real_rows(daily).select(*DAY_KEY, "max_aqi", recency.alias("recency"))
-    return ranked.where(F.col("recency") <= rows)
+    return real_rows(daily).withColumn("recency", recency).where(F.col("recency") <= rows)
+
+
+def recent_rows(daily: DataFrame, rows: int) -> DataFrame:
+    """The maxima of :func:`with_recency`."""
+    return with_recency(daily, rows).select(*DAY_KEY, "max_aqi", "recency")
 
 
 def latest_history(daily: DataFrame) -> DataFrame:

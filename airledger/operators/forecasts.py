@@ -11,7 +11,8 @@ from airledger.functions.times import utc_date
 from airledger.operators.daily import newest_real_days, recompute_days
 from airledger.operators.keys import DAY_KEY, FORECAST_KEY, READING_KEY, Key, join_on, matching, unseen
 from airledger.operators.locations import with_location_problem, with_names
-from airledger.operators.readings import first_stored_aqi
+from airledger.operators.readings import first_stored_aqi, rivals_in
+from airledger.session import checkpointed
 
 
 def next_day_forecasts(predicted: DataFrame) -> DataFrame:
@@ -79,14 +80,15 @@ def latest_forecasts(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
 def newest_observed_days(observations: DataFrame) -> DataFrame:
     """``date`` and ``max_aqi`` of each location's newest day, straight from its readings.
 
-    Of stored rows that share a key, only the one with the lowest ``id`` counts.
+    Of stored rows that share a key, only the one with the lowest ``id`` counts. One pass over two
+    columns finds the days, and a second reads only those.
     """
-    dated = observations.withColumn("date", utc_date("timestamp_utc"))
-    newest = dated.groupBy("location_id").agg(F.max("date").alias("date"))
-    readings = matching(dated, newest, DAY_KEY).groupBy(*READING_KEY).agg(first_stored_aqi().alias("aqi"))
-    return readings.groupBy("location_id").agg(
-        utc_date(F.max("timestamp_utc")).alias("date"), F.max("aqi").alias("max_aqi")
-    )
+    day = utc_date("timestamp_utc")
+    last_times = observations.groupBy("location_id").agg(F.max("timestamp_utc").alias("timestamp_utc"))
+    newest = checkpointed(last_times.dropna().withColumn("date", day))
+    nearby = rivals_in(observations, newest, day).groupBy(*READING_KEY).agg(first_stored_aqi().alias("aqi"))
+    days = nearby.groupBy("location_id", day.alias("date")).agg(F.max("aqi").alias("max_aqi"))
+    return matching(days, newest, DAY_KEY)
 
 
 def newest_days_by_run(

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.aqi import ALERT_THRESHOLD, is_breach
+from airledger.functions.times import utc_date
+from airledger.operators.calendar import DayRange, any_of, collectable, on_days, split_by_load
 from airledger.operators.keys import READING_KEY, first_by, join_on, unseen, without_copies
 from airledger.operators.locations import with_location_problem, with_total
 
 ARRIVAL_ORDER = ("ingest_seq", "record_index")
 
+# At most this many 64-bit hashes of keys are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def with_reject_reason(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``reject_reason``: the first of the store's constraints that a reading breaks, or null."""
@@ -70,19 +76,48 @@ def account_for(checked: DataFrame, inserted: DataFrame) -> DataFrame:
     return counts.withColumn("skipped", F.col("fetched") - F.col("rejected") - F.col("inserted"))
 
 
+def rivals(
+    read_days: Callable[[Sequence[DayRange]], DataFrame],
+    readings: DataFrame,
+    rows_per_day: Mapping[date, int],
+    time: Column | str = "timestamp_utc",
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """The stored readings that may share location and ``time`` with one of ``readings``, each once.
+
+    Most of a batch, which ``rows_per_day`` counts, falls on a few busy days, and those are taken
+    whole. Its stragglers can touch months of other days, and shuffling all of those would cost far
+    more than the batch. As many stragglers as can be are therefore broadcast, to pick their rivals
+    out during the scan.
+    """
+    busy, quiet = split_by_load(rows_per_day, max_broadcast)
+    mark = F.xxhash64("location_id", time)
+    is_quiet = ~any_of([span.holds_instant("timestamp_utc") for span in busy])
+    marks = F.broadcast(readings.where(is_quiet).select(mark.alias("mark")))
+    picked = read_days(quiet).where(is_quiet).join(marks, mark == F.col("mark"), "left_semi")
+    return read_days(busy).unionByName(picked) if busy else picked
+
+
+def rivals_in(observations: DataFrame, readings: DataFrame, time: Column | str = "timestamp_utc") -> DataFrame:
+    """The :func:`rivals` in a plain table, for ``readings`` that all have a time."""
+    per_day = readings.groupBy(collectable(utc_date("timestamp_utc"))).count()
+    return rivals(partial(on_days, observations), readings, dict(per_day.collect()), time)
+
+
 def new_keys(valid: DataFrame, observations: DataFrame) -> DataFrame:
     """The distinct keys of ``valid`` readings that are not stored yet."""
-    return unseen(valid.select(*READING_KEY).distinct(), observations, READING_KEY)
+    return unseen(valid.select(*READING_KEY).distinct(), rivals_in(observations, valid), READING_KEY, narrow=False)
 
 
 def ignored_revisions(incoming: DataFrame, observations: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """The keys for which a complete typed reading disagrees with the value that first-wins keeps.
 
-    One aggregation over both tables finds the kept values and discards the keys without a dispute,
-    which are nearly all, before anything is joined.
+    One aggregation over the offers and their stored rivals finds the kept values, and discards the
+    keys without a dispute, which are nearly all.
     """
     offered = _complete(incoming).select(*READING_KEY, "ingest_seq", F.col("aqi").alias("offered_aqi"))
-    both = offered.unionByName(observations.select(*READING_KEY, "id", "aqi"), allowMissingColumns=True)
+    stored = rivals_in(observations, offered).select(*READING_KEY, "id", "aqi")
+    both = offered.unionByName(stored, allowMissingColumns=True)
     kept = both.groupBy(*READING_KEY).agg(
         F.coalesce(first_stored_aqi(), F.min_by("offered_aqi", "ingest_seq")).alias("kept_aqi"),
         F.min("offered_aqi").alias("lowest"),

@@ -39,6 +39,11 @@ def presence_flags(spark: SparkSession, data_dir: str, calendar: DayRange = CALE
     return coverage.presence_flags(*_locations_and_days(spark, data_dir), calendar)
 
 
+def presence_by_name(spark: SparkSession, data_dir: str, calendar: DayRange = CALENDAR) -> DataFrame:
+    """The same matrix with a row per date and a column per location name, twenty names to a page."""
+    return coverage.presence_pages(*_locations_and_days(spark, data_dir), calendar)
+
+
 def presence_preview(spark: SparkSession, data_dir: str, calendar: DayRange = CALENDAR) -> DataFrame:
     """The first ten rows of the long presence table, by name and date."""
     return coverage.presence_preview(*_locations_and_days(spark, data_dir), calendar)

@@ -64,6 +64,15 @@ SELECT location_id, name, list(has_data ORDER BY date) AS has_data,
 FROM ({PRESENCE_FLAGS})
 GROUP BY location_id, name"""
 
+PRESENCE_BY_NAME = f"""
+WITH by_name AS (
+    SELECT name, date, max(has_data) AS has_data, (dense_rank() OVER (ORDER BY name) - 1) // 20 + 1 AS page
+    FROM ({PRESENCE_FLAGS}) GROUP BY name, date
+)
+SELECT page, date, list(name ORDER BY name) AS names, list(has_data ORDER BY name) AS has_data
+FROM by_name GROUP BY page, date
+"""
+
 PRESENCE_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY name, date, location_id)::INTEGER AS row_no, *
 FROM ({PRESENCE_FLAGS})

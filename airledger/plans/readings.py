@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from airledger.jobs import ingest, setup
 from airledger.operators import readings
+from airledger.operators.keys import READING_KEY
 from airledger.operators.locations import at_known_locations
 from airledger.plans.workspace import working_store
+from airledger.session import checkpointed
 from airledger.sources.feeds import typed_readings
 from airledger.sources.tables import (
     INCOMING_READINGS,
@@ -59,6 +61,7 @@ def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming readings a load would reject, insert and skip, per location and in total."""
     incoming = typed_readings(INCOMING_READINGS.read_from(spark, data_dir))
     checked = readings.with_reject_reason(incoming, LOCATIONS.read_from(spark, data_dir))
+    checked = checkpointed(checked.select(*readings.ARRIVAL_ORDER, *READING_KEY, "reject_reason"))
     new = readings.new_keys(readings.accepted(checked), OBSERVATIONS.read_from(spark, data_dir))
     return readings.account_for(checked, new)
 

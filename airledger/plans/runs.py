@@ -95,6 +95,7 @@ def hourly_run_restart(spark: SparkSession, data_dir: str, run_at: datetime = RU
     for table in (DAILY, ALERT_STATE):
         with suppress(RunInterrupted):
             attempt(InterruptingStore(spark, root, before=table))
+            raise RuntimeError(f"the drill failed: the run did not stop before writing {table.name}")
     attempt(Store(spark, root))
 
     store = Store(spark, root)

@@ -25,6 +25,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached batches be coalesced, so that small ones are not written as hundreds of files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Listing a year of day folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
 }
 
 _APPLICATION_DEFAULTS = {

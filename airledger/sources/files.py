@@ -27,6 +27,12 @@ def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds."""
+    system, location = _resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -1,12 +1,10 @@
-"""The store: Parquet tables that jobs can append to and upsert into, all or nothing.
+"""The store: Parquet tables in day folders, and one small manifest that says which folders count.
 
-Plain Parquet has no ``MERGE`` and no transactions, so every write goes to a new folder that holds
-the changed rows only, and a small version file says which folders make up each table. Readers see
-a write once its version file exists. Nothing is ever overwritten or deleted, so a DataFrame that
-was read from the store keeps its content whatever is written later.
+An append adds folders for the days of its rows, and an upsert writes the days that it touches anew.
+A job ends by writing the next manifest, so all its tables and its batch number change together or
+not at all. Nothing is overwritten or deleted, so a DataFrame keeps the content it was read with.
 
-Jobs that write different tables may run at the same time, each with a :class:`Store` object of its
-own, where renaming a file refuses to overwrite another (as on HDFS). Elsewhere, run one at a time.
+One job writes at a time. Of two that overlap, the second to finish fails without effect.
 """
 
 from __future__ import annotations
@@ -14,52 +12,41 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_date
-from airledger.operators.calendar import DayRange, any_of
-from airledger.operators.keys import lacking, last_by, unseen
+from airledger.operators.calendar import DayRange, collectable, cover, on_days
+from airledger.operators.keys import lacking, unseen
 from airledger.session import concurrently, prepare
 from airledger.sources import files
 from airledger.sources.tables import Table
 
-# A table is compacted once it has gathered this many change folders.
-COMPACT_AFTER = 48
-
-# What a version file lists, each by name.
-_SECTIONS = ("tables", "outputs", "progress")
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed a table that this transaction wrote, so it has had no effect."""
+# The day of rows without a time, and of all rows of a table without a time column.
+_NO_DAY = date.min
 
 
 class Store:
     """The tables, saved models and published reports under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
-        self._compact_after = compact_after
         self._in_transaction = False
-        self.refresh()
+        newest = next(files.matches(spark, f"{self.root}/_manifests/*.json"), None)
+        blank = {"number": 0, "writes": 0, "tables": {}, "outputs": {}, "progress": {}}
+        self._manifest = json.loads(files.read_text(spark, newest)) if newest else blank
 
     def refresh(self) -> None:
-        """Move on to the newest committed version."""
-        newest = next(files.matches(self.spark, f"{self.root}/_versions/*.json"), None)
-        blank = {"version": 0, **{section: {} for section in _SECTIONS}}
-        self._state = json.loads(files.read_text(self.spark, newest)) if newest else blank
-
-    def snapshot(self) -> Store:
-        """A view for reading the tables as they are now, even after this store has changed them."""
-        view = copy.copy(self)
-        view._state = copy.deepcopy(self._state)
-        return view
+        """Catch up with what other jobs have finished since the store was opened."""
+        while files.exists(self.spark, self._next_manifest()):
+            self._manifest = json.loads(files.read_text(self.spark, self._next_manifest()))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -71,50 +58,41 @@ class Store:
             yield
             return
         self.refresh()
-        before = copy.deepcopy(self._state)
+        before = copy.deepcopy(self._manifest)
         self._in_transaction = True
         try:
             yield
-            self._commit(before)
+            if self._manifest != before:
+                path = self._next_manifest()
+                self._manifest["number"] += 1
+                files.create_text(self.spark, path, json.dumps(self._manifest, indent=1))
         except BaseException:
-            self._state = before
+            self._manifest = before
             raise
         finally:
             self._in_transaction = False
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
-        return table.name in self._state["tables"]
+        return table.name in self._manifest["tables"]
 
     def create(self, table: Table, source: str | None = None) -> None:
-        """Create a table unless it exists. ``source`` names Parquet data to start from.
-
-        The source is read where it lies; it is neither copied nor changed.
-        """
+        """Create a table unless it exists. ``source`` names Parquet data to start from, which is read in place."""
         source = source and files.qualified(self.spark, source)
         with self.transaction():
-            entry = {"schema": table.schema, "source": source, "compacted": [], "changes": []}
-            self._state["tables"].setdefault(table.name, entry)
+            self._manifest["tables"].setdefault(table.name, {"source": source, "folders": []})
 
     def read(self, table: Table, days: Sequence[DayRange] | None = None) -> DataFrame:
         """The table's rows, or those on ``days``. A table that was never written is empty."""
-        entry = self._state["tables"].get(table.name, {})
-        wanted = _on_days(table, days)
-        changes = self._scan(table, entry["changes"]).where(wanted) if entry.get("changes") else None
-        has_upserts = table.updatable and changes is not None
-
-        layers = []
-        if entry.get("source"):
-            source = table.read(self.spark, entry["source"]).where(wanted)
-            layers.append(lacking(source, changes, table.key) if has_upserts else source)
-        if entry.get("compacted"):
-            compacted = self._scan(table, entry["compacted"]).where(wanted)
-            if days is not None:
-                compacted = compacted.where(any_of([span.holds_day("day") for span in days]))
-            layers.append(_not_replaced(table, compacted, changes) if has_upserts else compacted)
-        if changes is not None:
-            layers.append(last_by(changes, table.key, "part") if has_upserts and entry["changes"][1:] else changes)
-        return reduce(DataFrame.union, [layer.select(*table.types) for layer in layers] or [table.empty(self.spark)])
+        source, folders = self._layout(table)
+        wanted = [folder for folder in folders if days is None or any(_folder_day(folder) in span for span in days)]
+        parts = [self._scan(table, wanted)] if wanted or not source else []
+        if source:
+            taken_over = table.read(self.spark, source)
+            if table.updatable and folders:
+                taken_over = taken_over.where(~_is_on(table, set(map(_folder_day, folders))))
+            parts.append(taken_over if days is None else on_days(taken_over, days, table.time_column))
+        return reduce(DataFrame.union, parts)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table is updatable. Keys must not repeat in them.
@@ -125,18 +103,13 @@ class Store:
 
     def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Like :meth:`write` for several tables, as concurrent Spark jobs in one transaction."""
+        writes = [
+            partial(self._upsert if table.updatable else self._append, table, table.conform(rows))
+            for table, rows in changes.items()
+        ]
         with self.transaction():
-            parts = {table: self._new_part(self._entry(table)) for table in changes}
-            writes = [
-                partial(table.conform(changes[table]).write.parquet, self._part_path(table, part))
-                for table, part in parts.items()
-            ]
-            concurrently(self.spark, writes)
-            for table, part in parts.items():
-                self._entry(table)["changes"].append(part)
-                if len(self._entry(table)["changes"]) >= self._compact_after:
-                    self.compact(table)
-        return {table: self._scan(table, [part]).select(*table.types) for table, part in parts.items()}
+            self._manifest["writes"] += 1
+            return dict(zip(changes, concurrently(self.spark, writes)))
 
     def absent(self, table: Table, rows: DataFrame, days: Sequence[DayRange] | None = None) -> DataFrame:
         """The rows whose key the table lacks. If ``days`` are given, they must cover ``rows``."""
@@ -147,34 +120,36 @@ class Store:
         with self.transaction():
             return self.write(table, self.absent(table, rows, days))
 
-    def compact(self, table: Table) -> None:
-        """Fold the change folders into one that is partitioned by day.
+    def clear(self, table: Table) -> None:
+        """Make the table empty. Its files stay where they are."""
+        with self.transaction():
+            self._switch(table, None, [])
 
-        Only an updatable table is rewritten whole; of any other, just the changes are.
-        """
+    def lay_out(self, table: Table) -> None:
+        """Give each day one folder: copy in what was taken over, and merge the days that were appended to."""
         with self.transaction():
-            entry = self._state["tables"].get(table.name)
-            if not entry or not entry["changes"]:
-                return
-            if table.updatable:
-                rows = self.read(table)
-                entry.update(source=None, compacted=[])
-            else:
-                rows = self._scan(table, entry["changes"]).select(*table.types)
-            part = self._new_part(entry)
-            if table.time_column:
-                by_day = rows.withColumn("day", _day_of(table)).hint("rebalance", "day")
-                by_day.write.partitionBy("day").parquet(self._part_path(table, part))
-            else:
-                rows.hint("rebalance").write.parquet(self._part_path(table, part))
-            entry.update(compacted=[*entry["compacted"], part], changes=[])
+            source, folders = self._layout(table)
+            per_day = Counter(map(_folder_day, folders))
+            kept = [] if source else [folder for folder in folders if per_day[_folder_day(folder)] == 1]
+            if source or kept != folders:
+                rows = self.read(table) if source else self._scan(table, sorted(set(folders) - set(kept)))
+                self._switch(table, None, kept + self._write_days(table, rows))
+
+    @property
+    def writes(self) -> int:
+        """How many writes the store has seen."""
+        return self._manifest["writes"]
+
+    def days_written_after(self, table: Table, writes: int) -> list[DayRange]:
+        """Ranges that cover the days changed since the store had seen so many :attr:`writes`."""
+        return cover(_folder_day(folder) for folder in self._layout(table)[1] if int(folder.split("-")[0]) > writes)
 
     def save(self, name: str, write_to: Callable[[str], None]) -> str:
         """Have ``write_to`` fill a new folder, which then replaces the output called ``name``."""
         folder = f"outputs/{name}/{uuid.uuid4().hex}"
         write_to(f"{self.root}/{folder}")
         with self.transaction():
-            self._state["outputs"][name] = folder
+            self._manifest["outputs"][name] = folder
         return self.output_path(name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
@@ -188,89 +163,90 @@ class Store:
 
     def outputs(self) -> list[str]:
         """The names of all saved models and published reports."""
-        return sorted(self._state["outputs"])
+        return sorted(self._manifest["outputs"])
 
     def output_path(self, name: str) -> str:
         """The folder that now holds the output called ``name``."""
-        if name not in self._state["outputs"]:
+        if name not in self._manifest["outputs"]:
             raise FileNotFoundError(f"the store at {self.root} has no {name!r}")
-        return f"{self.root}/{self._state['outputs'][name]}"
-
-    def unused_folders(self) -> list[str]:
-        """The folders that the current version does not need: replaced ones, and those of failed runs.
-
-        They may be removed once no job that started earlier is still running.
-        """
-        in_use = set(self._state["outputs"].values())
-        for name, entry in self._state["tables"].items():
-            in_use.update(f"tables/{name}/part={part}" for part in entry["compacted"] + entry["changes"])
-        found = files.matches(self.spark, f"{self.root}/{{outputs,tables}}/*/*")
-        return sorted(path for path in found if "/".join(path.split("/")[-3:]) not in in_use)
+        return f"{self.root}/{self._manifest['outputs'][name]}"
 
     def progress(self, name: str) -> int | None:
         """How far the job or stream called ``name`` had got when it last committed, if it ever did."""
-        return self._state["progress"].get(name)
+        return self._manifest["progress"].get(name)
 
     def record_progress(self, name: str, position: int) -> None:
         """Note how far a job or stream has got, together with the current transaction's writes."""
         with self.transaction():
-            self._state["progress"][name] = position
-
-    def _commit(self, before: dict) -> None:
-        """Write the next version. If another writer took it, go on from theirs unless both changed one thing."""
-        changed = [
-            (section, name, value)
-            for section in _SECTIONS
-            for name, value in self._state[section].items()
-            if value != before[section].get(name)
-        ]
-        while changed:
-            self._state["version"] += 1
-            with suppress(FileExistsError):
-                path = f"{self.root}/_versions/{self._state['version']:012d}.json"
-                files.create_text(self.spark, path, json.dumps(self._state, indent=1))
-                return
-            self.refresh()
-            for section, name, value in changed:
-                if self._state[section].get(name) != before[section].get(name):
-                    raise ConcurrentWriteError(f"another writer changed {name} in the store at {self.root}")
-                self._state[section][name] = value
-
-    def _entry(self, table: Table) -> dict:
-        self.create(table)
-        return self._state["tables"][table.name]
-
-    def _new_part(self, entry: dict) -> str:
-        """A folder name that sorts after the table's earlier ones and that no failed run has used."""
-        return f"{self._state['version'] + 1:012d}-{len(entry['changes']):06d}-{uuid.uuid4().hex[:8]}"
-
-    def _part_path(self, table: Table, part: str) -> str:
-        return f"{self.root}/tables/{table.name}/part={part}"
-
-    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, part string, day date")
-        reader = reader.option("basePath", f"{self.root}/tables/{table.name}")
-        return reader.parquet(*(self._part_path(table, part) for part in parts))
-
-
-def _not_replaced(table: Table, compacted: DataFrame, changes: DataFrame) -> DataFrame:
-    """The compacted rows that no change replaces. Days before the first changed one skip the join."""
-    if table.time_column is None:
-        return lacking(compacted, changes, table.key)
-    may_be_changed = F.coalesce(F.col("day") >= changes.agg(F.min(_day_of(table))).scalar(), F.lit(False))
-    return compacted.where(~may_be_changed).union(lacking(compacted.where(may_be_changed), changes, table.key))
-
-
-def _is_dated(table: Table) -> bool:
-    return table.types[table.time_column] == "date"
-
-
-def _day_of(table: Table) -> Column:
-    return F.col(table.time_column) if _is_dated(table) else utc_date(table.time_column)
-
-
-def _on_days(table: Table, days: Sequence[DayRange] | None) -> Column:
-    if days is None:
-        return F.lit(True)
-    holds = DayRange.holds_day if _is_dated(table) else DayRange.holds_instant
-    return any_of([holds(span, table.time_column) for span in days])
+            self._manifest["progress"][name] = position
+
+    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
+        source, folders = self._layout(table)
+        added = self._write_days(table, rows)
+        self._switch(table, source, folders + added)
+        return self._scan(table, added)
+
+    def _upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        staging = self._new_folder()
+        rows.write.parquet(self._path(table, staging))
+        changes = self._scan(table, [staging])
+        if table.time_column:
+            days = set(changes.agg(F.collect_set(_row_day(table))).first()[0])
+            before = self.read(table, cover(days)).where(_is_on(table, days))
+        else:
+            days, before = {_NO_DAY}, self.read(table)
+
+        source, folders = self._layout(table)
+        rewritten = self._write_days(table, lacking(before, changes, table.key).union(changes)) if days else []
+        self._switch(table, source, [folder for folder in folders if _folder_day(folder) not in days] + rewritten)
+        return changes
+
+    def _write_days(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write new folders and return their names. Rebalancing splits a busy day, and gives a quiet one one file."""
+        folder = self._new_folder()
+        path = self._path(table, folder)
+        if not table.time_column:
+            rows.write.parquet(path)
+            return [folder]
+        rows.withColumn("day", _row_day(table)).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        return [f"{folder}/{name}" for name in files.names_in(self.spark, path) if name.startswith("day=")]
+
+    def _layout(self, table: Table) -> tuple[str | None, list[str]]:
+        entry = self._manifest["tables"].get(table.name, {})
+        return entry.get("source"), entry.get("folders", [])
+
+    def _switch(self, table: Table, source: str | None, folders: list[str]) -> None:
+        self._manifest["tables"][table.name] = {"source": source, "folders": folders}
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.schema).parquet(*(self._path(table, folder) for folder in folders))
+
+    def _new_folder(self) -> str:
+        """A name that tells the write's number, and that no failed run has used."""
+        return f"{self.writes:09d}-{uuid.uuid4().hex[:12]}"
+
+    def _path(self, table: Table, folder: str) -> str:
+        return f"{self.root}/tables/{table.name}/{folder}"
+
+    def _next_manifest(self) -> str:
+        return f"{self.root}/_manifests/{self._manifest['number'] + 1:012d}.json"
+
+
+def _folder_day(folder: str) -> date:
+    _, _, day = folder.partition("/day=")
+    return date.fromisoformat(day) if day else _NO_DAY
+
+
+def _row_day(table: Table) -> Column:
+    no_day = F.expr(f"DATE '{_NO_DAY}'")
+    if not table.time_column:
+        return no_day
+    is_date = table.types[table.time_column] == "date"
+    return F.coalesce(collectable(table.time_column if is_date else utc_date(table.time_column)), no_day)
+
+
+def _is_on(table: Table, days: Collection[date]) -> Column:
+    listed = F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
+    return F.array_contains(listed, _row_day(table)) if days else F.lit(False)

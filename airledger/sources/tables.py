@@ -180,6 +180,12 @@ ALERT_LOG = Table(
     Key(("run_at", "kind"), nullable=("ingest_seq", "location_id", "forecast_aqi")),
     time_column="run_at",
 )
+ALERTED_FORECASTS = Table(
+    "alerted_forecasts", {"ingest_seq": "bigint", "run_at": "timestamp"}, Key(("ingest_seq",)), time_column="run_at"
+)
+SETTLED_DAYS = Table(
+    "settled_days", {name: DAILY.types[name] for name in (*DAY_METRICS, "readings")}, DAY_KEY, time_column="date"
+)
 ACTUALS = Table(
     "actuals",
     {"location_id": "bigint", "date": "date", "actual_aqi": "int", "previous_aqi": "int"},
@@ -209,6 +215,9 @@ REJECTED_READINGS = Table(
     "rejected_readings", {**_RECORD, "reject_reason": "string"}, _RECORD_KEY, time_column="received_at"
 )
 LATE_READINGS = Table("late_readings", _RECORD, _RECORD_KEY, time_column="received_at")
+UNSETTLED_READINGS = Table(
+    "unsettled_readings", {**_RECORD, "reason": "string"}, _RECORD_KEY, time_column="received_at"
+)
 REJECTED_FORECASTS = Table(
     "rejected_forecasts",
     {**INCOMING_FORECASTS.types, "reject_reason": "string"},
@@ -225,10 +234,13 @@ STORE_TABLES = (
     *CORE_TABLES,
     OUTBOX,
     ALERT_LOG,
+    ALERTED_FORECASTS,
+    SETTLED_DAYS,
     ACTUALS,
     ACCURACY,
     REJECTED_READINGS,
     LATE_READINGS,
+    UNSETTLED_READINGS,
     REJECTED_FORECASTS,
     REJECTED_LOCATIONS,
 )

@@ -15,18 +15,13 @@ from airledger.sources.store import Store
 from airledger.sources.tables import Table
 
 
-def read_landing(
-    spark: SparkSession,
-    table: Table,
-    folder: str,
-    file_format: str = "parquet",
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
-    """The files that land in ``folder``, oldest first, as a stream with the table's schema."""
-    reader = prepare(spark).readStream.format(file_format).schema(table.schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(folder)
+def read_landing(spark: SparkSession, table: Table, folder: str, file_format: str = "parquet") -> DataFrame:
+    """The files that land in ``folder``, as a stream with the table's schema.
+
+    A batch takes all files that have landed. Their order says nothing about that of their rows, so
+    taking fewer would let later rows overtake earlier ones. :func:`replay` cuts a backlog safely.
+    """
+    return prepare(spark).readStream.format(file_format).schema(table.schema).load(folder)
 
 
 def trigger_for(interval: str | None) -> dict[str, object]:
@@ -55,6 +50,9 @@ def apply_to_store(
             if applied is None or batch_id > applied:
                 apply(batch)
                 store.record_progress(f"{name}/{query_id}", batch_id)
+            else:
+                # Spark saves a stateful query's state only as the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     return (
         stream.writeStream.foreachBatch(apply_once)

@@ -1,29 +1,80 @@
 """Final daily metrics from a stream of readings, for consumers that cannot take corrections.
 
-Unlike the jobs that keep the store current, this needs no stored readings: repeats are recognized,
-and days summed up, in Spark's state store, and a watermark keeps that state to the open days. The
-price is that a day is emitted only once no reading for it can be on time any more.
+Unlike the jobs that keep the daily table current, this needs no stored readings: repeats are
+recognized, and days summed up, in Spark's state store, and a watermark keeps that state to the open
+days. The price is that a day is emitted only once no reading for it can be on time any more.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.times import utc_date
+from airledger.operators.calendar import days_touched
 from airledger.operators.daily import LOOKBACK, day_metrics
+from airledger.operators.keys import without_copies
 from airledger.operators.locations import at_known_locations
-from airledger.operators.readings import is_on_time
-from airledger.sources.tables import DAILY, DAY_METRICS
-from airledger.streaming.micro_batches import trigger_for
+from airledger.operators.readings import accepted, is_on_time, rejected, with_reject_reason
+from airledger.session import cached
+from airledger.sources.feeds import typed_readings
+from airledger.sources.store import Store
+from airledger.sources.tables import LOCATIONS, REJECTED_READINGS, SETTLED_DAYS, UNSETTLED_READINGS
+from airledger.streaming.micro_batches import apply_to_store
 
 # How far ahead of its receipt a reading may be stamped. Without such a bound, one wrong clock
 # would push the watermark forward and close the days of all locations.
 MAX_CLOCK_LEAD = timedelta(days=1)
 
+_WATERMARK = "settle_days/watermark"
+_MICROSECOND = timedelta(microseconds=1)
+
+
+def settle_days(
+    store: Store,
+    incoming: DataFrame,
+    interval: str | None = None,
+    horizon: timedelta = LOOKBACK,
+    lead: timedelta = MAX_CLOCK_LEAD,
+) -> StreamingQuery:
+    """Append each known location's days to ``settled_days``, once, as they close.
+
+    No reading is lost. An invalid one goes to ``rejected_readings``. A valid one that cannot count
+    goes to ``unsettled_readings`` with its ``reason``: 'late' if it was received over ``horizon``
+    after its time, 'ahead' if over ``lead`` before it, and 'closed' if it landed so far out of the
+    order of receipt that its day had closed.
+    """
+    days = settled_days(first_readings(incoming, horizon, lead)).select(F.struct("*").alias("day"))
+    both = days.unionByName(incoming.select(F.struct("*").alias("reading")), allowMissingColumns=True)
+
+    def record(batch: DataFrame) -> None:
+        with cached(batch):
+            readings = batch.where("reading IS NOT NULL").select("reading.*")
+            closed = batch.where("day IS NOT NULL").select("day.*")
+            (newest,) = _timely(readings, horizon, lead).agg(F.unix_micros(F.max("timestamp_utc"))).first()
+            watermark, locations = store.progress(_WATERMARK), store.read(LOCATIONS)
+
+            checked = with_reject_reason(typed_readings(readings), locations)
+            is_closed = utc_date("timestamp_utc") < utc_date(F.timestamp_micros(F.lit(watermark).cast("bigint")))
+            reason = F.coalesce(_untimeliness(horizon, lead), F.when(is_closed, "closed"))
+            unsettled = without_copies(accepted(checked).withColumn("reason", reason).dropna(subset=["reason"]))
+            received = days_touched(readings, utc_date("received_at"))
+            store.write_all(
+                {
+                    SETTLED_DAYS: at_known_locations(closed, locations),
+                    UNSETTLED_READINGS: store.absent(UNSETTLED_READINGS, unsettled, received),
+                    REJECTED_READINGS: store.absent(REJECTED_READINGS, rejected(checked), received),
+                }
+            )
+        if newest is not None:
+            reached = newest - (horizon + lead) // _MICROSECOND
+            store.record_progress(_WATERMARK, reached if watermark is None else max(watermark, reached))
+
+    return apply_to_store(store, "settle_days", both, record, interval)
+
 
 def first_readings(incoming: DataFrame, horizon: timedelta = LOOKBACK, lead: timedelta = MAX_CLOCK_LEAD) -> DataFrame:
     """The ``aqi`` of the first complete, timely reading of each key, with its day as ``window``.
@@ -31,10 +82,9 @@ def first_readings(incoming: DataFrame, horizon: timedelta = LOOKBACK, lead: tim
     The watermark trails by ``horizon`` plus ``lead``. In a stream that is ordered by receipt, no
     timely reading can lie behind it, so the result does not depend on batch boundaries.
     """
-    not_ahead = F.unix_micros("timestamp_utc") - F.unix_micros("received_at") <= lead // timedelta(microseconds=1)
-    timely = incoming.dropna(subset=["location_id", "aqi"]).where(is_on_time(horizon) & not_ahead)
     return (
-        timely.withWatermark("timestamp_utc", f"{(horizon + lead) // timedelta(seconds=1)} seconds")
+        _timely(incoming, horizon, lead)
+        .withWatermark("timestamp_utc", f"{(horizon + lead) // _MICROSECOND} microseconds")
         .groupBy(
             F.window("timestamp_utc", "1 day"),
             "location_id",
@@ -45,28 +95,18 @@ def first_readings(incoming: DataFrame, horizon: timedelta = LOOKBACK, lead: tim
     )
 
 
-def settled_days(firsts: DataFrame, locations: DataFrame) -> DataFrame:
-    """The known locations' daily metrics of :func:`first_readings`, each appended once its day has closed.
-
-    Spark does not split skewed joins in a stateful stream, so locations are looked up last, when
-    even the busiest has only one row per day.
-    """
-    days = at_known_locations(firsts.groupBy("window", "location_id").agg(*day_metrics()), locations)
-    return days.withColumn("date", utc_date("window.start")).select(*DAY_METRICS, "readings")
+def settled_days(firsts: DataFrame) -> DataFrame:
+    """The daily metrics of :func:`first_readings`, each appended once its day has closed."""
+    days = firsts.groupBy("window", "location_id").agg(*day_metrics())
+    return days.withColumn("date", utc_date("window.start")).select(*SETTLED_DAYS.types)
 
 
-def append_settled_days(
-    incoming: DataFrame, locations: DataFrame, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start a query that appends settled days to Parquet files in ``folder``, exactly once."""
-    return (
-        settled_days(first_readings(incoming), locations)
-        .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(**trigger_for(interval))
-        .start(f"{folder}/days", "parquet")
-    )
+def _timely(readings: DataFrame, horizon: timedelta, lead: timedelta) -> DataFrame:
+    complete = readings.dropna(subset=["location_id", "timestamp_utc", "aqi"])
+    return complete.where(_untimeliness(horizon, lead).isNull())
 
 
-def read_settled_days(spark: SparkSession, folder: str) -> DataFrame:
-    """All days that :func:`append_settled_days` has written to ``folder``."""
-    return DAILY.read(spark, f"{folder}/days").select(*DAY_METRICS, "readings")
+def _untimeliness(horizon: timedelta, lead: timedelta) -> Column:
+    """Null for a timely reading. One without a time of receipt counts as late."""
+    is_ahead = F.unix_micros("timestamp_utc") - F.unix_micros("received_at") > lead // _MICROSECOND
+    return F.when(is_ahead, "ahead").when(~F.coalesce(is_on_time(horizon), F.lit(False)), "late")

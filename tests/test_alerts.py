@@ -8,7 +8,7 @@ import pytest
 
 from airledger.jobs.notify import apply_scoring_runs
 from airledger.operators import alerts
-from airledger.sources.tables import ALERT_LOG, ALERT_STATE, INCOMING_FORECASTS, LOCATIONS, OUTBOX
+from airledger.sources.tables import ALERT_LOG, ALERT_STATE, INCOMING_FORECASTS, LOCATIONS, OUTBOX, REJECTED_FORECASTS
 from tests.rows import at, place, scored, values
 
 TRANSITION = ("ingest_seq", "was_in_alert", "in_alert", "event", "alert_started_at")
@@ -64,7 +64,8 @@ def test_only_changes_are_events_and_a_lasting_alert_keeps_its_start(frame):
 @pytest.mark.parametrize(("seed", "blocks"), [(0, 1), (1, 2), (2, 7), (3, 40), (4, 60), (6, 500)])
 def test_replay_equals_applying_forecasts_one_by_one(frame, seed, blocks):
     rows = streaky_forecasts(seed)
-    transitions = alerts.replay(frame(INCOMING_FORECASTS, rows[::-1]), frame(ALERT_STATE, STATES), blocks=blocks)
+    forecasts, busy_rows = frame(INCOMING_FORECASTS, rows[::-1]), 0 if seed % 2 else len(rows) // 5
+    transitions = alerts.replay(forecasts, frame(ALERT_STATE, STATES), blocks=blocks, busy_rows=busy_rows)
     assert values(transitions, *TRANSITION) == one_by_one(rows, STATES)
 
 
@@ -77,7 +78,7 @@ def test_a_single_step_equals_a_replay_of_one(frame, aqi):
 
 def test_episodes_do_not_depend_on_blocks(frame):
     rows = frame(INCOMING_FORECASTS, streaky_forecasts(8))
-    assert values(alerts.episodes(rows, blocks=50)) == values(alerts.episodes(rows, blocks=1))
+    assert values(alerts.episodes(rows, blocks=50, busy_rows=0)) == values(alerts.episodes(rows, blocks=1))
 
 
 def test_messages_name_the_threshold_in_use(store, frame):
@@ -112,3 +113,14 @@ def test_forecasts_delivered_again_queue_and_log_nothing_twice(store, frame):
     assert values(store.read(ALERT_LOG).where("kind != 'summary'"), "ingest_seq", "kind") == sorted(events + breaches)
     state = values(store.read(ALERT_STATE), "location_id", "in_alert", "alert_started_at")
     assert state == [(location, *final[location]) for location in range(1, 6)]
+    assert store.read(REJECTED_FORECASTS).isEmpty()
+
+
+def test_a_forecast_that_was_overtaken_is_kept_with_a_reason(store, frame):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1), place(2)]))
+    second_delivery = [scored(3, 1, 20), scored(2, 1, 150), scored(1, 2, 150)]
+    for delivery in ([scored(3, 1, 20)], second_delivery, second_delivery):
+        apply_scoring_runs(store, frame(INCOMING_FORECASTS, delivery), write_log=False)
+    assert values(store.read(OUTBOX), "ingest_seq", "event") == [(1, "alert")]
+    rejected = values(store.read(REJECTED_FORECASTS), "ingest_seq", "forecast_aqi", "reject_reason")
+    assert rejected == [(2, 150, "out_of_order")]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-import shutil
+import os
 import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import airledger
@@ -15,13 +16,17 @@ from airledger.cli import main
 from airledger.jobs import reports
 from airledger.operators.calendar import DayRange
 from airledger.sources import tables
-from airledger.streaming.settled import read_settled_days
-from tests.rows import at, daily_row, day, feed_record, place, response, values
+from airledger.sources.store import Store
+from tests.compare import assert_same_rows
+from tests.rows import at, day, feed_record, place, response, values
 
 
 @pytest.fixture
 def run(store, awkward_dir, tmp_path):
-    """Runs a command on ``store``. A table in place of an argument stands for a folder with its data."""
+    """Runs a command on ``store``. A table in place of an argument stands for a folder with its data.
+
+    The data lies there in three files, the oldest of which holds the last rows.
+    """
     zone = store.spark.conf.get("spark.sql.session.timeZone")
 
     def argument(value) -> str:
@@ -29,7 +34,11 @@ def run(store, awkward_dir, tmp_path):
             return str(value)
         folder = tmp_path / value.name
         folder.mkdir(exist_ok=True)
-        shutil.copy(value.path_in(awkward_dir), folder)
+        rows = pq.read_table(value.path_in(awkward_dir))
+        rows, third = rows.sort_by([(rows.column_names[0], "descending")]), len(rows) // 3 + 1
+        for part in range(3):
+            pq.write_table(rows.slice(part * third, third), folder / f"{part}.parquet")
+            os.utime(folder / f"{part}.parquet", (1e9 + part, 1e9 + part))
         return str(folder)
 
     def command(name, *arguments):
@@ -72,12 +81,13 @@ def test_from_an_empty_store_to_an_alert_with_json_input(run, store, tmp_path, c
 
 def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, capsys):
     now, small = ("--run-at", "2026-05-17"), ("--trees", 3, "--max-depth", 3)
+    calendar = ("--first-day", "2026-05-01", *now)
     run("init", "--source-folder", awkward_dir)
     run("migrate-legacy", "--input", tables.DAILY_LEGACY)
-    run("list-requests", "--counties", tables.COUNTIES, *now)
-    run("backfill-history", "--input", tables.HISTORY_RESPONSES, "--counties", tables.COUNTIES, *now)
+    run("list-requests", "--counties", tables.COUNTIES, *calendar)
+    run("backfill-history", "--input", tables.HISTORY_RESPONSES, "--counties", tables.COUNTIES, *calendar)
     run("interpolate", "--max-gap-days", 3)
-    run("compact")
+    run("lay-out")
     run("train-forest", *small)
     run("try-challenger", *small)
     run("catch-up", "--input", tables.CURRENT_RESPONSES)
@@ -88,8 +98,8 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     run("apply-forecasts", "--input", tables.INCOMING_FORECASTS)
     run("repair-late")
     run("rebuild-daily")
-    run("compact")
-    run("unused-folders")
+    run("lay-out")
+    run("presence", "--names", "Varrowmere", *calendar)
     run("outlook", "--days-ahead", 7)
     run("dashboard", "--days-back", 30, "--location", "Varrowmere")
     run("report", "--name", "overview")
@@ -102,28 +112,43 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     assert counts["observations"] == sum(filter(None, values(store.read(tables.DAILY), "readings"))) > 400
 
 
+@pytest.mark.parametrize(
+    ("stream", "batch", "source", "target"),
+    [
+        ("stream-feed", "ingest-feed", tables.CURRENT_RESPONSES, tables.OBSERVATIONS),
+        ("stream-run --baseline", "ingest-feed", tables.CURRENT_RESPONSES, tables.OBSERVATIONS),
+        ("stream-daily --horizon-hours 1e9", "load-readings", tables.INCOMING_READINGS, tables.DAILY),
+        ("stream-repair", "load-readings", tables.INCOMING_READINGS, tables.DAILY),
+        ("stream-forecasts", "apply-forecasts", tables.INCOMING_FORECASTS, tables.FORECASTS),
+        ("stream-alerts", "apply-forecasts", tables.INCOMING_FORECASTS, tables.OUTBOX),
+    ],
+)
+def test_streams_of_unordered_files_give_the_batch_jobs_rows(run, store, awkward_dir, stream, batch, source, target):
+    twin = ("--store", f"{store.root}-twin")
+    run("init", "--source-folder", awkward_dir, *twin)
+    run(batch, "--input", source, *twin)
+
+    run("init", "--source-folder", awkward_dir)
+    before = store.read(target).count()
+    run("train-baseline")
+    run(*stream.split(), "--input", source)
+    assert store.read(target).count() > before
+    assert_same_rows(store.read(target), Store(store.spark, twin[1]).read(target))
+
+
 @pytest.mark.parametrize(
     ("command", "source", "target"),
     [
-        ("stream-feed", tables.CURRENT_RESPONSES, tables.OBSERVATIONS),
         ("stream-run --baseline", tables.CURRENT_RESPONSES, tables.OUTBOX),
         ("stream-daily", tables.INCOMING_READINGS, tables.LATE_READINGS),
-        ("stream-repair", tables.INCOMING_READINGS, tables.DAILY),
-        ("stream-forecasts", tables.INCOMING_FORECASTS, tables.FORECASTS),
-        ("stream-alerts", tables.INCOMING_FORECASTS, tables.OUTBOX),
+        ("stream-settled --lead-hours 12", tables.INCOMING_READINGS, tables.SETTLED_DAYS),
         ("stream-accuracy", tables.OBSERVATIONS, tables.ACCURACY),
     ],
 )
-def test_every_stream_command_fills_its_table(run, awkward_store, command, source, target):
-    before = awkward_store.read(target).count()
+def test_streams_fill_the_tables_that_have_no_batch_twin(run, awkward_store, command, source, target):
     run("train-baseline")
-    run(*command.split(), "--input", source, "--max-files", 1)
-    assert awkward_store.read(target).count() > before
-
-
-def test_settled_days_go_to_their_own_folder(run, awkward_store, tmp_path):
-    run("stream-settled", "--input", tables.INCOMING_READINGS, "--output", tmp_path / "settled")
-    assert not read_settled_days(awkward_store.spark, str(tmp_path / "settled")).isEmpty()
+    run(*command.split(), "--input", source)
+    assert not awkward_store.read(target).isEmpty()
 
 
 @pytest.mark.parametrize("name", reports.REPORTS)
@@ -132,8 +157,11 @@ def test_every_report_is_published(awkward_store, name):
     assert name in awkward_store.outputs()
 
 
-def test_the_calendar_runs_from_the_oldest_row_to_yesterday(store, frame):
-    assert reports.expected_days(store, day(9)) == DayRange(day(8), day(8))
-    store.write(tables.DAILY, frame(tables.DAILY, [daily_row(1, 3, 10)]))
-    assert reports.expected_days(store, day(9)) == DayRange(day(3), day(8))
-    assert reports.expected_days(store, day(9), day(1), day(2)) == DayRange(day(1), day(2))
+def test_the_calendar_needs_a_first_day_and_ends_yesterday(run, awkward_store):
+    with pytest.raises(SystemExit, match="--first-day"):
+        run("list-requests", "--counties", tables.COUNTIES)
+    with pytest.raises(ValueError, match="first day"):
+        run("report", "--name", "coverage_by_date")
+    run("report", "--name", "coverage_by_date", "--first-day", "2026-05-07", "--run-at", "2026-05-09")
+    published = awkward_store.spark.read.parquet(awkward_store.output_path("coverage_by_date"))
+    assert values(published, "date") == [day(7), day(8)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from airledger.jobs import backfill, hourly, ingest, notify, rollup, serve, setup
 from airledger.models.baseline import BaselineModel
 from airledger.operators.calendar import DayRange
+from airledger.operators.readings import rivals
 from airledger.plans import daily_sql, streams_sql
 from airledger.plans.runs import InterruptingStore, RunInterrupted
 from airledger.plans.workspace import CALENDAR, RUN_AT
@@ -90,8 +92,15 @@ def test_busy_days_are_taken_whole_and_stragglers_pick_their_rivals(store, frame
     times = {1: at(1), 2: at(1, 5), 3: at(8), 4: at(16), 5: at(16, 5)}
     store.write(OBSERVATIONS, frame(OBSERVATIONS, [reading(row_id, 1, time, 40) for row_id, time in times.items()]))
     batch = frame(tables.INCOMING_READINGS, [reading(9, 1, time, 55) for time in (at(1), at(16), at(16, 9))])
-    rivals = ingest.stored_rivals(store, batch, {day(1): 1, day(16): 2}, max_broadcast)
-    assert values(rivals, "id") == ids
+    found = rivals(partial(store.read, OBSERVATIONS), batch, {day(1): 1, day(16): 2}, max_broadcast=max_broadcast)
+    assert values(found, "id") == ids
+
+
+def test_a_location_with_only_estimates_is_reported_as_too_short(store, frame):
+    store.write(DAILY, frame(DAILY, [daily_row(1, 1, 10, estimate=True), daily_row(2, 1, 10), daily_row(2, 3, 30)]))
+    backfill.backfill_estimates(store)
+    report = store.spark.read.parquet(store.output_path(backfill.INTERPOLATION_REPORT)).where("NOT is_total")
+    assert values(report, "location_id", "real_rows", "inserted", "too_few") == [(1, 0, 0, True), (2, 2, 1, False)]
 
 
 def test_a_stop_between_readings_and_days_loses_no_repair(awkward_store, awkward_dir):
@@ -168,7 +177,7 @@ def test_clocks_that_are_wrong_by_millennia_stop_nothing(store, frame):
     readings = feeds.typed_readings(incoming.withColumn("timestamp_utc", misread))
 
     assert rollup.load_and_repair(store, readings).count() == 3
-    setup.compact_tables(store)
+    setup.lay_out_tables(store)
     assert rollup.load_and_repair(store, readings).count() == 0
     assert rollup.refresh_recent_days(store, at(2)) == 2
     assert notify.forecast_and_notify(store, at(2), BaselineModel()).count() == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -11,6 +12,9 @@ from airledger.functions.times import hour_end
 from airledger.jobs import hourly, notify, rollup
 from airledger.jobs.setup import create_tables
 from airledger.models.baseline import BaselineModel
+from airledger.models.forecaster import NotFittedError
+from airledger.operators.calendar import cover
+from airledger.operators.features import latest_features
 from airledger.plans import daily_sql, feeds_sql, modeling_sql, runs
 from airledger.plans.runs import InterruptingStore, RunInterrupted
 from airledger.plans.workspace import RUN_AT
@@ -28,7 +32,7 @@ from airledger.sources.tables import (
 )
 from tests.awkward import awkward_tables
 from tests.compare import content_of, run_sql
-from tests.rows import at, daily_row, day, feed_record, place, response, values
+from tests.rows import at, daily_row, day, feed_record, place, response, series, values, write_tables
 
 PERSISTENCE = BaselineModel()
 
@@ -141,11 +145,51 @@ def test_old_data_is_a_warning_and_unforecast_locations_keep_their_state(store,
         notify.forecast_and_notify(store, at(4), PERSISTENCE)
 
     assert "72 hours old" in caplog.text
-    assert values(store.read(ALERT_LOG), "kind", "forecast_aqi") == [("stale", None), ("summary", 30)]
+    assert values(store.read(ALERT_LOG), "kind", "forecast_aqi") == [("run", None), ("stale", None), ("summary", 30)]
     assert values(store.read(FORECASTS), "target_date", "forecast_aqi", "created_at") == [(day(2), 30, at(4))]
     assert values(store.read(ALERT_STATE), "location_id", "in_alert") == [(1, False), (2, True)]
 
 
+def test_the_log_tells_an_empty_run_from_one_that_never_happened(store, frame):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1), place(2)]))
+    notify.forecast_and_notify(store, at(2), PERSISTENCE)
+    store.write(DAILY, frame(DAILY, [daily_row(1, 1, 30), daily_row(2, 1, 40)]))
+    notify.forecast_and_notify(store, at(2, 2), PERSISTENCE)
+    assert values(store.read(ALERT_LOG).where("kind LIKE '%run'"), "run_at", "kind", "message") == [
+        (at(2), "empty_run", "Run stored no forecasts: it had no daily rows to work on."),
+        (at(2, 2), "run", "Run stored 2 forecasts, made by persistence."),
+    ]
+
+
+def test_later_runs_read_only_changed_days_and_still_see_each_locations_newest_rows(store, frame, monkeypatch):
+    retired, active = series(1, range(10, 100, 10), first_day=-100), series(2, range(20, 32))
+    store.write_all({LOCATIONS: frame(LOCATIONS, [place(1), place(2)]), DAILY: frame(DAILY, retired + active)})
+    notify.forecast_and_notify(store, at(13), PERSISTENCE)
+
+    late_repair, next_day = [daily_row(1, -94, 500), daily_row(1, -99, 7)], [daily_row(2, 13, None)]
+    for rows in (late_repair, next_day, []):
+        store.write(DAILY, frame(DAILY, rows))
+        expected = values(latest_features(store.read(DAILY)))
+        with monkeypatch.context() as patch:
+            patch.setattr(store, "read", read := Mock(wraps=store.read))
+            notify.forecast_and_notify(store, at(14), PERSISTENCE)
+        changed = cover(row["date"] for row in rows)
+        assert [call.args for call in read.mock_calls if DAILY in call.args] == [(DAILY, changed)]
+        assert values(latest_features(DAILY.read(store.spark, store.output_path(rollup.RECENT_DAYS)))) == expected
+
+
+def test_a_location_that_needs_the_forest_makes_a_missing_model_an_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {LOCATIONS: [place(1)], DAILY: series(1, [50] * 7)})
+    with pytest.raises(NotFittedError):
+        runs.forecast_and_notify(spark, data_dir)
+
+
+def test_the_restart_drill_fails_if_it_does_not_stop(spark, empty_dir, monkeypatch):
+    monkeypatch.delattr(InterruptingStore, "write_all")
+    with pytest.raises(RuntimeError, match="did not stop"):
+        runs.hourly_run_restart(spark, empty_dir)
+
+
 def test_catching_up_leaves_the_store_as_the_missed_runs_would_have(awkward_store, twin_store, frame):
     hours = [20, 20.9, 21.5, 23]
     rows = [{**row, "fetched_at": at(16, hours[row["ingest_seq"] % 4])} for row in awkward_tables()[CURRENT_RESPONSES]]
@@ -156,6 +200,9 @@ def test_catching_up_leaves_the_store_as_the_missed_runs_would_have(awkward_stor
 
     hourly.catch_up(awkward_store, polls)
 
-    one_by_one = content_of(twin_store)
-    del one_by_one[ALERT_LOG.name]
-    assert content_of(awkward_store) == one_by_one
+    at_once, one_by_one = content_of(awkward_store), content_of(twin_store)
+    del at_once[ALERT_LOG.name], one_by_one[ALERT_LOG.name]
+    assert at_once == one_by_one
+    runs_and_events = "kind IN ('run', 'alert', 'all_clear')"
+    logs = [store.read(ALERT_LOG).where(runs_and_events) for store in (awkward_store, twin_store)]
+    assert values(logs[0].drop("message")) == values(logs[1].drop("message"))

@@ -8,18 +8,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airledger.jobs.setup import compact_tables, create_tables
+from airledger.jobs.setup import create_tables, lay_out_tables
 from airledger.operators.calendar import DayRange
-from airledger.sources.store import ConcurrentWriteError, Store
+from airledger.sources.store import Store
 from airledger.sources.tables import ALERT_STATE, CORE_TABLES, DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
 from tests.compare import assert_same_rows, physical_plan
-from tests.rows import at, daily_row, day, place, reading, scored, values
+from tests.rows import at, daily_row, day, place, reading, scored, series, values
 
 
 def reopened(store: Store) -> Store:
     return Store(store.spark, store.root)
 
 
+def days_of(paths) -> set[str]:
+    return {Path(path).parent.name for path in paths}
+
+
 def test_a_table_that_was_never_written_is_empty(store):
     rows = store.read(OBSERVATIONS)
     assert (rows.count(), dict(rows.dtypes)) == (0, OBSERVATIONS.types)
@@ -78,45 +82,30 @@ def test_a_failed_write_undoes_its_whole_transaction(store, frame):
         assert [view.read(table).count() for table in (LOCATIONS, DAILY, ALERT_STATE)] == [0, 0, 0]
 
 
-def test_the_slower_of_two_writers_of_a_table_fails_without_effect(store, frame):
-    with pytest.raises(ConcurrentWriteError), store.transaction():
+def test_the_slower_of_two_writers_fails_without_effect(store, frame):
+    with pytest.raises(FileExistsError), store.transaction():
         store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
         reopened(store).write(LOCATIONS, frame(LOCATIONS, [place(2)]))
     assert values(reopened(store).read(LOCATIONS), "id") == [2]
 
 
-def test_writers_of_different_tables_both_succeed(store, frame):
-    with store.transaction():
-        store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
-        for number in (1, 2):
-            reopened(store).write(DAILY, frame(DAILY, [daily_row(1, 1, number)]))
-    store.write(DAILY, frame(DAILY, [daily_row(1, 2, 3)]))
-    assert values(reopened(store).read(LOCATIONS), "id") == [1]
+def test_a_writer_goes_on_from_what_others_have_finished(store, frame):
+    for number in (1, 2):
+        reopened(store).write(DAILY, frame(DAILY, [daily_row(1, 1, number)]))
+    store.write(DAILY, frame(DAILY, [daily_row(2, 1, 3)]))
     assert values(reopened(store).read(DAILY), "max_aqi") == [2, 3]
 
 
-def test_replaced_and_abandoned_folders_are_listed_as_unused(store, frame):
-    days, places = frame(DAILY, [daily_row(1, 1, 10)]), frame(LOCATIONS, [place(1)])
-    outdated = [store.write(DAILY, days), store.publish("places", places)]
-    assert store.unused_folders() == []
-    store.compact(DAILY)
-    store.publish("places", places)
-    with pytest.raises(TimeoutError), store.transaction():
-        outdated.append(store.write(LOCATIONS, places))
-        raise TimeoutError
-    folders = sorted(Path(rows.inputFiles()[0]).parent for rows in outdated)
-    assert [Path(path) for path in store.unused_folders()] == folders
-
-
 def test_rows_once_read_keep_their_content(store, frame):
     store.write(DAILY, frame(DAILY, [daily_row(1, 1, 10)]))
     before = store.read(DAILY)
     store.write(DAILY, frame(DAILY, [daily_row(1, 1, 99)]))
-    store.compact(DAILY)
+    store.clear(DAILY)
+    assert store.read(DAILY).isEmpty()
     assert values(before, "max_aqi") == [10]
 
 
-def test_compaction_keeps_every_row_and_leaves_the_source_alone(awkward_store, awkward_dir, frame):
+def test_laying_out_keeps_every_row_and_leaves_the_source_alone(awkward_store, awkward_dir, frame):
     source = {path: path.read_bytes() for path in Path(awkward_dir).iterdir()}
     awkward_store.write_all(
         {
@@ -127,46 +116,54 @@ def test_compaction_keeps_every_row_and_leaves_the_source_alone(awkward_store, a
         }
     )
     before = {table: awkward_store.read(table) for table in CORE_TABLES}
-    compact_tables(awkward_store)
+    lay_out_tables(awkward_store)
     for table, rows in before.items():
         assert_same_rows(reopened(awkward_store).read(table), rows)
+        assert all(awkward_store.root in path for path in awkward_store.read(table).inputFiles())
+    assert days_of(awkward_store.read(OBSERVATIONS, [DayRange(day(9), day(9))]).inputFiles()) == {"day=2026-05-09"}
     assert {path: path.read_bytes() for path in Path(awkward_dir).iterdir()} == source
 
 
-def test_tables_are_compacted_as_changes_gather(spark, tmp_path, frame):
-    store = Store(spark, str(tmp_path), compact_after=2)
-    for number in range(1, 6):
-        store.write(DAILY, frame(DAILY, [daily_row(1, 1, number)]))
-        store.write(OBSERVATIONS, frame(OBSERVATIONS, [reading(number, 1, at(number, 23.5), number)]))
-    assert values(store.read(DAILY), "max_aqi") == [5]
-    assert len(store.read(DAILY).inputFiles()) == 2
+def test_an_upsert_neither_reads_nor_rewrites_other_days(store, frame):
+    store.write(DAILY, frame(DAILY, series(1, [1, 2, 3]) + series(2, [1, 2, 3])))
+    others = store.read(DAILY, [DayRange(day(1), day(1)), DayRange(day(3))]).inputFiles()
+    content = {Path(path.removeprefix("file://")): Path(path.removeprefix("file://")).read_bytes() for path in others}
+    for path in content:
+        # Made up for the test: reading this would fail.
+        path.write_bytes(b"not Parquet")
+    store.write(DAILY, frame(DAILY, [daily_row(1, 2, 20), daily_row(3, 4, 40)]))
+    store.write(DAILY, frame(DAILY, []))
 
-    some_days = store.read(OBSERVATIONS, [DayRange(day(2), day(3)), DayRange(day(5))])
-    assert values(some_days, "aqi") == [2, 3, 5]
-    assert "PartitionFilters: [(((day" in physical_plan(some_days)
-    assert store.read(OBSERVATIONS, []).count() == 0
+    for path, original in content.items():
+        path.write_bytes(original)
+    assert days_of(set(store.read(DAILY).inputFiles()) - set(others)) == {"day=2026-05-02", "day=2026-05-04"}
+    assert values(store.read(DAILY), "max_aqi") == [1, 1, 2, 3, 3, 20, 40]
 
 
-def test_upserts_replace_compacted_rows_of_their_own_days_only(store, frame):
-    store.write(DAILY, frame(DAILY, [daily_row(1, number, number) for number in (1, 2, 3)]))
-    store.write(ALERT_STATE, frame(ALERT_STATE, [{"location_id": number, "in_alert": False} for number in (1, 2)]))
-    compact_tables(store)
-    store.write(DAILY, frame(DAILY, []))
-    assert values(store.read(DAILY), "max_aqi") == [1, 2, 3]
+def test_an_upserted_table_is_read_without_a_join(awkward_store, frame):
+    others = values(awkward_store.read(DAILY).where(f"location_id != 1 OR date != '{day(10)}'"), "max_aqi")
+    awkward_store.write(DAILY, frame(DAILY, [daily_row(1, 10, 2**31 - 1)]))
+    daily = awkward_store.read(DAILY)
+    assert values(daily, "max_aqi") == [*others, 2**31 - 1]
+    assert days_of(path for path in daily.inputFiles() if awkward_store.root in path) == {"day=2026-05-10"}
+    assert "Join" not in physical_plan(daily) and "Exchange" not in physical_plan(daily)
 
-    store.write(DAILY, frame(DAILY, [daily_row(1, 2, 20), daily_row(2, 3, 30)]))
+
+def test_a_table_without_days_is_upserted_whole(store, frame):
+    store.write(ALERT_STATE, frame(ALERT_STATE, [{"location_id": number, "in_alert": False} for number in (1, 2)]))
     store.write(ALERT_STATE, frame(ALERT_STATE, [{"location_id": 2, "in_alert": True}]))
-    assert values(store.read(DAILY), "max_aqi") == [1, 3, 20, 30]
-    assert values(store.read(DAILY, [DayRange(day(1), day(1))]), "max_aqi") == [1]
     assert values(store.read(ALERT_STATE), "location_id", "in_alert") == [(1, False), (2, True)]
 
 
-def test_compacting_nothing_does_not_disturb_later_reads(store, frame):
-    for rows in ([], [reading(1, 1, at(1), 40)], []):
+def test_laying_out_merges_only_the_days_in_several_folders(store, frame):
+    for rows in ([], [reading(1, 1, at(1), 40), reading(2, 1, at(2, 23.5), 50)], [reading(3, 1, at(2), 60)]):
         store.write(OBSERVATIONS, frame(OBSERVATIONS, rows))
-        store.compact(OBSERVATIONS)
-        assert store.read(OBSERVATIONS, [DayRange(day(2))]).isEmpty()
-    assert values(store.read(OBSERVATIONS, [DayRange(day(1))]), "aqi") == [40]
+    before = set(store.read(OBSERVATIONS).inputFiles())
+    store.lay_out(OBSERVATIONS)
+    after = set(store.read(OBSERVATIONS).inputFiles())
+    assert (len(after), days_of(before & after)) == (2, {"day=2026-05-01"})
+    assert values(store.read(OBSERVATIONS, [DayRange(day(2))]), "aqi") == [50, 60]
+    assert store.read(OBSERVATIONS, []).isEmpty()
 
 
 def test_day_filters_reach_the_scan_of_a_source(awkward_store):

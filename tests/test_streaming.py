@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airledger.jobs.rollup import load_and_repair
+from airledger.jobs.rollup import repair_late_readings
 from airledger.plans import streams, streams_sql
 from airledger.plans.runs import InterruptingStore
 from airledger.sources.store import Store
@@ -19,6 +21,9 @@ from airledger.sources.tables import (
     LATE_READINGS,
     LOCATIONS,
     OBSERVATIONS,
+    REJECTED_READINGS,
+    SETTLED_DAYS,
+    UNSETTLED_READINGS,
 )
 from airledger.streaming import forecasts, readings, settled
 from airledger.streaming.micro_batches import apply_to_store, read_landing, replay
@@ -30,9 +35,13 @@ from tests.rows import at, day, place, reading, scored, values
 class FailingAfterCommit(Store):
     """Stands for a process that dies once the store has a batch, before Spark has noted that."""
 
-    def _commit(self, before: dict) -> None:
-        super()._commit(before)
-        raise ConnectionError("gone")
+    @contextmanager
+    def transaction(self):
+        is_outermost = not self._in_transaction
+        with super().transaction():
+            yield
+        if is_outermost:
+            raise ConnectionError("gone")
 
 
 @pytest.fixture
@@ -111,8 +120,9 @@ def test_late_readings_wait_for_repair(store, frame, land):
     assert values(store.read(DAILY), "max_aqi") == [40]
     assert values(store.read(LATE_READINGS), "ingest_seq") == [2]
 
-    load_and_repair(store, store.read(LATE_READINGS))
+    repair_late_readings(store)
     assert values(store.read(DAILY), "max_aqi", "readings") == [(90, 2)]
+    assert store.read(LATE_READINGS).inputFiles() == []
 
 
 def test_a_raised_actual_replaces_the_earlier_one(store, frame, land):
@@ -124,13 +134,13 @@ def test_a_raised_actual_replaces_the_earlier_one(store, frame, land):
         assert values(store.read(ACCURACY), "compared", "mae") == [expected]
 
 
-def test_a_day_is_emitted_once_it_has_settled_and_its_state_is_dropped(spark, frame, land, tmp_path):
-    folder, locations = str(tmp_path / "settled"), frame(LOCATIONS, [place(1)])
+def test_a_day_is_emitted_once_it_has_settled_and_its_state_is_dropped(store, frame, land):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
 
     def feed(*rows):
-        query = settled.append_settled_days(land(*rows), locations, folder)
+        query = settled.settle_days(store, land(*rows))
         query.awaitTermination()
-        return query.lastProgress, values(settled.read_settled_days(spark, folder), "date", "max_aqi", "readings")
+        return query.lastProgress, values(store.read(SETTLED_DAYS), "date", "max_aqi", "readings")
 
     wrong_clock = reading(2, 1, at(90), 5, received_at=at(1))
     assert feed(reading(1, 1, at(1), 40), wrong_clock)[1] == []
@@ -139,3 +149,21 @@ def test_a_day_is_emitted_once_it_has_settled_and_its_state_is_dropped(spark, fr
     progress, days = feed(reading(5, 1, at(5), 7))
     assert days == [(day(1), 50, 2)]
     assert sum(operator.numRowsTotal for operator in progress.stateOperators) == 1
+
+
+def test_every_reading_is_emitted_repeated_still_open_or_set_aside_also_across_a_crash(store, frame, land):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+    settle = partial(settled.settle_days, horizon=timedelta(hours=6), lead=timedelta(hours=1))
+    emitted = [reading(1, 1, at(1), 40, received_at=at(1, 6)), reading(2, 1, at(1, 9), 60, received_at=at(1, 8))]
+    repeated, still_open = reading(3, 1, at(1, 9), 99), reading(4, 1, at(2, 7), 7)
+    late, ahead = reading(5, 1, at(1, 1), 5, received_at=at(1, 7.1)), reading(6, 1, at(1, 9.1), 5, received_at=at(1, 8))
+    with pytest.raises(StreamingQueryException):
+        settle(FailingAfterCommit(store.spark, store.root), land(*emitted, late, late, ahead)).awaitTermination()
+    settle(store, land(repeated, still_open, late, reading(7, 9, at(1), 5))).awaitTermination()
+    query = settle(store, land(reading(8, 1, at(1, 23), 500)))
+    query.awaitTermination()
+
+    assert values(store.read(SETTLED_DAYS), "location_id", "date", "max_aqi", "readings") == [(1, day(1), 60, 2)]
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 1
+    assert values(store.read(UNSETTLED_READINGS), "ingest_seq", "reason") == [(5, "late"), (6, "ahead"), (8, "closed")]
+    assert values(store.read(REJECTED_READINGS), "ingest_seq") == [7]
