@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import json
 import math
-from contextlib import redirect_stdout
 from functools import partial
 from pathlib import Path
 
@@ -38,9 +36,7 @@ def content_of(store: Store) -> dict[str, list]:
 
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

@@ -6,6 +6,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_table, physical_plan, run_sql
 from tests.named_queries import QUERIES, SQL
@@ -14,7 +15,25 @@ _UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|I
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def checked_writes(spark):
+    """Makes a job fail if a frame that it writes or checkpoints has a plan that does not scale."""
+
+    def checking(method, frame_of):
+        def checked(self, *args, **options):
+            assert not _UNSCALABLE.search(physical_plan(frame_of(self)))
+            return method(self, *args, **options)
+
+        return checked
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checking(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda rows: rows))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, checked_writes):
     """Runs the selected queries ahead, several at a time, since a small one mostly waits on planning."""
 
     def run(name: str, data_dir: str):
