@@ -43,7 +43,7 @@ class ForestSettings:
 
     trees: int = 100
     seed: int = 42
-    max_depth: int = 8
+    max_depth: int = 10
     max_bins: int = 128
     min_leaf_examples: int = 5
     examples_per_task: int = 25_000
