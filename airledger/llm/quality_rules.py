@@ -83,7 +83,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, rules: QualityRules
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
-    candidates = measured.where("NOT base_failed").join(quality_labels(labels), "doc_id", "left")
+    candidates = measured.where("NOT base_failed").join(stored(quality_labels(labels), "labels"), "doc_id", "left")
     anomaly = _anomaly(_grow_forest(candidates, rules))
     threshold = calibrate(candidates.where("quality IS NOT NULL").withColumn("anomaly", anomaly), rules.max_good_loss)
     scored = measured.withColumns({"anomaly": anomaly, "threshold": F.lit(threshold)})
