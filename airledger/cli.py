@@ -16,7 +16,7 @@ from airledger.jobs import backfill, hourly, ingest, notify, reports, rollup, se
 from airledger.models.baseline import PERSISTENCE, STRATEGIES, BaselineModel
 from airledger.models.regression import FOREST, ForestSettings
 from airledger.operators.calendar import DayRange
-from airledger.operators.coverage import presence_by_name
+from airledger.operators.coverage import presence_columns
 from airledger.operators.daily import LOOKBACK
 from airledger.operators.dashboard import DAYS_BACK
 from airledger.operators.gaps import MAX_GAP_DAYS
@@ -60,7 +60,7 @@ _OPTIONS = {
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes' (default: stop when done)"},
     "horizon-hours": {"type": _hours, "default": LOOKBACK, "help": "how long after its time a reading may arrive"},
     "lead-hours": {"type": _hours, "default": settled.MAX_CLOCK_LEAD, "help": "how long before its time it may"},
-    "names": {"required": True, "nargs": "+", "help": "the location names to show"},
+    "names": {"nargs": "+", "help": "location names to show, each as a column"},
 }
 _LANDED = ("input", "format")
 _STREAMED = (*_LANDED, "interval")
@@ -83,6 +83,12 @@ def init(store: Store, args: Namespace) -> None:
     setup.create_tables(store, args.source_folder)
 
 
+@_command("input")
+def import_store(store: Store, args: Namespace) -> None:
+    """Copy a folder of <table>.parquet into the store by day, and audit its keys and references."""
+    setup.import_store(store, args.input).where("repeated_keys > 0 OR orphan_rows > 0").show()
+
+
 @_command(*_LANDED)
 def seed_locations(store: Store, args: Namespace) -> None:
     """Add the offered locations that are new."""
@@ -235,10 +241,13 @@ def report(store: Store, args: Namespace) -> None:
 
 @_command("names", *_CALENDAR)
 def presence(store: Store, args: Namespace) -> None:
-    """Show on which days the named locations have data, a column for each name."""
+    """Publish on which days each location name has data, or show that for a few names."""
     calendar = _calendar(args)
-    matrix = presence_by_name(store.read(tables.LOCATIONS), store.read(tables.DAILY, [calendar]), calendar, args.names)
-    matrix.orderBy(1).show(len(calendar))
+    if args.names:
+        locations, days = store.read(tables.LOCATIONS), store.read(tables.DAILY, [calendar])
+        presence_columns(locations, days, calendar, args.names).orderBy(1).show(len(calendar))
+    else:
+        reports.publish_presence(store, calendar).show()
 
 
 @_command()

@@ -27,11 +27,12 @@ LOG_LINES = {
     "all_clear": "{name} came out of alert at AQI {forecast_aqi}",
     "summary": "All forecasts are below {threshold}; the highest is {forecast_aqi}",
 }
-RUN_LINES = {
-    "run": "Run stored {forecast_count} forecasts, made by {model_names}.",
-    "empty_run": "Run stored no forecasts: it had no daily rows to work on.",
+START_LINE = "The run started"
+CLOSING_LINES = {
+    "completed": "The run used {model_name} and stored {forecasts_stored} forecasts",
+    "no_daily_rows": "The run used {model_name}, but there were no daily rows",
+    "stale": "The newest real day, {newest_date}, is {age_hours} hours old",
 }
-STALE_LINE = "The newest real day, {newest_date}, is {age_hours} hours old"
 
 
 def render(template: str, **constants: object) -> Column:

@@ -9,19 +9,21 @@ from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, epoch_hour, hour_end, utc_date
+from airledger.jobs import notify
 from airledger.jobs.ingest import ingest_current_feed, load_readings
-from airledger.jobs.notify import as_log, changed_forecasts, forecast_and_notify
 from airledger.jobs.rollup import refresh_recent_days, repair_days
 from airledger.models.baseline import PERSISTENCE, BaselineModel
 from airledger.models.forecaster import Forecaster
 from airledger.operators import alerts
-from airledger.operators.calendar import days_touched, on_days
+from airledger.operators.calendar import DayRange, days_touched, on_days
 from airledger.operators.forecasts import newest_days_by_run
 from airledger.operators.locations import with_names
 from airledger.operators.readings import ARRIVAL_ORDER
+from airledger.operators.run_log import without_closed_runs
 from airledger.session import checkpointed
 from airledger.sources import feeds
 from airledger.sources.store import Store
@@ -69,9 +71,22 @@ def run_hourly(
             store.record_progress(f"hourly_run/{name}", run_number)
             return work()
 
-    added = stage("ingest", lambda: ingest_current_feed(store, responses, pollutants))
-    stage("refresh", lambda: refresh_recent_days(store, run_at))
-    transitions = stage("forecast", lambda: forecast_and_notify(store, run_at, model, threshold))
+    def ingest() -> DataFrame:
+        added = ingest_current_feed(store, responses, pollutants)
+        store.record_progress("hourly_run/inserted", added.count())
+        return added
+
+    def refresh() -> None:
+        store.record_progress("hourly_run/days_upserted", refresh_recent_days(store, run_at))
+
+    def forecast() -> DataFrame:
+        counts = store.progress("hourly_run/inserted"), store.progress("hourly_run/days_upserted")
+        return notify.finish_run(store, run_at, model, threshold, *counts)
+
+    notify.log_start(store, notify.single_run(store, run_at), [DayRange.of(run_at)])
+    added = stage("ingest", ingest)
+    stage("refresh", refresh)
+    transitions = stage("forecast", forecast)
     log.info("run %s finished", run_at)
     return RunResult(added, transitions)
 
@@ -79,34 +94,35 @@ def run_hourly(
 def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Make up for missed runs, one at the end of each hour with a response, forecasting by persistence.
 
-    The store ends up as if the runs had happened one after another, but all of them are computed
-    together: an outage of a week takes as many Spark jobs as one of an hour. Only the alert log
-    is shorter: after the first run it covers just the locations that a run brought readings for.
-    Returns the notifications that the runs queue.
+    The store and its log end up as if the runs had happened one after another, but all of them are
+    computed together: an outage of a week takes as many Spark jobs as one of an hour. Returns the
+    notifications that the runs queue.
     """
+    model, day = BaselineModel(PERSISTENCE), utc_date("timestamp_utc")
+    runs = checkpointed(responses.select(hour_end("fetched_at").alias("run_at")).dropna().distinct())
+    run_days = days_touched(runs, utc_date("run_at"))
+    notify.log_start(store, runs, run_days)
     with store.transaction():
         daily_before, observations_before = store.read(DAILY), store.read(OBSERVATIONS)
-        runs = responses.select(hour_end("fetched_at").alias("run_at"))
         added = load_readings(store, feeds.current_readings(responses), (epoch_hour("received_at"), *ARRIVAL_ORDER))
         repair_days(store, added)
 
-        seen = newest_days_by_run(
-            added.withColumn("run_at", hour_end("received_at")),
-            runs,
-            on_days(observations_before, days_touched(added, utc_date("timestamp_utc"))),
-            daily_before,
-        )
-        scored = BaselineModel(PERSISTENCE).transform(seen.dropna(subset=["max_aqi"]))
-        scored = checkpointed(with_names(scored, store.read(LOCATIONS)).withColumn("hour", epoch_hour("run_at")))
-
+        added = added.withColumn("run_at", hour_end("received_at"))
+        nearby = on_days(observations_before, days_touched(added, day))
+        seen = checkpointed(newest_days_by_run(added, runs, nearby, daily_before))
+        scored = with_names(model.transform(seen.dropna(subset=["max_aqi"])), store.read(LOCATIONS))
+        scored = scored.withColumn("hour", epoch_hour("run_at"))
         # A location has at most one row per hour, so there is nothing to spread over blocks.
         transitions = checkpointed(alerts.replay(scored, store.read(ALERT_STATE), threshold, "hour", blocks=1))
-        changes = alerts.log_entries(transitions, scored, threshold).where("kind != 'summary'")
-        entries = as_log(alerts.run_entries(runs.dropna(), scored), changes)
+
+        gains = added.groupBy("run_at", "location_id", day).count()
+        counts = gains.groupBy("run_at").agg(F.sum("count").alias("inserted"), F.count("*").alias("days_upserted"))
+        entries = notify.run_entries(runs.join(counts, "run_at", "left"), seen, transitions, model, threshold)
+        entries = without_closed_runs(entries, store.read(ALERT_LOG, run_days))
         return store.write_all(
             {
-                FORECASTS: changed_forecasts(store, scored),
-                ALERT_LOG: store.absent(ALERT_LOG, entries, days_touched(runs, utc_date("run_at"))),
+                FORECASTS: notify.changed_forecasts(store, transitions),
+                ALERT_LOG: store.absent(ALERT_LOG, entries, run_days),
                 OUTBOX: alerts.notifications(transitions, threshold),
                 ALERT_STATE: alerts.state_after(alerts.last_transitions(transitions, "run_at")),
             }

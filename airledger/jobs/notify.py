@@ -7,20 +7,20 @@ that saves the alert state, so each change of state is queued exactly once, wher
 from __future__ import annotations
 
 import logging
-from datetime import datetime
-from functools import reduce
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions import messages
 from airledger.functions.aqi import ALERT_THRESHOLD
-from airledger.functions.times import as_utc, utc_date, utc_stamp
+from airledger.functions.times import as_utc, utc_date
 from airledger.jobs.rollup import update_recent_days
 from airledger.jobs.train import load_active_model
 from airledger.models.forecaster import Forecaster
 from airledger.models.regression import FOREST
-from airledger.operators import alerts, forecasts
+from airledger.operators import alerts, forecasts, run_log
 from airledger.operators.calendar import DayRange, collectable, days_touched, days_touched_by_each
 from airledger.operators.daily import staleness
 from airledger.operators.features import HISTORY_ROWS
@@ -53,35 +53,62 @@ def forecast_and_notify(
 ) -> DataFrame:
     """Forecast each known location's next day, store the forecasts, and update the alerts.
 
-    Uses the store's active model unless one is given. Old data causes a warning, not a failure,
-    and the alert log records the run even if it had nothing to forecast.
-    Publishes and returns ``latest_run``: each forecast with what it did to the alert state.
+    Uses the store's active model unless one is given. Old data causes a warning, not a failure. The
+    alert log records the run, even if it has nothing to forecast or fails. Publishes and returns
+    ``latest_run``: each forecast with what it did to the alert state.
     """
-    run_at = as_utc(run_at)
+    log_start(store, single_run(store, run_at), [DayRange.of(run_at)])
+    return finish_run(store, run_at, model, threshold)
+
+
+def finish_run(
+    store: Store,
+    run_at: datetime,
+    model: Forecaster | None,
+    threshold: int,
+    inserted: int = 0,
+    days_upserted: int = 0,
+) -> DataFrame:
+    """:func:`forecast_and_notify` for a run whose start is logged, and whose earlier stages had these counts."""
+    at_run = F.lit(as_utc(run_at))
     with store.transaction():
         model = model or load_active_model(store)
         needs_little = model.history_rows is not None and model.history_rows <= HISTORY_ROWS
-        with cached(model.newest_rows(update_recent_days(store) if needs_little else store.read(DAILY))) as newest:
-            warning = _staleness_warning(newest, run_at)
+        history = update_recent_days(store) if needs_little else store.read(DAILY)
+        with cached(model.newest_rows(history).withColumn("run_at", at_run)) as newest:
+            _warn_if_stale(newest, as_utc(run_at).date())
             scored = model.transform(with_names(newest, store.read(LOCATIONS))).dropna(subset=["forecast_aqi"])
-            transitions = alerts.step(scored.withColumn("run_at", F.lit(run_at)), store.read(ALERT_STATE), threshold)
-            run = store.publish(LATEST_RUN, transitions)
-        record = alerts.run_entries(store.spark.range(1).select(F.lit(run_at).alias("run_at")), run)
-        entries = as_log(record, warning, alerts.log_entries(run, run, threshold))
-        store.write_all(
-            {
-                FORECASTS: changed_forecasts(store, run),
-                ALERT_LOG: store.absent(ALERT_LOG, entries, [DayRange(run_at.date(), run_at.date())]),
-                OUTBOX: alerts.notifications(run, threshold),
-            }
-        )
+            run = store.publish(LATEST_RUN, alerts.step(scored, store.read(ALERT_STATE), threshold))
+
+            counts = {"inserted": F.lit(inserted), "days_upserted": F.lit(days_upserted)}
+            entries = run_entries(single_run(store, run_at).withColumns(counts), newest, run, model, threshold)
+            store.write_all(
+                {
+                    FORECASTS: changed_forecasts(store, run),
+                    ALERT_LOG: store.absent(ALERT_LOG, entries, [DayRange.of(run_at)]),
+                    OUTBOX: alerts.notifications(run, threshold),
+                }
+            )
         store.write(ALERT_STATE, alerts.state_after(run))
     return run
 
 
-def as_log(*entries: DataFrame) -> DataFrame:
-    """Entries of several kinds as rows of the alert log."""
-    return reduce(DataFrame.union, map(ALERT_LOG.conform, entries))
+def single_run(store: Store, run_at: datetime) -> DataFrame:
+    """A table of runs with just this one."""
+    return store.spark.range(1, numPartitions=1).select(F.lit(as_utc(run_at)).alias("run_at"))
+
+
+def log_start(store: Store, runs: DataFrame, days: Sequence[DayRange]) -> None:
+    """Log that ``runs``, which fall on ``days``, have started. Outside a transaction, this outlasts their failure."""
+    store.insert(ALERT_LOG, ALERT_LOG.conform(run_log.start_entries(runs)), days)
+
+
+def run_entries(
+    runs: DataFrame, newest_days: DataFrame, transitions: DataFrame, model: Forecaster, threshold: int
+) -> DataFrame:
+    """All that finished runs log: their outcomes and warnings, their breaches or summaries, and their events."""
+    closing = run_log.closing_entries(runs, newest_days, transitions, model.model_name)
+    return ALERT_LOG.conform(closing).union(ALERT_LOG.conform(alerts.log_entries(transitions, transitions, threshold)))
 
 
 def changed_forecasts(store: Store, scored: DataFrame) -> DataFrame:
@@ -142,15 +169,9 @@ def apply_scoring_runs(
             store.write_all(changes)
 
 
-def _staleness_warning(real_days: DataFrame, run_at: datetime) -> DataFrame:
-    """A log entry if the newest real day is too old, else no row."""
-    spark = real_days.sparkSession
-    check = staleness(real_days, run_at.date()).withColumn("newest_date", collectable("newest_date")).first()
+def _warn_if_stale(real_days: DataFrame, today: date) -> None:
+    check = staleness(real_days, today).withColumn("newest_date", collectable("newest_date")).first()
     if check.newest_date is None:
         log.warning("there are no real daily rows to forecast from")
-    if not check.is_stale:
-        return ALERT_LOG.empty(spark)
-    message = messages.STALE_LINE.format(**check.asDict())
-    log.warning(message)
-    entry = spark.range(1).withColumns({"run_at": F.lit(run_at), "kind": F.lit("stale"), "message": F.lit(message)})
-    return entry.withColumn("stamp", utc_stamp("run_at"))
+    elif check.is_stale:
+        log.warning(messages.CLOSING_LINES["stale"].format(**check.asDict()))

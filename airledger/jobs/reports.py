@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from airledger.models import autoregressive, evaluation
-from airledger.operators import accuracy, coverage, daily, gaps, profile
+from airledger.operators import accuracy, coverage, daily, gaps, profile, run_log
 from airledger.operators.calendar import DayRange
 from airledger.operators.features import training_examples
 from airledger.sources.store import Store
-from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
+from airledger.sources.tables import ALERT_LOG, DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,7 @@ class Snapshot:
     observations: DataFrame
     daily: DataFrame
     forecasts: DataFrame
+    alert_log: DataFrame
     expected_days: DayRange | None
     today: date
 
@@ -41,17 +42,19 @@ REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "readings_per_pollutant": lambda s: profile.observation_counts(s.observations, s.locations, "pollutant"),
     "aqi_percentiles": lambda s: profile.aqi_percentiles(s.observations),
     "category_audit": lambda s: profile.category_audit(s.observations),
+    "leading_pollutants": lambda s: profile.leading_pollutants(s.observations),
     "category_days": lambda s: daily.category_days(s.daily),
     "unreconciled_days": lambda s: daily.reconcile(s.observations, s.daily),
     "stale_locations": lambda s: daily.stale_locations(s.daily, s.locations, s.today),
     "missing_dates": lambda s: coverage.missing_dates(s.locations, s.daily, s.calendar),
     "missing_days": lambda s: coverage.missing_days_by_name(s.locations, s.daily, s.calendar),
     "presence_matrix": lambda s: coverage.presence_matrix(s.locations, s.daily, s.calendar),
-    "presence_by_name": lambda s: coverage.presence_pages(s.locations, s.daily, s.calendar),
     "coverage_by_date": lambda s: coverage.coverage_by_date(s.locations, s.daily, s.calendar),
     "gap_spans": lambda s: gaps.gap_spans(s.daily),
     "estimated_days": lambda s: gaps.interpolation_report(s.locations, s.daily),
     "outdated_estimates": lambda s: gaps.outdated_estimates(s.daily),
+    "interpolation_backtest": lambda s: gaps.backtest_interpolation(s.daily),
+    "runs": lambda s: run_log.run_history(s.alert_log),
     "error_by_model": lambda s: accuracy.error_by_model(s.forecasts, s.daily),
     "alert_skill": lambda s: accuracy.alert_skill(s.forecasts, s.daily),
     "baseline_backtest": lambda s: evaluation.backtest_baselines(s.daily),
@@ -63,5 +66,13 @@ REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
 
 def publish_report(store: Store, name: str, calendar: DayRange | None, today: date) -> DataFrame:
     """Publish one of the :data:`REPORTS` under its name, and return it."""
-    tables = (store.read(table) for table in (LOCATIONS, OBSERVATIONS, DAILY, FORECASTS))
+    tables = (store.read(table) for table in (LOCATIONS, OBSERVATIONS, DAILY, FORECASTS, ALERT_LOG))
     return store.publish(name, REPORTS[name](Snapshot(*tables, calendar, today)))
+
+
+def publish_presence(store: Store, calendar: DayRange) -> DataFrame:
+    """Publish and return the date-by-name matrix ``presence_by_name``, with its labels as ``presence_names``."""
+    with store.transaction():
+        locations, days = store.read(LOCATIONS), store.read(DAILY, [calendar])
+        labels = store.publish("presence_names", coverage.name_labels(locations))
+        return store.publish("presence_by_name", coverage.presence_by_name(locations, days, calendar, labels))

@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airledger.functions.times import utc_date
 from airledger.operators.calendar import days_touched
 from airledger.operators.daily import with_estimate_flag
+from airledger.operators.keys import FORECAST_KEY
 from airledger.operators.locations import split_offers
+from airledger.operators.profile import key_audit
+from airledger.session import concurrently
 from airledger.sources import files
 from airledger.sources.store import Store
-from airledger.sources.tables import CORE_TABLES, DAILY, LOCATIONS, REJECTED_LOCATIONS, STORE_TABLES, Table
+from airledger.sources.tables import (
+    ALERT_STATE,
+    CORE_TABLES,
+    DAILY,
+    FORECASTS,
+    LOCATIONS,
+    OBSERVATIONS,
+    REJECTED_LOCATIONS,
+    STORE_TABLES,
+    Table,
+)
 
 
 def create_tables(store: Store, source_folder: str | None = None) -> None:
@@ -29,6 +45,28 @@ def create_tables(store: Store, source_folder: str | None = None) -> None:
             store.create(table)
 
 
+def import_store(store: Store, source_folder: str) -> DataFrame:
+    """Copy the five core tables from ``source_folder`` into day folders, all or nothing, and audit the copy.
+
+    Tables that the store has already are not copied again. Publishes and returns ``store_audit``.
+    """
+    with store.transaction():
+        create_tables(store, source_folder)
+        lay_out_tables(store)
+        audits = [
+            key_audit(store.read(table), list(key), day, value, store.read(LOCATIONS))
+            .select(F.lit(table.name).alias("table_name"), "*")
+            for table, key, day, value in (
+                (LOCATIONS, LOCATIONS.key, None, None),
+                (OBSERVATIONS, OBSERVATIONS.key, utc_date("timestamp_utc"), "aqi"),
+                (DAILY, DAILY.key, F.col("date"), "max_aqi"),
+                (FORECASTS, FORECAST_KEY, F.col("target_date"), "forecast_aqi"),
+                (ALERT_STATE, ALERT_STATE.key, None, "last_forecast_aqi"),
+            )
+        ]
+        return store.publish("store_audit", reduce(DataFrame.union, audits))
+
+
 def take_over(store: Store, source_folder: str, tables: Iterable[Table]) -> None:
     """Create ``tables``, where absent, on top of their data in ``source_folder``."""
     with store.transaction():
@@ -60,5 +98,5 @@ def migrate_legacy_days(store: Store, legacy: DataFrame) -> DataFrame:
 
 def lay_out_tables(store: Store) -> None:
     """Give each day of every table one folder, which makes reading it cheaper."""
-    for table in STORE_TABLES:
-        store.lay_out(table)
+    with store.transaction():
+        concurrently(store.spark, [partial(store.lay_out, table) for table in STORE_TABLES])

@@ -36,6 +36,11 @@ class BaselineModel(Forecaster):
         if self.strategy not in STRATEGIES:
             raise ValueError(f"unknown strategy {self.strategy!r}; choose from {STRATEGIES}")
 
+    @property
+    def model_name(self) -> str:
+        """The strategy."""
+        return self.strategy
+
     def fit(self, daily: DataFrame) -> BaselineModel:
         """The model fitted to the real rows of ``daily``."""
         if self.strategy == PERSISTENCE:

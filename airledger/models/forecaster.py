@@ -17,6 +17,11 @@ class Forecaster(ABC):
     # How many of a location's newest real rows the model reads; None for its whole history.
     history_rows: int | None = None
 
+    @property
+    def model_name(self) -> str:
+        """What the log calls this model."""
+        return type(self).__name__
+
     @abstractmethod
     def newest_rows(self, daily: DataFrame) -> DataFrame:
         """Each location's newest real row: its ``date``, ``max_aqi`` and all else that the model reads."""

@@ -62,6 +62,11 @@ class FeatureModel(Forecaster):
 
     history_rows = HISTORY_ROWS
 
+    @property
+    def model_name(self) -> str:
+        """The name that its own forecasts carry."""
+        return self.name
+
     @property
     def is_blank(self) -> bool:
         """Whether there was nothing to learn from."""

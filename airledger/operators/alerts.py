@@ -146,18 +146,6 @@ def log_entries(noteworthy: DataFrame, forecasts: DataFrame, threshold: int = AL
     )
 
 
-def run_entries(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """A log entry for each ``run_at`` of ``runs``: how many ``forecasts`` it stored, and from which models."""
-    made = forecasts.groupBy("run_at").agg(
-        F.count("*").alias("forecast_count"),
-        F.array_join(F.sort_array(F.collect_set("model_name")), ", ").alias("model_names"),
-    )
-    kind = F.when(F.col("forecast_count").isNull(), "empty_run").otherwise("run")
-    entries = runs.distinct().join(made, "run_at", "left").withColumn("kind", kind)
-    message = lookup(F.col("kind"), {kind: messages.render(line) for kind, line in messages.RUN_LINES.items()})
-    return entries.withColumns({"stamp": utc_stamp("run_at"), "message": message})
-
-
 def _render_by(column: str, templates: dict[str, str], threshold: int) -> Column:
     texts = {value: messages.render(template, threshold=threshold) for value, template in templates.items()}
     return lookup(F.col(column), texts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from itertools import accumulate, pairwise
 from operator import or_
@@ -12,6 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.times import as_utc
+
 # More ranges than this make a filter slower to evaluate than the data it would skip.
 MAX_RANGES = 16
 
@@ -27,6 +29,11 @@ class DayRange:
         if self.last < self.first:
             raise ValueError(f"the range ends on {self.last}, before it starts on {self.first}")
 
+    @classmethod
+    def of(cls, moment: datetime) -> DayRange:
+        """Just the UTC day of a moment."""
+        return cls(as_utc(moment).date(), as_utc(moment).date())
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 

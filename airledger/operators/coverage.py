@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.aqi import POLLUTANT_BY_CODE, code_of_pollutant
@@ -18,6 +18,7 @@ from airledger.operators.locations import at_known_locations, location_names
 from airledger.operators.ordering import number_rows
 
 _WORD_BITS = 64
+_NAMES_PER_STRETCH = 128
 
 
 def presence_matrix(locations: DataFrame, daily: DataFrame, calendar: DayRange) -> DataFrame:
@@ -56,25 +57,32 @@ def presence_flags(locations: DataFrame, daily: DataFrame, calendar: DayRange) -
     return cells.select("location_id", "name", calendar.day_at(F.col("offset")).alias("date"), "has_data")
 
 
-def presence_by_name(
-    locations: DataFrame, daily: DataFrame, calendar: DayRange, names: Sequence[str]
-) -> DataFrame:
+def presence_columns(locations: DataFrame, daily: DataFrame, calendar: DayRange, names: Sequence[str]) -> DataFrame:
     """The matrix transposed, for a chart: a row per date and a 0 or 1 column for each of ``names``."""
     flags = presence_flags(locations.where(F.col("name").isin(list(names))), daily, calendar)
     return flags.groupBy("date").pivot("name", list(names)).agg(F.max("has_data"))
 
 
-def presence_pages(locations: DataFrame, daily: DataFrame, calendar: DayRange, names_per_page: int = 20) -> DataFrame:
-    """The transposed matrix for all names, in pages: a row per ``page`` and date, with ``names`` and ``has_data``.
+def name_labels(locations: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``position``, from 1, in code point order."""
+    numbered, _ = number_rows(locations.select("name").dropna().distinct(), "name")
+    return numbered.withColumnRenamed("row_no", "position")
+
+
+def presence_by_name(locations: DataFrame, daily: DataFrame, calendar: DayRange, labels: DataFrame) -> DataFrame:
+    """Per day of the calendar: ``has_data``, a 0 or 1 for each of the :func:`name_labels`, and ``names_present``.
 
-    Names are in order, and a name has data on a day if any location of that name does.
+    A name has data if any location of that name does. Entries are gathered in stretches first, so a
+    day's task joins a few arrays instead of sorting a row for every name.
     """
-    names, _ = number_rows(locations.select("name").dropna().distinct(), "name")
-    pages = names.select("name", F.expr(f"(row_no - 1) div {names_per_page} + 1").alias("page"))
     flags = presence_flags(locations, daily, calendar).groupBy("name", "date").agg(F.max("has_data").alias("has_data"))
-    cells = F.sort_array(F.collect_list(F.struct("name", "has_data")))
-    by_page = flags.join(pages, "name").groupBy("page", "date")
-    return by_page.agg(cells["name"].alias("names"), cells["has_data"].alias("has_data"))
+    stretch = F.floor(F.col("position") / _NAMES_PER_STRETCH).alias("stretch")
+    stretches = flags.join(labels, "name").groupBy("date", stretch).agg(_gathered_by("position").alias("has_data"))
+    rows = stretches.groupBy("date").agg(F.flatten(_gathered_by("stretch")).alias("has_data"))
+
+    days = locations.sparkSession.range(len(calendar)).select(calendar.day_at(F.col("id")).alias("date"))
+    whole = days.join(rows, "date", "left").withColumn("has_data", F.coalesce("has_data", F.array()))
+    return whole.withColumn("names_present", F.size(F.array_remove("has_data", 0)).cast("bigint"))
 
 
 def presence_preview(
@@ -170,3 +178,7 @@ def backfill_worklist(
         "county",
         compact_date(day).alias("compact_date"),
     )
+
+
+def _gathered_by(order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, "has_data")))["has_data"]

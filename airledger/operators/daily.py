@@ -121,7 +121,7 @@ def newest_real_days(daily: DataFrame) -> DataFrame:
 def staleness(real_days: DataFrame, today: date, limit_hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """One row: the newest of ``real_days`` anywhere, its age, and whether that is over the limit."""
     newest = real_days.agg(F.max("date").alias("newest_date"))
-    return newest.withColumns({"age_hours": _age(today), "is_stale": _age(today) > limit_hours})
+    return newest.withColumns({"age_hours": age_hours(today), "is_stale": age_hours(today) > limit_hours})
 
 
 def stale_locations(
@@ -129,10 +129,10 @@ def stale_locations(
 ) -> DataFrame:
     """The locations whose own newest real day is over the limit, or that have none."""
     newest = newest_real_days(daily).select("location_id", F.col("date").alias("newest_date"))
-    aged = location_names(locations).join(newest, "location_id", "left").withColumn("age_hours", _age(today))
+    aged = location_names(locations).join(newest, "location_id", "left").withColumn("age_hours", age_hours(today))
     return aged.where(F.col("newest_date").isNull() | (F.col("age_hours") > limit_hours))
 
 
-def _age(today: date) -> Column:
-    """Daily rows have no time of day, so their age in hours grows a whole day at a time."""
+def age_hours(today: date | Column) -> Column:
+    """The age of ``newest_date``. Daily rows have no time of day, so it grows a whole day at a time."""
     return F.try_multiply(F.datediff(F.lit(today), "newest_date"), F.lit(24))

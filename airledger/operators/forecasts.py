@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.aqi import ALERT_THRESHOLD, is_breach, severity_label
@@ -97,8 +97,8 @@ def newest_days_by_run(
     """Each location's newest real day as a series of runs would have seen it, without running them.
 
     ``added`` holds the readings that the runs store, each with its ``run_at``; ``observations`` and
-    ``daily`` are the tables before the first of the ``runs``. There is a row for the first run and
-    for each run that brings the location a reading; other runs see nothing new.
+    ``daily`` are the tables before the first of the ``runs``. A run that brings a location no
+    reading sees what the run before it saw.
 
     Over the runs the newest day only moves forward, from a stored row to a recomputed one, and
     then to higher maxima. What a run sees is thus a running maximum in exactly that order.
@@ -115,5 +115,15 @@ def newest_days_by_run(
     best = F.max(F.struct("date", "is_new", "max_aqi")).alias("day")
     per_run = candidates.groupBy("location_id", "run_at").agg(best)
     so_far = Window.partitionBy("location_id").orderBy("run_at")
-    seen = per_run.withColumn("day", F.max("day").over(so_far))
-    return seen.select("location_id", "run_at", "day.date", "day.max_aqi")
+    seen = per_run.withColumns(
+        {
+            "day": F.max("day").over(so_far),
+            "next_news": F.lead("run_at").over(so_far),
+            "runs": runs.agg(F.collect_set("run_at")).scalar(),
+        }
+    )
+
+    def sees_it(run_at: Column) -> Column:
+        return (run_at >= F.col("run_at")) & F.coalesce(run_at < F.col("next_news"), F.lit(True))
+
+    return seen.select("location_id", F.explode(F.filter("runs", sees_it)).alias("run_at"), "day.date", "day.max_aqi")

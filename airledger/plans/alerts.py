@@ -44,7 +44,8 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the pending scoring runs, and return the log of breaches, quiet runs and changes."""
-    return _after_scoring_runs(spark, data_dir).read(ALERT_LOG)
+    entries = _after_scoring_runs(spark, data_dir).read(ALERT_LOG)
+    return entries.select("run_at", "kind", "ingest_seq", "location_id", "forecast_aqi", "stamp", "message")
 
 
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs import backfill
+from airledger.jobs import backfill, reports
 from airledger.operators import coverage, gaps
 from airledger.operators.calendar import DayRange
 from airledger.plans.workspace import CALENDAR, working_store
@@ -40,8 +40,8 @@ def presence_flags(spark: SparkSession, data_dir: str, calendar: DayRange = CALE
 
 
 def presence_by_name(spark: SparkSession, data_dir: str, calendar: DayRange = CALENDAR) -> DataFrame:
-    """The same matrix with a row per date and a column per location name, twenty names to a page."""
-    return coverage.presence_pages(*_locations_and_days(spark, data_dir), calendar)
+    """The same matrix as a row per date with an entry per location name. The names are published beside it."""
+    return reports.publish_presence(working_store(spark, data_dir, LOCATIONS, DAILY), calendar)
 
 
 def presence_preview(spark: SparkSession, data_dir: str, calendar: DayRange = CALENDAR) -> DataFrame:
@@ -85,6 +85,11 @@ def interpolation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.interpolation_report(*_locations_and_days(spark, data_dir))
 
 
+def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong linear estimates are at each fillable gap length, tried on days whose real value is known."""
+    return gaps.backtest_interpolation(DAILY.read_from(spark, data_dir))
+
+
 def outdated_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored estimates that the real days around them no longer support."""
     return gaps.outdated_estimates(DAILY.read_from(spark, data_dir))

@@ -65,13 +65,11 @@ FROM ({PRESENCE_FLAGS})
 GROUP BY location_id, name"""
 
 PRESENCE_BY_NAME = f"""
-WITH by_name AS (
-    SELECT name, date, max(has_data) AS has_data, (dense_rank() OVER (ORDER BY name) - 1) // 20 + 1 AS page
-    FROM ({PRESENCE_FLAGS}) GROUP BY name, date
-)
-SELECT page, date, list(name ORDER BY name) AS names, list(has_data ORDER BY name) AS has_data
-FROM by_name GROUP BY page, date
-"""
+WITH by_name AS (SELECT name, date, max(has_data) AS flag FROM ({PRESENCE_FLAGS}) GROUP BY name, date)
+SELECT date, coalesce(list(flag ORDER BY name) FILTER (name IS NOT NULL), []) AS has_data,
+       count(*) FILTER (flag = 1) AS names_present
+FROM (SELECT DATE '2025-12-10' + range::INTEGER AS date FROM range(158)) LEFT JOIN by_name USING (date)
+GROUP BY date"""
 
 PRESENCE_PREVIEW = f"""
 SELECT row_number() OVER (ORDER BY name, date, location_id)::INTEGER AS row_no, *
@@ -137,6 +135,23 @@ SELECT grouping(l.id) = 1 AS is_total, l.id AS location_id, l.name,
 FROM locations l LEFT JOIN daily_aggregates d ON d.location_id = l.id
 GROUP BY GROUPING SETS ((l.id, l.name), ())"""
 
+INTERPOLATION_BACKTEST = """
+WITH series AS (
+    SELECT location_id, date, max(max_aqi)::DOUBLE AS aqi FROM daily_aggregates
+    WHERE NOT is_interpolated AND max_aqi IS NOT NULL GROUP BY ALL
+), trials AS (
+    SELECT (b.date - a.date - 1)::INTEGER AS gap_days, known.aqi AS actual,
+           round_even(a.aqi + (b.aqi - a.aqi) * ((known.date - a.date) / (b.date - a.date)), 0) AS estimate
+    FROM series a
+    JOIN series b ON b.location_id = a.location_id AND b.date - a.date BETWEEN 2 AND 8
+    JOIN series known ON known.location_id = a.location_id AND known.date > a.date AND known.date < b.date
+)
+SELECT gap_days, count(*) AS trials, avg(abs(estimate - actual)) AS mae,
+       count(*) FILTER (actual >= 100) AS breaches,
+       count(*) FILTER (actual >= 100 AND estimate < 100) AS missed_breaches,
+       count(*) FILTER (actual < 100 AND estimate >= 100) AS false_breaches
+FROM trials GROUP BY gap_days"""
+
 OUTDATED_ESTIMATES = """
 WITH measured AS (SELECT * FROM daily_aggregates WHERE NOT is_interpolated)
 SELECT e.location_id, e.date, a.date AS before_date, b.date AS after_date, e.max_aqi AS stored_max,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.jobs import setup
 from airledger.operators import profile
+from airledger.plans.workspace import working_store
 from airledger.session import spread
 from airledger.sources.tables import DAILY, INCOMING_READINGS, LOCATIONS, OBSERVATIONS
 
@@ -16,6 +18,16 @@ def inspect_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.store_overview(*(table.read_from(spark, data_dir) for table in tables))
 
 
+def import_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the tables into a new store by day, and audit the copy's keys and location references."""
+    return setup.import_store(working_store(spark, data_dir), data_dir)
+
+
+def leading_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pollutants set each location's daily maximum, and push it to the threshold, month by month."""
+    return profile.leading_pollutants(OBSERVATIONS.read_from(spark, data_dir))
+
+
 def observations_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per location name, largest first, to see whether they are spread evenly."""
     counts = profile.observation_counts(*_readings_and_locations(spark, data_dir))

@@ -61,3 +61,30 @@ SELECT *,
            WHEN local_time_zone = 'MST' THEN 7 WHEN local_time_zone = 'PST' THEN 8 END) AS true_utc,
        timezone('UTC', true_utc)::DATE <> {READING_DATE} AS changes_day
 FROM zoned"""
+
+IMPORT_STORE = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, {day}::DATE AS day, count(*) AS row_count,
+       count(*) - count(DISTINCT row({location}{rest_of_key})) AS repeated_keys,
+       count(*) FILTER ({location} NOT IN (SELECT id FROM locations)) AS orphan_rows, sum({value})::BIGINT AS aqi_sum
+FROM {table} GROUP BY 2"""
+    for table, day, location, rest_of_key, value in (
+        ("locations", "NULL", "id", "", "NULL"),
+        ("observations", "timezone('UTC', timestamp_utc)", "location_id", ", timestamp_utc, pollutant", "aqi"),
+        ("daily_aggregates", "date", "location_id", ", date", "max_aqi"),
+        ("forecasts", "target_date", "location_id", ", target_date, model_name", "forecast_aqi"),
+        ("alert_state", "NULL", "location_id", "", "last_forecast_aqi"),
+    )
+)
+
+LEADING_POLLUTANTS = """
+WITH peaks AS (
+    SELECT location_id, timezone('UTC', timestamp_utc)::DATE AS date, pollutant, max(aqi) AS peak
+    FROM observations GROUP BY ALL
+), ranked AS (
+    SELECT *, peak = max(peak) OVER (PARTITION BY location_id, date) AS leads FROM peaks
+)
+SELECT location_id, date_trunc('month', date)::DATE AS month_start, pollutant, count(*) AS reported_days,
+       count(*) FILTER (leads) AS leading_days, count(*) FILTER (leads AND peak >= 100) AS leading_breach_days,
+       max(peak) AS peak_aqi
+FROM ranked GROUP BY ALL"""

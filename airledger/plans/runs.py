@@ -15,10 +15,12 @@ from airledger.jobs.train import holdout_split
 from airledger.models.baseline import PERSISTENCE, BaselineModel
 from airledger.operators.daily import newest_real_days
 from airledger.operators.locations import at_known_locations, with_count
+from airledger.operators.run_log import run_history
 from airledger.plans.modeling import saved_forest
 from airledger.plans.workspace import RUN_AT, working_store
 from airledger.sources.store import Store
 from airledger.sources.tables import (
+    ALERT_LOG,
     ALERT_STATE,
     CORE_TABLES,
     CURRENT_RESPONSES,
@@ -119,6 +121,13 @@ def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("location_id", "run_at", "target_date", "forecast_aqi", "event")
 
 
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make up for the missed runs, and return what the written log holds about each of them."""
+    store = working_store(spark, data_dir, *CORE_TABLES)
+    hourly.catch_up(store, CURRENT_RESPONSES.read_from(spark, data_dir))
+    return run_history(store.read(ALERT_LOG))
+
+
 def persistence_outcome(store: Store) -> DataFrame:
     """From the store's tables alone: each location's current persistence forecast and alert state.
 

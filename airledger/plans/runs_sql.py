@@ -23,7 +23,7 @@ LEFT JOIN alert_state s USING (location_id)
 WHERE location_id IN (SELECT id FROM locations)"""
 
 # Spells out every run's view of the daily table, which is only affordable on small tables.
-CATCH_UP_RUNS = f"""
+_MISSED_RUNS = f"""
 WITH runs AS (SELECT DISTINCT {_HOUR_END} AS run_at FROM current_responses),
 added AS MATERIALIZED (
     SELECT location_id, {READING_DATE} AS date, aqi, {_HOUR_END} AS since
@@ -36,15 +36,28 @@ added AS MATERIALIZED (
     GROUP BY ALL
 ), untouched AS (
     SELECT run_at, location_id, date, max_aqi FROM runs, daily_aggregates WHERE NOT is_interpolated
+), seen AS (
+    SELECT * FROM recomputed
+    UNION ALL
+    SELECT * FROM untouched ANTI JOIN recomputed USING (run_at, location_id, date)
 ), scored AS (
     SELECT location_id, run_at, date + 1 AS target_date, max_aqi AS forecast_aqi
-    FROM (SELECT * FROM recomputed
-          UNION ALL
-          SELECT * FROM untouched ANTI JOIN recomputed USING (run_at, location_id, date))
+    FROM seen
     WHERE location_id IN (SELECT id FROM locations)
     QUALIFY date = max(date) OVER (PARTITION BY run_at, location_id) AND max_aqi IS NOT NULL
-)
+)"""
+
+CATCH_UP_RUNS = f"""{_MISSED_RUNS}
 SELECT scored.*, if(forecast_aqi >= 100, 'alert', 'all_clear') AS event
 FROM scored LEFT JOIN alert_state USING (location_id)
 QUALIFY (forecast_aqi >= 100) <> coalesce(
     lag(forecast_aqi >= 100) OVER (PARTITION BY location_id ORDER BY run_at), in_alert, false)"""
+
+RUN_LOG = f"""{_MISSED_RUNS}
+SELECT run_at, 'persistence' AS model_name, if(newest_date IS NULL, 'no_daily_rows', 'completed') AS outcome,
+       (SELECT count(*) FROM added WHERE since = run_at) AS inserted,
+       (SELECT count(DISTINCT (location_id, date)) FROM added WHERE since = run_at) AS days_upserted,
+       newest_date, timezone('UTC', run_at)::DATE - newest_date > 2 AS is_stale,
+       (SELECT count(*) FROM scored WHERE scored.run_at = runs.run_at) AS forecasts_stored,
+       (SELECT count(*) FROM scored WHERE scored.run_at = runs.run_at AND forecast_aqi >= 100) AS breaches
+FROM runs LEFT JOIN (SELECT run_at, max(date) AS newest_date FROM seen GROUP BY run_at) USING (run_at)"""

@@ -116,7 +116,7 @@ INCOMING_FORECASTS = Table(
     "incoming_forecasts", {"ingest_seq": "bigint", "run_at": "timestamp", **_FORECAST}
 )
 
-# The store. Readings and forecasts keep the ``id`` they were taken over with; new ones have none.
+# The store. Rows keep the ``id`` they were taken over with; new ones have none.
 # ``last_seq`` is the ``ingest_seq`` of the last delivered forecast that was applied to a row.
 
 LOCATIONS = Table("locations", _PLACE, Key(("id",)))
@@ -127,7 +127,7 @@ OBSERVATIONS = Table(
     time_column="timestamp_utc",
 )
 DAILY = Table(
-    "daily_aggregates", {**_DAY, "readings": "bigint"}, DAY_KEY, time_column="date", updatable=True
+    "daily_aggregates", {"id": "bigint", **_DAY, "readings": "bigint"}, DAY_KEY, time_column="date", updatable=True
 )
 FORECASTS = Table(
     "forecasts",
@@ -176,6 +176,11 @@ ALERT_LOG = Table(
         "forecast_aqi": "int",
         "stamp": "string",
         "message": "string",
+        "model_name": "string",
+        "inserted": "bigint",
+        "days_upserted": "bigint",
+        "forecasts_stored": "bigint",
+        "newest_date": "date",
     },
     Key(("run_at", "kind"), nullable=("ingest_seq", "location_id", "forecast_aqi")),
     time_column="run_at",

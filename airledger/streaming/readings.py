@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import utc_date
+from airledger.jobs import notify
 from airledger.jobs.ingest import load_readings
-from airledger.jobs.notify import forecast_and_notify
 from airledger.jobs.rollup import repair_days
 from airledger.models.forecaster import Forecaster
-from airledger.operators.calendar import days_touched
+from airledger.operators.calendar import DayRange, days_touched
 from airledger.operators.daily import LOOKBACK
 from airledger.operators.keys import without_copies
 from airledger.operators.readings import is_on_time
@@ -83,8 +83,10 @@ def run_continuously(
     def run(batch: DataFrame) -> None:
         (last_fetch,) = batch.agg(F.unix_seconds(F.max("fetched_at"))).first()
         if last_fetch is not None:
-            repair_days(store, load_readings(store, _feed_readings(batch)))
-            forecast_and_notify(store, datetime.fromtimestamp(last_fetch, timezone.utc), model, threshold)
+            run_at = datetime.fromtimestamp(last_fetch, timezone.utc)
+            notify.log_start(store, notify.single_run(store, run_at), [DayRange.of(run_at)])
+            added = load_readings(store, _feed_readings(batch))
+            notify.finish_run(store, run_at, model, threshold, added.count(), repair_days(store, added).count())
 
     return apply_to_store(store, "run_continuously", responses, run, interval)
 

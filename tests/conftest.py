@@ -46,6 +46,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    """Makes Spark plan joins as it does for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame of a table from dicts; the columns that they leave out are null."""

@@ -13,7 +13,7 @@ import pytest
 
 import airledger
 from airledger.cli import main
-from airledger.jobs import reports
+from airledger.jobs import notify, reports
 from airledger.operators.calendar import DayRange
 from airledger.sources import tables
 from airledger.sources.store import Store
@@ -82,12 +82,11 @@ def test_from_an_empty_store_to_an_alert_with_json_input(run, store, tmp_path, c
 def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, capsys):
     now, small = ("--run-at", "2026-05-17"), ("--trees", 3, "--max-depth", 3)
     calendar = ("--first-day", "2026-05-01", *now)
-    run("init", "--source-folder", awkward_dir)
+    run("import-store", "--input", awkward_dir)
     run("migrate-legacy", "--input", tables.DAILY_LEGACY)
     run("list-requests", "--counties", tables.COUNTIES, *calendar)
     run("backfill-history", "--input", tables.HISTORY_RESPONSES, "--counties", tables.COUNTIES, *calendar)
     run("interpolate", "--max-gap-days", 3)
-    run("lay-out")
     run("train-forest", *small)
     run("try-challenger", *small)
     run("catch-up", "--input", tables.CURRENT_RESPONSES)
@@ -100,6 +99,7 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     run("rebuild-daily")
     run("lay-out")
     run("presence", "--names", "Varrowmere", *calendar)
+    run("presence", *calendar)
     run("outlook", "--days-ahead", 7)
     run("dashboard", "--days-back", 30, "--location", "Varrowmere")
     run("report", "--name", "overview")
@@ -153,6 +153,8 @@ def test_streams_fill_the_tables_that_have_no_batch_twin(run, awkward_store, com
 
 @pytest.mark.parametrize("name", reports.REPORTS)
 def test_every_report_is_published(awkward_store, name):
+    if name == "runs":
+        notify.log_start(awkward_store, notify.single_run(awkward_store, at(17)), [DayRange(day(17))])
     assert not reports.publish_report(awkward_store, name, DayRange(day(1), day(16)), day(17)).isEmpty()
     assert name in awkward_store.outputs()
 

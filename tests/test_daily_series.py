@@ -61,7 +61,7 @@ def test_presence_is_right_across_the_words_of_the_bitmap(frame, length):
 def test_presence_by_name_has_a_column_per_chosen_name(frame):
     locations = frame(LOCATIONS, [place(1, "St. Ives"), place(2, "Bay"), place(3, "Bay"), place(4, "Other")])
     rows = frame(DAILY, [daily_row(1, 1, 5), daily_row(3, 2, 5), daily_row(4, 1, 5)])
-    matrix = coverage.presence_by_name(locations, rows, DayRange(day(1), day(2)), ["St. Ives", "Bay"])
+    matrix = coverage.presence_columns(locations, rows, DayRange(day(1), day(2)), ["St. Ives", "Bay"])
     assert matrix.columns == ["date", "St. Ives", "Bay"]
     assert values(matrix) == [(day(1), 1, 0), (day(2), 0, 1)]
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.jobs import backfill, hourly, ingest, notify, rollup, serve, setup
+from airledger.jobs import backfill, hourly, ingest, notify, reports, rollup, serve, setup
 from airledger.models.baseline import BaselineModel
 from airledger.operators.calendar import DayRange
 from airledger.operators.readings import rivals
@@ -19,7 +19,7 @@ from airledger.plans.workspace import CALENDAR, RUN_AT
 from airledger.sources import feeds, tables
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
-from tests.compare import assert_matches_sql, content_of
+from tests.compare import assert_matches_sql, assert_same_rows, content_of
 from tests.rows import at, daily_row, day, feed_record, place, reading, response, scored, values
 
 JOBS = {
@@ -96,6 +96,23 @@ def test_busy_days_are_taken_whole_and_stragglers_pick_their_rivals(store, frame
     assert values(found, "id") == ids
 
 
+def test_importing_copies_every_row_once_however_often_it_runs(store, awkward_dir):
+    audits = [values(setup.import_store(store, awkward_dir)) for _ in range(2)]
+    assert audits[0] == audits[1]
+    for table in tables.CORE_TABLES:
+        source = store.spark.read.parquet(table.path_in(awkward_dir))
+        assert_same_rows(store.read(table).select(*source.columns), source)
+
+
+def test_the_presence_matrix_is_published_with_its_names(store, frame):
+    names = [f"Place {number:03}" for number in range(300)]
+    store.write(LOCATIONS, frame(LOCATIONS, [place(299 - number, name) for number, name in enumerate(names)]))
+    store.write(DAILY, frame(DAILY, [daily_row(number, 1, 5) for number in range(0, 300, 7)]))
+    matrix = reports.publish_presence(store, DayRange(day(1), day(1)))
+    assert values(matrix, "has_data") == [[int((299 - number) % 7 == 0) for number in range(300)]]
+    assert values(store.spark.read.parquet(store.output_path("presence_names"))) == list(enumerate(names, 1))
+
+
 def test_a_location_with_only_estimates_is_reported_as_too_short(store, frame):
     store.write(DAILY, frame(DAILY, [daily_row(1, 1, 10, estimate=True), daily_row(2, 1, 10), daily_row(2, 3, 30)]))
     backfill.backfill_estimates(store)

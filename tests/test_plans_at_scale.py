@@ -13,12 +13,7 @@ from tests.compare import physical_plan
 from tests.named_queries import QUERIES
 from tests.rows import scored
 
-
-@pytest.fixture(autouse=True)
-def no_automatic_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+pytestmark = pytest.mark.usefixtures("no_automatic_broadcasts")
 
 
 @pytest.mark.parametrize(

@@ -13,8 +13,9 @@ from airledger.jobs import hourly, notify, rollup
 from airledger.jobs.setup import create_tables
 from airledger.models.baseline import BaselineModel
 from airledger.models.forecaster import NotFittedError
-from airledger.operators.calendar import cover
+from airledger.operators.calendar import DayRange, cover
 from airledger.operators.features import latest_features
+from airledger.operators.run_log import run_history
 from airledger.plans import daily_sql, feeds_sql, modeling_sql, runs
 from airledger.plans.runs import InterruptingStore, RunInterrupted
 from airledger.plans.workspace import RUN_AT
@@ -145,19 +146,26 @@ def test_old_data_is_a_warning_and_unforecast_locations_keep_their_state(store,
         notify.forecast_and_notify(store, at(4), PERSISTENCE)
 
     assert "72 hours old" in caplog.text
-    assert values(store.read(ALERT_LOG), "kind", "forecast_aqi") == [("run", None), ("stale", None), ("summary", 30)]
+    entries = [("completed", None), ("stale", None), ("started", None), ("summary", 30)]
+    assert values(store.read(ALERT_LOG), "kind", "forecast_aqi") == entries
     assert values(store.read(FORECASTS), "target_date", "forecast_aqi", "created_at") == [(day(2), 30, at(4))]
     assert values(store.read(ALERT_STATE), "location_id", "in_alert") == [(1, False), (2, True)]
 
 
-def test_the_log_tells_an_empty_run_from_one_that_never_happened(store, frame):
+def test_the_log_tells_empty_failed_and_completed_runs_apart(store, frame):
     store.write(LOCATIONS, frame(LOCATIONS, [place(1), place(2)]))
     notify.forecast_and_notify(store, at(2), PERSISTENCE)
-    store.write(DAILY, frame(DAILY, [daily_row(1, 1, 30), daily_row(2, 1, 40)]))
-    notify.forecast_and_notify(store, at(2, 2), PERSISTENCE)
-    assert values(store.read(ALERT_LOG).where("kind LIKE '%run'"), "run_at", "kind", "message") == [
-        (at(2), "empty_run", "Run stored no forecasts: it had no daily rows to work on."),
-        (at(2, 2), "run", "Run stored 2 forecasts, made by persistence."),
+    with pytest.raises(FileNotFoundError):
+        notify.forecast_and_notify(store, at(2, 1))
+    records = [feed_record(at(1), 30), feed_record(at(1, 1), 100)]
+    polls = frame(CURRENT_RESPONSES, [response(1, 1, records), response(2, 2, records[:1])])
+    hourly.run_hourly(store, polls, at(3, 23), PERSISTENCE)
+    notify.forecast_and_notify(store, at(4), PERSISTENCE)
+    assert values(run_history(store.read(ALERT_LOG))) == [
+        (at(2), "persistence", "no_daily_rows", 0, 0, None, None, 0, 0),
+        (at(2, 1), None, "unfinished", 0, 0, None, None, 0, 0),
+        (at(3, 23), "persistence", "completed", 3, 2, day(1), False, 2, 1),
+        (at(4), "persistence", "completed", 0, 0, day(1), True, 2, 1),
     ]
 
 
@@ -195,14 +203,10 @@ def test_catching_up_leaves_the_store_as_the_missed_runs_would_have(awkward_stor
     rows = [{**row, "fetched_at": at(16, hours[row["ingest_seq"] % 4])} for row in awkward_tables()[CURRENT_RESPONSES]]
     polls = frame(CURRENT_RESPONSES, rows)
     for run_at in (at(16, 21), at(16, 22), at(17)):
-        rollup.load_and_repair(twin_store, feeds.current_readings(polls.where(hour_end("fetched_at") == run_at)))
-        notify.forecast_and_notify(twin_store, run_at, PERSISTENCE)
+        notify.log_start(twin_store, notify.single_run(twin_store, run_at), [DayRange.of(run_at)])
+        readings = feeds.current_readings(polls.where(hour_end("fetched_at") == run_at))
+        gains = values(rollup.load_and_repair(twin_store, readings), "inserted")
+        notify.finish_run(twin_store, run_at, PERSISTENCE, 100, inserted=sum(gains), days_upserted=len(gains))
 
     hourly.catch_up(awkward_store, polls)
-
-    at_once, one_by_one = content_of(awkward_store), content_of(twin_store)
-    del at_once[ALERT_LOG.name], one_by_one[ALERT_LOG.name]
-    assert at_once == one_by_one
-    runs_and_events = "kind IN ('run', 'alert', 'all_clear')"
-    logs = [store.read(ALERT_LOG).where(runs_and_events) for store in (awkward_store, twin_store)]
-    assert values(logs[0].drop("message")) == values(logs[1].drop("message"))
+    assert content_of(awkward_store) == content_of(twin_store)

@@ -213,9 +213,41 @@ def test_presence_preview(answer):
 
 def test_presence_by_name(answer):
     content = {LOCATIONS: [place(1, "a"), place(2, "a"), place(3, "B")], DAILY: [daily_row(2, 16, None)]}
-    rows = answer("presence_by_name", content, "page date names has_data")
+    rows = answer("presence_by_name", content, "date has_data names_present")
     assert len(rows) == CALENDAR_DAYS
-    assert rows[-2:] == [(1, day(15), ["B", "a"], [0, 0]), (1, day(16), ["B", "a"], [0, 1])]
+    assert rows[-2:] == [(day(15), [0, 0], 0), (day(16), [0, 1], 1)]
+
+
+def test_interpolation_backtest(answer):
+    daily = [*series(1, [99, 100, 98, None, 110]), daily_row(1, 3, 5), daily_row(1, 6, 0, estimate=True)]
+    columns = "gap_days trials mae breaches missed_breaches false_breaches"
+    assert answer("interpolation_backtest", {DAILY: [*daily, daily_row(1, 12, 5)]}, columns) == [
+        (1, 1, 2, 1, 1, 0),
+        (2, 1, 5, 0, 0, 1),
+        (3, 2, 4, 1, 0, 1),
+    ]
+
+
+def test_leading_pollutants(answer):
+    reports = [(1, "O3", 100), (1, None, 100), (1, None, 7), (2, "O3", -1), (3, "O3", 120), (3, None, 121)]
+    reports += [(0, "o3", 5)]
+    observations = [reading(0, 9, at(on, 23), aqi, pollutant=pollutant) for on, pollutant, aqi in reports]
+    columns = "month_start pollutant reported_days leading_days leading_breach_days peak_aqi"
+    assert answer("leading_pollutants", {OBSERVATIONS: observations}, columns) == [
+        (day(-29), "o3", 1, 1, 0, 5),
+        (day(1), None, 2, 2, 2, 121),
+        (day(1), "O3", 3, 2, 1, 120),
+    ]
+
+
+def test_import_store(answer):
+    observations = [reading(0, where, at(1, 23), aqi, pollutant=None) for where, aqi in [(1, 5), (1, -1), (9, 3)]]
+    content = {LOCATIONS: [place(1)], OBSERVATIONS: observations, DAILY: series(1, [None])}
+    assert answer("import_store", content, "table_name day row_count repeated_keys orphan_rows aqi_sum") == [
+        ("daily_aggregates", day(1), 1, 0, 0, None),
+        ("locations", None, 1, 0, 0, None),
+        ("observations", day(1), 3, 1, 1, 7),
+    ]
 
 
 def test_location_param_codes(answer):
