@@ -25,6 +25,9 @@ from airledger.llm.tables import text_bytes
 from airledger.llm.tasks import Batches, slices
 from airledger.llm.tokens import ID_BYTES, Encode, Vocabulary, packed_ids
 
+# In bytes. The more text is tokenized together, the more of its words are repeats.
+_TOKENIZED_AT_ONCE = 6 << 20
+
 _PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 _DEALT = pa.schema({"ticket": pa.int64(), **_PIECE})
 _PLACED = pa.schema({"sequence_id": pa.int64(), "offset": pa.int64(), "length": pa.int64(), **_PIECE})
@@ -152,9 +155,9 @@ def _tokenize(batches: Batches, encode: Encode, capacity: int) -> Batches:
     """
     issued = Counter()
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _TOKENIZED_AT_ONCE):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part].cast(pa.binary()))):
                 for piece in _Piece(doc_id, 0, len(ids) // ID_BYTES, ids).cut(capacity):
                     content = xxhash.xxh3_64_digest(repr(piece[:-1]).encode() + piece.ids)
                     issued[content] += 1

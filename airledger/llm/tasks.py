@@ -43,12 +43,12 @@ def map_values(values: Column, function: Callable[..., object], result_type: str
     return apply(values)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or binaries into runs of a few megabytes. A longer value is never split."""
+def slices(values: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut strings or binaries into runs of about ``slice_bytes``. A longer value is never split."""
     start = size = 0
     for stop, length in enumerate(pc.binary_length(values).to_pylist(), 1):
         size += length or 0
-        if size >= _SLICE_BYTES or stop == len(values):
+        if size >= slice_bytes or stop == len(values):
             yield slice(start, stop)
             start, size = stop, 0
 

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import os
+import string
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
 
-Encode = Callable[[Sequence[bytes]], list[bytes]]
+# The letters of ASCII and Latin-1. Normalization does nothing to them but lower their case.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ONLY_LETTERS = f"^[{_LETTERS}]+$"
+
+_TEXTS_AT_ONCE = 128
+
+Encode = Callable[[pa.BinaryArray], list[bytes]]
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
@@ -29,60 +39,100 @@ class Vocabulary:
     A relative ``path`` starts from the folder in the environment variable ``TOKENIZER_DIR``, if that
     is set. The file is needed only where the job is submitted.
 
-    Set ``wordwise`` for a tokenizer that drops white space and never joins across it. A text's ids
-    are then those of its words, which is many times faster: each worker remembers the ids of up to
-    ``remembered_words`` words.
+    Set ``wordwise`` for a byte-level BPE with word ends that drops white space, lowers case and
+    parts letters from other characters. It gives the same ids several times faster, because each
+    worker remembers those of up to ``remembered_words`` words.
     """
 
     path: str
     end_id: int
     wordwise: bool = False
-    remembered_words: int = 800_000
+    remembered_words: int = 1_000_000
 
     def encoder(self, spark: SparkSession) -> Encode:
         """A function for tasks, from UTF-8 texts to their ids. Only the end id is added, and nothing is cut off."""
         definition = Path(os.environ.get("TOKENIZER_DIR", ""), self.path).read_text(encoding="utf-8")
         # Each Python worker keeps its own copy of a broadcast from one task to the next.
-        worker = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        worker = spark.sparkContext.broadcast({"definition": definition})
         end = packed_ids([self.end_id])
 
-        def encode(texts: Sequence[bytes]) -> list[bytes]:
+        def encode(texts: pa.BinaryArray) -> list[bytes]:
             state = worker.value
-            if "tokenizer" not in state:
-                state["tokenizer"] = _load(state["definition"])
-            if self.wordwise:
-                encoded = _encode_by_word(state["tokenizer"], texts, state["words"], self.remembered_words)
-            else:
-                encoded = _encode(state["tokenizer"], texts)
-            return [ids + end for ids in encoded]
+            if "encoder" not in state:
+                whole = _TextEncoder(state["definition"])
+                state["encoder"] = _WordEncoder(whole, self.remembered_words) if self.wordwise else whole
+            return [ids + end for ids in state["encoder"].encode(texts)]
 
         return encode
 
 
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: Sequence[bytes], at_once: int = 1024) -> list[bytes]:
-    encoded = []
-    for start in range(0, len(texts), at_once):
-        decoded = [text.decode(errors="replace") for text in texts[start : start + at_once]]
-        encoded += (packed_ids(found.ids) for found in tokenizer.encode_batch_fast(decoded, add_special_tokens=False))
-    return encoded
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: Sequence[bytes], known: dict[bytes, bytes], most: int) -> list[bytes]:
-    split = [text.split() for text in texts]
-    unknown = list(set(chain.from_iterable(split)).difference(known))
-    known.update(zip(unknown, _encode(tokenizer, unknown)))
-    encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-    if len(known) > most:
-        # Frequent words turn up early, so the newest are the ones to forget.
-        for _ in range(len(known) - most * 3 // 4):
-            known.popitem()
-    return encoded
+class _TextEncoder:
+    """Hands whole texts to the tokenizer."""
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        for some in batched(_as_bytes(texts), _TEXTS_AT_ONCE):
+            decoded = [text.decode(errors="replace") for text in some]
+            for found in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield packed_ids(found.ids)
+
+
+class _WordEncoder:
+    """Puts a text's ids together from those of its words, each distinct one of which is tokenized once.
+
+    A word of plain letters is remembered in lower case, and apart from any punctuation after it.
+    """
+
+    def __init__(self, whole: _TextEncoder, most_words: int) -> None:
+        self._whole, self._most_words = whole, most_words
+        self._known: dict[bytes, bytes] = {}
+        model = whole.tokenizer.model
+        self._merges_only = Tokenizer(model)
+        as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merges_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_symbols])
+        tokens = whole.tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[list(tokens.values())] = [token.endswith(model.end_of_word_suffix) for token in tokens]
+
+    def encode(self, texts: pa.BinaryArray) -> Sequence[bytes]:
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().dictionary_encode()
+
+        letters = pc.ascii_rtrim(words.dictionary, string.punctuation)
+        is_plain = pc.match_substring_regex(letters, _ONLY_LETTERS)
+        heads = pc.utf8_lower(pc.if_else(is_plain, letters, ""))
+        tails = pc.if_else(is_plain, pc.ascii_ltrim(words.dictionary, _LETTERS), words.dictionary)
+
+        ids = pc.binary_join_element_wise(self._look_up(heads), self._look_up(tails), b"")
+        return _as_bytes(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b""))
+
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        distinct = words.dictionary_encode()
+        ids = pa.array(list(map(self._known.get, _as_bytes(distinct.dictionary))), pa.binary())
+        new = distinct.dictionary.filter(ids.is_null())
+        is_plain = pc.match_substring_regex(new, _ONLY_LETTERS)
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        learned = dict(zip(_as_bytes(plain), self._merge_letters(plain), strict=True))
+        learned.update(zip(_as_bytes(others), self._whole.encode(others)))
+        # Frequent words turn up early, so a full memory is simply left as it is.
+        if len(self._known) + len(learned) <= self._most_words:
+            self._known.update(learned)
+        found = pa.array(list(map(learned.get, _as_bytes(new))), pa.binary())
+        return pc.replace_with_mask(ids, ids.is_null(), found).take(distinct.indices)
+
+    def _merge_letters(self, words: pa.StringArray) -> Iterator[bytes]:
+        """The ids of words of lower-case letters, which need neither normalizing nor splitting."""
+        for some in batched(_as_bytes(words), _TEXTS_AT_ONCE):
+            ids = self._merges_only.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids
+            packed, ends = packed_ids(ids), (np.flatnonzero(self._ends_word[ids]) + 1) * ID_BYTES
+            yield from (packed[start:stop] for start, stop in pairwise([0, *ends.tolist()]))
+
+
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -51,12 +52,14 @@ def test_differencing_places_each_item_once_and_differs_by_at_most_the_largest(l
 def test_tokenizing_word_by_word_changes_no_id(spark):
     forgetful = Vocabulary(queries.VOCABULARY.path, end_id=2, wordwise=True, remembered_words=20)
     encode, plain = forgetful.encoder(spark), plain_encoder(forgetful)
-    parts = st.sampled_from([" ", "\n", "\x0b", "\x01", "\xa0", "'s", "Σ", "İ", "́", "<|endoftext|>", "it", "12"])
+    parts = st.sampled_from([" ", "\n", "\x0b", "\xa0", "'s", "Σ", "İ", "\u030c", "<|endoftext|>", "It", "J", "1", ","])
+    latin = st.text(st.characters(max_codepoint=255), max_size=4)
 
-    @settings(deadline=None, max_examples=300)
-    @given(st.lists(parts | st.text(max_size=4)).map("".join))
+    @settings(deadline=None, max_examples=500)
+    @given(st.lists(parts | latin | st.text(max_size=4)).map("".join))
+    @example(" ".join(f"A{chr(one)}{chr(other)}" for one in range(256) for other in range(32, 256, 3)))
     def check(text):
-        assert encode([text.encode()]) == [packed_ids(plain(text))]
+        assert encode(pa.array([text.encode()])) == [packed_ids(plain(text))]
 
     check()
 
