@@ -339,8 +339,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     store = Store(build_session(f"airledger {args.run.__name__}"), args.store)
-    if args.run not in (init, seed_locations) and not store.has(tables.LOCATIONS):
-        raise SystemExit(f"there is no store at {args.store}; create one with init or seed-locations")
+    if args.run not in (init, import_store, seed_locations) and not store.has(tables.LOCATIONS):
+        raise SystemExit(f"there is no store at {args.store}; create one with init, import-store or seed-locations")
     args.run(store, args)
 
 

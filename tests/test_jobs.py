@@ -128,7 +128,7 @@ def test_a_stop_between_readings_and_days_loses_no_repair(awkward_store, awkward
 
     repaired = rollup.load_and_repair(awkward_store, readings).select(*tables.DAY_METRICS, "inserted", "replaced")
     assert_matches_sql(repaired, daily_sql.LATE_DATA_REPAIR, awkward_dir)
-    assert_matches_sql(awkward_store.read(DAILY).drop("readings"), streams_sql.STREAM_LATE_REPAIR, awkward_dir)
+    assert_matches_sql(awkward_store.read(DAILY).drop("id", "readings"), streams_sql.STREAM_LATE_REPAIR, awkward_dir)
 
 
 def test_a_rebuild_keeps_days_whose_readings_are_gone(store, frame):
