@@ -9,7 +9,7 @@ confirmed only if no difference could change the terms.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
 from typing import NamedTuple
@@ -68,7 +68,8 @@ def scan_licenses(
     A notice has its place in code points, its template's ``rank`` and ``saved_bytes``, and the words
     that differ. It is ``confirmed`` if at most the share ``tolerance`` of them do, and none is
     essential, a negation or a restriction. A best match that falls short of that, such as a license
-    with an added ban, is listed unconfirmed. Case, punctuation and line breaks never matter.
+    with an added ban, is listed unconfirmed. Case, punctuation and line breaks never matter, and a
+    license's full name and version count as a statement.
 
     Only texts that match the pattern ``cues`` leave the JVM, and nothing is shuffled. Null and empty
     texts have empty lists. Each row is scanned on its own, whatever its id, and templates that save
@@ -146,15 +147,18 @@ class LicenseScanner:
 
     def _confirms(self, index: int, block: Sequence[str], found: Alignment) -> bool:
         changed = [word for word in found.missing + found.added if word not in _FILLER]
+        essential, words = self._essentials[index], block[found.start : found.stop]
+        within_name = {word for before, word, after in zip(words, words[1:], words[2:]) if {before, after} <= essential}
         return (
             len(changed) <= self._tolerance * len(self._wordings[index])
-            and self._essentials[index].isdisjoint(found.missing)
+            and essential.isdisjoint(found.missing)
+            and within_name.isdisjoint(changed)
             and _DECISIVE.isdisjoint(changed)
             and _NEGATIONS.isdisjoint(block[max(found.start - _LOOK_BEHIND, 0) : found.start])
         )
 
 
-def _normalized(words: Iterator[str] | Sequence[str]) -> list[str]:
+def _normalized(words: Iterable[str]) -> list[str]:
     return [word.lower().replace("licenc", "licens").removesuffix(".0") for word in words]
 
 

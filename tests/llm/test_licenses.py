@@ -46,6 +46,12 @@ def test_wording_decides(confirmed, text, licenses):
     assert confirmed(text) == licenses
 
 
+def test_a_word_added_to_the_name_makes_it_another_license(confirmed):
+    notice = next(template.text for template in TEMPLATES if template.license_id == "GPL-2.0")
+    assert confirmed(notice.replace("program", "library")) == ["GPL-2.0"]
+    assert confirmed(notice.replace("GNU General", "GNU Library General")) == []
+
+
 def test_every_one_of_many_notices_is_found(confirmed):
     text = f"Released under the MIT License. {prose(1, 5)}\n{TEMPLATES[3].text}\n" * 30
     assert confirmed(text) == ["MIT", "BSD-3-Clause"] * 30
