@@ -95,7 +95,8 @@ def finish_run(
 
 def single_run(store: Store, run_at: datetime) -> DataFrame:
     """A table of runs with just this one."""
-    return store.spark.range(1, numPartitions=1).select(F.lit(as_utc(run_at)).alias("run_at"))
+    # Spark would fold a plain constant into join conditions, and leave them without a key.
+    return store.spark.range(1, numPartitions=1).select(F.explode(F.lit([as_utc(run_at)])).alias("run_at"))
 
 
 def log_start(store: Store, runs: DataFrame, days: Sequence[DayRange]) -> None:
