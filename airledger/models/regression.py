@@ -44,8 +44,8 @@ class ForestSettings:
     trees: int = 100
     seed: int = 42
     max_depth: int = 10
-    max_bins: int = 128
-    min_leaf_examples: int = 5
+    max_bins: int = 64
+    min_leaf_examples: int = 20
     examples_per_task: int = 25_000
 
 
