@@ -6,8 +6,11 @@ alone, so equal windows select matching suffixes, and nearby windows mostly sele
 Only the selected suffixes are kept, about one in eighteen.
 
 Spark deals the suffixes out by their prefix. Tasks sort them, compare neighbours, and extend each
-match to the right and to the left until it covers a window. Where very many suffixes share a prefix
-they are dealt to several lanes, and the windows that come first in their lane then meet in a final.
+match to the right and to the left until it covers a window.
+
+Suffixes whose prefix is too common for one task are first sorted across all tasks, in each direction,
+which rules out the windows that reach further than any neighbour matches. The rest are dealt to
+several lanes, and the few windows that come first in their lane meet in a final.
 """
 
 from __future__ import annotations
@@ -22,13 +25,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.llm.tables import KEY_TYPE, document_key, key_fields, text_bytes
 from airledger.llm.tasks import Batches, map_values, slices, stored, whole_groups
 
 # A suffix starts at word ``position``. The windows that select it start ``min_left`` to ``max_left``
-# words before that, and ``context`` holds the codes of all their words.
+# words before that. ``leftward`` and ``rightward`` hold the codes of their words, each from ``position`` on.
 _SUFFIX_FIELDS = pa.schema(
     {
         "bucket": pa.int64(),
@@ -36,10 +40,10 @@ _SUFFIX_FIELDS = pa.schema(
         "position": pa.int32(),
         "min_left": pa.int32(),
         "max_left": pa.int32(),
-        "context": pa.binary(),
+        "leftward": pa.binary(),
+        "rightward": pa.binary(),
     }
 )
-_SUFFIXES = f"bucket bigint, in_lane boolean, position int, min_left int, max_left int, context binary, key {KEY_TYPE}"
 
 # Words ``start`` to ``stop`` repeat earlier ones; or, with a ``finalist`` hash, they may.
 _MATCHES = f"key {KEY_TYPE}, start int, stop int, finalist binary"
@@ -111,14 +115,23 @@ def remove_repeated_passages(
     their names: ``removed_words``, and ``removed_spans`` in code points of the original text. Null
     and short texts stay as they are, and a full copy loses all its words. Null ids come last, and
     different texts under one id are ordered by a hash. Rows equal in id and text are one document,
-    and all get its result. ``lane_size`` bounds how many suffixes with one prefix are sorted together.
+    and all get its result. ``lane_size`` bounds how many suffixes with one prefix one task compares.
     """
     rest = F.struct("*").withField("text", F.lit(""))
     keyed = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("text"), rest.alias("rest"))
 
-    # Both joins pass on all columns of ``keyed``, so that they share one shuffle of the texts.
-    shared = keyed.join(_shared_suffixes(docs, minimisers, lane_size).hint("shuffle_hash"), "key")
-    suffixes = shared.mapInArrow(partial(_with_context, minimisers=minimisers), _SUFFIXES)
+    def with_context(chosen: DataFrame) -> DataFrame:
+        per_document = chosen.groupBy("key").agg(F.flatten(F.collect_set(F.array("index", "lanes"))).alias("chosen"))
+        # Every join passes on all columns of ``keyed``, so that they share one shuffle of the texts.
+        joined = keyed.join(per_document.hint("shuffle_hash"), "key")
+        schema = from_arrow_schema(_SUFFIX_FIELDS).add(chosen.schema["key"])
+        return joined.mapInArrow(partial(_unfold, minimisers=minimisers), schema)
+
+    selected, shared = _select_suffixes(docs, minimisers, lane_size)
+    suffixes = with_context(selected.join(shared.where("lanes = 1"), "prefix"))
+    if not (common := shared.where("lanes > 1")).isEmpty():
+        crowd = with_context(selected.join(common, "prefix"))
+        suffixes = suffixes.unionByName(_without_unique_windows(crowd, minimisers.min_words))
     dealt = suffixes.repartition("bucket").sortWithinPartitions("bucket")
     repeats = _after_final(dealt.mapInArrow(partial(_match, minimisers=minimisers), _MATCHES))
     ranges = repeats.groupBy("key").agg(F.collect_list(F.array("start", "stop")).alias("ranges"))
@@ -135,21 +148,21 @@ def _word_codes(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, text.split()), np.uint32)
 
 
-def _shared_suffixes(docs: DataFrame, minimisers: Minimisers, lane_size: int) -> DataFrame:
-    """For each document, which of its selected suffixes share their prefix with another.
+def _select_suffixes(docs: DataFrame, minimisers: Minimisers, lane_size: int) -> tuple[DataFrame, DataFrame]:
+    """The ``prefix`` of each selected suffix; and the prefixes that several share, with their number of ``lanes``.
 
-    The others, which are most, can match no neighbour. Only their hashes are ever shuffled.
+    The other suffixes, which are most, can match no neighbour. Only their hashes are ever shuffled.
     """
     prefixes = map_values(text_bytes(), lambda text: minimisers.select(_word_codes(text)).prefix, "array<bigint>")
-    selected = stored(docs.select(document_key().alias("key"), prefixes.alias("prefixes")), "suffix-prefixes")
-    suffixes = selected.select("key", F.posexplode("prefixes").alias("index", "prefix"))
-    shared = suffixes.join(suffixes.groupBy("prefix").count().where("count > 1"), "prefix")
-    lanes = F.ceil(F.col("count") / lane_size)
-    return shared.groupBy("key").agg(F.flatten(F.collect_set(F.array("index", lanes))).alias("index_and_lanes"))
+    per_document = stored(docs.select(document_key().alias("key"), prefixes.alias("prefixes")), "suffix-prefixes")
+    selected = per_document.select("key", F.posexplode("prefixes").alias("index", "prefix"))
+    shared = selected.groupBy("prefix").count().where("count > 1")
+    # Joined straight from their aggregation, the prefixes would keep Spark from splitting a common one.
+    return selected, stored(shared.select("prefix", F.ceil(F.col("count") / lane_size).alias("lanes")), "prefixes")
 
 
-def _with_context(batches: Batches, minimisers: Minimisers) -> Batches:
-    """Unfold documents into their shared suffixes. Repeats of a row add nothing."""
+def _unfold(batches: Batches, minimisers: Minimisers) -> Batches:
+    """Unfold documents into their chosen suffixes. Repeats of a row add nothing."""
     seen = set()
     for batch in batches:
         for part in slices(batch["text"]):
@@ -157,7 +170,7 @@ def _with_context(batches: Batches, minimisers: Minimisers) -> Batches:
             for row, key in enumerate(zip(*(field.tolist() for field in key_fields(docs["key"])))):
                 if key not in seen:
                     seen.add(key)
-                    index, lanes = docs["index_and_lanes"][row].values.to_numpy().reshape(-1, 2).T
+                    index, lanes = docs["chosen"][row].values.to_numpy().reshape(-1, 2).T
                     suffixes.append(_suffixes_of(docs["text"][row].as_py(), index, lanes, hash(key), minimisers))
                     owners += [row] * len(index)
             if owners:
@@ -168,9 +181,32 @@ def _with_context(batches: Batches, minimisers: Minimisers) -> Batches:
 def _suffixes_of(text: bytes, index: np.ndarray, lanes: np.ndarray, salt: int, minimisers: Minimisers) -> tuple:
     codes = _word_codes(text)
     prefix, position, first, last = (values[index] for values in minimisers.select(codes))
-    contexts = [codes[start:stop].tobytes() for start, stop in zip(first, last + minimisers.min_words)]
-    lane = (salt % lanes + index) % lanes
-    return prefix ^ lane, lanes > 1, position, position - last, position - first, np.array(contexts, object)
+    leftward = [codes[start : at + 1][::-1].tobytes() for start, at in zip(first, position)]
+    rightward = [codes[at:stop].tobytes() for at, stop in zip(position, last + minimisers.min_words)]
+    bucket = prefix ^ ((salt % lanes + index) % lanes)
+    return bucket, lanes > 1, position, position - last, position - first, *np.array([leftward, rightward], object)
+
+
+def _without_unique_windows(suffixes: DataFrame, length: int) -> DataFrame:
+    """Narrow each suffix to the windows that it shares with a neighbour, as far as each direction can tell."""
+
+    def with_longest_match(rows: DataFrame, direction: str) -> DataFrame:
+        def compare(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                # The rows at the ends of a batch have a neighbour unseen, which might match throughout.
+                matches = np.pad(_neighbour_matches(_as_rows(batch[direction], length)), 1, constant_values=length)
+                yield batch.append_column("match", pa.array(np.maximum(matches[:-1], matches[1:]), pa.int32()))
+
+        schema = StructType([*rows.schema]).add("match", "integer")
+        return rows.orderBy(direction, "bucket").mapInArrow(compare, schema)
+
+    for direction, bound, value in (
+        ("rightward", "min_left", F.greatest("min_left", length - F.col("match"))),
+        ("leftward", "max_left", F.least("max_left", F.col("match") - 1)),
+    ):
+        narrowed = with_longest_match(suffixes, direction).withColumn(bound, value)
+        suffixes = narrowed.where("min_left <= max_left").drop("match")
+    return suffixes
 
 
 def _match(batches: Batches, minimisers: Minimisers) -> Batches:
@@ -180,15 +216,9 @@ def _match(batches: Batches, minimisers: Minimisers) -> Batches:
     for suffixes in whole_groups(batches, "bucket"):
         suffixes = _in_corpus_order(suffixes)
         position, min_left, max_left = (suffixes[name].to_numpy() for name in ("position", "min_left", "max_left"))
-
-        # One row of words for each suffix, which starts in column ``reach``.
-        columns = np.arange(-reach, length)
-        words = np.zeros((len(suffixes), len(columns)), np.uint32)
-        known = (columns >= -max_left[:, None]) & (columns < length - min_left[:, None])
-        words[known] = np.frombuffer(b"".join(suffixes["context"].to_pylist()), np.uint32)
-
+        leftward, rightward = _as_rows(suffixes["leftward"], reach + 1), _as_rows(suffixes["rightward"], length)
         windows = (lefts >= min_left[:, None]) & (lefts <= max_left[:, None])
-        firsts = _first_occurrences(words[:, reach:], words[:, reach::-1], windows)
+        firsts = _first_occurrences(rightward, leftward, windows)
 
         # All of a suffix's windows overlap, so its repeated ones form one range.
         repeats = windows & ~firsts
@@ -198,6 +228,7 @@ def _match(batches: Batches, minimisers: Minimisers) -> Batches:
         yield _matches(suffixes["key"].take(rows), start, stop, [None] * len(rows))
 
         rows, left = np.nonzero(firsts & suffixes["in_lane"].to_numpy(zero_copy_only=False)[:, None])
+        words = np.hstack([leftward[:, :0:-1], rightward])
         finalists = [xxhash.xxh3_128_digest(words[row, at : at + length]) for row, at in zip(rows, reach - left)]
         yield _matches(suffixes["key"].take(rows), position[rows] - left, position[rows] - left + length, finalists)
 
@@ -230,9 +261,17 @@ def _first_occurrences(rightward: np.ndarray, leftward: np.ndarray, windows: np.
 def _sort_and_compare(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's rank in lexical order; and for each rank, how many words it shares with the one before."""
     order = np.ascontiguousarray(words).view(f"V{words[0].nbytes}").ravel().argsort()
-    ordered = words[order]
-    shared = np.logical_and.accumulate(ordered[1:] == ordered[:-1], axis=1).sum(axis=1)
-    return order.argsort(), np.concatenate(([0], shared))
+    return order.argsort(), np.concatenate(([0], _neighbour_matches(words[order])))
+
+
+def _neighbour_matches(words: np.ndarray) -> np.ndarray:
+    """How many leading words each row shares with the next."""
+    return np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
+
+
+def _as_rows(contexts: pa.BinaryArray, width: int) -> np.ndarray:
+    """Word codes as a matrix, filled up with zeros."""
+    return np.array(contexts.to_pylist(), f"S{4 * width}").view(np.uint32).reshape(-1, width)
 
 
 def _matches(keys: pa.Array, start: np.ndarray, stop: np.ndarray, finalists: list[bytes | None]) -> pa.RecordBatch:
