@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.components import LINKS, component_roots, star_links, unite
-from airledger.llm.tables import MAX_LONG, document_key, text_bytes
+from airledger.llm.tables import KEY_TYPE, MAX_LONG, document_key, text_bytes
 from airledger.llm.tasks import Batches, as_matrix, map_values, stored, whole_groups
 from airledger.llm.tiles import with_tiles
 
@@ -69,7 +69,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     It is the row with the smallest id. Rows that share that id are told apart by hashes of their content.
     """
     keepers = _roots(_fingerprints(docs, settings), settings).where("node = root").select("node")
-    keyed = docs.select(document_key().alias("node"), F.struct("*").alias("row"))
+    # With the very type of the keepers' key, the join can reuse the window's shuffle.
+    keyed = docs.select(document_key().cast(KEY_TYPE).alias("node"), F.struct("*").alias("row"))
     # A limit of one per key is applied before the shuffle too, so a much-repeated row loads no task.
     tie_break = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     copy = F.row_number().over(Window.partitionBy("node").orderBy(tie_break))
