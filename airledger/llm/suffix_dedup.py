@@ -33,6 +33,7 @@ from airledger.llm.tasks import Batches, map_values, slices, stored, whole_group
 
 # A suffix starts at word ``position``. The windows that select it start ``min_left`` to ``max_left``
 # words before that. ``leftward`` and ``rightward`` hold the codes of their words, each from ``position`` on.
+# It also stands for the equal suffixes that follow it at once, which reach ``run`` words further.
 _SUFFIX_FIELDS = pa.schema(
     {
         "bucket": pa.int64(),
@@ -40,6 +41,7 @@ _SUFFIX_FIELDS = pa.schema(
         "position": pa.int32(),
         "min_left": pa.int32(),
         "max_left": pa.int32(),
+        "run": pa.int32(),
         "leftward": pa.binary(),
         "rightward": pa.binary(),
     }
@@ -121,7 +123,8 @@ def remove_repeated_passages(
     keyed = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("text"), rest.alias("rest"))
 
     def with_context(chosen: DataFrame) -> DataFrame:
-        per_document = chosen.groupBy("key").agg(F.flatten(F.collect_set(F.array("index", "lanes"))).alias("chosen"))
+        in_order = F.sort_array(F.collect_set(F.array("index", "lanes")))
+        per_document = chosen.groupBy("key").agg(F.flatten(in_order).alias("chosen"))
         # Every join passes on all columns of ``keyed``, so that they share one shuffle of the texts.
         joined = keyed.join(per_document.hint("shuffle_hash"), "key")
         schema = from_arrow_schema(_SUFFIX_FIELDS).add(chosen.schema["key"])
@@ -170,9 +173,9 @@ def _unfold(batches: Batches, minimisers: Minimisers) -> Batches:
             for row, key in enumerate(zip(*(field.tolist() for field in key_fields(docs["key"])))):
                 if key not in seen:
                     seen.add(key)
-                    index, lanes = docs["chosen"][row].values.to_numpy().reshape(-1, 2).T
-                    suffixes.append(_suffixes_of(docs["text"][row].as_py(), index, lanes, hash(key), minimisers))
-                    owners += [row] * len(index)
+                    chosen = docs["chosen"][row].values.to_numpy().reshape(-1, 2)
+                    suffixes.append(_suffixes_of(docs["text"][row].as_py(), *chosen.T, hash(key), minimisers))
+                    owners += [row] * len(suffixes[-1][0])
             if owners:
                 columns = [np.concatenate(column) for column in zip(*suffixes)]
                 yield pa.record_batch(columns, schema=_SUFFIX_FIELDS).append_column("key", docs["key"].take(owners))
@@ -183,8 +186,17 @@ def _suffixes_of(text: bytes, index: np.ndarray, lanes: np.ndarray, salt: int, m
     prefix, position, first, last = (values[index] for values in minimisers.select(codes))
     leftward = [codes[start : at + 1][::-1].tobytes() for start, at in zip(first, position)]
     rightward = [codes[at:stop].tobytes() for at, stop in zip(position, last + minimisers.min_words)]
+    contexts = np.array([leftward, rightward], object)
+
+    # Periodic text selects an equal suffix in every period. The second repeats the first, and so do all later ones.
+    is_twin = (np.diff(index) == 1) & (contexts[:, 1:] == contexts[:, :-1]).all(axis=0)
+    kept = np.setdiff1d(np.arange(len(index)), np.flatnonzero(is_twin[1:] & is_twin[:-1]) + 2, assume_unique=True)
+    run = np.zeros_like(position)
+    run[kept] = position[np.append(kept[1:], len(index)) - 1] - position[kept]
+
     bucket = prefix ^ ((salt % lanes + index) % lanes)
-    return bucket, lanes > 1, position, position - last, position - first, *np.array([leftward, rightward], object)
+    columns = bucket, lanes > 1, position, position - last, position - first, run, *contexts
+    return tuple(column[kept] for column in columns)
 
 
 def _without_unique_windows(suffixes: DataFrame, length: int) -> DataFrame:
@@ -216,6 +228,7 @@ def _match(batches: Batches, minimisers: Minimisers) -> Batches:
     for suffixes in whole_groups(batches, "bucket"):
         suffixes = _in_corpus_order(suffixes)
         position, min_left, max_left = (suffixes[name].to_numpy() for name in ("position", "min_left", "max_left"))
+        end = position + length + suffixes["run"].to_numpy()
         leftward, rightward = _as_rows(suffixes["leftward"], reach + 1), _as_rows(suffixes["rightward"], length)
         windows = (lefts >= min_left[:, None]) & (lefts <= max_left[:, None])
         firsts = _first_occurrences(rightward, leftward, windows)
@@ -224,13 +237,13 @@ def _match(batches: Batches, minimisers: Minimisers) -> Batches:
         repeats = windows & ~firsts
         rows = np.flatnonzero(repeats.any(axis=1))
         start = position[rows] - (reach - repeats[rows, ::-1].argmax(axis=1))
-        stop = position[rows] - repeats[rows].argmax(axis=1) + length
+        stop = end[rows] - repeats[rows].argmax(axis=1)
         yield _matches(suffixes["key"].take(rows), start, stop, [None] * len(rows))
 
         rows, left = np.nonzero(firsts & suffixes["in_lane"].to_numpy(zero_copy_only=False)[:, None])
         words = np.hstack([leftward[:, :0:-1], rightward])
         finalists = [xxhash.xxh3_128_digest(words[row, at : at + length]) for row, at in zip(rows, reach - left)]
-        yield _matches(suffixes["key"].take(rows), position[rows] - left, position[rows] - left + length, finalists)
+        yield _matches(suffixes["key"].take(rows), position[rows] - left, end[rows] - left, finalists)
 
 
 def _in_corpus_order(suffixes: pa.RecordBatch) -> pa.RecordBatch:
