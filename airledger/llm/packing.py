@@ -26,7 +26,7 @@ from airledger.llm.tasks import Batches, slices
 from airledger.llm.tokens import ID_BYTES, Encode, Vocabulary, packed_ids
 
 # In bytes. The more text is tokenized together, the more of its words are repeats.
-_TOKENIZED_AT_ONCE = 6 << 20
+_TOKENIZED_AT_ONCE = 4 << 20
 
 _PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 _DEALT = pa.schema({"ticket": pa.int64(), **_PIECE})

@@ -47,7 +47,7 @@ class Vocabulary:
     path: str
     end_id: int
     wordwise: bool = False
-    remembered_words: int = 1_000_000
+    remembered_words: int = 600_000
 
     def encoder(self, spark: SparkSession) -> Encode:
         """A function for tasks, from UTF-8 texts to their ids. Only the end id is added, and nothing is cut off."""
