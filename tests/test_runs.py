@@ -113,6 +113,7 @@ def test_a_run_stopped_before_any_write_ends_like_an_uninterrupted_one(awkward_s
         with pytest.raises(RunInterrupted):
             hourly.run_hourly(interrupting, polls, RUN_AT, PERSISTENCE)
         stopped = content_of(awkward_store)
+        assert [kind for _, kind, *_ in stopped.pop(ALERT_LOG.name)] == ["started"]
         assert all(rows in (at_start.get(name), finished[name]) for name, rows in stopped.items())
         assert stopped[table.name] == at_start[table.name] and OUTBOX.name not in stopped
 
