@@ -71,9 +71,13 @@ def run_hourly(
             store.record_progress(f"hourly_run/{name}", run_number)
             return work()
 
+    notify.log_start(store, notify.single_run(store, run_at), [DayRange.of(run_at)])
+    is_restart = store.progress("hourly_run/ingest") == run_number
+    inserted_before = store.progress("hourly_run/inserted") if is_restart else 0
+
     def ingest() -> DataFrame:
         added = ingest_current_feed(store, responses, pollutants)
-        store.record_progress("hourly_run/inserted", added.count())
+        store.record_progress("hourly_run/inserted", inserted_before + added.count())
         return added
 
     def refresh() -> None:
@@ -83,7 +87,6 @@ def run_hourly(
         counts = store.progress("hourly_run/inserted"), store.progress("hourly_run/days_upserted")
         return notify.finish_run(store, run_at, model, threshold, *counts)
 
-    notify.log_start(store, notify.single_run(store, run_at), [DayRange.of(run_at)])
     added = stage("ingest", ingest)
     stage("refresh", refresh)
     transitions = stage("forecast", forecast)
