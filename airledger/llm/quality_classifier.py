@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit_network
 from airledger.llm.tables import quality_labels, text_bytes
-from airledger.llm.tasks import map_values
+from airledger.llm.tasks import map_values, smallest_hashes
 
 _SAVED = "name string, shape array<int>, weights array<float>"
 
@@ -41,7 +41,7 @@ class QualityClassifier:
         however often it repeats. With no example at all, every text scores 0.5.
         """
         present = quality_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
-        chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
+        chosen = smallest_hashes(present, F.xxhash64(F.lit(seed), "doc_id"), max_examples)
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         excerpt = map_values(text_bytes(), partial(_spread_chunks, most=chunks_per_example), "binary")
         excerpts = texts.withColumn("chunks", excerpt).groupBy("doc_id", "quality").agg(F.min("chunks").alias("chunks"))

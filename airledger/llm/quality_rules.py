@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.isolation_forest import IsolationForest
 from airledger.llm.tables import quality_labels, text_bytes
-from airledger.llm.tasks import as_matrix, map_values, stored
+from airledger.llm.tasks import as_matrix, map_values, smallest_hashes, stored
 
 # The bytes that each count is made of. Every UTF-8 code point has one byte outside 0x80 to 0xBF.
 _COUNTED_BYTES = {
@@ -143,8 +143,10 @@ def _ratios() -> Column:
 
 
 def _grow_forest(candidates: DataFrame, rules: QualityRules) -> IsolationForest:
-    order = [F.col("quality").isNull(), F.xxhash64(F.lit(rules.seed), "doc_id", *STATISTICS)]
-    sample = candidates.orderBy(*order).limit(rules.max_sample).select("quality", _ratios().alias("ratios")).collect()
+    mark, sample = F.xxhash64(F.lit(rules.seed), "doc_id", *STATISTICS), []
+    for pool in (candidates.where("quality IS NOT NULL"), candidates.where("quality IS NULL")):
+        if room := rules.max_sample - len(sample):
+            sample += smallest_hashes(pool, mark, room).select("quality", _ratios().alias("ratios")).collect()
     rows = np.array([row.ratios for row in sample], float).reshape(-1, len(_RATIOS))
     quality = np.array([row.quality for row in sample if row.quality is not None])
     labelled = rows[: len(quality)]

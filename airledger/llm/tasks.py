@@ -31,6 +31,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def smallest_hashes(rows: DataFrame, mark: Column, most: int) -> DataFrame:
+    """A sample of at most ``most`` rows: those with the smallest 64-bit hash ``mark``.
+
+    Rows without a chance are dropped first, or every partition would send in ``most`` of its own.
+    """
+    share = 2 * most / max(rows.count(), 1)
+    likely = rows if share >= 1 else rows.where(mark < int(share * 2**64) - 2**63)
+    return likely.orderBy(mark).limit(most)
+
+
 def map_values(values: Column, function: Callable[..., object], result_type: str) -> Column:
     """Apply ``function`` to each value of a string or binary column, in bounded memory."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))

@@ -1,4 +1,4 @@
-"""Connected components, in one task and across several."""
+"""Connected components, in one task and across several, and the helpers that tasks share."""
 
 import random
 
@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airledger.llm.components import LINKS, component_roots, unite
-from airledger.llm.tasks import slices, whole_groups
+from airledger.llm.tasks import slices, smallest_hashes, whole_groups
 from tests.llm.corpus import smallest_reachable
 
 
@@ -32,6 +33,12 @@ def test_no_links_give_no_rows(spark):
     assert component_roots(spark.createDataFrame([], LINKS)).count() == 0
 
 
+@pytest.mark.parametrize("most", [50, 5000])
+def test_a_sample_holds_the_smallest_hashes(spark, most):
+    rows = spark.range(1000).select(F.xxhash64("id").alias("mark"))
+    assert smallest_hashes(rows, F.col("mark"), most).collect() == sorted(rows.collect())[:most]
+
+
 def test_a_group_is_never_split_between_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1, 2], [], [2, 2], [2, 3])]
     assert [rows["key"].to_pylist() for rows in whole_groups(batches, "key")] == [[1, 1], [2, 2, 2, 2], [3]]
