@@ -9,6 +9,9 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, tee
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +24,7 @@ _END_OF_RECORD = "\r\n\r\n"
 _VERSION_PREFIX = "WARC/1."
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_LENGTH = re.compile(r"0*([0-9]{1,18})")
 
 
 class Message(NamedTuple):
@@ -62,14 +66,16 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_joined_bytes: int = 1 << 27) -> DataFrame:
     """Each ``record`` of plain or gzipped WARC files, with its ``file``. Files are streamed, not held whole.
 
-    Damaged records are returned as they are, for their reader to judge.
+    Damaged records are returned as they are, for their reader to judge, and a wrong length harms no
+    other record. A block that quotes a WARC record stays whole if it ends within ``max_joined_bytes``
+    of the quote and, in a plain file, within the same split; otherwise it comes back in parts.
     """
     lines = spark.read.text(path, lineSep=_END_OF_RECORD + _VERSION_PREFIX)
     fragments = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("data"))
-    return fragments.mapInArrow(_reassemble, "file string, record binary")
+    return fragments.mapInArrow(partial(_reassemble, max_joined_bytes=max_joined_bytes), "file string, record binary")
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -78,34 +84,40 @@ def write_records(records: DataFrame, path: str) -> None:
     raw.write.text(path, compression="gzip", lineSep=_END_OF_RECORD)
 
 
-def _reassemble(batches: Batches, batch_bytes: int = 8 << 20) -> Batches:
+def _reassemble(batches: Batches, max_joined_bytes: int, batch_bytes: int = 8 << 20) -> Batches:
+    prefix = _VERSION_PREFIX.encode()
+    lines = (line for batch in batches for part in slices(batch["data"]) for line in batch[part].to_pylist())
     rows, size = [], 0
-    for file, record in _records(batches):
-        rows.append({"file": file, "record": record})
-        if (size := size + len(record)) >= batch_bytes:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, size = [], 0
+    for file, in_file in groupby(lines, itemgetter("file")):
+        for record in _records((prefix + line["data"].removeprefix(prefix) for line in in_file), max_joined_bytes):
+            rows.append({"file": file, "record": record})
+            if (size := size + len(record)) >= batch_bytes:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _records(batches: Batches) -> Iterator[tuple[str, bytes]]:
-    """Undo the cuts that fell inside a block, where a page quotes a WARC record."""
-    end, prefix = _END_OF_RECORD.encode(), _VERSION_PREFIX.encode()
-    file, held = None, b""
-    for row in (row for batch in batches for part in slices(batch["data"]) for row in batch[part].to_pylist()):
-        if held and row["file"] != file:
-            yield file, held
-            held = b""
-        file, held = row["file"], (held and held + end) + prefix + row["data"].removeprefix(prefix)
-        if (excess := _excess_bytes(held)) >= 0:
-            yield file, held.removesuffix(end) if excess else held
-            held = b""
-    if held:
-        yield file, held
-
-
-def _excess_bytes(data: bytes) -> int:
+def _records(fragments: Iterator[bytes], max_joined_bytes: int) -> Iterator[bytes]:
+    """Undo the cuts that fell inside a block, where the fragments add up to exactly its declared length."""
+    end = _END_OF_RECORD.encode()
+    while first := next(fragments, None):
+        fragments, ahead = tee(fragments)
+        parts, missing = [first], _missing_bytes(first)
+        while 0 < missing <= max_joined_bytes and (following := next(ahead, None)):
+            parts.append(following)
+            missing -= len(end) + len(following)
+        # The last fragment of a file still has the blank lines after it.
+        if missing == -len(end) and parts[-1].endswith(end):
+            parts[-1], missing = parts[-1].removesuffix(end), 0
+        if missing:
+            yield first.removesuffix(end)
+        else:
+            fragments = ahead
+            yield end.join(parts)
+
+
+def _missing_bytes(data: bytes) -> int:
     record = Message.parse(data)
-    declared = record.get("Content-Length", "")
-    return len(record.body) - int(declared) if declared.isdecimal() else 0
+    declared = _LENGTH.fullmatch(record.get("Content-Length", ""))
+    return int(declared[1]) - len(record.body) if declared else 0

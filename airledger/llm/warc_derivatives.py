@@ -8,6 +8,7 @@ import uuid
 import zlib
 from typing import NamedTuple
 
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 # As in browsers, a page's own charset declaration counts only this near its start.
 _CHARSET_REACH = 1024
 
+# So few compressed bytes cannot inflate to more than some 32 MB before their size is checked.
+_INFLATED_AT_ONCE = 1024
+
 _DERIVED = """array<struct<
     warc_type: string, record_id: string, refers_to: string, target_uri: string, block_digest: string,
     source_digest: string, source_intact: boolean, problem: string, record: binary
@@ -46,16 +50,19 @@ def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int = 1
     Both refer to the response and keep its target, date and payload digest, and the conversion names
     the metadata record as concurrent. The metadata is JSON with all WARC and HTTP header fields, the
     title and the links. New ids are derived from the response, so reruns and repeated rows give the
-    same records. The columns ``carried`` are passed on, others are ignored, and nothing is shuffled.
+    same records. The columns ``carried`` are passed on, unless a result has their name. Others are
+    ignored, and nothing is shuffled.
 
     ``source_intact`` tells whether the response's declared digests hold, and is null if it has none.
-    An empty page gives an empty conversion. A payload that cannot be decoded, or would inflate beyond
-    ``max_page_bytes``, gets only its metadata, with a ``problem``. A null or damaged record gives one
-    row with nothing but its ``problem``. Records of other types give no row.
+    An empty page gives an empty conversion. Payloads may be compressed by gzip, deflate or Zstandard.
+    One that cannot be decoded in full, or would inflate beyond ``max_page_bytes``, gets only its
+    metadata, with a ``problem``. A null or damaged record gives one row with nothing but its
+    ``problem``. Records of other types give no row.
     """
     derived = map_values(F.col("record").cast("binary"), lambda data: _derive(data, max_page_bytes), _DERIVED)
+    passed = [f"`{name.replace('`', '``')}`" for name in carried if name.lower() not in _Derived._fields]
     # Spark would guard a plain inline with a filter, and so derive everything twice.
-    unfolded = records.select(*carried, derived.alias("_derived")).select(*carried, F.inline_outer("_derived"))
+    unfolded = records.select(*passed, derived.alias("_derived")).select(*passed, F.inline_outer("_derived"))
     return unfolded.where("warc_type IS NOT NULL OR problem IS NOT NULL")
 
 
@@ -80,7 +87,7 @@ def _derive(data: bytes | None, max_page_bytes: int) -> list[_Derived]:
     )
     try:
         page = _page(response, (response if is_http else source).get("Content-Type", ""), max_page_bytes)
-    except (ValueError, zlib.error) as error:
+    except (ValueError, zlib.error, zstandard.ZstdError) as error:
         page, about = None, about._replace(problem=f"unreadable payload: {error}")
 
     summary = {
@@ -143,15 +150,36 @@ def _payload(response: Message, max_bytes: int) -> bytes:
             chunks.append(body[size.end() : at])
         body = b"".join(chunks)
 
-    encoding = response.get("Content-Encoding", "").lower()
-    if encoding in ("", "identity"):
-        return body
+    for encoding in reversed(response.get("Content-Encoding", "").lower().replace(",", " ").split()):
+        if body and encoding != "identity":
+            body = _inflated(body, encoding, max_bytes)
+    return body
+
+
+def _inflated(body: bytes, encoding: str, max_bytes: int) -> bytes:
+    """All members of a compressed body, one after another. Other bytes after the last are ignored."""
+    inflated, magic, at = bytearray(), body[:2], 0
+    while body.startswith(magic, at):
+        member = _decompressor(encoding, magic)
+        while not member.eof:
+            if not (piece := body[at : at + _INFLATED_AT_ONCE]):
+                raise ValueError("the compressed data is cut off")
+            inflated += member.decompress(piece)
+            at += len(piece)
+            if len(inflated) > max_bytes:
+                raise ValueError(f"over {max_bytes} bytes")
+        at -= len(member.unused_data)
+    return bytes(inflated)
+
+
+def _decompressor(encoding: str, magic: bytes):
+    """Servers confuse gzip, zlib and bare deflate streams, so among those the first bytes decide."""
+    if encoding == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj()
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown encoding {encoding}")
-    inflated = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, max_bytes + 1)
-    if len(inflated) > max_bytes:
-        raise ValueError(f"over {max_bytes} bytes")
-    return inflated
+    has_header = magic == b"\x1f\x8b" or (magic[0] & 0x0F == zlib.DEFLATED and int.from_bytes(magic) % 31 == 0)
+    return zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header or encoding != "deflate" else -zlib.MAX_WBITS)
 
 
 def _decoded(payload: bytes, declarations: str) -> str:

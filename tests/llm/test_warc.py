@@ -4,8 +4,10 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
+import zstandard
 
 from airledger.llm.warc import Message, read_records, write_records
 from airledger.llm.warc_derivatives import build_derivatives
@@ -115,3 +117,45 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path):
     (tmp_path / "out" / "members.warc.gz").write_bytes(b"".join(gzip.compress(v + b"\r\n\r\n") for v in values))
     (tmp_path / "out" / "plain.warc").write_bytes(b"".join(v + b"\r\n\r\n" for v in values))
     assert sorted(row.record for row in read_records(spark, str(tmp_path / "out")).collect()) == sorted(values * 3)
+
+
+def test_a_wrong_length_costs_no_other_record(spark, tmp_path):
+    def declaring(length):
+        return b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: " + length + b"\r\n\r\nshort"
+
+    quoting = response(b"a page that quotes\r\n\r\n" + response(b"a record"))
+    values = [response(bytes(400))[:-300], response(b"one"), quoting, declaring(b"9" * 5000), response(b"two")]
+    values += [declaring(b"2"), declaring(b"100000"), quoting, response(b"last")]
+    for name in ("first.warc", "second.warc"):
+        (tmp_path / name).write_bytes(b"".join(value + b"\r\n\r\n" for value in values))
+    assert sorted(row.record for row in read_records(spark, str(tmp_path)).collect()) == sorted(values * 2)
+
+
+def test_compressed_payloads_are_read_whole_or_reported(spark):
+    one, two, bomb = b"<p>one", b"<p>two", bytes(1001)
+    cases = [
+        ("gzip", gzip.compress(one) + gzip.compress(two), "one\ntwo"),
+        ("gzip", gzip.compress(one) + b"\r\n", "one"),
+        ("deflate", zlib.compress(one), "one"),
+        ("deflate", zlib.compress(one, wbits=-15), "one"),
+        ("zstd", zstandard.compress(one) + zstandard.compress(two), "one\ntwo"),
+        ("deflate, gzip", gzip.compress(zlib.compress(one)), "one"),
+        ("gzip", b"", ""),
+        ("gzip", gzip.compress(prose(1, 90).encode())[:-30], None),
+        ("zstd", zstandard.compress(prose(1, 90).encode())[:-30], None),
+        ("zstd", zstandard.compress(bomb), None),
+        ("zstd", b"not compressed", None),
+    ]
+    headers = "Content-Type: text/html\r\nContent-Encoding: "
+    source = records(spark, [response(body, headers + encoding) for encoding, body, _ in cases])
+    rows = build_derivatives(source, "number", max_page_bytes=1000).collect()
+    texts = {row.number: Message.parse(row.record).body.decode() for row in rows if row.warc_type == "conversion"}
+    assert [texts.get(number) for number in range(len(cases))] == [text for *_, text in cases]
+    assert {row.number for row in rows if row.problem} == set(range(len(cases))) - set(texts)
+
+
+def test_carried_columns_give_way_to_results_of_their_name(spark):
+    source = with_clashing_columns(records(spark, [response(b"one")])).withColumnRenamed("key", "Problem")
+    derived = build_derivatives(source, "a.b", "Problem", "record")
+    assert derived.columns == ["a.b", *build_derivatives(source).columns]
+    assert [(row["a.b"], row.problem) for row in derived.collect()] == [("extra", None)] * 2
