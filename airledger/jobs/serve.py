@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from airledger.jobs.train import load_active_model
 from airledger.operators.accuracy import mean_absolute_error
+from airledger.operators.calendar import DayRange
 from airledger.operators.dashboard import DAYS_BACK, Dashboard, cards
 from airledger.operators.forecasts import latest_forecasts
+from airledger.operators.locations import at_known_locations
 from airledger.session import checkpointed
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS
@@ -35,14 +39,28 @@ def refresh_dashboard(store: Store, days_back: int = DAYS_BACK, location_name: s
     The outputs are ``dashboard_cards``, ``dashboard_trend``, ``dashboard_accuracy`` and ``dashboard_mae``.
     """
     with store.transaction():
-        board = Dashboard(store.read(LOCATIONS), store.read(DAILY), days_back, location_name)
-        forecasts = store.read(FORECASTS)
+        shown = _days_shown(store, days_back)
+        board = Dashboard(store.read(LOCATIONS), store.read(DAILY, shown), days_back, location_name)
         newest, trend, pairs = store.publish_all(
             {
-                "dashboard_cards": cards(forecasts, board.selected),
+                "dashboard_cards": cards(store.read(FORECASTS), board.selected),
                 "dashboard_trend": board.trend(),
-                "dashboard_accuracy": board.against_actuals(forecasts),
+                "dashboard_accuracy": board.against_actuals(store.read(FORECASTS, shown)),
             }
         )
         store.publish("dashboard_mae", mean_absolute_error(pairs))
     return board.summary(newest, trend, pairs)
+
+
+def _days_shown(store: Store, days_back: int) -> list[DayRange] | None:
+    """Days that cover the dashboard's period, or ``None`` for all, found without opening older day folders.
+
+    It searches twice as many of the newest days each time, until a known location has a row on one.
+    """
+    days, searched = store.days(DAILY), 1
+    while searched <= len(days):
+        oldest = days[searched - 1]
+        if not at_known_locations(store.read(DAILY, [DayRange(oldest)]), store.read(LOCATIONS)).isEmpty():
+            return [DayRange(date.fromordinal(max(oldest.toordinal() - days_back, 1)))]
+        searched *= 2
+    return None

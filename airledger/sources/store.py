@@ -140,6 +140,10 @@ class Store:
         """How many writes the store has seen."""
         return self._manifest["writes"]
 
+    def days(self, table: Table) -> list[date]:
+        """The days that have folders, newest first. Data that is read in place has none."""
+        return sorted(set(map(_folder_day, self._layout(table)[1])), reverse=True)
+
     def days_written_after(self, table: Table, writes: int) -> list[DayRange]:
         """Ranges that cover the days changed since the store had seen so many :attr:`writes`."""
         return cover(_folder_day(folder) for folder in self._layout(table)[1] if int(folder.split("-")[0]) > writes)

@@ -20,7 +20,7 @@ from airledger.sources import feeds, tables
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
 from tests.compare import assert_matches_sql, assert_same_rows, content_of
-from tests.rows import at, daily_row, day, feed_record, place, reading, response, scored, values
+from tests.rows import at, daily_row, day, feed_record, place, reading, response, scored, series, values
 
 JOBS = {
     "seed": lambda store, read: setup.seed_locations(store, read(tables.NEW_LOCATIONS)),
@@ -218,3 +218,12 @@ def test_a_dashboard_for_one_name_is_a_slice_of_the_one_for_all(awkward_store):
     assert output(awkward_store, "dashboard_trend").count() == line.real_days + line.estimated_days
     assert output(awkward_store, "dashboard_accuracy").dropna(subset=["abs_error"]).count() == line.compared
     assert values(output(awkward_store, "dashboard_mae")) == [(line.compared, line.mae)]
+
+
+def test_the_dashboard_opens_no_old_day_folder(store, frame):
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+    store.write(DAILY, frame(DAILY, series(1, range(1, 21)) + series(99, [500, 500], first_day=21)))
+    for path in store.read(DAILY, [DayRange(day(1), day(10))]).inputFiles():
+        # Made up for the test: reading this would fail.
+        Path(path.removeprefix("file://")).write_bytes(b"not Parquet")
+    assert values(serve.refresh_dashboard(store, days_back=7), "real_days", "peak_aqi") == [(8, 20)]
