@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks. In each, learned filters slide over the embedded bytes and
 keep their strongest response; a hidden layer turns those into the chunk's evidence. The mean
 evidence of all chunks gives the text's probability.
+
+A strongest response is the same however often it occurs, so bytes that only repeat those just
+before them share a symbol of their own, to which filters can learn to respond.
 """
 
 from __future__ import annotations
@@ -19,11 +22,14 @@ _CHUNK_STRIDE = 128
 # Chunks overlap by just enough for the filters to see every run of bytes.
 CHUNK_BYTES = _CHUNK_STRIDE + _FILTER_WIDTH - 1
 
-_PADDING = 256
+_PADDING, _REPEAT = 256, 257
 _EMBEDDING_SIZE = 4
 _FILTERS = 32
 _HIDDEN_UNITS = 16
 
+# A byte is a repeat if it ends a run of four that also ended at most this many bytes before.
+_REPEAT_REACH = 24
+
 # So many chunks are scored at once, which keeps their activations within the processor's cache.
 _CHUNKS_AT_ONCE = 32
 
@@ -36,6 +42,19 @@ def chunks_of(text: bytes) -> np.ndarray:
     return sliding_window_view(symbols, CHUNK_BYTES)[[*range(0, last, _CHUNK_STRIDE), last]]
 
 
+def mark_repeats(chunks: np.ndarray) -> np.ndarray:
+    """Chunks of UTF-8 with their repeats replaced by one symbol. Each is judged alone, and padding stays."""
+    runs = sliding_window_view(chunks.astype(np.uint8), 4, axis=1).view(np.uint32)[:, :, 0].T
+    # Laid out by position, all chunks are compared at once for each distance. No UTF-8 equals the filling.
+    filled = np.concatenate([np.full(_REPEAT_REACH * len(chunks), 0xFFFF_FFFF, np.uint32), runs.ravel()])
+    shifted = sliding_window_view(filled, runs.size)[:: len(chunks)]
+    repeats = (shifted[:-1] == shifted[-1]).any(axis=0).reshape(runs.shape).T
+    marked = chunks.copy()
+    run_ends = marked[:, -len(runs) :]
+    run_ends[repeats & (run_ends != _PADDING)] = _REPEAT
+    return marked
+
+
 class ByteNetwork(NamedTuple):
     """The network's weights, or anything else of their shapes."""
 
@@ -51,7 +70,7 @@ class ByteNetwork(NamedTuple):
         """Random weights that give every text the probability 0.5."""
         inputs = _FILTER_WIDTH * _EMBEDDING_SIZE
         weights = (
-            random.normal(0, 0.3, (_PADDING + 1, _EMBEDDING_SIZE)),
+            random.normal(0, 0.3, (_REPEAT + 1, _EMBEDDING_SIZE)),
             random.normal(0, inputs**-0.5, (inputs, _FILTERS)),
             random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN_UNITS)),
             np.zeros(_HIDDEN_UNITS),
@@ -65,13 +84,13 @@ class ByteNetwork(NamedTuple):
         chunks = chunks_of(text)
         evidence = 0.0
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            pooled = self._responses(chunks[start : start + _CHUNKS_AT_ONCE]).max(axis=0)
+            pooled = self._responses(mark_repeats(chunks[start : start + _CHUNKS_AT_ONCE])).max(axis=0)
             evidence += float(self._head(pooled)[1].sum())
         return float(_sigmoid(evidence / len(chunks)))
 
     def gradient(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> ByteNetwork:
         """The gradient of the mean cross-entropy over texts, each given as its chunks."""
-        chunks = np.concatenate(texts)
+        chunks = mark_repeats(np.concatenate(texts))
         sizes = np.array([len(text) for text in texts])
         owner = np.repeat(np.arange(len(texts)), sizes)
         responses = self._responses(chunks)
@@ -116,10 +135,13 @@ def fit_network(
     batch_size: int = 48,
     chunks_per_step: int = 2,
     learning_rate: float = 0.02,
+    embedding_noise: float = 0.8,
 ) -> ByteNetwork:
     """Train by Adam, at a rate that falls to zero. Each step sees a few random chunks of a few random texts.
 
-    Both labels are drawn equally often, so that the rarer one is learned as well.
+    Both labels are drawn equally often, so that the rarer one is learned as well. Each step also blurs
+    the embedding by ``embedding_noise`` times its spread, which keeps the filters from learning the
+    very words of a few examples.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
@@ -130,7 +152,9 @@ def fit_network(
         batch = random.choice(len(texts), batch_size, p=odds / odds.sum())
         excerpts = [texts[index][random.permutation(len(texts[index]))[:chunks_per_step]] for index in batch]
         rate = learning_rate * (1 - (step - 1) / steps)
-        for weights, gradient, mean, square in zip(network, network.gradient(excerpts, labels[batch]), means, squares):
+        noise = random.standard_normal(network.embedding.shape, np.float32)
+        blurred = network._replace(embedding=network.embedding + embedding_noise * network.embedding.std() * noise)
+        for weights, gradient, mean, square in zip(network, blurred.gradient(excerpts, labels[batch]), means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
