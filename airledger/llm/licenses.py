@@ -42,9 +42,6 @@ _REACH = 240
 # How many words before a notice are searched for a negation.
 _LOOK_BEHIND = 3
 
-# Any dictionary saves a few bytes by chance.
-_MIN_SAVING = 3
-
 _NOTICES = """array<struct<
     license_id: string, family: string, confirmed: boolean, start: bigint, stop: bigint,
     rank: int, saved_bytes: int, missing_words: array<string>, added_words: array<string>
@@ -108,10 +105,13 @@ class LicenseScanner:
         return sorted(notices, key=lambda notice: notice[3])
 
     def rank(self, block: Sequence[str]) -> list[tuple[int, int]]:
-        """Each template's index and the bytes that it saves on ``block``, the best first."""
+        """Each template's index and the bytes that it saves on ``block``, the best first.
+
+        Savings rule no template out: on a short block, even one that is quoted in full can cost bytes.
+        """
         data = " ".join(block).encode()
         plain, *sizes = (len(compressor.compress(data)) for compressor in self._compressors)
-        savings = ((index, plain - size) for index, size in enumerate(sizes) if plain - size >= _MIN_SAVING)
+        savings = ((index, plain - size) for index, size in enumerate(sizes))
         return sorted(savings, key=lambda saving: -saving[1])
 
     @cached_property

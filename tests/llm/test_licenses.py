@@ -46,6 +46,22 @@ def test_wording_decides(confirmed, text, licenses):
     assert confirmed(text) == licenses
 
 
+@pytest.mark.parametrize(
+    ("line", "license_id"),
+    [
+        ("All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Released under the MIT License.", "MIT"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ],
+)
+def test_a_line_in_a_short_text_is_found_whatever_it_saves(confirmed, line, license_id):
+    for words in range(31):
+        for seed in range(8):
+            assert confirmed(f"{prose(seed, words)}\n{line}") == [license_id]
+
+
 def test_a_word_added_to_the_name_makes_it_another_license(confirmed):
     notice = next(template.text for template in TEMPLATES if template.license_id == "GPL-2.0")
     assert confirmed(notice.replace("program", "library")) == ["GPL-2.0"]
