@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from airledger.llm.license_templates import TEMPLATES, Template
 from airledger.llm.tasks import map_values
 
-# Every notice has one of these words at least every few lines.
-CUES = r"licen[cs]|copyright|rights reserved|public domain|creative commons|permission|redistribut|gpl|\bcc[ -]?(by|0)"
+# Every long notice has one of these words at least every few lines.
+_COMMON_CUES = (
+    r"licen[cs]|copyright|rights reserved|public domain|creative commons|permission|redistribut|gpl|\bcc[ -]?(by|0)"
+)
 
 # Words that may come or go without changing a statement.
 _FILLER = frozenset(
@@ -36,8 +38,9 @@ _DECISIVE = _NEGATIONS | set("affero commercial except lesser nc nd noncommercia
 # Letters or a version number. "GPLv3" is three words.
 _WORD = re.compile(r"[^\W\d_]+(?=[vV]\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 
-# A block takes in this many characters around its cues.
+# A block takes in this many characters around its cues. A long run of padding or punctuation counts as one.
 _REACH = 240
+_WITHIN_REACH = re.compile(rf"(?:[\W_]{{4,}}|.){{0,{_REACH}}}", re.DOTALL)
 
 # How many words before a notice are searched for a negation.
 _LOOK_BEHIND = 3
@@ -58,7 +61,7 @@ class Alignment(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, tolerance: float = 0.15
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str | None = None, tolerance: float = 0.15
 ) -> DataFrame:
     """For each row: ``doc_id``, the sorted ids of its confirmed ``licenses``, and all its ``notices``.
 
@@ -68,10 +71,11 @@ def scan_licenses(
     with an added ban, is listed unconfirmed. Case, punctuation and line breaks never matter, and a
     license's full name and version count as a statement.
 
-    Only texts that match the pattern ``cues`` leave the JVM, and nothing is shuffled. Null and empty
-    texts have empty lists. Each row is scanned on its own, whatever its id, and templates that save
-    equally rank in their given order. Extra columns are ignored.
+    Only texts that match the pattern ``cues``, by default ``cues_for(templates)``, leave the JVM, and
+    nothing is shuffled. Null and empty texts have empty lists. Each row is scanned on its own, whatever
+    its id, and templates that save equally rank in their given order. Extra columns are ignored.
     """
+    cues = cues_for(templates) if cues is None else cues
     scanner = LicenseScanner(templates, cues, tolerance)
     candidate = F.when(F.col("text").rlike(f"(?i){cues}"), F.col("text").cast("binary")).otherwise(F.lit(b""))
     scanned = docs.select("doc_id", map_values(candidate, scanner.scan, _NOTICES).alias("notices"))
@@ -79,6 +83,23 @@ def scan_licenses(
     return scanned.select("doc_id", F.sort_array(F.array_distinct(confirmed)).alias("licenses"), "notices")
 
 
+def cues_for(templates: Sequence[Template]) -> str:
+    """A pattern that matches every text in which one of ``templates`` can be confirmed.
+
+    Where no common cue covers an essential word of a template, the longest one is added. A template
+    that has none, numbers apart, adds all its words.
+    """
+    words = set()
+    for template in templates:
+        essential = sorted(filter(str.isalpha, _essential_words(template)))
+        if not essential:
+            words.update(_normalized(_WORD.findall(template.text)))
+        elif not any(word in words or re.search(_COMMON_CUES, word) for word in essential):
+            words.add(max(essential, key=len))
+    # A version may follow at once, as in "MPLv2". Java needs the flag u to ignore case beyond ASCII.
+    return f"{_COMMON_CUES}|(?<![a-z])(?u:{'|'.join(sorted(words))})v?(?![a-z])" if words else _COMMON_CUES
+
+
 class LicenseScanner:
     """Finds the notices in one text."""
 
@@ -86,7 +107,7 @@ class LicenseScanner:
         self._templates, self._tolerance = templates, tolerance
         self._cues = re.compile(cues, re.IGNORECASE)
         self._wordings = [_normalized(_WORD.findall(template.text)) for template in templates]
-        self._essentials = [set(_normalized(_WORD.findall(template.essential))) - _FILLER for template in templates]
+        self._essentials = [_essential_words(template) for template in templates]
         self._longest_notice = 2 * max(map(len, self._wordings))
 
     def scan(self, encoded: bytes) -> list[tuple]:
@@ -125,12 +146,14 @@ class LicenseScanner:
         return [zstandard.ZstdCompressor(dict_data=known, compression_params=settings) for known in dictionaries]
 
     def _candidates(self, text: str) -> list[list[int]]:
-        spans = []
+        spans, backwards = [], text[::-1]
         for cue in self._cues.finditer(text):
-            if spans and cue.start() - _REACH <= spans[-1][1]:
-                spans[-1][1] = cue.end() + _REACH
+            start = len(text) - _WITHIN_REACH.match(backwards, len(text) - cue.start()).end()
+            stop = _WITHIN_REACH.match(text, cue.end()).end()
+            if spans and start <= spans[-1][1]:
+                spans[-1][1] = stop
             else:
-                spans.append([cue.start() - _REACH, cue.end() + _REACH])
+                spans.append([start, stop])
         return spans
 
     def _notices(self, block: list[str]) -> Iterator[tuple[Template, bool, int, int, Alignment]]:
@@ -162,6 +185,10 @@ def _normalized(words: Iterable[str]) -> list[str]:
     return [word.lower().replace("licenc", "licens").removesuffix(".0") for word in words]
 
 
+def _essential_words(template: Template) -> set[str]:
+    return set(_normalized(_WORD.findall(template.essential))) - _FILLER
+
+
 def _alignments(wording: Sequence[str], block: Sequence[str]) -> Iterator[Alignment]:
     """The stretches of a block that hold most of a wording. None reaches across blanked words."""
     blanks = [-1, *(at for at, word in enumerate(block) if not word), len(block)]
@@ -186,3 +213,7 @@ def _align(wording: Sequence[str], block: Sequence[str], low: int, high: int) ->
     start, stop = min(in_block), max(in_block) + 1
     missing = [word for at, word in enumerate(wording) if at not in in_wording]
     return Alignment(start, stop, missing, [block[at] for at in range(start, stop) if at not in in_block])
+
+
+# The cues of the standard templates.
+CUES = cues_for(TEMPLATES)

@@ -62,6 +62,37 @@ def test_a_line_in_a_short_text_is_found_whatever_it_saves(confirmed, line, lice
             assert confirmed(f"{prose(seed, words)}\n{line}") == [license_id]
 
 
+def test_statements_need_no_other_cue_than_the_name_of_their_license(spark):
+    statements = {
+        "Released under Apache-2.0": ["Apache-2.0"],
+        "Distributed under MPL 2.0": ["MPL-2.0"],
+        "Available under MPLv2": ["MPL-2.0"],
+        "Released under _Apache2.0_": ["Apache-2.0"],
+        "Released under CC\nBY 4.0": ["CC-BY-4.0"],
+        "Available under a Creative\nCommons Attribution 4.0": ["CC-BY-4.0"],
+        "# All rights\n# reserved": ["LicenseRef-All-Rights-Reserved"],
+        "Not released under Apache-2.0": [],
+        "Released under example 2.0": [],
+    }
+    rows = sorted(scan_licenses(documents(spark, enumerate(statements))).collect())
+    assert [row.licenses for row in rows] == list(statements.values())
+
+
+def test_templates_of_ones_own_bring_their_cues(spark):
+    templates = [
+        Template("School", "proprietary", "Shared within the école", "école"),
+        Template("Club", "proprietary", "Kept for club members", ""),
+    ]
+    docs = documents(spark, enumerate(template.text.upper() for template in templates))
+    assert [row.licenses for row in sorted(scan_licenses(docs, templates).collect())] == [["School"], ["Club"]]
+
+
+def test_a_wide_frame_does_not_part_a_notice_from_its_cues(confirmed):
+    for template in TEMPLATES:
+        framed = "\n".join(f"/* {line:120} */" for line in textwrap.wrap(template.text, 40, break_long_words=False))
+        assert confirmed(framed) == [template.license_id]
+
+
 def test_a_word_added_to_the_name_makes_it_another_license(confirmed):
     notice = next(template.text for template in TEMPLATES if template.license_id == "GPL-2.0")
     assert confirmed(notice.replace("program", "library")) == ["GPL-2.0"]
