@@ -3,7 +3,8 @@
 Cue words mark the blocks of a text that may hold a notice. A block is compressed once with each
 template as the raw Zstandard dictionary: the more of a template it contains, the more bytes that
 saves. In order of their savings, templates are then aligned with the block word by word, and
-confirmed only if no difference could change the terms.
+confirmed only if no difference could change the terms. What is left of the block is ranked again and
+searched for altered notices.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import zstandard
@@ -60,6 +62,10 @@ class Alignment(NamedTuple):
     added: list[str]
 
 
+# A template, whether it is confirmed, its rank, the bytes that it saves, and its place.
+_Notice = tuple[Template, bool, int, int, Alignment]
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str | None = None, tolerance: float = 0.15
 ) -> DataFrame:
@@ -67,7 +73,7 @@ def scan_licenses(
 
     A notice has its place in code points, its template's ``rank`` and ``saved_bytes``, and the words
     that differ. It is ``confirmed`` if at most the share ``tolerance`` of them do, and none is
-    essential, a negation or a restriction. A best match that falls short of that, such as a license
+    essential, a negation or a restriction. Any notice that falls short of that, such as a license
     with an added ban, is listed unconfirmed. Case, punctuation and line breaks never matter, and a
     license's full name and version count as a statement.
 
@@ -156,17 +162,62 @@ class LicenseScanner:
                 spans.append([start, stop])
         return spans
 
-    def _notices(self, block: list[str]) -> Iterator[tuple[Template, bool, int, int, Alignment]]:
+    def _notices(self, block: list[str]) -> Iterator[_Notice]:
         """Find the notices that start in the first half of ``block``, and blank them out there."""
-        ranking = list(enumerate(self.rank(block), 1))
-        for confirming, candidates in ((True, ranking), (False, ranking[:1])):
-            for rank, (index, saved) in candidates:
-                if confirming and not self._essentials[index].issubset(block):
-                    continue
-                for found in _alignments(self._wordings[index], block):
-                    if found.start < self._longest_notice and self._confirms(index, block, found) == confirming:
-                        block[found.start : found.stop] = [""] * (found.stop - found.start)
-                        yield self._templates[index], confirming, rank, saved, found
+        # Later notices are blanked out of a copy only: they belong to the next block.
+        rest = list(block)
+        for *verdict, found in chain(self._intact_notices(rest), self._remaining_notices(rest)):
+            if found.start < self._longest_notice:
+                _blank(block, found)
+                yield *verdict, found
+
+    def _intact_notices(self, block: list[str]) -> Iterator[_Notice]:
+        """Find and blank out the notices that are confirmed, in order of their templates' savings.
+
+        A part of a word-for-word notice is passed over, or its rest would look like an altered one.
+        """
+        intact = (found for index in range(len(self._templates)) for found in self._confirmations(index, block))
+        verbatim = [set(range(found.start, found.stop)) for found in intact if not found.missing + found.added]
+        for rank, (index, saved) in enumerate(self.rank(block), 1):
+            for found in self._confirmations(index, block):
+                if not any(set(range(found.start, found.stop)) < places for places in verbatim):
+                    _blank(block, found)
+                    yield self._templates[index], True, rank, saved, found
+
+    def _remaining_notices(self, block: list[str]) -> Iterator[_Notice]:
+        """Rank what is left of ``block`` anew and blank out its notices, until no template aligns.
+
+        Where alignments overlap, the closest wording wins, and the others are tried again without its words.
+        """
+        while any(aligned := [self._resemblances(index, block) for index in range(len(self._templates))]):
+            ranking = enumerate(self.rank([word for word in block if word]), 1)
+            matches = [(index, found, rank, saved) for rank, (index, saved) in ranking for found in aligned[index]]
+            claimed = set()
+            for index, found, rank, saved in sorted(matches, key=lambda match: -self._closeness(*match[:2])):
+                if claimed.isdisjoint(places := range(found.start, found.stop)):
+                    confirmed = self._essentials[index].issubset(block) and self._confirms(index, block, found)
+                    _blank(block, found)
+                    yield self._templates[index], confirmed, rank, saved, found
+                claimed.update(places)
+
+    def _confirmations(self, index: int, block: Sequence[str]) -> Iterator[Alignment]:
+        if self._essentials[index].issubset(block):
+            for found in _alignments(self._wordings[index], block):
+                if self._confirms(index, block, found):
+                    yield found
+
+    def _resemblances(self, index: int, block: Sequence[str]) -> list[Alignment]:
+        """A template's alignments that hold an essential word or a cue. A mere "under the" is no notice."""
+        return [
+            found
+            for found in _alignments(self._wordings[index], block)
+            if self._essentials[index].intersection(words := block[found.start : found.stop])
+            or self._cues.search(" ".join(words))
+        ]
+
+    def _closeness(self, index: int, found: Alignment) -> int:
+        """The words that agree with a template, less those that differ."""
+        return len(self._wordings[index]) - 2 * len(found.missing) - len(found.added)
 
     def _confirms(self, index: int, block: Sequence[str], found: Alignment) -> bool:
         changed = [word for word in found.missing + found.added if word not in _FILLER]
@@ -189,8 +240,15 @@ def _essential_words(template: Template) -> set[str]:
     return set(_normalized(_WORD.findall(template.essential))) - _FILLER
 
 
+def _blank(block: list[str], found: Alignment) -> None:
+    block[found.start : found.stop] = [""] * (found.stop - found.start)
+
+
 def _alignments(wording: Sequence[str], block: Sequence[str]) -> Iterator[Alignment]:
     """The stretches of a block that hold most of a wording. None reaches across blanked words."""
+    present = set(block)
+    if 2 * sum(word in present for word in wording) < len(wording):
+        return
     blanks = [-1, *(at for at, word in enumerate(block) if not word), len(block)]
     pending = [(before + 1, after) for before, after in zip(blanks, blanks[1:])]
     matcher = SequenceMatcher(None, wording, block, autojunk=False)

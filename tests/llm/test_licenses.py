@@ -13,6 +13,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashin
 
 MIT_GRANT = TEMPLATES[0].text
 
+# These bans are made up for the tests.
+BANNED_MIT = MIT_GRANT.replace("without restriction", "except for military use")
+BANNED_ISC = TEMPLATES[1].text.replace("any purpose", "any purpose except for military use")
+
 
 @pytest.fixture(scope="module")
 def confirmed():
@@ -20,6 +24,12 @@ def confirmed():
     return lambda text: [license_id for license_id, _, is_confirmed, *_ in scanner.scan(text.encode()) if is_confirmed]
 
 
+@pytest.fixture(scope="module")
+def listed():
+    scanner = LicenseScanner(TEMPLATES, CUES, tolerance=0.15)
+    return lambda text: [(name, verdict, added) for name, _, verdict, *_, added in scanner.scan(text.encode())]
+
+
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license_id)
 def test_each_template_is_found_as_itself_in_a_comment(confirmed, template):
     comment = textwrap.indent(textwrap.fill(template.text.upper(), 50), "# ")
@@ -118,6 +128,31 @@ def test_a_changed_license_is_reported_with_its_differences(spark):
     assert f"é🙂 {renamed}"[notice.start : notice.stop] == renamed.strip("\n.") and notice.saved_bytes > 200
 
 
+def test_altered_notices_are_listed_beside_others(listed):
+    ban = ["except", "for", "military", "use"]
+    assert listed(BANNED_ISC) == [("ISC", False, ban)]
+    assert listed(MIT_GRANT + BANNED_ISC) == [("MIT", True, []), ("ISC", False, ban)]
+    assert listed((BANNED_MIT + BANNED_ISC) * 10) == [("MIT", False, ban), ("ISC", False, ban)] * 10
+
+
+def test_similar_statements_are_each_listed_as_their_own_license(listed):
+    denials = "Not licensed under the MIT License. Not licensed under the ISC License."
+    for words in range(31):
+        assert listed(f"{prose(1, words)} {denials}") == [("MIT", False, []), ("ISC", False, [])]
+    assert listed("Licensed under CC0. Released under the MIT License.") == [("CC0-1.0", True, []), ("MIT", True, [])]
+
+
+def test_everyday_words_of_a_template_are_no_altered_notice(listed):
+    assert listed("Released under the MIT License. The cat sleeps under the table.") == [("MIT", True, [])]
+
+
+def test_a_tag_is_taken_whole_even_if_a_part_of_it_saves_more(listed):
+    for words in range(31):
+        for seed in range(4):
+            text = f"{prose(seed, words)}\nSPDX-License-Identifier: CC-BY-NC-SA-4.0"
+            assert listed(text) == [("CC-BY-NC-SA-4.0", True, [])]
+
+
 def test_the_sample_corpus_matches_a_search_for_its_license_lines(spark, sample_dir):
     lines = {
         "Apache-2.0": "Apache License, Version 2.0",
