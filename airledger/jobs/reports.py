@@ -60,6 +60,7 @@ REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "baseline_backtest": lambda s: evaluation.backtest_baselines(s.daily),
     "alert_backtest": lambda s: evaluation.backtest_alerts(s.daily),
     "walk_forward": lambda s: evaluation.walk_forward(training_examples(s.daily)),
+    "learning_curve": lambda s: evaluation.learning_curve(training_examples(s.daily)),
     "autoregressive_outlook": lambda s: autoregressive.forecast_ahead(autoregressive.fit_per_location(s.daily), 3),
 }
 

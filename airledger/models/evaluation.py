@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,8 @@ from airledger.functions.aqi import ALERT_THRESHOLD, is_breach
 from airledger.functions.numbers import mae, rmse
 from airledger.functions.times import month_start
 from airledger.models.baseline import MEAN, PERSISTENCE
-from airledger.models.regression import FeatureModel, ForestSettings, fit_forest
+from airledger.models.pipelines import FeatureModel
+from airledger.models.regression import ForestSettings, fit_forest
 from airledger.models.splits import Split
 from airledger.operators.daily import real_rows
 from airledger.session import checkpointed, concurrently
@@ -58,6 +60,37 @@ def walk_forward(examples: DataFrame, settings: ForestSettings = ForestSettings(
     return reduce(DataFrame.unionByName, scores)
 
 
+def learning_curve(
+    examples: DataFrame, train_days: Sequence[int] = (1, 7, 28), settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """For each number in ``train_days``: a forest fitted to the examples of that many first dates, and its errors.
+
+    On those examples it is compared with their mean target, and on all later ones with ``lag1``. A
+    number that leaves no later example has no row.
+    """
+    examples, day = checkpointed(examples), F.unix_date("date")
+    per_date = sorted(examples.groupBy(day).agg(F.count("*"), F.sum("target")).collect())
+
+    def score(days: int) -> DataFrame:
+        dates, counts, sums = zip(*per_date[:days]) if days < len(per_date) else ([None], [1], [0])
+        trains = day <= F.lit(dates[-1])
+        scored = fit_forest(examples.where(trains), settings).predict(examples)
+        seen, unseen = (F.when(side, F.col("target")) for side in (trains, ~trains))
+        return scored.agg(
+            F.lit(days).alias("train_days"),
+            F.max(F.when(trains, F.col("date"))).alias("last_train_date"),
+            F.count(seen).alias("n_train"),
+            F.count(unseen).alias("n_test"),
+            F.avg(F.abs(seen - sum(sums) / sum(counts))).alias("train_mae_constant"),
+            F.avg(F.abs(seen - F.col("prediction"))).alias("train_mae_forest"),
+            F.avg(F.abs(unseen - F.col("lag1"))).alias("mae_lag1"),
+            F.avg(F.abs(unseen - F.col("prediction"))).alias("mae_forest"),
+        )
+
+    scores = reduce(DataFrame.union, concurrently(examples.sparkSession, [partial(score, days) for days in train_days]))
+    return scores.where("n_test > 0").withColumn("beats_baseline", F.col("mae_forest") < F.col("mae_lag1"))
+
+
 def backtest_baselines(daily: DataFrame) -> DataFrame:
     """Per location and baseline: its errors over every pair of measured days that follow each other.
 

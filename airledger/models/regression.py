@@ -1,172 +1,109 @@
-"""MLlib regression models on the lag and rolling features: one model serves all locations."""
+"""Fitting MLlib regression models to the lag and rolling features: one model serves all locations."""
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import regression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import PCA, SQLTransformer, StandardScaler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import round_half_even
-from airledger.models.baseline import PERSISTENCE
-from airledger.models.forecaster import Forecaster, NotFittedError
-from airledger.operators.features import (
-    FEATURES,
-    HISTORY_ROWS,
-    has_all_features,
-    latest_features,
-    latest_history,
-    with_history_features,
-)
-from airledger.operators.forecasts import next_day_forecasts
-from airledger.session import cached
-from airledger.sources import files
+from airledger.models.pipelines import FeatureModel, feature_vector
+from airledger.operators.features import FEATURES
+from airledger.session import cached, concurrently
 
 FOREST = "random_forest_v1"
 LEAST_SQUARES = "least_squares_v1"
 
-# MLlib draws each example independently, so from fewer than this a tree might draw none and predict 0.
-_FEWEST_TO_BOOTSTRAP = 16
+# MLlib adds a partition's number to the seed, so the seeds of groves lie further apart than that.
+_SEED_STEP = 1 << 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How the forest is grown.
 
-    Every training task sends histograms of all open tree nodes, so on a large cluster it pays to
-    raise ``examples_per_task`` until there is about one task for each core.
+    Every training task sends histograms of all open nodes of its trees. The trees are therefore grown
+    in ``groves``, side by side and each on all examples, which fills as many cores with that many
+    times fewer histograms. On a large cluster, raise ``examples_per_task`` until there is about one
+    task for each core.
     """
 
     trees: int = 100
     seed: int = 42
     max_depth: int = 10
     max_bins: int = 64
-    min_leaf_examples: int = 20
-    examples_per_task: int = 25_000
-
-
-@dataclass(frozen=True)
-class FeatureModel(Forecaster):
-    """A fitted model from ``pyspark.ml.regression``, and the name that its forecasts carry.
-
-    Fitting to no examples gives a blank model. It has no regressor, predicts null, and refuses to
-    forecast for a location that needs one.
-    """
-
-    name: str
-    regressor: regression.RegressionModel | None = None
-
-    history_rows = HISTORY_ROWS
-
-    @property
-    def model_name(self) -> str:
-        """The name that its own forecasts carry."""
-        return self.name
-
-    @property
-    def is_blank(self) -> bool:
-        """Whether there was nothing to learn from."""
-        return self.regressor is None
-
-    def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the unrounded prediction from each row's features; null if any of them is."""
-        if self.is_blank:
-            return rows.withColumn(output, F.lit(None).cast("double"))
-        vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(0.0)) for name in FEATURES)))
-        scored = self.regressor.transform(rows.withColumn("features", vector))
-        value = F.when(has_all_features(), F.col(self.regressor.getPredictionCol()))
-        return scored.select(*rows.columns, value.alias(output))
-
-    def newest_rows(self, daily: DataFrame) -> DataFrame:
-        """Each location's newest real row with its features."""
-        return latest_features(daily)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Forecast the day after each row.
-
-        A row that lacks a feature is forecast by persistence, and its ``model_name`` says so.
-        """
-        if self.is_blank and not rows.where(has_all_features()).isEmpty():
-            raise NotFittedError(f"a location needs the model {self.name}, but none has been trained")
-        with_fallback = self.predict(rows).withColumns(
-            {
-                "model_name": F.when(has_all_features(), self.name).otherwise(PERSISTENCE),
-                "prediction": F.when(has_all_features(), F.col("prediction")).otherwise(F.col("max_aqi")),
-            }
-        )
-        return next_day_forecasts(with_fallback)
-
-    def forecast_ahead(self, daily: DataFrame, days: int) -> DataFrame:
-        """Forecast several days for each location with a full history, a row per ``horizon``.
-
-        Each rounded forecast becomes the newest value of the history for the following one. All
-        horizons are computed in one pass over a row per location.
-        """
-        rows = latest_history(daily).where(F.forall("history", lambda value: value.isNotNull()))
-        steps = [f"day{horizon}" for horizon in range(1, days + 1)]
-        for horizon, step in enumerate(steps, start=1):
-            forecast = F.struct(
-                F.lit(horizon).alias("horizon"),
-                F.date_add("date", horizon).alias("target_date"),
-                *FEATURES,
-                round_half_even("prediction").alias("forecast_aqi"),
-            )
-            rows = self.predict(with_history_features(rows)).withColumn(step, forecast).drop("prediction")
-            rows = rows.withColumn("history", F.array_prepend("history", F.col(step)["forecast_aqi"]))
-        return rows.select("location_id", F.inline(F.array(*steps))).dropna(subset=["forecast_aqi"])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-        if self.is_blank:
-            raise NotFittedError("a model that was fitted to no examples cannot be saved")
-        self.regressor.write().save(f"{path}/regressor")
-        description = {"name": self.name, "class": type(self.regressor).__name__}
-        files.create_text(spark, f"{path}/model.json", json.dumps(description))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FeatureModel:
-        """Read a model that :meth:`save` wrote."""
-        description = json.loads(files.read_text(spark, f"{path}/model.json"))
-        model_class = getattr(regression, description["class"])
-        return cls(description["name"], model_class.load(f"{path}/regressor"))
+    groves: int = 4
+    examples_per_task: int = 100_000
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> FeatureModel:
-    """Fit a random forest to the features and ``target`` of all examples, just as they are.
+    """Fit a random forest to the features and ``target`` of all examples, by one recipe however many they are.
+
+    Each tree learns from a bootstrap sample how far the target lies from its mean, so one that draws
+    none of a very few examples votes for the mean. A leaf holds at least the fourth root of the
+    examples: one of ten, or twenty of 160,000.
 
     MLlib seeds its bootstrap by partition and position. Both are made to follow from the data
     alone, so the same examples give the same forest on any cluster and after any lost executor.
     """
     with cached(examples.select(*FEATURES, "target")) as rows:
-        count = rows.count()
+        count, centre = rows.agg(F.count("*"), F.round(F.avg("target"))).first()
         if count == 0:
             return FeatureModel(FOREST)
-        forest = regression.RandomForestRegressor(
-            labelCol="target",
-            numTrees=settings.trees,
-            seed=settings.seed,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_examples,
-            bootstrap=count >= _FEWEST_TO_BOOTSTRAP,
-            featureSubsetStrategy="all",
-            cacheNodeIds=True,
-        )
+        sizes = filter(None, (len(range(grove, settings.trees, settings.groves)) for grove in range(settings.groves)))
+        groves = [
+            RandomForestRegressor(
+                labelCol="deviation",
+                predictionCol=f"grove{grove}",
+                numTrees=trees,
+                seed=settings.seed + grove * _SEED_STEP,
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                minInstancesPerNode=math.isqrt(math.isqrt(count)),
+                featureSubsetStrategy="all",
+                cacheNodeIds=True,
+            )
+            for grove, trees in enumerate(sizes)
+        ]
         dealt = rows.repartition(math.ceil(count / settings.examples_per_task), *rows.columns)
-        return FeatureModel(FOREST, forest.fit(_with_vector(dealt.sortWithinPartitions(*rows.columns))))
+        labelled = dealt.sortWithinPartitions(*rows.columns).withColumn("deviation", F.col("target") - centre)
+        with cached(feature_vector().transform(labelled)) as vectors:
+            grown = concurrently(examples.sparkSession, [partial(grove.fit, vectors) for grove in groves])
+
+    votes = " + ".join(f"{grove.getNumTrees()} * {grove.getPredictionCol()}" for grove in groves)
+    mean = SQLTransformer(statement=f"SELECT *, {centre}D + ({votes}) / {settings.trees} AS prediction FROM __THIS__")
+    return FeatureModel(FOREST, PipelineModel([feature_vector(), *grown, mean]))
 
 
 def fit_least_squares(examples: DataFrame) -> FeatureModel:
     """Fit ordinary least squares with an intercept, in one pass over the examples."""
     if examples.isEmpty():
         return FeatureModel(LEAST_SQUARES)
-    line = regression.LinearRegression(labelCol="target", solver="normal")
-    return FeatureModel(LEAST_SQUARES, line.fit(_with_vector(examples)))
+    return FeatureModel(LEAST_SQUARES, Pipeline(stages=[feature_vector(), _least_squares("features")]).fit(examples))
+
+
+def fit_principal_components(examples: DataFrame, components: int = 2) -> PipelineModel | None:
+    """Standardize the features, keep their leading principal components, and fit least squares to those.
+
+    Lags and rolling means rise and fall together, and this keeps what they share. The result is a
+    plain Spark pipeline, or ``None`` without examples.
+    """
+    stages = [
+        feature_vector(),
+        StandardScaler(inputCol="features", outputCol="standardized", withMean=True),
+        PCA(k=components, inputCol="standardized", outputCol="components"),
+        _least_squares("components"),
+    ]
+    with cached(examples.select(*FEATURES, "target")) as rows:
+        count = rows.count()
+        # A covariance takes two rows, and repeating every example changes no prediction.
+        return Pipeline(stages=stages).fit(rows.union(rows) if count == 1 else rows) if count else None
 
 
-def _with_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
+def _least_squares(features: str) -> LinearRegression:
+    return LinearRegression(featuresCol=features, labelCol="target", solver="normal")

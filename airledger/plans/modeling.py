@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airledger.jobs import train
 from airledger.models import autoregressive, evaluation
 from airledger.models.baseline import MEAN, PERSISTENCE, BaselineModel
-from airledger.models.regression import FOREST, FeatureModel, fit_forest
+from airledger.models.pipelines import FeatureModel
+from airledger.models.regression import FOREST, fit_forest
 from airledger.models.splits import Split, split_by_date, split_by_position
 from airledger.operators import features
 from airledger.operators.daily import newest_real_days
@@ -100,6 +101,11 @@ def forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("month_start", "n_train", "n_test", "mae_lag1", "mae_forest")
 
 
+def forest_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a new store's forest is of use: fitted to the first day, week and four weeks, and scored on the rest."""
+    return evaluation.learning_curve(_examples(spark, data_dir))
+
+
 def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a least-squares challenger beats the baseline and the forest, and so gets deployed."""
     report = train.try_challenger(working_store(spark, data_dir, DAILY))
