@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from airledger.functions.aqi import ALERT_THRESHOLD, is_breach
 from airledger.functions.times import utc_date
+from airledger.operators import bloom
 from airledger.operators.calendar import DayRange, any_of, collectable, on_days, split_by_load
 from airledger.operators.keys import READING_KEY, first_by, join_on, unseen, without_copies
 from airledger.operators.locations import with_location_problem, with_total
 
 ARRIVAL_ORDER = ("ingest_seq", "record_index")
 
-# At most this many 64-bit hashes of keys are broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def with_reject_reason(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``reject_reason``: the first of the store's constraints that a reading breaks, or null."""
@@ -81,20 +79,19 @@ def rivals(
     readings: DataFrame,
     rows_per_day: Mapping[date, int],
     time: Column | str = "timestamp_utc",
-    max_broadcast: int = MAX_BROADCAST_KEYS,
+    max_filtered: int = bloom.CAPACITY,
 ) -> DataFrame:
-    """The stored readings that may share location and ``time`` with one of ``readings``, each once.
+    """The stored readings that share location and ``time`` with one of ``readings``, and a few more.
 
-    Most of a batch, which ``rows_per_day`` counts, falls on a few busy days, and those are taken
-    whole. Its stragglers can touch months of other days, and shuffling all of those would cost far
-    more than the batch. As many stragglers as can be are therefore broadcast, to pick their rivals
-    out during the scan.
+    A late batch can touch months, and shuffling all their rows would cost far more than the batch.
+    The batch therefore goes into a Bloom filter, which picks its rivals out during the scan. If
+    ``rows_per_day`` counts over ``max_filtered`` readings, the busiest days are taken whole.
     """
-    busy, quiet = split_by_load(rows_per_day, max_broadcast)
-    mark = F.xxhash64("location_id", time)
+    busy, quiet = split_by_load(rows_per_day, max_filtered)
     is_quiet = ~any_of([span.holds_instant("timestamp_utc") for span in busy])
-    marks = F.broadcast(readings.where(is_quiet).select(mark.alias("mark")))
-    picked = read_days(quiet).where(is_quiet).join(marks, mark == F.col("mark"), "left_semi")
+    members = sum(rows for day, rows in rows_per_day.items() if not any(day in span for span in busy))
+    mark = F.xxhash64("location_id", time)
+    picked = bloom.possibly_matching(read_days(quiet).where(is_quiet), readings.where(is_quiet), mark, members)
     return read_days(busy).unionByName(picked) if busy else picked
 
 
@@ -109,6 +106,13 @@ def new_keys(valid: DataFrame, observations: DataFrame) -> DataFrame:
     return unseen(valid.select(*READING_KEY).distinct(), rivals_in(observations, valid), READING_KEY, narrow=False)
 
 
+def offered_again(observations: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored readings whose key a complete typed reading has too, with the number of those ``offers``."""
+    offered = _complete(incoming)
+    offers = offered.groupBy(*READING_KEY).agg(F.count_distinct("ingest_seq").alias("offers"))
+    return join_on(rivals_in(observations, offered), offers, READING_KEY)
+
+
 def ignored_revisions(incoming: DataFrame, observations: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """The keys for which a complete typed reading disagrees with the value that first-wins keeps.
 

@@ -57,6 +57,15 @@ def append_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(OBSERVATIONS).select(F.col("id").alias("stored_id"), *READING_COLUMNS)
 
 
+def redelivered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings whose key comes in again, with how many ``offers`` it gets.
+
+    The batch reaches months back, yet of the observation table only what passes its Bloom filter is shuffled.
+    """
+    incoming, observations = INCOMING_READINGS.read_from(spark, data_dir), OBSERVATIONS.read_from(spark, data_dir)
+    return readings.offered_again(observations, incoming).select("id", *READING_KEY, "aqi", "offers")
+
+
 def ingest_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming readings a load would reject, insert and skip, per location and in total."""
     incoming = typed_readings(INCOMING_READINGS.read_from(spark, data_dir))

@@ -47,6 +47,11 @@ UNION ALL
 SELECT NULL, location_id, timestamp_utc, pollutant, aqi, category, raw_json
 FROM ({ADDED_TYPED_READINGS})"""
 
+REDELIVERED_OBSERVATIONS = f"""
+SELECT o.id, o.location_id, o.timestamp_utc, o.pollutant, o.aqi, count(DISTINCT i.ingest_seq) AS offers
+FROM observations o JOIN incoming_readings i ON {same_reading("o", "i")} AND i.aqi IS NOT NULL
+GROUP BY ALL"""
+
 INGEST_ACCOUNTING = f"""
 WITH fates AS (
     SELECT location_id, CASE
