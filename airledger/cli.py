@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc
-from airledger.jobs import backfill, hourly, ingest, notify, reports, rollup, serve, setup, train
+from airledger.jobs import alert_state, backfill, hourly, ingest, notify, reports, rollup, serve, setup, sync, train
 from airledger.models.baseline import PERSISTENCE, STRATEGIES, BaselineModel
 from airledger.models.regression import FOREST, ForestSettings
 from airledger.operators.calendar import DayRange
@@ -22,14 +23,17 @@ from airledger.operators.dashboard import DAYS_BACK
 from airledger.operators.gaps import MAX_GAP_DAYS
 from airledger.session import build_session
 from airledger.sources import feeds, tables
+from airledger.sources.database import Database
 from airledger.sources.store import Store
+from airledger.streaming import alerts, open_days, settled
 from airledger.streaming import forecasts as forecast_streams
 from airledger.streaming import readings as reading_streams
-from airledger.streaming import settled
 from airledger.streaming.micro_batches import read_landing
 
 Command = Callable[[Store, Namespace], None]
 
+_PASSWORD = "AIRLEDGER_DB_PASSWORD"
+
 
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
@@ -60,6 +64,14 @@ _OPTIONS = {
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes' (default: stop when done)"},
     "horizon-hours": {"type": _hours, "default": LOOKBACK, "help": "how long after its time a reading may arrive"},
     "lead-hours": {"type": _hours, "default": settled.MAX_CLOCK_LEAD, "help": "how long before its time it may"},
+    "model": {"required": True, "help": "folder of a fitted model that pyspark.ml has saved"},
+    "as-name": {"required": True, "help": "the model name that its forecasts will carry"},
+    "prediction-column": {"default": "prediction", "help": "the column in which the model predicts"},
+    "url": {"required": True, "help": "JDBC address of the database"},
+    "schema": {"help": "the database's schema that holds the tables"},
+    "user": {"help": f"the database's user, whose password is taken from ${_PASSWORD}"},
+    "connections": {"type": int, "default": Database.connections, "help": "most connections for one table"},
+    "query": {"required": True, "help": "Spark SQL over the store's tables, each of which has a column 'day'"},
     "names": {"nargs": "+", "help": "location names to show, each as a column"},
 }
 _LANDED = ("input", "format")
@@ -89,16 +101,24 @@ def import_store(store: Store, args: Namespace) -> None:
     setup.import_store(store, args.input).where("repeated_keys > 0 OR orphan_rows > 0").show()
 
 
+@_command("url", "schema", "user", "connections")
+def sync_database(store: Store, args: Namespace) -> None:
+    """Take over a relational database's new observations, and the changes to its other tables."""
+    login = {"user": args.user, "password": os.environ.get(_PASSWORD)}
+    database = Database(args.url, args.schema, {name: text for name, text in login.items() if text}, args.connections)
+    print(sync.sync_from_database(store, database), "readings added")
+
+
 @_command(*_LANDED)
 def seed_locations(store: Store, args: Namespace) -> None:
     """Add the offered locations that are new."""
-    print(setup.seed_locations(store, _read(store, tables.NEW_LOCATIONS, args)).count(), "locations added")
+    print(setup.seed_locations(store, _read(store, tables.NEW_LOCATIONS, args)).count, "locations added")
 
 
 @_command(*_LANDED)
 def migrate_legacy(store: Store, args: Namespace) -> None:
     """Add daily rows from before the estimate flag existed."""
-    print(setup.migrate_legacy_days(store, _read(store, tables.DAILY_LEGACY, args)).count(), "days added")
+    print(setup.migrate_legacy_days(store, _read(store, tables.DAILY_LEGACY, args)).count, "days added")
 
 
 @_command(*_LANDED, "pollutants", "history")
@@ -110,7 +130,7 @@ def ingest_feed(store: Store, args: Namespace) -> None:
         added = ingest.ingest_both_feeds(store, responses, history, args.pollutants)
     else:
         added = ingest.ingest_current_feed(store, responses, args.pollutants)
-    print(added.count(), "readings added")
+    print(added.count, "readings added")
 
 
 @_command(*_LANDED)
@@ -141,7 +161,7 @@ def refresh_daily(store: Store, args: Namespace) -> None:
 @_command()
 def rebuild_daily(store: Store, args: Namespace) -> None:
     """Recompute every day that has readings."""
-    print(rollup.rebuild_days(store).count(), "days upserted")
+    print(rollup.rebuild_days(store).count, "days upserted")
 
 
 @_command("counties", "format", *_CALENDAR)
@@ -162,7 +182,13 @@ def backfill_history(store: Store, args: Namespace) -> None:
 @_command("max-gap-days")
 def interpolate(store: Store, args: Namespace) -> None:
     """Fill short gaps with flagged linear estimates."""
-    print(backfill.backfill_estimates(store, args.max_gap_days), "estimates inserted")
+    print(backfill.backfill_estimates(store, args.max_gap_days).count, "estimates inserted")
+
+
+@_command("max-gap-days")
+def reprocess_history(store: Store, args: Namespace) -> None:
+    """Recompute every day that has readings, and renew or remove every estimate."""
+    backfill.reprocess_history(store, args.max_gap_days).groupBy("origin", "replaced").count().show()
 
 
 @_command("strategy")
@@ -183,6 +209,18 @@ def try_challenger(store: Store, args: Namespace) -> None:
     train.try_challenger(store, ForestSettings(trees=args.trees, max_depth=args.max_depth)).show()
 
 
+@_command("model", "as-name", "prediction-column")
+def deploy_model(store: Store, args: Namespace) -> None:
+    """Make a model of your own the active one."""
+    train.deploy_model(store, args.model, args.as_name, args.prediction_column)
+
+
+@_command()
+def roll_back_model(store: Store, args: Namespace) -> None:
+    """Go back to the model that was active before."""
+    train.roll_back_model(store)
+
+
 @_command("run-at", "baseline", "threshold")
 def forecast(store: Store, args: Namespace) -> None:
     """Forecast each location's next day, and raise or clear alerts."""
@@ -250,6 +288,15 @@ def presence(store: Store, args: Namespace) -> None:
         reports.publish_presence(store, calendar).show()
 
 
+@_command("query")
+def sql(store: Store, args: Namespace) -> None:
+    """Show the result of a query over the store's tables. A condition on 'day' opens only those days."""
+    for table in tables.STORE_TABLES:
+        if table.name in args.query.lower():
+            store.by_day(table).createOrReplaceTempView(table.name)
+    store.spark.sql(args.query).show(truncate=False)
+
+
 @_command()
 def outputs(store: Store, args: Namespace) -> None:
     """List the saved models and published reports, with their folders."""
@@ -270,6 +317,13 @@ def stream_feed(store: Store, args: Namespace) -> None:
     reading_streams.ingest_feed(store, responses, args.interval).awaitTermination()
 
 
+@_command(*_STREAMED)
+def stream_readings(store: Store, args: Namespace) -> None:
+    """Ingest typed readings as they land."""
+    incoming = _stream(store, tables.INCOMING_READINGS, args)
+    reading_streams.ingest_readings(store, incoming, args.interval).awaitTermination()
+
+
 @_command(*_STREAMED, "baseline", "threshold")
 def stream_run(store: Store, args: Namespace) -> None:
     """Ingest, roll up, forecast and alert as responses land."""
@@ -281,7 +335,7 @@ def stream_run(store: Store, args: Namespace) -> None:
 def stream_daily(store: Store, args: Namespace) -> None:
     """Keep daily rows current as typed readings land, setting aside those that come too late."""
     incoming = _stream(store, tables.INCOMING_READINGS, args)
-    reading_streams.keep_days_current(store, incoming, args.interval, args.horizon_hours).awaitTermination()
+    open_days.keep_days_current(store, incoming, args.interval, args.horizon_hours).awaitTermination()
 
 
 @_command(*_STREAMED)
@@ -309,7 +363,13 @@ def stream_forecasts(store: Store, args: Namespace) -> None:
 def stream_alerts(store: Store, args: Namespace) -> None:
     """Raise and clear alerts as scoring runs land."""
     incoming = _stream(store, tables.INCOMING_FORECASTS, args)
-    forecast_streams.raise_alerts(store, incoming, args.interval, args.model_name, args.threshold).awaitTermination()
+    alerts.raise_alerts(store, incoming, args.interval, args.model_name, args.threshold).awaitTermination()
+
+
+@_command()
+def settle_alerts(store: Store, args: Namespace) -> None:
+    """Bring the alert state table up to date with what the alert stream has decided."""
+    print(alert_state.settle_alert_state(store).where("in_alert").count(), "locations in alert")
 
 
 @_command(*_STREAMED)
@@ -339,9 +399,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     store = Store(build_session(f"airledger {args.run.__name__}"), args.store)
-    if args.run not in (init, import_store, seed_locations) and not store.has(tables.LOCATIONS):
+    if args.run not in (init, import_store, sync_database, seed_locations) and not store.has(tables.LOCATIONS):
         raise SystemExit(f"there is no store at {args.store}; create one with init, import-store or seed-locations")
+    writes_before = store.writes
     args.run(store, args)
+    if store.writes > writes_before:
+        setup.merge_crowded_days(store)
 
 
 def _read(store: Store, table: tables.Table, args: Namespace) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_date, utc_instant
-from airledger.jobs.rollup import repair_days
+from airledger.jobs.rollup import forget_recent_days, repair_days
 from airledger.operators import coverage, gaps
-from airledger.operators.calendar import DayRange, days_touched
+from airledger.operators.calendar import DayRange, distinct_days, on_days_of
 from airledger.operators.daily import count_per_day, with_replaced
 from airledger.operators.keys import DAY_KEY, READING_KEY, Key, join_on, matching, unseen
 from airledger.operators.readings import first_arrivals
-from airledger.session import checkpointed
+from airledger.session import checkpointed, observed
 from airledger.sources import feeds
-from airledger.sources.store import Store
+from airledger.sources.store import Store, Written
 from airledger.sources.tables import DAILY, LOCATIONS, OBSERVATIONS
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 HISTORY_REPORT = "history_backfill_report"
 INTERPOLATION_REPORT = "interpolation_report"
 SKIPPED_GAPS = "skipped_gaps"
+REPROCESSED_DAYS = "reprocessed_days"
 
 _REQUEST_KEY = Key(("location_id", "request_date", "param_code"))
 
@@ -42,43 +43,57 @@ def backfill_history(store: Store, responses: DataFrame, counties: DataFrame, ca
     Missing days per location, before and after, are published as ``history_backfill_report``.
     """
     with store.transaction():
-        daily_before = store.read(DAILY)
+        daily_before = store.by_day(DAILY)
         answers = matching(responses, history_requests(store, counties, calendar), _REQUEST_KEY)
         samples = checkpointed(first_arrivals(feeds.history_readings(answers)))
         day = utc_date("timestamp_utc")
-        stored = store.read(OBSERVATIONS, days_touched(samples, day))
+        sampled_days = distinct_days(samples, day)
         # Daily samples stand at midnight, so no reading of another time can share their key.
-        at_midnight = stored.where(F.col("timestamp_utc") == utc_instant(day))
-        added = store.write(OBSERVATIONS, unseen(samples, at_midnight, READING_KEY))
-        repaired = repair_days(store, samples)
+        at_midnight = store.layout(OBSERVATIONS).rows_on(sampled_days).where(F.col("timestamp_utc") == utc_instant(day))
+        added = store.write(OBSERVATIONS, unseen(samples, at_midnight, READING_KEY)).rows
+        repaired = repair_days(store, samples, sampled_days).rows
         recount = coverage.missing_days_by_stage(
             store.read(LOCATIONS), calendar, missing_before=daily_before, missing_after=store.read(DAILY)
         )
         store.publish(HISTORY_REPORT, recount)
 
-    days = join_on(with_replaced(repaired, daily_before), count_per_day(samples, "samples"), DAY_KEY)
+    days = with_replaced(repaired, on_days_of(daily_before, repaired, "date"))
+    days = join_on(days, count_per_day(samples, "samples"), DAY_KEY)
     days = join_on(days, count_per_day(added, "inserted"), DAY_KEY, "left").fillna({"inserted": 0})
     return days.withColumn("skipped", F.col("samples") - F.col("inserted")).drop("samples")
 
 
-def backfill_estimates(store: Store, max_gap_days: int = gaps.MAX_GAP_DAYS) -> int:
-    """Insert an estimate for each day of a short gap that has no row; return how many.
+def backfill_estimates(store: Store, max_gap_days: int = gaps.MAX_GAP_DAYS) -> Written:
+    """Append an estimate for each day of a short gap that has no row. Nothing else is written to the table.
 
     Publishes ``skipped_gaps``, the gaps too long to fill, and ``interpolation_report``: per
     location and in total the estimates inserted, marking locations with too few real rows.
     """
     with store.transaction():
         daily = store.read(DAILY)
-        inserted = store.write(DAILY, gaps.new_estimates(daily, max_gap_days))
-        report, _ = store.publish_all(
-            {
-                INTERPOLATION_REPORT: gaps.insertion_report(store.read(LOCATIONS), daily, inserted),
-                SKIPPED_GAPS: gaps.gap_spans(daily, max_gap_days).where(~F.col("fillable")),
-            }
-        )
-    total, too_short = report.agg(F.max_by("inserted", "is_total"), F.count_if("too_few")).first()
-    log.info("estimates: %d inserted; %d locations have too few real rows", total, too_short)
-    return total
+        inserted = store.append(DAILY, gaps.new_estimates(daily, max_gap_days))
+        report = gaps.insertion_report(store.read(LOCATIONS), daily, inserted.rows)
+        report, seen = observed(report, too_few=F.count_if("too_few"))
+        skipped = gaps.gap_spans(daily, max_gap_days).where(~F.col("fillable"))
+        store.publish_all({INTERPOLATION_REPORT: report, SKIPPED_GAPS: skipped})
+    log.info("estimates: %d inserted; %d locations have too few real rows", inserted.count, seen.get["too_few"])
+    return inserted
+
+
+def reprocess_history(store: Store, max_gap_days: int = gaps.MAX_GAP_DAYS) -> DataFrame:
+    """Correct the whole daily table, all or nothing: recompute, keep or estimate each day afresh.
+
+    Unlike any other job this also removes rows: estimates that nothing supports any more, and repeats
+    of a day. Days that are right already are not written. Publishes and returns ``reprocessed_days``,
+    the new table with each row's ``origin`` and what it ``replaced``.
+    """
+    with store.transaction():
+        days = gaps.reprocessed(store.read(OBSERVATIONS), store.read(DAILY), max_gap_days)
+        days = store.publish(REPROCESSED_DAYS, days)
+        if changed := store.overwrite(DAILY, days):
+            forget_recent_days(store)
+    log.info("daily rows: reprocessed, with changes on %d days", len(changed))
+    return days
 
 
 def repair_coverage(store: Store, responses: DataFrame, counties: DataFrame, calendar: DayRange) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, epoch_hour, hour_end, utc_date
 from airledger.jobs import notify
+from airledger.jobs.alert_state import take_over_alert_state
 from airledger.jobs.ingest import ingest_current_feed, load_readings
 from airledger.jobs.rollup import refresh_recent_days, repair_days
+from airledger.jobs.setup import merge_crowded_days
 from airledger.models.baseline import PERSISTENCE, BaselineModel
 from airledger.models.forecaster import Forecaster
 from airledger.operators import alerts
-from airledger.operators.calendar import DayRange, days_touched, on_days
+from airledger.operators.calendar import DayRange, days_touched
 from airledger.operators.forecasts import newest_days_by_run
 from airledger.operators.locations import with_names
 from airledger.operators.readings import ARRIVAL_ORDER
@@ -77,8 +79,8 @@ def run_hourly(
 
     def ingest() -> DataFrame:
         added = ingest_current_feed(store, responses, pollutants)
-        store.record_progress("hourly_run/inserted", inserted_before + added.count())
-        return added
+        store.record_progress("hourly_run/inserted", inserted_before + added.count)
+        return added.rows
 
     def refresh() -> None:
         store.record_progress("hourly_run/days_upserted", refresh_recent_days(store, run_at))
@@ -90,6 +92,7 @@ def run_hourly(
     added = stage("ingest", ingest)
     stage("refresh", refresh)
     transitions = stage("forecast", forecast)
+    merge_crowded_days(store)
     log.info("run %s finished", run_at)
     return RunResult(added, transitions)
 
@@ -106,17 +109,16 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
     run_days = days_touched(runs, utc_date("run_at"))
     notify.log_start(store, runs, run_days)
     with store.transaction():
-        daily_before, observations_before = store.read(DAILY), store.read(OBSERVATIONS)
-        added = load_readings(store, feeds.current_readings(responses), (epoch_hour("received_at"), *ARRIVAL_ORDER))
-        repair_days(store, added)
+        daily_before, observations_before = store.read(DAILY), store.layout(OBSERVATIONS)
+        loaded = load_readings(store, feeds.current_readings(responses), (epoch_hour("received_at"), *ARRIVAL_ORDER))
+        repair_days(store, loaded.rows, loaded.days)
 
-        added = added.withColumn("run_at", hour_end("received_at"))
-        nearby = on_days(observations_before, days_touched(added, day))
-        seen = checkpointed(newest_days_by_run(added, runs, nearby, daily_before))
+        added = loaded.rows.withColumn("run_at", hour_end("received_at"))
+        seen = checkpointed(newest_days_by_run(added, runs, observations_before.rows_on(loaded.days), daily_before))
         scored = with_names(model.transform(seen.dropna(subset=["max_aqi"])), store.read(LOCATIONS))
         scored = scored.withColumn("hour", epoch_hour("run_at"))
         # A location has at most one row per hour, so there is nothing to spread over blocks.
-        transitions = checkpointed(alerts.replay(scored, store.read(ALERT_STATE), threshold, "hour", blocks=1))
+        transitions = checkpointed(alerts.replay(scored, take_over_alert_state(store), threshold, "hour", blocks=1))
 
         gains = added.groupBy("run_at", "location_id", day).count()
         counts = gains.groupBy("run_at").agg(F.sum("count").alias("inserted"), F.count("*").alias("days_upserted"))
@@ -124,9 +126,9 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
         entries = without_closed_runs(entries, store.read(ALERT_LOG, run_days))
         return store.write_all(
             {
-                FORECASTS: notify.changed_forecasts(store, transitions),
+                FORECASTS: notify.changed_forecasts(store, transitions, days_touched(transitions, "target_date")),
                 ALERT_LOG: store.absent(ALERT_LOG, entries, run_days),
                 OUTBOX: alerts.notifications(transitions, threshold),
                 ALERT_STATE: alerts.state_after(alerts.last_transitions(transitions, "run_at")),
             }
-        )[OUTBOX]
+        )[OUTBOX].rows

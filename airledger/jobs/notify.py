@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,19 @@ from pyspark.sql import functions as F
 from airledger.functions import messages
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, utc_date
+from airledger.jobs.alert_state import take_over_alert_state
 from airledger.jobs.rollup import update_recent_days
 from airledger.jobs.train import load_active_model
 from airledger.models.forecaster import Forecaster
 from airledger.models.regression import FOREST
 from airledger.operators import alerts, forecasts, run_log
-from airledger.operators.calendar import DayRange, collectable, days_touched, days_touched_by_each
+from airledger.operators.calendar import DayRange, collectable, cover, days_touched, days_touched_by_each
 from airledger.operators.daily import staleness
 from airledger.operators.features import HISTORY_ROWS
 from airledger.operators.locations import with_names
 from airledger.operators.readings import accepted, rejected
-from airledger.session import cached
-from airledger.sources.store import Store
+from airledger.session import cached, concurrently, observed
+from airledger.sources.store import Store, Written
 from airledger.sources.tables import (
     ALERT_LOG,
     ALERT_STATE,
@@ -38,6 +40,7 @@ from airledger.sources.tables import (
     LOCATIONS,
     OUTBOX,
     REJECTED_FORECASTS,
+    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -76,20 +79,26 @@ def finish_run(
         needs_little = model.history_rows is not None and model.history_rows <= HISTORY_ROWS
         history = update_recent_days(store) if needs_little else store.read(DAILY)
         with cached(model.newest_rows(history).withColumn("run_at", at_run)) as newest:
-            _warn_if_stale(newest, as_utc(run_at).date())
             scored = model.transform(with_names(newest, store.read(LOCATIONS))).dropna(subset=["forecast_aqi"])
-            run = store.publish(LATEST_RUN, alerts.step(scored, store.read(ALERT_STATE), threshold))
-
-            counts = {"inserted": F.lit(inserted), "days_upserted": F.lit(days_upserted)}
-            entries = run_entries(single_run(store, run_at).withColumns(counts), newest, run, model, threshold)
-            store.write_all(
-                {
-                    FORECASTS: changed_forecasts(store, run),
-                    ALERT_LOG: store.absent(ALERT_LOG, entries, [DayRange.of(run_at)]),
-                    OUTBOX: alerts.notifications(run, threshold),
-                }
-            )
-        store.write(ALERT_STATE, alerts.state_after(run))
+            transitions = alerts.step(scored, take_over_alert_state(store), threshold)
+            transitions, seen = observed(transitions, targets=F.collect_set(collectable("target_date").cast("string")))
+            run = store.publish(LATEST_RUN, transitions)
+
+            def store_forecasts() -> None:
+                targets = cover(map(date.fromisoformat, seen.get["targets"]))
+                store.write(FORECASTS, changed_forecasts(store, run, targets))
+
+            def log_outcome() -> None:
+                counts = {"inserted": F.lit(inserted), "days_upserted": F.lit(days_upserted)}
+                entries = run_entries(single_run(store, run_at).withColumns(counts), newest, run, model, threshold)
+                store.insert(ALERT_LOG, entries, [DayRange.of(run_at)])
+
+            def update_alerts() -> None:
+                store.write(OUTBOX, alerts.notifications(run, threshold))
+                store.write(ALERT_STATE, alerts.state_after(run))
+
+            warn = partial(_warn_if_stale, newest, as_utc(run_at).date())
+            concurrently(store.spark, [store_forecasts, log_outcome, update_alerts, warn])
     return run
 
 
@@ -112,13 +121,12 @@ def run_entries(
     return ALERT_LOG.conform(closing).union(ALERT_LOG.conform(alerts.log_entries(transitions, transitions, threshold)))
 
 
-def changed_forecasts(store: Store, scored: DataFrame) -> DataFrame:
-    """The rows of the forecast table that the ``scored`` forecasts of one or more runs change."""
-    stored = store.read(FORECASTS, days_touched(scored, "target_date"))
-    return forecasts.forecast_changes(INCOMING_FORECASTS.conform(scored), stored)
+def changed_forecasts(store: Store, scored: DataFrame, targets: Sequence[DayRange]) -> DataFrame:
+    """The rows of the forecast table that the ``scored`` forecasts, which are for the days ``targets``, change."""
+    return forecasts.forecast_changes(INCOMING_FORECASTS.conform(scored), store.read(FORECASTS, targets))
 
 
-def upsert_forecasts(store: Store, incoming: DataFrame) -> DataFrame:
+def upsert_forecasts(store: Store, incoming: DataFrame) -> Written:
     """Apply forecasts that were scored elsewhere, and return the rows that changed.
 
     Those without a value or a known location go to the ``rejected_forecasts`` table.
@@ -149,27 +157,39 @@ def apply_scoring_runs(
     ``write_log`` off where a run may be split over several calls.
     """
     with store.transaction():
-        locations, state = store.read(LOCATIONS), store.read(ALERT_STATE)
+        locations, state = store.read(LOCATIONS), take_over_alert_state(store)
         offered = alerts.with_pending_flag(alerts.alerting_forecasts(incoming, locations, model_name), state)
         waiting = offered.where("is_pending")
         with cached(offered), cached(alerts.replay(waiting, state, threshold)) as transitions:
             days = days_touched(offered, utc_date("run_at"))
-            overtaken = store.absent(ALERTED_FORECASTS, offered.where("NOT is_pending"), days).withColumns(
-                {"model_name": F.lit(model_name), "reject_reason": F.lit("out_of_order")}
-            )
             named = with_names(transitions.where(F.col("in_alert") | F.col("was_in_alert")), locations)
             final = alerts.last_transitions(transitions).withColumn("last_seq", F.col("ingest_seq"))
             changes = {
                 ALERT_STATE: alerts.state_after(final),
                 OUTBOX: alerts.notifications(named, threshold),
-                ALERTED_FORECASTS: waiting,
-                REJECTED_FORECASTS: store.absent(REJECTED_FORECASTS, overtaken, days),
+                **delivery_records(store, offered, model_name, days),
             }
             if write_log:
                 changes[ALERT_LOG] = store.absent(ALERT_LOG, alerts.log_entries(named, waiting, threshold), days)
             store.write_all(changes)
 
 
+def delivery_records(
+    store: Store, offered: DataFrame, model_name: str, days: Sequence[DayRange]
+) -> dict[Table, DataFrame]:
+    """The rows that record the ``offered`` forecasts of runs on ``days``: as applied, or as overtaken.
+
+    One that is not pending but was applied earlier is only a repeat, and needs no record.
+    """
+    overtaken = store.absent(ALERTED_FORECASTS, offered.where("NOT is_pending"), days).withColumns(
+        {"model_name": F.lit(model_name), "reject_reason": F.lit("out_of_order")}
+    )
+    return {
+        ALERTED_FORECASTS: offered.where("is_pending"),
+        REJECTED_FORECASTS: store.absent(REJECTED_FORECASTS, overtaken, days),
+    }
+
+
 def _warn_if_stale(real_days: DataFrame, today: date) -> None:
     check = staleness(real_days, today).withColumn("newest_date", collectable("newest_date")).first()
     if check.newest_date is None:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.times import utc_date
 from airledger.jobs.ingest import load_readings
-from airledger.operators.calendar import DayRange, any_of, days_touched
+from airledger.operators.calendar import DayRange, any_of, cover, on_days_of
 from airledger.operators.daily import (
     LOOKBACK,
     count_per_day,
@@ -21,7 +21,7 @@ from airledger.operators.daily import (
 )
 from airledger.operators.features import HISTORY_ROWS, with_recency
 from airledger.operators.keys import DAY_KEY, join_on
-from airledger.sources.store import Store
+from airledger.sources.store import Store, Written
 from airledger.sources.tables import DAILY, LATE_READINGS, OBSERVATIONS
 
 log = logging.getLogger(__name__)
@@ -29,29 +29,32 @@ log = logging.getLogger(__name__)
 RECENT_DAYS = "recent_days"
 
 
+def recent_readings(store: Store, start: datetime) -> DataFrame:
+    """The stored readings from ``start`` on. The folders of earlier days are not even listed."""
+    return store.read(OBSERVATIONS, [DayRange(start.date())]).where(F.col("timestamp_utc") >= start)
+
+
 def refresh_recent_days(
     store: Store, run_at: datetime, lookback: timedelta = LOOKBACK, whole_days: bool = True
 ) -> int:
     """Upsert the days of all readings since the lookback's start; return how many rows that were."""
     start = lookback_start(run_at, lookback, whole_days)
     with store.transaction():
-        recent = store.read(OBSERVATIONS, [DayRange(start.date())])
-        upserted = store.write(DAILY, roll_up(recent.where(F.col("timestamp_utc") >= start))).count()
+        upserted = store.write(DAILY, roll_up(recent_readings(store, start))).count
     log.info("daily rows: %d upserted from readings since %s", upserted, start)
     return upserted
 
 
-def rebuild_days(store: Store) -> DataFrame:
+def rebuild_days(store: Store) -> Written:
     """Upsert every day that has readings, and return those days. Days without readings stay."""
     with store.transaction():
         return store.write(DAILY, roll_up(store.read(OBSERVATIONS)))
 
 
-def repair_days(store: Store, readings: DataFrame) -> DataFrame:
-    """Upsert and return just the days on which ``readings`` fall, however old they are."""
+def repair_days(store: Store, readings: DataFrame, days: Collection[date]) -> Written:
+    """Recompute and upsert just the daily rows on which ``readings`` fall. Those lie on ``days``, however old."""
     with store.transaction():
-        nearby = store.read(OBSERVATIONS, days_touched(readings, utc_date("timestamp_utc")))
-        return store.write(DAILY, recompute_days(nearby, readings))
+        return store.write(DAILY, recompute_days(store.layout(OBSERVATIONS).rows_on(days), readings))
 
 
 def load_and_repair(store: Store, readings: DataFrame) -> DataFrame:
@@ -61,10 +64,11 @@ def load_and_repair(store: Store, readings: DataFrame) -> DataFrame:
     was not repaired. Returns the days, with the readings ``inserted`` and what each ``replaced``.
     """
     with store.transaction():
-        daily_before = store.read(DAILY)
+        daily_before = store.by_day(DAILY)
         added = load_readings(store, readings)
-        repaired = repair_days(store, added)
-    return join_on(with_replaced(repaired, daily_before), count_per_day(added, "inserted"), DAY_KEY)
+        repaired = repair_days(store, added.rows, added.days).rows
+    days = with_replaced(repaired, on_days_of(daily_before, repaired, "date"))
+    return join_on(days, count_per_day(added.rows, "inserted"), DAY_KEY)
 
 
 def repair_late_readings(store: Store) -> DataFrame:
@@ -78,16 +82,21 @@ def repair_late_readings(store: Store) -> DataFrame:
 def update_recent_days(store: Store) -> DataFrame:
     """Publish and return ``recent_days``: the newest real rows of each location, as many as features need.
 
-    Only the first call reads the whole daily table. Real rows never go away, so later ones need just
+    Only the first call reads the whole daily table. Unless real rows have gone, later ones need just
     their predecessor's result and the days written since, however old a location's newest rows are.
     """
     with store.transaction():
         if (seen := store.progress(RECENT_DAYS)) is None:
             candidates = store.read(DAILY)
         else:
-            changed = store.days_written_after(DAILY, seen)
+            changed = cover(store.days_written_after(DAILY, seen))
             before = DAILY.read(store.spark, store.output_path(RECENT_DAYS))
             unchanged = before.where(~any_of([span.holds_day("date") for span in changed]))
             candidates = unchanged.union(store.read(DAILY, changed))
         store.record_progress(RECENT_DAYS, store.writes)
         return store.publish(RECENT_DAYS, with_recency(candidates, HISTORY_ROWS).drop("recency"))
+
+
+def forget_recent_days(store: Store) -> None:
+    """Have the next :func:`update_recent_days` start afresh. A job that may remove real rows must call this."""
+    store.record_progress(RECENT_DAYS, None)

@@ -16,7 +16,7 @@ from airledger.operators.locations import split_offers
 from airledger.operators.profile import key_audit
 from airledger.session import concurrently
 from airledger.sources import files
-from airledger.sources.store import Store
+from airledger.sources.store import Store, Written
 from airledger.sources.tables import (
     ALERT_STATE,
     CORE_TABLES,
@@ -29,6 +29,9 @@ from airledger.sources.tables import (
     Table,
 )
 
+# How many folders the recurring jobs let a day of a table have.
+MAX_FOLDERS_PER_DAY = 16
+
 
 def create_tables(store: Store, source_folder: str | None = None) -> None:
     """Create the five core tables where absent, leaving existing ones alone.
@@ -74,7 +77,7 @@ def take_over(store: Store, source_folder: str, tables: Iterable[Table]) -> None
             store.create(table, table.path_in(source_folder))
 
 
-def seed_locations(store: Store, offered: DataFrame) -> DataFrame:
+def seed_locations(store: Store, offered: DataFrame) -> Written:
     """Add the offered locations whose id is new, and return them. Stored locations never change.
 
     Offers without an id or a name go to the ``rejected_locations`` table.
@@ -91,7 +94,7 @@ def seed_locations(store: Store, offered: DataFrame) -> DataFrame:
     return written[LOCATIONS]
 
 
-def migrate_legacy_days(store: Store, legacy: DataFrame) -> DataFrame:
+def migrate_legacy_days(store: Store, legacy: DataFrame) -> Written:
     """Add daily rows from before the estimate flag existed, where the store lacks the day."""
     return store.insert(DAILY, with_estimate_flag(legacy), days_touched(legacy, "date"))
 
@@ -100,3 +103,14 @@ def lay_out_tables(store: Store) -> None:
     """Give each day of every table one folder, which makes reading it cheaper."""
     with store.transaction():
         concurrently(store.spark, [partial(store.lay_out, table) for table in STORE_TABLES])
+
+
+def merge_crowded_days(store: Store, most: int = MAX_FOLDERS_PER_DAY) -> None:
+    """Merge the small folders of each day that has more than ``most``, in every table.
+
+    Every command, scheduled run and micro-batch ends with this, so the manifest grows with the days
+    and not with the writes. Usually there is nothing to do, and no Spark job is run.
+    """
+    with store.transaction():
+        for table in STORE_TABLES:
+            store.merge_folders(table, most)

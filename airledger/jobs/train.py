@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from airledger.models.baseline import PERSISTENCE, BaselineModel
 from airledger.models.evaluation import holdout_scores
-from airledger.models.regression import FeatureModel, ForestSettings, fit_forest, fit_least_squares
+from airledger.models.pipelines import FeatureModel
+from airledger.models.regression import ForestSettings, fit_forest, fit_least_squares
 from airledger.models.splits import Split, split_by_position
 from airledger.operators.daily import real_rows
 from airledger.operators.features import training_examples
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # The names under which the store keeps models and their scores.
 ACTIVE_MODEL = "active_model"
+PREVIOUS_MODEL = "previous_model"
 BASELINE_MODEL = "baseline_model"
 TRAINING_REPORT = "training_report"
 PROMOTION_REPORT = "promotion_report"
@@ -89,9 +91,28 @@ def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) ->
     return report
 
 
+def deploy_model(store: Store, path: str, name: str, prediction_column: str = "prediction") -> None:
+    """Make a model that was fitted elsewhere, and saved at ``path`` by ``pyspark.ml``, the active one.
+
+    Its forecasts will carry ``name``. It is checked and then copied into the store, so ``path`` may go
+    afterwards. If :meth:`~airledger.models.pipelines.FeatureModel.adopt` raises, the active model stays.
+    """
+    if name == PERSISTENCE:
+        raise ValueError(f"{PERSISTENCE!r} is the name of the forecasts for locations with a short history")
+    _activate(store, FeatureModel.adopt(store.spark, path, name, prediction_column))
+
+
+def roll_back_model(store: Store) -> None:
+    """Swap the active model and the one that it replaced. Raises ``FileNotFoundError`` if it replaced none."""
+    store.rename_outputs({ACTIVE_MODEL: PREVIOUS_MODEL, PREVIOUS_MODEL: ACTIVE_MODEL})
+
+
 def _activate(store: Store, model: FeatureModel) -> None:
     if model.is_blank:
         log.warning("no training examples, so no model was saved")
         return
-    path = store.save(ACTIVE_MODEL, partial(model.save, store.spark))
+    with store.transaction():
+        if ACTIVE_MODEL in store.outputs():
+            store.rename_outputs({ACTIVE_MODEL: PREVIOUS_MODEL})
+        path = store.save(ACTIVE_MODEL, partial(model.save, store.spark))
     log.info("%s is now the active model, at %s", model.name, path)

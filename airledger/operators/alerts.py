@@ -35,10 +35,20 @@ BUSY_ROWS = 1_000_000
 _BLOCK_KEY = ["location_id", "block"]
 
 
-def alerting_forecasts(incoming: DataFrame, locations: DataFrame, model_name: str) -> DataFrame:
+def driving_forecasts(incoming: DataFrame, locations: DataFrame, model_name: str) -> DataFrame:
     """The scored forecasts that drive alerts: one model's, with a value, for a known location."""
     scored = incoming.where((F.col("model_name") == model_name) & F.col("forecast_aqi").isNotNull())
-    return at_known_locations(without_copies(scored.drop("model_name")), locations)
+    return at_known_locations(scored.drop("model_name"), locations)
+
+
+def alerting_forecasts(incoming: DataFrame, locations: DataFrame, model_name: str) -> DataFrame:
+    """The :func:`driving_forecasts`, each once however often it was delivered."""
+    return without_copies(driving_forecasts(incoming, locations, model_name))
+
+
+def event_of(was_in_alert: Column, in_alert: Column) -> Column:
+    """What a step from one state to the next announces; null if it stays the same."""
+    return F.when(in_alert & ~was_in_alert, ALERT).when(was_in_alert & ~in_alert, ALL_CLEAR)
 
 
 def with_pending_flag(forecasts: DataFrame, state: DataFrame) -> DataFrame:
@@ -219,7 +229,7 @@ def _as_transitions(streaks: DataFrame) -> DataFrame:
     start = F.coalesce(F.when(F.col("opening.is_first"), F.col("stored_start")), "opening.run_at")
     outcome = {
         "was_in_alert": was_in_alert,
-        "event": F.when(in_alert & ~was_in_alert, ALERT).when(was_in_alert & ~in_alert, ALL_CLEAR),
+        "event": event_of(was_in_alert, in_alert),
         "alert_started_at": F.when(in_alert, start),
     }
     return streaks.withColumns(outcome).drop("previous", "opening", "stored_flag", "stored_start")

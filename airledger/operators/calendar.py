@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -85,9 +85,14 @@ def split_by_load(rows_per_day: Mapping[date, int], max_quiet_rows: int) -> tupl
     return busy, cover(day for day in rows_per_day if not any(day in span for span in busy))
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
+    """The days of ``rows``."""
+    return set(rows.agg(F.collect_set(collectable(day))).first()[0])
+
+
 def days_touched(rows: DataFrame, day: Column | str) -> list[DayRange]:
     """Ranges that cover the days of ``rows``. One value per distinct day is collected."""
-    return days_touched_by_each(rows, day)[0]
+    return cover(distinct_days(rows, day))
 
 
 def days_touched_by_each(rows: DataFrame, *days: Column | str) -> list[list[DayRange]]:
@@ -101,6 +106,23 @@ def on_days(rows: DataFrame, days: Sequence[DayRange], column: str = "timestamp_
     return rows.where(any_of([holds(span, column) for span in days]))
 
 
+def on_days_of(by_day: DataFrame, others: DataFrame, day: Column | str) -> DataFrame:
+    """The rows of ``by_day`` whose partition column ``day`` is the ``day`` of one of ``others``.
+
+    Nothing is collected. Spark broadcasts the distinct days, of which the calendar has under four
+    million, and skips the other partitions as it runs.
+    """
+    # Spark prunes partitions only by a side that has a filter, and cannot tell that this one keeps all rows.
+    wanted = others.groupBy(collectable(day).alias("day")).count().where("count > 0")
+    return by_day.join(F.broadcast(wanted), "day", "left_semi").select(*by_day.columns)
+
+
+def is_among(column: str, days: Collection[date]) -> Column:
+    """Whether a date column is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
 def any_of(conditions: Sequence[Column]) -> Column:
     """True where at least one condition holds; false if there is none."""
     return reduce(or_, conditions, F.lit(False))

@@ -61,6 +61,19 @@ def unseen(batch: DataFrame, stored: DataFrame, key: Key, narrow: bool = True) -
     return batch.select("*", *packed).join(known, known.columns, "left_anti").select(*batch.columns)
 
 
+def compare_with(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
+    """The rows whose key occurs in ``others``, with whether the row there ``differs`` in any column."""
+    whole = F.struct(*rows.columns)
+    pairs = join_on(rows, others.select(*key, whole.alias("_other")), key)
+    return pairs.select(*rows.columns, (whole != F.col("_other")).alias("differs"))
+
+
+def difference(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each distinct row that the two do not hold equally often, with its ``surplus`` in ``rows``."""
+    signed = rows.withColumn("surplus", F.lit(1)).unionByName(others.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(*rows.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
 def first_by(rows: DataFrame, key: Key | Sequence[str], *order: Column | str) -> DataFrame:
     """The whole row that sorts first by ``order``, for each key."""
     return _one_per_key(rows, list(key), F.min_by, order)

@@ -80,6 +80,17 @@ def backfill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(DAILY).select(*DAY_COLUMNS)
 
 
+def append_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill short gaps, and return all that this wrote to the daily table: the new estimates and nothing else."""
+    return backfill.backfill_estimates(working_store(spark, data_dir, DAILY)).rows.select(*DAY_COLUMNS)
+
+
+def reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the whole daily table from the readings, renewing or removing every estimate, and return it."""
+    days = backfill.reprocess_history(working_store(spark, data_dir, OBSERVATIONS, DAILY))
+    return days.select(*DAY_COLUMNS, "origin", "replaced")
+
+
 def interpolation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real and estimated days per location and in total."""
     return gaps.interpolation_report(*_locations_and_days(spark, data_dir))

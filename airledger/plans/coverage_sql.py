@@ -127,6 +127,22 @@ WHERE gap_end >= gap_start"""
 
 BACKFILL_INTERPOLATION = _with_estimates("SELECT * FROM daily_aggregates")
 
+APPEND_INTERPOLATED = f"SELECT * FROM ({BACKFILL_INTERPOLATION}) ANTI JOIN daily_aggregates USING (location_id, date)"
+
+REPROCESS_HISTORY = f"""
+WITH held AS (
+    SELECT * FROM daily_aggregates QUALIFY id = max(id) OVER (PARTITION BY location_id, date)
+), computed AS ({rolled_up("SELECT * FROM observations")}
+), real_days AS MATERIALIZED (
+    SELECT {DAY_METRICS}, false AS is_interpolated, 'readings' AS origin FROM computed
+    UNION ALL
+    SELECT {DAY_METRICS}, false, 'kept' FROM held ANTI JOIN computed USING (location_id, date) WHERE NOT is_interpolated
+)
+SELECT day.*, coalesce(origin, 'estimate') AS origin,
+       CASE held.is_interpolated WHEN true THEN 'estimate' WHEN false THEN 'real' ELSE 'nothing' END AS replaced
+FROM ({_with_estimates("SELECT * FROM real_days")}) day
+LEFT JOIN real_days USING (location_id, date) LEFT JOIN held USING (location_id, date)"""
+
 INTERPOLATION_REPORT = """
 SELECT grouping(l.id) = 1 AS is_total, l.id AS location_id, l.name,
        count(*) FILTER (NOT is_interpolated) AS real_rows,

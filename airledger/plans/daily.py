@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.jobs import rollup, setup
 from airledger.operators import daily
@@ -18,9 +19,18 @@ from airledger.sources.tables import (
     INCOMING_READINGS,
     LOCATIONS,
     OBSERVATIONS,
+    READING_COLUMNS,
 )
 
 
+def recent_observations(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Lay the readings out by day, and return those that a run rolls up, chosen by the partition column alone."""
+    store = working_store(spark, data_dir, OBSERVATIONS)
+    store.lay_out(OBSERVATIONS)
+    recent = store.by_day(OBSERVATIONS).where(F.col("day") >= daily.lookback_start(run_at).date())
+    return recent.select("id", "day", *READING_COLUMNS)
+
+
 def refresh_daily_aggregates(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Upsert the last two days of readings into the daily table, and return the whole table."""
     store = working_store(spark, data_dir, OBSERVATIONS, DAILY)
@@ -31,7 +41,7 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str, run_at: datetim
 def rebuild_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a daily table from all stored readings and nothing else, and return it."""
     store = working_store(spark, data_dir, OBSERVATIONS)
-    return rollup.rebuild_days(store).select(*DAY_METRICS, "readings")
+    return rollup.rebuild_days(store).rows.select(*DAY_METRICS, "readings")
 
 
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:

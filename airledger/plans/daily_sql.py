@@ -59,6 +59,11 @@ def with_replaced(days: str) -> str:
     FROM ({days}) day LEFT JOIN daily_aggregates stored USING (location_id, date)"""
 
 
+RECENT_OBSERVATIONS = f"""
+SELECT id, {READING_DATE} AS day, location_id, timestamp_utc, pollutant, aqi, category, raw_json
+FROM observations
+WHERE timestamp_utc >= {RUN_TIME} - INTERVAL 48 HOURS"""
+
 REFRESH_DAILY_AGGREGATES = refreshed_daily("SELECT * FROM observations")
 
 REBUILD_DAILY_AGGREGATES = rolled_up("SELECT * FROM observations")

@@ -72,7 +72,7 @@ def ingest_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hourly feed into the observation table, and return the readings that were new."""
     store = working_store(spark, data_dir, LOCATIONS, OBSERVATIONS)
     added = ingest.ingest_current_feed(store, CURRENT_RESPONSES.read_from(spark, data_dir))
-    return added.select(*READING_COLUMNS)
+    return added.rows.select(*READING_COLUMNS)
 
 
 def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def combine_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     added = ingest.ingest_both_feeds(
         store, CURRENT_RESPONSES.read_from(spark, data_dir), HISTORY_RESPONSES.read_from(spark, data_dir)
     )
-    return added.select(*READING_COLUMNS, "source")
+    return added.rows.select(*READING_COLUMNS, "source")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
 from functools import partial
@@ -11,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.jobs import hourly, notify
-from airledger.jobs.train import holdout_split
+from airledger.jobs.train import deploy_model, holdout_split
 from airledger.models.baseline import PERSISTENCE, BaselineModel
+from airledger.models.regression import fit_principal_components
 from airledger.operators.daily import newest_real_days
+from airledger.operators.features import training_examples
 from airledger.operators.locations import at_known_locations, with_count
 from airledger.operators.run_log import run_history
 from airledger.plans.modeling import saved_forest
 from airledger.plans.workspace import RUN_AT, working_store
-from airledger.sources.store import Store
+from airledger.session import scratch_path
+from airledger.sources.store import Store, Written
 from airledger.sources.tables import (
     ALERT_LOG,
     ALERT_STATE,
@@ -32,6 +34,19 @@ from airledger.sources.tables import (
     Table,
 )
 
+_DEPLOYED_RUN = Table(
+    "deployed_run",
+    {
+        "location_id": "bigint",
+        "target_date": "date",
+        "model_name": "string",
+        "prediction": "double",
+        "forecast_aqi": "int",
+        "was_in_alert": "boolean",
+        "event": "string",
+    },
+)
+
 
 class RunInterrupted(RuntimeError):
     """A restart drill stopped the run on purpose."""
@@ -44,10 +59,10 @@ class InterruptingStore(Store):
         super().__init__(spark, root)
         self._before = before
 
-    def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        if self._before in changes:
-            raise RunInterrupted(f"stopped before writing {self._before.name}")
-        return super().write_all(changes)
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        if table is self._before:
+            raise RunInterrupted(f"stopped before writing {table.name}")
+        return super().write(table, rows)
 
 
 def forecast_and_notify(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -67,6 +82,22 @@ def forecast_and_notify(spark: SparkSession, data_dir: str, run_at: datetime = R
     )
 
 
+def deploy_saved_model(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Forecast and alert with a pipeline that was fitted and saved outside the store; a row per forecast.
+
+    The pipeline is a regression on two principal components, deployed as 'custom_v1'. The run knows
+    nothing of its stages. Without training examples there is nothing to deploy, and no row.
+    """
+    store = working_store(spark, data_dir, LOCATIONS, DAILY, FORECASTS, ALERT_STATE)
+    pipeline = fit_principal_components(training_examples(store.read(DAILY)))
+    if pipeline is None:
+        return _DEPLOYED_RUN.empty(spark)
+    path = scratch_path(spark, "pipeline")
+    pipeline.save(path)
+    deploy_model(store, path, "custom_v1")
+    return _DEPLOYED_RUN.conform(notify.forecast_and_notify(store, run_at))
+
+
 def hourly_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """One scheduled run from end to end, with a forest trained beforehand; a row per forecast."""
     store = working_store(spark, data_dir, *CORE_TABLES)
@@ -85,6 +116,13 @@ def hourly_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) ->
     )
 
 
+def hourly_run_counts(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The line that one persistence run leaves in the log, with the counts that were taken as it wrote."""
+    store = working_store(spark, data_dir, *CORE_TABLES)
+    hourly.run_hourly(store, CURRENT_RESPONSES.read_from(spark, data_dir), run_at, BaselineModel(PERSISTENCE))
+    return run_history(store.read(ALERT_LOG)).select("run_at", "inserted", "days_upserted", "forecasts_stored")
+
+
 def hourly_run_restart(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A restart drill: a persistence run is stopped twice, restarted, and its outcome read from the store.
 

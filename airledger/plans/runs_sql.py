@@ -22,6 +22,15 @@ FROM ({persistence_forecasts(refreshed_daily("SELECT * FROM readings"))}) f
 LEFT JOIN alert_state s USING (location_id)
 WHERE location_id IN (SELECT id FROM locations)"""
 
+HOURLY_RUN_COUNTS = f"""
+WITH readings AS MATERIALIZED ({with_stored_readings(INGEST_CURRENT_FEED)})
+SELECT {RUN_TIME} AS run_at,
+       (SELECT count(*) FROM readings) - (SELECT count(*) FROM observations) AS inserted,
+       (SELECT count(DISTINCT (location_id, {READING_DATE})) FROM readings
+        WHERE timestamp_utc >= {RUN_TIME} - INTERVAL 48 HOURS) AS days_upserted,
+       (SELECT count(*) FROM ({persistence_forecasts(refreshed_daily("SELECT * FROM readings"))})
+        WHERE location_id IN (SELECT id FROM locations)) AS forecasts_stored"""
+
 # Spells out every run's view of the daily table, which is only affordable on small tables.
 _MISSED_RUNS = f"""
 WITH runs AS (SELECT DISTINCT {_HOUR_END} AS run_at FROM current_responses),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from airledger.plans.alerts_sql import TRANSITIONS
+from airledger.plans.alerts_sql import TRANSITIONS, UPSERT_ALERT_STATE
 from airledger.plans.daily_sql import REBUILD_DAILY_AGGREGATES, daily_with, repaired_days, rolled_up
 from airledger.plans.feeds_sql import INGEST_CURRENT_FEED, first_per_reading
 from airledger.plans.forecasts_sql import UPSERT_FORECASTS
@@ -11,6 +11,8 @@ from airledger.plans.readings_sql import ADDED_TYPED_READINGS, VALID_READINGS
 
 STREAM_INGEST_FEED = INGEST_CURRENT_FEED
 
+STREAM_DEDUP = f"SELECT location_id, timestamp_utc, pollutant, aqi, category, raw_json FROM ({ADDED_TYPED_READINGS})"
+
 STREAM_DAILY_AGGREGATES = rolled_up(
     first_per_reading(
         f"SELECT * FROM ({VALID_READINGS}) WHERE timestamp_utc >= received_at - INTERVAL 48 HOURS",
@@ -38,6 +40,8 @@ SELECT ingest_seq, location_id, run_at, target_date, forecast_aqi, event
 FROM ({TRANSITIONS})
 WHERE event IS NOT NULL"""
 
+STREAM_ALERT_STATE = UPSERT_ALERT_STATE
+
 STREAM_FORECAST_ACCURACY = f"""
 SELECT model_name, target_date, count(*) AS compared,
        avg(abs(forecast_aqi::BIGINT - max_aqi)) AS mae

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -25,6 +25,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached batches be coalesced, so that small ones are not written as hundreds of files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Creating a file takes longer than filling a small one, so a write to many days needs many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Listing a year of day folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
 }
@@ -93,6 +95,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the first action on the returned rows compute the aggregates ``metrics`` as well, at no job's cost.
+
+    Act on those rows directly. Spark counts a task of the last stage once however often it runs, but
+    may count one that feeds a shuffle again.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows out over all cores, ahead of work that costs far more than a shuffle.
 

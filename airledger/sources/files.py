@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How much some folders hold."""
+
+    bytes: int
+    files: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _resolve(spark, path)
@@ -33,6 +41,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def usage(spark: SparkSession, folders: Iterable[str]) -> Usage:
+    """What the folders hold together."""
+    summaries = [system.getContentSummary(location) for system, location in (_resolve(spark, path) for path in folders)]
+    return Usage(sum(held.getLength() for held in summaries), sum(held.getFileCount() for held in summaries))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -1,8 +1,8 @@
 """The store: Parquet tables in day folders, and one small manifest that says which folders count.
 
-An append adds folders for the days of its rows, and an upsert writes the days that it touches anew.
-A job ends by writing the next manifest, so all its tables and its batch number change together or
-not at all. Nothing is overwritten or deleted, so a DataFrame keeps the content it was read with.
+New rows go into new folders. Only a day on which a stored row changes or goes is written anew. A job
+ends by writing the next manifest, so all its tables and its batch number change together or not at
+all. Nothing is overwritten or deleted, so a DataFrame keeps the content it was read with.
 
 One job writes at a time. Of two that overlap, the second to finish fails without effect.
 """
@@ -12,24 +12,37 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import utc_date
-from airledger.operators.calendar import DayRange, collectable, cover, on_days
-from airledger.operators.keys import lacking, unseen
-from airledger.session import concurrently, prepare
+from airledger.operators.calendar import DayRange, cover, is_among
+from airledger.operators.keys import compare_with, difference, lacking, unseen
+from airledger.session import concurrently, observed, prepare
 from airledger.sources import files
+from airledger.sources.layout import Layout, folder_day, folder_write, row_day
 from airledger.sources.tables import Table
 
-# The day of rows without a time, and of all rows of a table without a time column.
-_NO_DAY = date.min
+# At most this many changed rows are broadcast. Those of an updatable table have about a hundred bytes.
+MAX_BROADCAST_CHANGES = 500_000
+
+# Files of this mean size are worth keeping apart. Smaller ones are merged when their day is written anew.
+LARGE_FILE_BYTES = 16 << 20
+
+
+@dataclass(frozen=True)
+class Written:
+    """The ``rows`` of a write, read back. Their ``count`` and ``days`` were taken while they were written."""
+
+    rows: DataFrame
+    count: int
+    days: frozenset[date]
 
 
 class Store:
@@ -78,62 +91,104 @@ class Store:
 
     def create(self, table: Table, source: str | None = None) -> None:
         """Create a table unless it exists. ``source`` names Parquet data to start from, which is read in place."""
-        source = source and files.qualified(self.spark, source)
         with self.transaction():
-            self._manifest["tables"].setdefault(table.name, {"source": source, "folders": []})
+            if not self.has(table):
+                self._switch(replace(self._blank(table), source=source and files.qualified(self.spark, source)))
+
+    def layout(self, table: Table) -> Layout:
+        """Where the table's rows lie now."""
+        if not self.has(table):
+            return self._blank(table)
+        entry = self._manifest["tables"][table.name]
+        superseded = frozenset(map(date.fromisoformat, entry["superseded"]))
+        return replace(self._blank(table), source=entry["source"], superseded=superseded, folders=(*entry["folders"],))
 
     def read(self, table: Table, days: Sequence[DayRange] | None = None) -> DataFrame:
         """The table's rows, or those on ``days``. A table that was never written is empty."""
-        source, folders = self._layout(table)
-        wanted = [folder for folder in folders if days is None or any(_folder_day(folder) in span for span in days)]
-        parts = [self._scan(table, wanted)] if wanted or not source else []
-        if source:
-            taken_over = table.read(self.spark, source)
-            if table.updatable and folders:
-                taken_over = taken_over.where(~_is_on(table, set(map(_folder_day, folders))))
-            parts.append(taken_over if days is None else on_days(taken_over, days, table.time_column))
-        return reduce(DataFrame.union, parts)
-
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append ``rows``, or upsert them if the table is updatable. Keys must not repeat in them.
-
-        Returns the written rows, read back, so that later steps need not compute them again.
-        """
-        return self.write_all({table: rows})[table]
+        return self.layout(table).rows(days)
+
+    def by_day(self, table: Table) -> DataFrame:
+        """The table with its partition column ``day``. A filter or a join on it opens only the days that match."""
+        return self.layout(table).by_day()
 
-    def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        """Append ``rows``, or upsert them if the table is updatable. Keys must not repeat in them."""
+        with self.transaction():
+            return self._upsert(table, table.conform(rows)) if table.updatable else self.append(table, rows)
+
+    def write_all(self, changes: Mapping[Table, DataFrame]) -> dict[Table, Written]:
         """Like :meth:`write` for several tables, as concurrent Spark jobs in one transaction."""
-        writes = [
-            partial(self._upsert if table.updatable else self._append, table, table.conform(rows))
-            for table, rows in changes.items()
-        ]
+        writes = [partial(self.write, table, rows) for table, rows in changes.items()]
         with self.transaction():
-            self._manifest["writes"] += 1
             return dict(zip(changes, concurrently(self.spark, writes)))
 
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        """Add rows whose keys the table lacks. Also in an updatable table, no stored row is read or written."""
+        with self.transaction():
+            return self._extend(self.layout(table), _dealt(table, table.conform(rows)))
+
     def absent(self, table: Table, rows: DataFrame, days: Sequence[DayRange] | None = None) -> DataFrame:
         """The rows whose key the table lacks. If ``days`` are given, they must cover ``rows``."""
         return unseen(rows, self.read(table, days), table.key) if self.has(table) else rows
 
-    def insert(self, table: Table, rows: DataFrame, days: Sequence[DayRange] | None = None) -> DataFrame:
-        """Write and return the rows that are :meth:`absent`, so that a rerun adds nothing."""
+    def insert(self, table: Table, rows: DataFrame, days: Sequence[DayRange] | None = None) -> Written:
+        """Append the rows that are :meth:`absent`, so that a rerun adds nothing."""
+        with self.transaction():
+            return self.append(table, self.absent(table, rows, days))
+
+    def overwrite(self, table: Table, rows: DataFrame) -> frozenset[date]:
+        """Make the table hold exactly ``rows``, in which keys may repeat, and return the days that changed.
+
+        A day that is right already stays as it is, and one that only lacks rows is appended to.
+        """
         with self.transaction():
-            return self.write(table, self.absent(table, rows, days))
+            before, wanted = self.layout(table), self.stage(table, table.conform(rows)).rows
+            per_day = difference(wanted, before.rows()).groupBy(row_day(table))
+            loses_rows = dict(per_day.agg(F.bool_or(F.col("surplus") < 0)).collect())
+            if loses_rows:
+                renewed, grown = _split(loses_rows)
+                on_changed_days = wanted.withColumn("day", row_day(table)).where(is_among("day", loses_rows))
+                gains = difference(on_changed_days.drop("day"), before.rows_on(grown))
+                added = gains.withColumn("copy", F.explode(F.sequence(F.lit(1), "surplus")))
+                self._extend(before.without_days(renewed), _dealt(table, table.conform(added)))
+            self.create(table)
+        return frozenset(loses_rows)
+
+    def stage(self, table: Table, rows: DataFrame) -> Written:
+        """Compute ``rows`` once, into a folder that is no part of the table."""
+        path = f"{self._blank(table).path}/staged-{uuid.uuid4().hex}"
+        rows, seen = observed(rows, count=F.count("*"), days=F.collect_set(row_day(table).cast("string")))
+        rows.write.parquet(path)
+        days = frozenset(map(date.fromisoformat, seen.get["days"]))
+        return Written(table.read(self.spark, path), seen.get["count"], days)
 
     def clear(self, table: Table) -> None:
         """Make the table empty. Its files stay where they are."""
         with self.transaction():
-            self._switch(table, None, [])
+            self._switch(self._blank(table))
 
     def lay_out(self, table: Table) -> None:
         """Give each day one folder: copy in what was taken over, and merge the days that were appended to."""
         with self.transaction():
-            source, folders = self._layout(table)
-            per_day = Counter(map(_folder_day, folders))
-            kept = [] if source else [folder for folder in folders if per_day[_folder_day(folder)] == 1]
-            if source or kept != folders:
-                rows = self.read(table) if source else self._scan(table, sorted(set(folders) - set(kept)))
-                self._switch(table, None, kept + self._write_days(table, rows))
+            if self.layout(table).source:
+                self._extend(self._blank(table), _dealt(table, self.read(table)))
+            self.merge_folders(table, 1)
+
+    def merge_folders(self, table: Table, most: int) -> None:
+        """Leave no day with more than ``most`` folders. If none has more, no Spark job is run.
+
+        The largest ``most // 2`` of a day stay as they are, so that a trickle of late rows does not
+        have the bulk of an old day copied again and again.
+        """
+        with self.transaction():
+            before, merged = self.layout(table), set()
+            for folders in before.folders_per_day().values():
+                if len(folders) > most:
+                    folders.sort(key=lambda folder: -files.usage(self.spark, [f"{before.path}/{folder}"]).bytes)
+                    merged.update(folders[most // 2 :])
+            if merged:
+                kept = tuple(folder for folder in before.folders if folder not in merged)
+                self._extend(replace(before, folders=kept), _dealt(table, before.rows_in(sorted(merged))))
 
     @property
     def writes(self) -> int:
@@ -142,11 +197,11 @@ class Store:
 
     def days(self, table: Table) -> list[date]:
         """The days that have folders, newest first. Data that is read in place has none."""
-        return sorted(set(map(_folder_day, self._layout(table)[1])), reverse=True)
+        return sorted(self.layout(table).folders_per_day(), reverse=True)
 
-    def days_written_after(self, table: Table, writes: int) -> list[DayRange]:
-        """Ranges that cover the days changed since the store had seen so many :attr:`writes`."""
-        return cover(_folder_day(folder) for folder in self._layout(table)[1] if int(folder.split("-")[0]) > writes)
+    def days_written_after(self, table: Table, writes: int) -> set[date]:
+        """The days that have got a folder since the store had seen so many :attr:`writes`."""
+        return {folder_day(folder) for folder in self.layout(table).folders if folder_write(folder) > writes}
 
     def save(self, name: str, write_to: Callable[[str], None]) -> str:
         """Have ``write_to`` fill a new folder, which then replaces the output called ``name``."""
@@ -175,82 +230,86 @@ class Store:
             raise FileNotFoundError(f"the store at {self.root} has no {name!r}")
         return f"{self.root}/{self._manifest['outputs'][name]}"
 
-    def progress(self, name: str) -> int | None:
-        """How far the job or stream called ``name`` had got when it last committed, if it ever did."""
+    def rename_outputs(self, names: Mapping[str, str]) -> None:
+        """Give outputs other names, all at once. No file is touched."""
+        with self.transaction():
+            moved = {new: self.output_path(old).removeprefix(f"{self.root}/") for old, new in names.items()}
+            for old in names:
+                del self._manifest["outputs"][old]
+            self._manifest["outputs"].update(moved)
+
+    def progress(self, name: str) -> Any:
+        """How far the job or stream called ``name`` had got when it last committed, or ``None``."""
         return self._manifest["progress"].get(name)
 
-    def record_progress(self, name: str, position: int) -> None:
-        """Note how far a job or stream has got, together with the current transaction's writes."""
+    def record_progress(self, name: str, position: Any) -> None:
+        """Note how far a job or stream has got, as a small JSON value, together with the transaction's writes."""
         with self.transaction():
             self._manifest["progress"][name] = position
 
-    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
-        source, folders = self._layout(table)
-        added = self._write_days(table, rows)
-        self._switch(table, source, folders + added)
-        return self._scan(table, added)
-
-    def _upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        staging = self._new_folder()
-        rows.write.parquet(self._path(table, staging))
-        changes = self._scan(table, [staging])
+    def _upsert(self, table: Table, rows: DataFrame) -> Written:
+        """Write anew the days on which a stored row changes, and append to the others the rows that they lack."""
+        self.create(table)
+        before, changes = self.layout(table), self.stage(table, rows)
+        if not changes.count:
+            return changes
+        are_few = changes.count <= MAX_BROADCAST_CHANGES
+        offered = F.broadcast(changes.rows) if are_few else changes.rows
+        renewed, repeated = changes.days, set()
         if table.time_column:
-            days = set(changes.agg(F.collect_set(_row_day(table))).first()[0])
-            before = self.read(table, cover(days)).where(_is_on(table, days))
-        else:
-            days, before = {_NO_DAY}, self.read(table)
+            pairs = compare_with(before.rows_on(changes.days), offered, table.key)
+            renewed, repeated = _split(dict(pairs.groupBy(row_day(table)).agg(F.bool_or("differs")).collect()))
+        fresh = unseen(changes.rows, before.rows_on(repeated), table.key) if repeated else changes.rows
 
-        source, folders = self._layout(table)
-        rewritten = self._write_days(table, lacking(before, changes, table.key).union(changes)) if days else []
-        self._switch(table, source, [folder for folder in folders if _folder_day(folder) not in days] + rewritten)
+        kept = lacking(before.rows_on(renewed), offered, table.key)
+        if are_few and _lie_in_large_files(before, renewed):
+            dealt = kept.withColumn("day", row_day(table)).union(_dealt(table, fresh))
+        else:
+            dealt = _dealt(table, kept.union(fresh))
+        self._extend(before.without_days(renewed), dealt)
         return changes
 
-    def _write_days(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write new folders and return their names. Rebalancing splits a busy day, and gives a quiet one one file."""
-        folder = self._new_folder()
-        path = self._path(table, folder)
-        if not table.time_column:
-            rows.write.parquet(path)
-            return [folder]
-        rows.withColumn("day", _row_day(table)).hint("rebalance", "day").write.partitionBy("day").parquet(path)
-        return [f"{folder}/{name}" for name in files.names_in(self.spark, path) if name.startswith("day=")]
-
-    def _layout(self, table: Table) -> tuple[str | None, list[str]]:
-        entry = self._manifest["tables"].get(table.name, {})
-        return entry.get("source"), entry.get("folders", [])
-
-    def _switch(self, table: Table, source: str | None, folders: list[str]) -> None:
-        self._manifest["tables"][table.name] = {"source": source, "folders": folders}
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*(self._path(table, folder) for folder in folders))
+    def _extend(self, kept: Layout, dealt: DataFrame) -> Written:
+        """Make the table consist of ``kept`` and of new folders for the ``dealt`` rows, which have their ``day``."""
+        self._manifest["writes"] += 1
+        name = f"write={self.writes:09d}-{uuid.uuid4().hex[:12]}"
+        path = f"{kept.path}/{name}"
+        rows, seen = observed(dealt, count=F.count("*"))
+        if kept.table.time_column:
+            rows.write.partitionBy("day").parquet(path)
+            added = [f"{name}/{day}" for day in files.names_in(self.spark, path) if day.startswith("day=")]
+        else:
+            rows.drop("day").write.parquet(path)
+            added = [name] if seen.get["count"] else []
+        self._switch(replace(kept, folders=(*kept.folders, *added)))
+        return Written(kept.rows_in(added), seen.get["count"], frozenset(map(folder_day, added)))
 
-    def _new_folder(self) -> str:
-        """A name that tells the write's number, and that no failed run has used."""
-        return f"{self.writes:09d}-{uuid.uuid4().hex[:12]}"
+    def _blank(self, table: Table) -> Layout:
+        return Layout(self.spark, table, f"{self.root}/tables/{table.name}")
 
-    def _path(self, table: Table, folder: str) -> str:
-        return f"{self.root}/tables/{table.name}/{folder}"
+    def _switch(self, layout: Layout) -> None:
+        superseded = sorted(map(str, layout.superseded))
+        entry = {"source": layout.source, "superseded": superseded, "folders": list(layout.folders)}
+        self._manifest["tables"][layout.table.name] = entry
 
     def _next_manifest(self) -> str:
         return f"{self.root}/_manifests/{self._manifest['number'] + 1:012d}.json"
 
 
-def _folder_day(folder: str) -> date:
-    _, _, day = folder.partition("/day=")
-    return date.fromisoformat(day) if day else _NO_DAY
+def _dealt(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows with their ``day``, arranged for writing. Rebalancing splits a busy day, and gives a quiet one one file."""
+    dated = rows.withColumn("day", row_day(table))
+    return dated.hint("rebalance", "day") if table.time_column else dated
 
 
-def _row_day(table: Table) -> Column:
-    no_day = F.expr(f"DATE '{_NO_DAY}'")
-    if not table.time_column:
-        return no_day
-    is_date = table.types[table.time_column] == "date"
-    return F.coalesce(collectable(table.time_column if is_date else utc_date(table.time_column)), no_day)
+def _split(flags: Mapping[date, bool]) -> tuple[set[date], set[date]]:
+    flagged = {day for day, flag in flags.items() if flag}
+    return flagged, flags.keys() - flagged
 
 
-def _is_on(table: Table, days: Collection[date]) -> Column:
-    listed = F.split(F.lit(" ".join(map(str, days))), " ").cast("array<date>")
-    return F.array_contains(listed, _row_day(table)) if days else F.lit(False)
+def _lie_in_large_files(layout: Layout, days: Collection[date]) -> bool:
+    """Whether the rows of ``days`` are arranged well enough to be copied without a shuffle."""
+    if layout.source and not layout.superseded.issuperset(days):
+        return False
+    used = files.usage(layout.spark, [f"{layout.path}/{folder}" for folder in layout.folders_on(days)])
+    return used.bytes > used.files * LARGE_FILE_BYTES

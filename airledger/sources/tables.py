@@ -35,6 +35,11 @@ class Table:
         """The schema in Spark's DDL."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def id_column(self) -> str:
+        """The first column, which numbers the rows of a core table in a database."""
+        return next(iter(self.types))
+
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Read files that hold this table."""
         rows = prepare(spark).read.format(file_format).schema(self.schema).load(path)
@@ -185,6 +190,7 @@ ALERT_LOG = Table(
     Key(("run_at", "kind"), nullable=("ingest_seq", "location_id", "forecast_aqi")),
     time_column="run_at",
 )
+ALERT_CHANGES = Table("alert_changes", ALERT_STATE.types, Key(("location_id", "last_seq")))
 ALERTED_FORECASTS = Table(
     "alerted_forecasts", {"ingest_seq": "bigint", "run_at": "timestamp"}, Key(("ingest_seq",)), time_column="run_at"
 )
@@ -239,6 +245,7 @@ STORE_TABLES = (
     *CORE_TABLES,
     OUTBOX,
     ALERT_LOG,
+    ALERT_CHANGES,
     ALERTED_FORECASTS,
     SETTLED_DAYS,
     ACTUALS,

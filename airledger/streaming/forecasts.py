@@ -1,4 +1,4 @@
-"""Streams that concern forecasts: storing them, alerting on them, and scoring them.
+"""Streams that concern forecasts: storing them, and scoring them.
 
 Their state lies in tables of the store, which batch jobs read and write as well. Each takes an
 ``interval`` as described in :func:`~airledger.streaming.micro_batches.trigger_for`.
@@ -11,9 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.jobs import notify
-from airledger.models.regression import FOREST
 from airledger.operators.accuracy import daily_maxima, raised_actuals, updated_accuracy
 from airledger.operators.calendar import days_touched
 from airledger.session import cached
@@ -27,18 +25,6 @@ def upsert_forecasts(store: Store, incoming: DataFrame, interval: str | None = N
     return apply_to_store(store, "upsert_forecasts", incoming, partial(notify.upsert_forecasts, store), interval)
 
 
-def raise_alerts(
-    store: Store,
-    incoming: DataFrame,
-    interval: str | None = None,
-    model_name: str = FOREST,
-    threshold: int = ALERT_THRESHOLD,
-) -> StreamingQuery:
-    """Queue an alert or all-clear for each change of state that one model's forecasts cause."""
-    apply = partial(notify.apply_scoring_runs, store, model_name=model_name, threshold=threshold, write_log=False)
-    return apply_to_store(store, "raise_alerts", incoming, apply, interval)
-
-
 def track_accuracy(store: Store, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the ``accuracy`` table, each model's error per target date, current as readings arrive.
 
@@ -49,7 +35,7 @@ def track_accuracy(store: Store, observations: DataFrame, interval: str | None =
     def update(batch: DataFrame) -> None:
         with cached(daily_maxima(batch)) as maxima:
             days = days_touched(maxima, "date")
-            raised = store.write(ACTUALS, raised_actuals(maxima, store.read(ACTUALS, days)))
+            raised = store.write(ACTUALS, raised_actuals(maxima, store.read(ACTUALS, days))).rows
         store.write(ACCURACY, updated_accuracy(store.read(ACCURACY), store.read(FORECASTS, days), raised))
 
     readings = observations.select("location_id", "timestamp_utc", "aqi")

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.jobs.setup import merge_crowded_days
 from airledger.operators.ordering import quantile_bounds
-from airledger.session import prepare, scratch_path
+from airledger.session import cached, prepare, scratch_path
+from airledger.sources import files
 from airledger.sources.store import Store
 from airledger.sources.tables import Table
 
+# For how long a stream recognizes a row that is delivered again.
+REDELIVERY_MEMORY = timedelta(hours=2)
+
 
 def read_landing(spark: SparkSession, table: Table, folder: str, file_format: str = "parquet") -> DataFrame:
     """The files that land in ``folder``, as a stream with the table's schema.
@@ -35,33 +41,74 @@ def apply_to_store(
     stream: DataFrame,
     apply: Callable[[DataFrame], object],
     interval: str | None = None,
+    stateful: bool = False,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` on each micro-batch, inside a store transaction.
 
     The batch's number is committed with its writes, so a batch that Spark delivers again after a
     failure is skipped. The query's checkpoint lies in the store under ``name``.
+
+    Spark saves the state of a ``stateful`` stream as it computes a batch. Each is therefore computed
+    exactly once and in full, also if it is skipped. An empty one, which only evicts state, is not applied.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # The id belongs to the checkpoint, so a new checkpoint's batch numbers start afresh.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        position = f"{name}/{query_id(batch)}"
         with store.transaction():
-            applied = store.progress(f"{name}/{query_id}")
+            applied = store.progress(position)
             if applied is None or batch_id > applied:
                 apply(batch)
-                store.record_progress(f"{name}/{query_id}", batch_id)
-            else:
-                # Spark saves a stateful query's state only as the batch is computed.
-                batch.write.format("noop").mode("append").save()
+                store.record_progress(position, batch_id)
+        merge_crowded_days(store)
+
+    def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if batch.count():
+                apply_once(batch, batch_id)
 
     return (
-        stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        stream.writeStream.foreachBatch(compute_and_apply if stateful else apply_once)
+        .outputMode(output_mode)
+        .option("checkpointLocation", _checkpoint(store, name))
         .trigger(**trigger_for(interval))
         .start()
     )
 
 
+def query_id(batch: DataFrame) -> str:
+    """The id of the query that delivers a batch. It belongs to the checkpoint, so a new checkpoint has a new one."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def has_checkpoint(store: Store, name: str) -> bool:
+    """Whether the query called ``name`` has been started on the store before."""
+    return files.exists(store.spark, _checkpoint(store, name))
+
+
+def guard_snapshot(version: Callable[[], object]) -> Callable[[], None]:
+    """A check that raises once ``version``, of the tables that a stream is joined with, is not what it is now."""
+    at_start = version()
+
+    def check() -> None:
+        if version() != at_start:
+            raise RuntimeError("another job has changed a table that this stream is joined with; start it again")
+
+    return check
+
+
+def without_redeliveries(landed: DataFrame, memory: timedelta = REDELIVERY_MEMORY) -> DataFrame:
+    """A stream without the rows that equal, in every column, one that it saw within about ``memory``.
+
+    Spark's state holds two numbers for each row, and drops them after that time. The watermark
+    follows the time of processing and none in the data, so no row can fall behind it, however late.
+    A repeat that has been forgotten passes, and is left to the store's own check.
+    """
+    stamped = landed.withColumns({"_content": F.xxhash64(F.struct("*")), "_seen_at": F.current_timestamp()})
+    remembered = stamped.withWatermark("_seen_at", f"{memory // timedelta(milliseconds=1)} milliseconds")
+    return remembered.dropDuplicatesWithinWatermark(["ingest_seq", "_content"]).select(*landed.columns)
+
+
 def replay(
     table: Table,
     rows: DataFrame,
@@ -83,3 +130,7 @@ def replay(
         batch = batch if up_to is None else batch.where(place <= up_to)
         batch.write.mode("append").parquet(landing)
         start(read_landing(spark, table, landing)).awaitTermination()
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.root}/_streams/{name}"

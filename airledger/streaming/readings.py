@@ -1,8 +1,9 @@
-"""Streams of readings.
+"""Streams that load readings of any age.
 
-A repeat has to be recognized however long after the first reading it comes, which no watermark
-allows. These jobs therefore use the observation table as their memory, not Spark's state store.
-Each takes an ``interval`` as described in :func:`~airledger.streaming.micro_batches.trigger_for`.
+A row that is delivered again soon is dropped by Spark's expiring state, before it is parsed or joined.
+But a repeated key has to be recognized however long after the first reading it comes, which no
+watermark allows, so for that the observation table is the memory. Each job takes an ``interval`` as
+described in :func:`~airledger.streaming.micro_batches.trigger_for`.
 """
 
 from __future__ import annotations
@@ -14,57 +15,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.aqi import ALERT_THRESHOLD
-from airledger.functions.times import utc_date
 from airledger.jobs import notify
 from airledger.jobs.ingest import load_readings
 from airledger.jobs.rollup import repair_days
 from airledger.models.forecaster import Forecaster
-from airledger.operators.calendar import DayRange, days_touched
-from airledger.operators.daily import LOOKBACK
-from airledger.operators.keys import without_copies
-from airledger.operators.readings import is_on_time
+from airledger.operators.calendar import DayRange
 from airledger.session import spread
 from airledger.sources import feeds
 from airledger.sources.store import Store
-from airledger.sources.tables import LATE_READINGS
-from airledger.streaming.micro_batches import apply_to_store
+from airledger.streaming.micro_batches import REDELIVERY_MEMORY, apply_to_store, without_redeliveries
 
 
-def ingest_feed(store: Store, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
+def ingest_feed(
+    store: Store, responses: DataFrame, interval: str | None = None, memory: timedelta = REDELIVERY_MEMORY
+) -> StreamingQuery:
     """Append the hourly feed's unseen readings, so that repeated polls of an hour store one."""
 
     def ingest(batch: DataFrame) -> None:
-        load_readings(store, _feed_readings(batch))
+        load_readings(store, feeds.current_readings(batch))
 
-    return apply_to_store(store, "ingest_feed", responses, ingest, interval)
+    fresh = without_redeliveries(responses, memory)
+    return apply_to_store(store, "ingest_feed", fresh, ingest, interval, stateful=True)
 
 
-def keep_days_current(
-    store: Store, incoming: DataFrame, interval: str | None = None, horizon: timedelta = LOOKBACK
+def ingest_readings(
+    store: Store, incoming: DataFrame, interval: str | None = None, memory: timedelta = REDELIVERY_MEMORY
 ) -> StreamingQuery:
-    """Store the typed readings that arrive within ``horizon`` and recompute the days they touch.
-
-    Lateness is judged by each reading's own time of receipt, so it does not depend on batch
-    boundaries. Later readings wait in the ``late_readings`` table for a repair job.
-    """
+    """Append the unseen ones of typed readings of any age, and leave the daily table to the scheduled run."""
 
-    def update(batch: DataFrame) -> None:
-        readings = feeds.typed_readings(batch)
-        is_late = ~F.coalesce(is_on_time(horizon), F.lit(True))
-        received = days_touched(batch, utc_date("received_at"))
-        store.insert(LATE_READINGS, without_copies(readings.where(is_late)), received)
-        repair_days(store, load_readings(store, readings.where(~is_late)))
+    def ingest(batch: DataFrame) -> None:
+        load_readings(store, feeds.typed_readings(batch))
 
-    return apply_to_store(store, "keep_days_current", incoming, update, interval)
+    fresh = without_redeliveries(incoming, memory)
+    return apply_to_store(store, "ingest_readings", fresh, ingest, interval, stateful=True)
 
 
-def repair_continuously(store: Store, incoming: DataFrame, interval: str | None = None) -> StreamingQuery:
+def repair_continuously(
+    store: Store, incoming: DataFrame, interval: str | None = None, memory: timedelta = REDELIVERY_MEMORY
+) -> StreamingQuery:
     """Store typed readings of any age and recompute the days they touch, replacing estimates."""
 
     def repair(batch: DataFrame) -> None:
-        repair_days(store, load_readings(store, feeds.typed_readings(batch)))
+        added = load_readings(store, feeds.typed_readings(batch))
+        repair_days(store, added.rows, added.days)
 
-    return apply_to_store(store, "repair_continuously", incoming, repair, interval)
+    fresh = without_redeliveries(incoming, memory)
+    return apply_to_store(store, "repair_continuously", fresh, repair, interval, stateful=True)
 
 
 def run_continuously(
@@ -85,11 +81,8 @@ def run_continuously(
         if last_fetch is not None:
             run_at = datetime.fromtimestamp(last_fetch, timezone.utc)
             notify.log_start(store, notify.single_run(store, run_at), [DayRange.of(run_at)])
-            added = load_readings(store, _feed_readings(batch))
-            notify.finish_run(store, run_at, model, threshold, added.count(), repair_days(store, added).count())
+            added = load_readings(store, feeds.current_readings(spread(batch)))
+            repaired = repair_days(store, added.rows, added.days)
+            notify.finish_run(store, run_at, model, threshold, added.count, repaired.count)
 
     return apply_to_store(store, "run_continuously", responses, run, interval)
-
-
-def _feed_readings(batch: DataFrame) -> DataFrame:
-    return feeds.current_readings(spread(batch))

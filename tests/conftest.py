@@ -10,6 +10,8 @@ import pytest
 from airledger.jobs.setup import create_tables
 from airledger.session import build_session
 from airledger.sources.store import Store
+from airledger.sources.tables import INCOMING_READINGS
+from airledger.streaming.micro_batches import read_landing
 from tests.awkward import awkward_tables
 from tests.rows import arrow_table, write_tables
 
@@ -71,3 +73,14 @@ def awkward_store(store, awkward_dir) -> Store:
     """A store on top of the awkward tables."""
     create_tables(store, awkward_dir)
     return store
+
+
+@pytest.fixture
+def land(spark, frame, tmp_path):
+    """Adds rows, by default readings, to a landing folder, and returns the stream of that folder."""
+
+    def add(*rows, table=INCOMING_READINGS):
+        frame(table, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        return read_landing(spark, table, str(tmp_path / "landing"))
+
+    return add

@@ -89,6 +89,8 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     run("interpolate", "--max-gap-days", 3)
     run("train-forest", *small)
     run("try-challenger", *small)
+    run("deploy-model", "--model", f"{store.output_path('active_model')}/stages", "--as-name", "mine")
+    run("roll-back-model")
     run("catch-up", "--input", tables.CURRENT_RESPONSES)
     run("hourly-run", "--input", tables.CURRENT_RESPONSES, *now)
     run("ingest-feed", "--input", tables.CURRENT_RESPONSES, "--history", tables.HISTORY_RESPONSES)
@@ -97,7 +99,10 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
     run("apply-forecasts", "--input", tables.INCOMING_FORECASTS)
     run("repair-late")
     run("rebuild-daily")
+    run("reprocess-history")
+    run("settle-alerts")
     run("lay-out")
+    run("sql", "--query", "SELECT max(aqi) FROM observations WHERE day = '2026-05-15'")
     run("presence", "--names", "Varrowmere", *calendar)
     run("presence", *calendar)
     run("outlook", "--days-ahead", 7)
@@ -118,6 +123,7 @@ def test_every_batch_command_runs_on_existing_data(run, store, awkward_dir, caps
         ("stream-feed", "ingest-feed", tables.CURRENT_RESPONSES, tables.OBSERVATIONS),
         ("stream-run --baseline", "ingest-feed", tables.CURRENT_RESPONSES, tables.OBSERVATIONS),
         ("stream-daily --horizon-hours 1e9", "load-readings", tables.INCOMING_READINGS, tables.DAILY),
+        ("stream-readings", "load-readings", tables.INCOMING_READINGS, tables.OBSERVATIONS),
         ("stream-repair", "load-readings", tables.INCOMING_READINGS, tables.DAILY),
         ("stream-forecasts", "apply-forecasts", tables.INCOMING_FORECASTS, tables.FORECASTS),
         ("stream-alerts", "apply-forecasts", tables.INCOMING_FORECASTS, tables.OUTBOX),

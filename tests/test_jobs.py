@@ -87,12 +87,12 @@ def test_ingestion_keeps_what_it_rejects_and_accounts_for_everything(store, fram
     ]
 
 
-@pytest.mark.parametrize(("max_broadcast", "ids"), [(0, [1, 2, 4, 5]), (1, [1, 4, 5]), (3, [1, 4])])
-def test_busy_days_are_taken_whole_and_stragglers_pick_their_rivals(store, frame, max_broadcast, ids):
+@pytest.mark.parametrize(("max_filtered", "ids"), [(0, [1, 2, 4, 5]), (1, [1, 4, 5]), (3, [1, 4])])
+def test_busy_days_are_taken_whole_and_stragglers_pick_their_rivals(store, frame, max_filtered, ids):
     times = {1: at(1), 2: at(1, 5), 3: at(8), 4: at(16), 5: at(16, 5)}
     store.write(OBSERVATIONS, frame(OBSERVATIONS, [reading(row_id, 1, time, 40) for row_id, time in times.items()]))
     batch = frame(tables.INCOMING_READINGS, [reading(9, 1, time, 55) for time in (at(1), at(16), at(16, 9))])
-    found = rivals(partial(store.read, OBSERVATIONS), batch, {day(1): 1, day(16): 2}, max_broadcast=max_broadcast)
+    found = rivals(partial(store.read, OBSERVATIONS), batch, {day(1): 1, day(16): 2}, max_filtered=max_filtered)
     assert values(found, "id") == ids
 
 
@@ -142,7 +142,7 @@ def test_interpolation_reports_what_it_filled_and_what_it_could_not(store, frame
     days = [daily_row(1, number, 10) for number in (1, 5, 20)] + [daily_row(1, 2, 77, True), daily_row(2, 1, 10)]
     store.write_all({DAILY: frame(DAILY, days), LOCATIONS: frame(LOCATIONS, [place(1), place(2), place(3)])})
 
-    assert backfill.backfill_estimates(store) == 2
+    assert backfill.backfill_estimates(store).count == 2
     assert values(output(store, backfill.SKIPPED_GAPS), "location_id", "gap_start", "gap_days") == [(1, day(6), 14)]
     assert values(output(store, backfill.INTERPOLATION_REPORT), "location_id", "inserted", "too_few") == [
         (None, 2, None),
@@ -227,3 +227,33 @@ def test_the_dashboard_opens_no_old_day_folder(store, frame):
         # Made up for the test: reading this would fail.
         Path(path.removeprefix("file://")).write_bytes(b"not Parquet")
     assert values(serve.refresh_dashboard(store, days_back=7), "real_days", "peak_aqi") == [(8, 20)]
+
+
+def test_reprocessing_renews_every_day_and_a_rerun_writes_nothing(store, frame):
+    days = [
+        daily_row(1, 1, 99, id=1),
+        daily_row(1, 2, 99, estimate=True, id=2),
+        daily_row(1, 4, 99, id=3),
+        daily_row(1, 4, 40, id=4),
+        daily_row(1, 8, 99, estimate=True, id=5),
+        daily_row(1, 13, None, id=6),
+        daily_row(1, 14, 99, id=7),
+        daily_row(1, 14, 99, estimate=True, id=8),
+    ]
+    store.append(DAILY, frame(DAILY, days))
+    store.write(OBSERVATIONS, frame(OBSERVATIONS, [reading(1, 1, at(1), 10)]))
+    rollup.update_recent_days(store)
+    result = backfill.reprocess_history(store)
+    assert values(result, "date", "max_aqi", "origin", "replaced") == [
+        (day(1), 10, "readings", "real"),
+        (day(2), 20, "estimate", "estimate"),
+        (day(3), 30, "estimate", "nothing"),
+        (day(4), 40, "kept", "real"),
+        (day(13), None, "kept", "real"),
+    ]
+    assert values(store.read(DAILY)) == values(DAILY.conform(result))
+    assert values(rollup.update_recent_days(store), "date") == [day(1), day(4), day(13)]
+
+    written = store.layout(DAILY)
+    backfill.reprocess_history(store)
+    assert store.layout(DAILY) == written

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airledger.jobs.setup import create_tables, lay_out_tables
-from airledger.operators.calendar import DayRange
+from airledger.jobs.setup import MAX_FOLDERS_PER_DAY, create_tables, lay_out_tables, merge_crowded_days
+from airledger.operators.calendar import DayRange, on_days_of
 from airledger.sources.store import Store
 from airledger.sources.tables import ALERT_STATE, CORE_TABLES, DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
 from tests.compare import assert_same_rows, physical_plan
+from tests.probes import spoil, work_of
 from tests.rows import at, daily_row, day, place, reading, scored, series, values
 
 
@@ -53,7 +55,7 @@ def test_the_last_upsert_of_a_key_wins_whole(store, frame):
 def test_insert_treats_null_keys_as_equal(store, frame):
     store.insert(OBSERVATIONS, frame(OBSERVATIONS, [reading(1, 1, at(1), 40, pollutant=None)]))
     again = frame(OBSERVATIONS, [reading(2, 1, at(1), 55, pollutant=None), reading(3, 1, at(1), 60, pollutant="")])
-    assert values(store.insert(OBSERVATIONS, again), "aqi") == [60]
+    assert values(store.insert(OBSERVATIONS, again).rows, "aqi") == [60]
     assert values(store.read(OBSERVATIONS), "aqi") == [40, 60]
 
 
@@ -179,3 +181,84 @@ def test_publishing_replaces_an_output(store, frame):
     store.publish("places", frame(LOCATIONS, [place(2)]))
     assert reopened(store).outputs() == ["places"]
     assert values(store.spark.read.parquet(reopened(store).output_path("places")), "id") == [2]
+
+
+def rows_in_files(store: Store, table) -> int:
+    """How many rows were ever written to the table's day folders."""
+    written = Path(store.root, "tables", table.name).glob("write=*/day=*/*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in written)
+
+
+def test_an_append_to_an_updatable_table_writes_only_its_own_rows(awkward_store, frame):
+    before = awkward_store.read(DAILY)
+    rows = frame(DAILY, [daily_row(777, number, 5) for number in range(1, 17)])
+    written = awkward_store.append(DAILY, rows)
+    assert (written.count, written.days) == (16, set(map(day, range(1, 17))))
+    assert rows_in_files(awkward_store, DAILY) == 16
+    assert_same_rows(reopened(awkward_store).read(DAILY), before.union(rows))
+
+
+def test_an_upsert_rewrites_only_days_on_which_a_stored_row_changes(store, frame):
+    store.write(DAILY, frame(DAILY, series(1, [1, 2, 3]) + series(2, [1, 2, 3])))
+    before = set(store.read(DAILY).inputFiles())
+    same, new, changed = daily_row(1, 1, 1), [daily_row(3, 1, 7), daily_row(3, 2, 8)], daily_row(1, 3, None)
+    assert store.write(DAILY, frame(DAILY, [same, *new, changed])).count == 4
+    assert days_of(before - set(store.read(DAILY).inputFiles())) == {"day=2026-05-03"}
+    assert rows_in_files(store, DAILY) == 6 + len(new) + 2
+    assert values(store.read(DAILY), "max_aqi") == [None, 1, 1, 2, 2, 3, 7, 8]
+
+
+def test_large_day_files_are_rewritten_without_a_shuffle(store, monkeypatch, no_automatic_broadcasts):
+    monkeypatch.setattr("airledger.sources.store.LARGE_FILE_BYTES", 0)
+    days = store.spark.range(20_000).selectExpr("id AS location_id", "DATE '2026-05-01' AS date", "1 AS max_aqi")
+    store.append(DAILY, days)
+    with work_of(store.spark) as work:
+        store.write(DAILY, days.where("location_id < 3").withColumn("max_aqi", F.lit(2)))
+    assert work.shuffled_rows < 100
+    assert values(store.read(DAILY).groupBy("max_aqi").count()) == [(1, 19_997), (2, 3)]
+
+
+def test_a_write_counts_its_rows_without_a_job_for_that(store):
+    with work_of(store.spark) as work:
+        assert store.write(LOCATIONS, store.spark.range(50)).count == 50
+    assert work.jobs == 1
+
+
+def test_overwriting_touches_only_the_days_that_differ(store, frame):
+    store.write(DAILY, frame(DAILY, series(1, [1, 2, 3, 4])))
+    before = set(store.read(DAILY).inputFiles())
+    wanted = frame(DAILY, series(1, [1, 2, 30]) + [daily_row(1, 2, 2), daily_row(2, 5, 5), daily_row(2, 5, 5)])
+    assert store.overwrite(DAILY, wanted) == {day(2), day(3), day(4), day(5)}
+    assert_same_rows(reopened(store).read(DAILY), wanted)
+    assert days_of(before & set(store.read(DAILY).inputFiles())) == {"day=2026-05-01", "day=2026-05-02"}
+    assert store.overwrite(DAILY, wanted) == set()
+
+
+@pytest.mark.parametrize("table", [DAILY, ALERT_STATE], ids=lambda table: table.name)
+def test_overwriting_removes_rows_that_are_read_in_place(awkward_store, table):
+    wanted = awkward_store.read(table).where("location_id = 1")
+    awkward_store.overwrite(table, wanted)
+    assert_same_rows(reopened(awkward_store).read(table), wanted)
+
+
+def test_filters_and_joins_on_the_day_open_no_other_day(store, frame, no_automatic_broadcasts):
+    store.write(DAILY, frame(DAILY, series(1, range(40))))
+    by_day, wanted = store.by_day(DAILY), range(1, 41, 2)
+    spoil(store.layout(DAILY).rows_on(set(map(day, range(2, 41, 2)))))
+    others = frame(DAILY, [daily_row(9, number, 0) for number in wanted])
+    assert values(on_days_of(by_day, others, "date"), "day") == list(map(day, wanted))
+    assert values(by_day.where(F.col("day") == day(3)), "max_aqi") == [2]
+
+
+def test_fifty_overlapping_appends_leave_few_folders_and_the_largest_untouched(store):
+    def readings(count: int):
+        times = "timestamp_seconds(1777593600 + id % 2 * 86400) AS timestamp_utc"
+        return store.spark.range(count, numPartitions=1).selectExpr("id AS location_id", times)
+
+    bulk = set(store.write(OBSERVATIONS, readings(20_000)).rows.inputFiles())
+    for _ in range(50):
+        store.write(OBSERVATIONS, readings(2))
+        merge_crowded_days(store)
+        assert max(map(len, store.layout(OBSERVATIONS).folders_per_day().values())) <= MAX_FOLDERS_PER_DAY
+    stored = reopened(store).read(OBSERVATIONS)
+    assert stored.count() == 20_100 and bulk <= set(stored.inputFiles())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -25,36 +24,14 @@ from airledger.sources.tables import (
     SETTLED_DAYS,
     UNSETTLED_READINGS,
 )
-from airledger.streaming import forecasts, readings, settled
-from airledger.streaming.micro_batches import apply_to_store, read_landing, replay
+from airledger.streaming import forecasts, open_days, readings, settled
+from airledger.streaming.micro_batches import apply_to_store, replay
 from tests.compare import assert_matches_sql
 from tests.named_queries import QUERIES, SQL
+from tests.probes import FailingAfterCommit
 from tests.rows import at, day, place, reading, scored, values
 
 
-class FailingAfterCommit(Store):
-    """Stands for a process that dies once the store has a batch, before Spark has noted that."""
-
-    @contextmanager
-    def transaction(self):
-        is_outermost = not self._in_transaction
-        with super().transaction():
-            yield
-        if is_outermost:
-            raise ConnectionError("gone")
-
-
-@pytest.fixture
-def land(spark, frame, tmp_path):
-    """Adds readings to a landing folder, and returns the stream of that folder."""
-
-    def add(*rows):
-        frame(INCOMING_READINGS, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
-        return read_landing(spark, INCOMING_READINGS, str(tmp_path / "landing"))
-
-    return add
-
-
 @pytest.mark.parametrize("name", [name for name in SQL if name.startswith("stream_")])
 def test_one_batch_gives_what_several_do(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir, batches=1), SQL[name], awkward_dir)
@@ -116,7 +93,7 @@ def test_a_running_query_picks_up_new_files(store, frame, land):
 def test_late_readings_wait_for_repair(store, frame, land):
     store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
     just_in_time, late = reading(1, 1, at(1, 5), 40, received_at=at(3, 5)), reading(2, 1, at(1), 90, received_at=at(4))
-    readings.keep_days_current(store, land(just_in_time, late, late)).awaitTermination()
+    open_days.keep_days_current(store, land(just_in_time, late, late)).awaitTermination()
     assert values(store.read(DAILY), "max_aqi") == [40]
     assert values(store.read(LATE_READINGS), "ingest_seq") == [2]
 
