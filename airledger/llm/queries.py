@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from airledger.llm.chat import format_conversations, transcript_digests
 from airledger.llm.embedding_dedup import SubspaceJoin, embedding_groups
+from airledger.llm.filter_audit import LATER_COPY, Filters, audit_filters
 from airledger.llm.licenses import scan_licenses
 from airledger.llm.mixing import Mix, plan_mix
 from airledger.llm.packing import pack_documents
+from airledger.llm.permutation_index import PermutationIndex
+from airledger.llm.prefix_trie import build_prefix_trie
 from airledger.llm.quality_classifier import QualityClassifier
 from airledger.llm.quality_rules import apply_quality_rules
 from airledger.llm.simhash import SimHash, near_duplicate_groups
 from airledger.llm.suffix_dedup import Minimisers, remove_repeated_passages
-from airledger.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS
+from airledger.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, WORD
 from airledger.llm.tokens import Vocabulary
 
 MIN_QUALITY_SCORE = 0.3
@@ -73,11 +76,41 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 100, the ten nearest that the permutation index finds among all."""
+    vectors = EMBEDDINGS.read_from(spark, data_dir)
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what each of the five cleaning filters removes at each step of each of their orders."""
+    return audit_filters(DOCUMENTS.read_from(spark, data_dir), cleaning_filters(), LABELS.read_from(spark, data_dir))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each known by its smallest member and its depth."""
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    nodes = build_prefix_trie(turns, conversations).with_end_digests()
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a log of chat events, and read the result back into digests."""
     return transcript_digests(format_conversations(events))
 
 
+def cleaning_filters() -> Filters:
+    """A text fails if it is short (A), repetitive (B), shouting (C), has markup symbols (D) or is a copy (E)."""
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    return {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)).cast("bigint") < 65 * F.size(words).cast("bigint"),
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")).cast("bigint") > 5 * F.length("text").cast("bigint"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": LATER_COPY,
+    }
+
+
 def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     """Train on the folder's labels, but for the fifth of the ids that is held out."""
     return QualityClassifier.fit(docs, LABELS.read_from(docs.sparkSession, data_dir).where(~_is_held_out()))

@@ -62,3 +62,53 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id)
        min(other_id) AS component_id, vec_id = min(other_id) AS kept
 FROM reached GROUP BY vec_id
 """
+
+EXACT_NEIGHBOURS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), pairs AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_distance(query.vector, other.vector) AS score
+    FROM usable query JOIN usable other ON query.vec_id <> other.vec_id AND len(query.vector) = len(other.vector)
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INTEGER AS rank, vec_id, score
+FROM pairs QUALIFY rank <= 10
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 50, 'A', ''),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 5 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS fails
+    FROM texts
+), kinds AS (
+    SELECT part, fails, quality, toxic, count(*) AS docs FROM verdicts LEFT JOIN labels USING (doc_id) GROUP BY ALL
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e WHERE list_unique([a.x, b.x, c.x, d.x, e.x]) = 5
+), fates AS (
+    SELECT *, coalesce(list_filter(range(1, 6), lambda place: contains(fails, filter_order[place]))[1], 6) AS goes_at
+    FROM kinds, steps
+), counted AS (
+    SELECT part, filter_order, step,
+           sum(if(goes_at > step, docs, 0))::BIGINT AS kept,
+           sum(if(goes_at = step, docs, 0))::BIGINT AS removed,
+           sum(if(goes_at < step AND contains(fails, filter_order[step]), docs, 0))::BIGINT AS redundant,
+           sum(if(fails = filter_order[step], docs, 0))::BIGINT AS unique_fails,
+           sum(if(goes_at = step AND quality = 1, docs, 0))::BIGINT AS good_lost,
+           sum(if(goes_at = step AND toxic = 1, docs, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""
