@@ -1,26 +1,38 @@
 """Finding license notices by conditional compression.
 
-Cue words mark the blocks of a text that may hold a notice. A block is compressed once with each
-template as the raw Zstandard dictionary: the more of a template it contains, the more bytes that
-saves. In order of their savings, templates are then aligned with the block word by word, and
-confirmed only if no difference could change the terms. What is left of the block is ranked again and
-searched for altered notices.
+Cue words mark the places of a text that may lie in a notice. The tight block around such a place is
+compressed once with each template as the raw Zstandard dictionary: the more of a template it contains,
+the more bytes that saves. The winner is aligned with the block word by word, and confirmed only if no
+difference could change the terms; only if it fails is the next one tried. A notice that is found is
+blanked out, and what is left is ranked anew. Last, the clauses around each notice are checked for bans.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from difflib import SequenceMatcher
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from typing import NamedTuple
 
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.license_templates import TEMPLATES, Template
+from airledger.llm.license_wording import (
+    FILLER,
+    WORD,
+    added_terms,
+    alignments,
+    is_faithful,
+    is_negated,
+    normalized,
+    slack,
+    words_of,
+)
 from airledger.llm.tasks import map_values
 
 # Every long notice has one of these words at least every few lines.
@@ -28,24 +40,17 @@ _COMMON_CUES = (
     r"licen[cs]|copyright|rights reserved|public domain|creative commons|permission|redistribut|gpl|\bcc[ -]?(by|0)"
 )
 
-# Words that may come or go without changing a statement.
-_FILLER = frozenset(
-    "a an available distributed is licensed of provided published released terms the this v version".split()
-)
-
-# Words that change the terms wherever they come or go.
-_NEGATIONS = frozenset("cannot isn neither never no non nor not".split())
-_DECISIVE = _NEGATIONS | set("affero commercial except lesser nc nd noncommercial only sa unless without".split())
-
-# Letters or a version number. "GPLv3" is three words.
-_WORD = re.compile(r"[^\W\d_]+(?=[vV]\d)|[^\W\d_]+|\d+(?:\.\d+)*")
-
-# A block takes in this many characters around its cues. A long run of padding or punctuation counts as one.
+# Notices are sought this many characters around a cue. A long run of padding or punctuation counts as one.
 _REACH = 240
 _WITHIN_REACH = re.compile(rf"(?:[\W_]{{4,}}|.){{0,{_REACH}}}", re.DOTALL)
 
-# How many words before a notice are searched for a negation.
-_LOOK_BEHIND = 3
+# An SPDX tag's words, a tag with its whole expression, and what joins two licenses in one.
+_TAG_WORDS = ("spdx", "license", "identifier")
+_TAG = re.compile(r"SPDX-Licen[cs]e-Identifier:(.*)", re.IGNORECASE)
+_OPERATOR = re.compile(r"(?<=[\s)])(?:AND|OR)(?=[\s(])", re.IGNORECASE)
+
+# Zstandard seeks no match in the last bytes of its input, so every block and dictionary ends in these.
+_END = bytes(range(16))
 
 _NOTICES = """array<struct<
     license_id: string, family: string, confirmed: boolean, start: bigint, stop: bigint,
@@ -53,17 +58,18 @@ _NOTICES = """array<struct<
 >>"""
 
 
-class Alignment(NamedTuple):
-    """The words ``start`` to ``stop`` of a block are a template, but for the ``missing`` and ``added`` ones."""
+class Notice(NamedTuple):
+    """A template that was found at the code points ``start`` to ``stop`` of a text."""
 
+    license_id: str
+    family: str
+    confirmed: bool
     start: int
     stop: int
-    missing: list[str]
-    added: list[str]
-
-
-# A template, whether it is confirmed, its rank, the bytes that it saves, and its place.
-_Notice = tuple[Template, bool, int, int, Alignment]
+    rank: int
+    saved_bytes: int
+    missing_words: list[str]
+    added_words: list[str]
 
 
 def scan_licenses(
@@ -72,14 +78,16 @@ def scan_licenses(
     """For each row: ``doc_id``, the sorted ids of its confirmed ``licenses``, and all its ``notices``.
 
     A notice has its place in code points, its template's ``rank`` and ``saved_bytes``, and the words
-    that differ. It is ``confirmed`` if at most the share ``tolerance`` of them do, and none is
-    essential, a negation or a restriction. Any notice that falls short of that, such as a license
-    with an added ban, is listed unconfirmed. Case, punctuation and line breaks never matter, and a
-    license's full name and version count as a statement.
-
-    Only texts that match the pattern ``cues``, by default ``cues_for(templates)``, leave the JVM, and
-    nothing is shuffled. Null and empty texts have empty lists. Each row is scanned on its own, whatever
-    its id, and templates that save equally rank in their given order. Extra columns are ignored.
+    that differ. It is ``confirmed`` if at most the share ``tolerance`` of them do, none is essential, a
+    negation or a restriction, and nothing around it narrows it: the rest of its sentence, or a ban in an
+    adjoining one. An SPDX expression is confirmed as a whole or not at all. Any other notice is listed
+    unconfirmed. Case and line breaks never matter within one, and a license's full name and version
+    count as a statement.
+
+    Only texts that match the pattern ``cues``, by default ``cues_for(templates)``, leave the JVM. They are
+    scanned whole, however long, and nothing is shuffled. Null and empty texts have empty lists, and an
+    empty table gives no row. Each row is scanned on its own, whatever its id, and templates that save
+    equally rank in their given order. Extra columns are ignored.
     """
     cues = cues_for(templates) if cues is None else cues
     scanner = LicenseScanner(templates, cues, tolerance)
@@ -99,7 +107,7 @@ def cues_for(templates: Sequence[Template]) -> str:
     for template in templates:
         essential = sorted(filter(str.isalpha, _essential_words(template)))
         if not essential:
-            words.update(_normalized(_WORD.findall(template.text)))
+            words.update(words_of(template.text))
         elif not any(word in words or re.search(_COMMON_CUES, word) for word in essential):
             words.add(max(essential, key=len))
     # A version may follow at once, as in "MPLv2". Java needs the flag u to ignore case beyond ASCII.
@@ -112,46 +120,52 @@ class LicenseScanner:
     def __init__(self, templates: Sequence[Template], cues: str, tolerance: float) -> None:
         self._templates, self._tolerance = templates, tolerance
         self._cues = re.compile(cues, re.IGNORECASE)
-        self._wordings = [_normalized(_WORD.findall(template.text)) for template in templates]
+        self._wordings = [words_of(template.text) for template in templates]
         self._essentials = [_essential_words(template) for template in templates]
-        self._longest_notice = 2 * max(map(len, self._wordings))
-
-    def scan(self, encoded: bytes) -> list[tuple]:
+        self._reaches = [len(wording) + slack(wording) for wording in self._wordings]
+        # Blocks lie around an essential word that has the same neighbour as in its template, filler apart.
+        self._anchors = set()
+        for wording, essential in zip(self._wordings, self._essentials):
+            telling = _telling(wording)
+            pairs = (pair for pair in pairwise(telling) if not essential or essential.intersection(pair))
+            self._anchors.update(pairs if len(telling) > 1 else telling)
+
+    def scan(self, encoded: bytes) -> list[Notice]:
         """The notices of a UTF-8 text, in order."""
-        text, notices = encoded.decode(errors="replace"), []
-        for start, stop in self._candidates(text):
-            places = list(_WORD.finditer(text, start, stop))
-            words = _normalized(place[0] for place in places)
-            # Blocks overlap by half, so that each notice starts in the first half of one that holds all of it.
-            for first in range(0, len(words), self._longest_notice):
-                block = slice(first, first + 2 * self._longest_notice)
-                for template, confirmed, rank, saved, found in self._notices(rest := words[block]):
-                    span = places[first + found.start].start(), places[first + found.stop - 1].end()
-                    notices.append((*template[:2], confirmed, *span, rank, saved, found.missing, found.added))
-                words[block] = rest
-        return sorted(notices, key=lambda notice: notice[3])
-
-    def rank(self, block: Sequence[str]) -> list[tuple[int, int]]:
-        """Each template's index and the bytes that it saves on ``block``, the best first.
-
-        Savings rule no template out: on a short block, even one that is quoted in full can cost bytes.
+        text = encoded.decode(errors="replace")
+        notices = [notice for span in self._near_cues(text) for notice in self._notices(*_placed_words(text, *span))]
+        if not notices:
+            return []
+        notices.sort(key=lambda notice: notice.start)
+        edges = [0, *(edge for notice in notices for edge in (notice.start, notice.stop)), len(text)]
+        gaps = [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
+        return _with_whole_expressions(text, list(map(self._in_context, notices, gaps, gaps[1:])))
+
+    def rank(self, words: Sequence[str], at: int) -> list[tuple[int, int]]:
+        """Each template's index and the bytes that it saves on its block around word ``at``, the best first.
+
+        What a template saves counts for it, and what more it would save on its own text counts against it.
+        Otherwise a long one would win by the everyday words in it. No template is ruled out.
         """
-        data = " ".join(block).encode()
-        plain, *sizes = (len(compressor.compress(data)) for compressor in self._compressors)
-        savings = ((index, plain - size) for index, size in enumerate(sizes))
-        return sorted(savings, key=lambda saving: -saving[1])
+        plain, compressors, most = self._compressors
+        blocks = {reach: _encoded(words[_block(words, at, reach)]) for reach in set(self._reaches)}
+        sizes = {reach: len(plain.compress(block)) for reach, block in blocks.items()}
+        saved = [sizes[reach] - len(known.compress(blocks[reach])) for known, reach in zip(compressors, self._reaches)]
+        return sorted(enumerate(saved), key=lambda saving: most[saving[0]] - 2 * saving[1])
 
     @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        """One whose dictionary matches nothing, and one for each template, all with the same settings."""
+    def _compressors(self) -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor], list[int]]:
+        """One whose dictionary matches nothing, one for each template, and what each saves on the template itself."""
         settings = zstandard.ZstdCompressionParameters(
             window_log=15, hash_log=12, chain_log=12, search_log=4, min_match=5, strategy=zstandard.STRATEGY_LAZY2
         )
-        contents = [bytes(8), *(f" {' '.join(wording)} ".encode() + bytes(8) for wording in self._wordings)]
-        dictionaries = (zstandard.ZstdCompressionDict(data, zstandard.DICT_TYPE_RAWCONTENT) for data in contents)
-        return [zstandard.ZstdCompressor(dict_data=known, compression_params=settings) for known in dictionaries]
+        texts = list(map(_encoded, self._wordings))
+        known = (zstandard.ZstdCompressionDict(data + bytes(8), zstandard.DICT_TYPE_RAWCONTENT) for data in (_END, *texts))
+        plain, *compressors = (zstandard.ZstdCompressor(dict_data=data, compression_params=settings) for data in known)
+        most = [len(plain.compress(text)) - len(own.compress(text)) for own, text in zip(compressors, texts)]
+        return plain, compressors, most
 
-    def _candidates(self, text: str) -> list[list[int]]:
+    def _near_cues(self, text: str) -> list[list[int]]:
         spans, backwards = [], text[::-1]
         for cue in self._cues.finditer(text):
             start = len(text) - _WITHIN_REACH.match(backwards, len(text) - cue.start()).end()
@@ -162,115 +176,89 @@ class LicenseScanner:
                 spans.append([start, stop])
         return spans
 
-    def _notices(self, block: list[str]) -> Iterator[_Notice]:
-        """Find the notices that start in the first half of ``block``, and blank them out there."""
-        # Later notices are blanked out of a copy only: they belong to the next block.
-        rest = list(block)
-        for *verdict, found in chain(self._intact_notices(rest), self._remaining_notices(rest)):
-            if found.start < self._longest_notice:
-                _blank(block, found)
-                yield *verdict, found
+    def _notices(self, words: list[str], places: list[tuple[int, int]]) -> Iterator[Notice]:
+        """Find and blank out the faithful notices among some words, and then the altered ones."""
+        telling = [(at, word) for at, word in enumerate(words) if word not in FILLER] + [(0, "")]
+        anchors = [
+            place
+            for (at, word), (following, next_word) in pairwise(telling)
+            for place in ((at, following) if (word, next_word) in self._anchors else (at,) * (word in self._anchors))
+        ]
+        for faithful in (True, False):
+            for at in dict.fromkeys(anchors):
+                if words[at] and (notice := self._take_winner(words, places, at, faithful)):
+                    yield notice
+
+    def _take_winner(self, words: list[str], places: list[tuple[int, int]], at: int, faithful: bool) -> Notice | None:
+        """Blank out the best-ranked template that aligns over word ``at``: faithfully, or with most of its name."""
+        for rank, (index, saved) in enumerate(self.rank(words, at), 1):
+            wording, essential = self._wordings[index], self._essentials[index]
+            block = words[within := _block(words, at, self._reaches[index])]
+            if faithful and not essential.issubset(block):
+                continue
+            for found in alignments(wording, block):
+                start, stop = within.start + found.start, within.start + found.stop
+                confirmed = is_faithful(words[start:stop], found, essential, self._tolerance * len(wording))
+                is_named = 2 * len(essential.difference(words[start:stop])) < max(len(essential), 1)
+                if start <= at < stop and (confirmed or is_named and not faithful):
+                    words[start:stop] = [""] * (stop - start)
+                    span = places[start][0], places[stop - 1][1]
+                    return Notice(*self._templates[index][:2], confirmed, *span, rank, saved, found.missing, found.added)
+        return None
+
+    def _in_context(self, notice: Notice, before: str, after: str) -> Notice:
+        """Withdraw a confirmation that the text around it denies or narrows. What grants nothing cannot be narrowed."""
+
+        def is_standard(clause: list[str]) -> bool:
+            own = (wording for t, wording in zip(self._templates, self._wordings) if t.license_id == notice.license_id)
+            return any(f" {' '.join(clause)} " in f" {' '.join(wording)} " for wording in own)
+
+        if not notice.confirmed or is_negated(before):
+            return notice._replace(confirmed=False)
+        terms = [] if notice.family == "proprietary" else added_terms(before, after, is_standard)
+        return notice._replace(confirmed=not terms, added_words=notice.added_words + terms)
 
-    def _intact_notices(self, block: list[str]) -> Iterator[_Notice]:
-        """Find and blank out the notices that are confirmed, in order of their templates' savings.
 
-        A part of a word-for-word notice is passed over, or its rest would look like an altered one.
-        """
-        intact = (found for index in range(len(self._templates)) for found in self._confirmations(index, block))
-        verbatim = [set(range(found.start, found.stop)) for found in intact if not found.missing + found.added]
-        for rank, (index, saved) in enumerate(self.rank(block), 1):
-            for found in self._confirmations(index, block):
-                if not any(set(range(found.start, found.stop)) < places for places in verbatim):
-                    _blank(block, found)
-                    yield self._templates[index], True, rank, saved, found
-
-    def _remaining_notices(self, block: list[str]) -> Iterator[_Notice]:
-        """Rank what is left of ``block`` anew and blank out its notices, until no template aligns.
-
-        Where alignments overlap, the closest wording wins, and the others are tried again without its words.
-        """
-        while any(aligned := [self._resemblances(index, block) for index in range(len(self._templates))]):
-            ranking = enumerate(self.rank([word for word in block if word]), 1)
-            matches = [(index, found, rank, saved) for rank, (index, saved) in ranking for found in aligned[index]]
-            claimed = set()
-            for index, found, rank, saved in sorted(matches, key=lambda match: -self._closeness(*match[:2])):
-                if claimed.isdisjoint(places := range(found.start, found.stop)):
-                    confirmed = self._essentials[index].issubset(block) and self._confirms(index, block, found)
-                    _blank(block, found)
-                    yield self._templates[index], confirmed, rank, saved, found
-                claimed.update(places)
-
-    def _confirmations(self, index: int, block: Sequence[str]) -> Iterator[Alignment]:
-        if self._essentials[index].issubset(block):
-            for found in _alignments(self._wordings[index], block):
-                if self._confirms(index, block, found):
-                    yield found
-
-    def _resemblances(self, index: int, block: Sequence[str]) -> list[Alignment]:
-        """A template's alignments that hold an essential word or a cue. A mere "under the" is no notice."""
-        return [
-            found
-            for found in _alignments(self._wordings[index], block)
-            if self._essentials[index].intersection(words := block[found.start : found.stop])
-            or self._cues.search(" ".join(words))
-        ]
+def _essential_words(template: Template) -> set[str]:
+    return set(words_of(template.essential)) - FILLER
 
-    def _closeness(self, index: int, found: Alignment) -> int:
-        """The words that agree with a template, less those that differ."""
-        return len(self._wordings[index]) - 2 * len(found.missing) - len(found.added)
-
-    def _confirms(self, index: int, block: Sequence[str], found: Alignment) -> bool:
-        changed = [word for word in found.missing + found.added if word not in _FILLER]
-        essential, words = self._essentials[index], block[found.start : found.stop]
-        within_name = {word for before, word, after in zip(words, words[1:], words[2:]) if {before, after} <= essential}
-        return (
-            len(changed) <= self._tolerance * len(self._wordings[index])
-            and essential.isdisjoint(found.missing)
-            and within_name.isdisjoint(changed)
-            and _DECISIVE.isdisjoint(changed)
-            and _NEGATIONS.isdisjoint(block[max(found.start - _LOOK_BEHIND, 0) : found.start])
-        )
 
+def _telling(words: Iterable[str]) -> list[str]:
+    return [word for word in words if word not in FILLER]
 
-def _normalized(words: Iterable[str]) -> list[str]:
-    return [word.lower().replace("licenc", "licens").removesuffix(".0") for word in words]
 
+def _encoded(words: Iterable[str]) -> bytes:
+    """Eight random bytes for each word but filler. A version then weighs as much as a name, and only matches save."""
+    return b"".join(xxhash.xxh64_digest(word.encode()) for word in _telling(words)) + _END
 
-def _essential_words(template: Template) -> set[str]:
-    return set(_normalized(_WORD.findall(template.essential))) - _FILLER
-
-
-def _blank(block: list[str], found: Alignment) -> None:
-    block[found.start : found.stop] = [""] * (found.stop - found.start)
-
-
-def _alignments(wording: Sequence[str], block: Sequence[str]) -> Iterator[Alignment]:
-    """The stretches of a block that hold most of a wording. None reaches across blanked words."""
-    present = set(block)
-    if 2 * sum(word in present for word in wording) < len(wording):
-        return
-    blanks = [-1, *(at for at, word in enumerate(block) if not word), len(block)]
-    pending = [(before + 1, after) for before, after in zip(blanks, blanks[1:])]
-    matcher = SequenceMatcher(None, wording, block, autojunk=False)
-    slack = len(wording) // 4 + _LOOK_BEHIND
-    while pending:
-        low, high = pending.pop()
-        if 2 * (high - low) < len(wording) or (anchor := matcher.find_longest_match(blo=low, bhi=high)).size < 2:
-            continue
-        expected = anchor.b - anchor.a
-        found = _align(wording, block, max(expected - slack, low), min(expected + len(wording) + slack, high))
-        if 2 * len(found.missing) <= len(wording):
-            yield found
-        pending += [(low, found.start), (found.stop, high)]
-
-
-def _align(wording: Sequence[str], block: Sequence[str], low: int, high: int) -> Alignment:
-    *runs, _ = SequenceMatcher(None, wording, block[low:high], autojunk=False).get_matching_blocks()
-    in_wording = {run.a + step for run in runs for step in range(run.size)}
-    in_block = {low + run.b + step for run in runs for step in range(run.size)}
-    start, stop = min(in_block), max(in_block) + 1
-    missing = [word for at, word in enumerate(wording) if at not in in_wording]
-    return Alignment(start, stop, missing, [block[at] for at in range(start, stop) if at not in in_block])
+
+def _block(words: Sequence[str], at: int, reach: int) -> slice:
+    """The words within ``reach`` of word ``at``, short of any that are blanked out."""
+    start, stop = max(at - reach, 0), min(at + reach + 1, len(words))
+    before, after = words[start:at][::-1], words[at:stop]
+    return slice(at - before.index("") if "" in before else start, at + after.index("") if "" in after else stop)
+
+
+def _placed_words(text: str, start: int, stop: int) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words and their places. An operator in an SPDX expression reads as a new tag, so each license gets its own."""
+    tags = _TAG.finditer(text, start, stop)
+    operators = {operator.start() for tag in tags for operator in _OPERATOR.finditer(text, *tag.span(1))}
+    words, places = [], []
+    for word in WORD.finditer(text, start, stop):
+        for reading in _TAG_WORDS if word.start() in operators else (normalized(word[0]),):
+            words.append(reading)
+            places.append(word.span())
+    return words, places
+
+
+def _with_whole_expressions(text: str, notices: list[Notice]) -> list[Notice]:
+    """Confirm no license of an SPDX expression that has a part which is unknown or unconfirmed."""
+    starts = [notice.start for notice in notices]
+    for tag in _TAG.finditer(text):
+        within = slice(bisect_left(starts, tag.start()), bisect_left(starts, tag.end()))
+        if (parts := notices[within]) and (parts[0].start > tag.start() or not all(part.confirmed for part in parts)):
+            notices[within] = [part._replace(confirmed=False) for part in parts]
+    return notices
 
 
 # The cues of the standard templates.

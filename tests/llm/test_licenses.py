@@ -2,11 +2,14 @@
 
 import re
 import textwrap
+from difflib import SequenceMatcher
+from functools import partial
 
 import pytest
 
 from airledger.llm import queries
 from airledger.llm.license_templates import TEMPLATES, Template
+from airledger.llm.license_wording import FILLER, words_of
 from airledger.llm.licenses import CUES, LicenseScanner, scan_licenses
 from airledger.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -153,6 +156,68 @@ def test_a_tag_is_taken_whole_even_if_a_part_of_it_saves_more(listed):
             assert listed(text) == [("CC-BY-NC-SA-4.0", True, [])]
 
 
+ADVERTISING = "3. All advertising materials mentioning use of this software must display this: made by Nobody Ltd."
+FOUR_CLAUSES = TEMPLATES[3].text.replace("3. Neither", f"{ADVERTISING}\n4. Neither")
+DISCLAIMER = "IT COMES WITHOUT WARRANTY, NOT EVEN FOR A PURPOSE. NO AUTHOR SHALL BE LIABLE FOR ITS USE."
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("Licensed under the MIT License for non-commercial use only.", []),
+        ("Licensed under the MIT License\nfor non-commercial use only.", []),
+        ("For research purposes only. Licensed under the MIT License.", []),
+        (f"{MIT_GRANT} Commercial use is not permitted.", []),
+        (f"{MIT_GRANT}\n{DISCLAIMER}\nCommercial use is not permitted.", []),
+        (f"{MIT_GRANT}\n{DISCLAIMER}\nIt was not a long day.", ["MIT"]),
+        (FOUR_CLAUSES, []),
+        (TEMPLATES[4].text.partition(" You may obtain")[0], ["Apache-2.0"]),
+        ("Licensed under the MIT License, see LICENSE.txt or https://example.org/no-use for details", ["MIT"]),
+        ("Licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("All rights reserved. No part may be copied.", ["LicenseRef-All-Rights-Reserved"]),
+        ("SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License", []),
+        ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later OR ISC) AND MIT */", ["GPL-2.0", "ISC", "MIT"]),
+        ("SPDX-License-Identifier: ISC AND MIT AND LicenseRef-Own", []),
+        ("SPDX-License-Identifier: LicenseRef-Own AND MIT", []),
+        ("Not SPDX-License-Identifier: CC-BY-NC-SA-4.0", []),
+    ],
+    ids=lambda value: str(value)[-30:],
+)
+def test_what_stands_around_a_notice_counts(confirmed, listed, text, licenses):
+    assert confirmed(text) == licenses and listed(text)
+
+
+def test_a_restriction_is_listed_and_a_negation_counts_after_any_number_of_cues(listed):
+    assert listed("Licensed under the MIT License for members.") == [("MIT", False, ["for", "members"])]
+    assert listed("Not SPDX-License-Identifier: CC-BY-NC-SA-4.0") == [("CC-BY-NC-SA-4.0", False, [])]
+    for cues in range(195, 210):
+        assert listed(f"{'copyright ' * cues} not licensed under the MIT License") == [("MIT", False, [])]
+
+
+def test_compression_picks_the_template_that_aligning_all_of_them_finds_closest():
+    def closeness(template, words):
+        wording = [word for word in words_of(template.text) if word not in FILLER]
+        return 2 * sum(run.size for run in SequenceMatcher(None, wording, words, False).get_matching_blocks()) - len(wording)
+
+    scanner = LicenseScanner(TEMPLATES, CUES, tolerance=0.15)
+    for seed, template in enumerate(TEMPLATES):
+        text = f"{prose(seed, seed % 40)}\n{template.text.replace('Licensed', 'Released')}\n{prose(-seed, 20)}"
+        closest = max(TEMPLATES, key=partial(closeness, words=words_of(text)))
+        assert [(notice.license_id, notice.rank) for notice in scanner.scan(text.encode())] == [(closest.license_id, 1)]
+
+
+def test_the_ranking_decides_between_wordings_that_both_fit():
+    class Reversed(LicenseScanner):
+        def rank(self, words, at):
+            return super().rank(words, at)[::-1]
+
+    short = Template("Short", "proprietary", "Shared on house terms", "house")
+    templates = [short, Template("Long", "proprietary", f"{short.text} among club members", "house club")]
+    for kind, winner in ((LicenseScanner, "Long"), (Reversed, "Short")):
+        assert kind(templates, "house", 0.15).scan(templates[1].text.encode())[0][:3] == (winner, "proprietary", True)
+
+
 def test_the_sample_corpus_matches_a_search_for_its_license_lines(spark, sample_dir):
     lines = {
         "Apache-2.0": "Apache License, Version 2.0",
