@@ -10,7 +10,7 @@ before them share a symbol of their own, to which filters can learn to respond.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,9 @@ _REPEAT_REACH = 24
 # So many chunks are scored at once, which keeps their activations within the processor's cache.
 _CHUNKS_AT_ONCE = 32
 
+# So many are trained on at once, however long the texts of a step are.
+_TRAINED_AT_ONCE = 128
+
 
 def chunks_of(text: bytes) -> np.ndarray:
     """Rows of :data:`CHUNK_BYTES` that cover the text. The last ends with it; only a shorter text is padded."""
@@ -90,20 +93,29 @@ class ByteNetwork(NamedTuple):
 
     def gradient(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> ByteNetwork:
         """The gradient of the mean cross-entropy over texts, each given as its chunks."""
-        chunks = mark_repeats(np.concatenate(texts))
+        chunks = np.concatenate(texts)
         sizes = np.array([len(text) for text in texts])
         owner = np.repeat(np.arange(len(texts)), sizes)
-        responses = self._responses(chunks)
-        pooled = responses.max(axis=0)
-        units, evidence = self._head(pooled)
+        cuts = range(_TRAINED_AT_ONCE, len(chunks), _TRAINED_AT_ONCE)
+        parts = [self._strongest(mark_repeats(part)) for part in np.split(chunks, cuts)]
+        evidence = np.concatenate([self._head(pooled)[1] for _, pooled, _ in parts])
 
         error = _sigmoid(np.bincount(owner, evidence) / sizes) - labels
-        d_evidence = (error / sizes / len(texts))[owner]
+        d_evidence = np.split((error / sizes / len(texts))[owner], cuts)
+        return ByteNetwork(*map(sum, zip(*(self._backward(*part, slope) for part, slope in zip(parts, d_evidence)))))
+
+    def _strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunks, each filter's strongest response in each, and where that starts."""
+        responses = self._responses(chunks)
+        return chunks, responses.max(axis=0), responses.argmax(axis=0)
+
+    def _backward(self, chunks: np.ndarray, pooled: np.ndarray, starts: np.ndarray, d_evidence: np.ndarray) -> ByteNetwork:
+        units, _ = self._head(pooled)
         d_units = np.outer(d_evidence, self.output) * (1 - units**2)
         d_pooled = d_units @ self.hidden.T
 
         # Of each chunk, only the bytes under a filter's strongest response learn from it.
-        places = responses.argmax(axis=0)[:, :, None] + np.arange(_FILTER_WIDTH)
+        places = starts[:, :, None] + np.arange(_FILTER_WIDTH)
         seen = chunks[np.arange(len(chunks))[:, None, None], places]
         inputs = self.embedding.take(seen, axis=0).reshape(*pooled.shape, -1)
         d_inputs = (d_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_SIZE)
@@ -127,34 +139,57 @@ class ByteNetwork(NamedTuple):
         return units, units @ self.output + self.output_bias
 
 
+def training_batches(
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    steps: int,
+    random: np.random.Generator,
+    batch_size: int = 48,
+    fewest_chunks: int = 2,
+) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """Some chunks of some texts for each step, with their labels. Every chunk of every text is in some step.
+
+    Both labels are drawn equally often, so that the rarer one is learned as well, and a text that is
+    never drawn is added once. Its chunks are then dealt out over the times that a text comes up.
+    """
+    sides = (labels >= 0.5).astype(int)
+    odds = 1 / np.bincount(sides)[sides]
+    draws = random.choice(len(texts), steps * batch_size, p=odds / odds.sum())
+    draws = random.permutation(np.concatenate([draws, np.setdiff1d(np.arange(len(texts)), draws)]))
+    sizes = np.array([len(text) for text in texts])
+    hands = np.minimum(np.maximum(-(-sizes // np.bincount(draws)), fewest_chunks), sizes)
+    decks, dealt = [random.permutation(size) for size in sizes], np.zeros_like(sizes)
+    for batch in np.array_split(draws, steps):
+        excerpts = []
+        for index in batch:
+            if dealt[index] >= sizes[index]:
+                decks[index], dealt[index] = random.permutation(sizes[index]), 0
+            excerpts.append(texts[index][decks[index].take(dealt[index] + np.arange(hands[index]), mode="wrap")])
+            dealt[index] += hands[index]
+        yield excerpts, labels[batch]
+
+
 def fit_network(
     texts: Sequence[np.ndarray],
     labels: np.ndarray,
     steps: int,
     seed: int,
-    batch_size: int = 48,
-    chunks_per_step: int = 2,
     learning_rate: float = 0.02,
     embedding_noise: float = 0.8,
 ) -> ByteNetwork:
-    """Train by Adam, at a rate that falls to zero. Each step sees a few random chunks of a few random texts.
+    """Train by Adam on the :func:`training_batches`, at a rate that falls to zero.
 
-    Both labels are drawn equally often, so that the rarer one is learned as well. Each step also blurs
-    the embedding by ``embedding_noise`` times its spread, which keeps the filters from learning the
-    very words of a few examples.
+    Each step blurs the embedding by ``embedding_noise`` times its spread, which keeps the filters from
+    learning the very words of a few examples.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
-    sides = (labels >= 0.5).astype(int)
-    odds = 1 / np.bincount(sides)[sides]
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1 if texts else 0):
-        batch = random.choice(len(texts), batch_size, p=odds / odds.sum())
-        excerpts = [texts[index][random.permutation(len(texts[index]))[:chunks_per_step]] for index in batch]
+    for step, batch in enumerate(training_batches(texts, labels, steps, random) if texts else (), 1):
         rate = learning_rate * (1 - (step - 1) / steps)
         noise = random.standard_normal(network.embedding.shape, np.float32)
         blurred = network._replace(embedding=network.embedding + embedding_noise * network.embedding.std() * noise)
-        for weights, gradient, mean, square in zip(network, blurred.gradient(excerpts, labels[batch]), means, squares):
+        for weights, gradient, mean, square in zip(network, blurred.gradient(*batch), means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, fit_network
+from airledger.llm.byte_network import ByteNetwork, chunks_of, fit_network
 from airledger.llm.tables import quality_labels, text_bytes
 from airledger.llm.tasks import map_values, smallest_hashes
 
@@ -24,29 +23,21 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 8192,
-        chunks_per_example: int = 16,
-        steps: int = 500,
-        seed: int = 42,
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 8192, steps: int = 500, seed: int = 42
     ) -> QualityClassifier:
         """Learn ``labels.quality`` from the texts alone.
 
         The sample is bounded: at most ``max_examples`` labelled documents, chosen by a hash of their
-        id, and of each at most ``chunks_per_example`` chunks, spread evenly over its whole text.
+        id. Every chunk of each is trained on, however long it is, so for a corpus of books choose fewer.
 
         Null ids and labels are skipped, and labels that disagree are averaged. An id is one example
         however often it repeats. With no example at all, every text scores 0.5.
         """
         present = quality_labels(labels).join(docs.select("doc_id").distinct(), "doc_id")
         chosen = smallest_hashes(present, F.xxhash64(F.lit(seed), "doc_id"), max_examples)
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        excerpt = map_values(text_bytes(), partial(_spread_chunks, most=chunks_per_example), "binary")
-        excerpts = texts.withColumn("chunks", excerpt).groupBy("doc_id", "quality").agg(F.min("chunks").alias("chunks"))
-        examples = sorted(excerpts.collect())
-        chunks = [np.frombuffer(example.chunks, np.uint16).reshape(-1, CHUNK_BYTES) for example in examples]
+        texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
+        examples = sorted(texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect())
+        chunks = [chunks_of(example.text) for example in examples]
         return cls(fit_network(chunks, np.array([example.quality for example in examples]), steps, seed))
 
     def score(self) -> Column:
@@ -66,8 +57,3 @@ class QualityClassifier:
         """Read what :meth:`save` wrote."""
         rows = spark.read.schema(_SAVED).parquet(path).collect()
         return cls(ByteNetwork(**{name: np.array(weights, np.float32).reshape(shape) for name, shape, weights in rows}))
-
-
-def _spread_chunks(text: bytes, most: int) -> bytes:
-    chunks = chunks_of(text)
-    return chunks[np.linspace(0, len(chunks) - 1, min(most, len(chunks))).round().astype(int)].tobytes()
