@@ -6,13 +6,15 @@ groups of bounded size, which also shuffles the corpus, and each group is packed
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import math
+import random
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
-from operator import itemgetter
+from itertools import accumulate, pairwise
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +30,13 @@ from airledger.llm.tokens import ID_BYTES, Encode, Vocabulary, packed_ids
 # In bytes. The more text is tokenized together, the more of its words are repeats.
 _TOKENIZED_AT_ONCE = 4 << 20
 
+# A large corpus gets a task for about this many groups, some 60 MB of ids.
+_GROUPS_PER_TASK = 8
+
+# Pieces up to a small fraction of the capacity should hold this times its square of the tokens.
+_SHORT_SHARE = 4
+
+_LENGTH = attrgetter("length")
 _PIECE = {"doc_id": pa.int64(), "start": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 _DEALT = pa.schema({"ticket": pa.int64(), **_PIECE})
 _PLACED = pa.schema({"sequence_id": pa.int64(), "offset": pa.int64(), "length": pa.int64(), **_PIECE})
@@ -44,9 +53,12 @@ class _Piece(NamedTuple):
         return len(self.ids) // ID_BYTES
 
     def cut(self, longest: int) -> list[_Piece]:
+        return self.split(*range(longest, self.length, longest))
+
+    def split(self, *places: int) -> list[_Piece]:
         return [
-            self._replace(start=self.start + at, ids=self.ids[at * ID_BYTES : (at + longest) * ID_BYTES])
-            for at in range(0, self.length, longest)
+            self._replace(start=self.start + start, ids=self.ids[start * ID_BYTES : stop * ID_BYTES])
+            for start, stop in pairwise((0, *places, self.length))
         ]
 
 
@@ -63,11 +75,12 @@ def pack_documents(
     ``doc_id`` and ``start`` among that document's ``doc_tokens``, and its ``ids``. Sequence ids are
     unique, but not consecutive. A group holds up to about ``group_size`` pieces.
 
-    A document that fits a sequence stays whole, unless its group would then need over ``max_padding``
-    more sequences than its tokens fill; in that case the group's longest pieces are halved.
+    A long text is cut into full sequences and a rest. Before a group is packed, its longest pieces are
+    cut if it lacks the short ones that bring padding down to about ``max_padding``; at 1, none is.
 
     A null or empty text is one piece, of just the end id. Rows with null or repeated ids are packed
-    like any other, each in full. Extra columns are ignored.
+    like any other, each in full. Pieces of equal length are ordered by a hash of their content, so reruns
+    agree. Extra columns are ignored, and an empty table gives no row.
     """
     if min(capacity, group_size) < 1 or max_padding < 0:
         raise ValueError("capacity and group_size must be positive, and max_padding not negative")
@@ -81,7 +94,8 @@ def pack_documents(
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         in_order = group.sort_by("ticket").select(list(_PIECE))
-        windows = _fill_windows(list(map(_Piece, *in_order.to_pydict().values())), capacity, max_padding)
+        cut = _with_short_pieces(list(map(_Piece, *in_order.to_pydict().values())), capacity, max_padding)
+        windows = ([cut[index] for index in window] for window in fill_windows([piece.length for piece in cut], capacity))
         rows = [
             (number * groups + key[0].as_py(), offset, piece.length, *piece)
             for number, window in enumerate(windows)
@@ -89,13 +103,14 @@ def pack_documents(
         ]
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(_PLACED)))
 
-    return pieces.groupBy("group").applyInArrow(pack_group, from_arrow_schema(_PLACED))
+    tasks = min(groups, max(docs.sparkSession.sparkContext.defaultParallelism, groups // _GROUPS_PER_TASK))
+    return pieces.repartition(tasks, "group").groupBy("group").applyInArrow(pack_group, from_arrow_schema(_PLACED))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
     """One row for each sequence: its ``ids``, its ``length`` before padding, and the ``offsets`` of its pieces.
 
-    It is padded to ``capacity``, unless its length is a power of two.
+    It is padded to ``capacity``, unless its length is a power of two. No pieces give no row.
     """
     placed = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), placed.alias("pieces"))
@@ -127,24 +142,37 @@ def balanced_partition(lengths: Sequence[int], ways: int) -> list[tuple[int, tup
     return heap[0][2] if heap else []
 
 
-def _fill_windows(pieces: list[_Piece], capacity: int, max_padding: float) -> list[list[_Piece]]:
-    """Start from the fewest windows that could do, and add one whenever the fullest exceeds the capacity."""
-    fewest = math.ceil(sum(piece.length for piece in pieces) / capacity)
-    full = [[piece] for piece in pieces if piece.length == capacity]
-    pieces = [piece for piece in pieces if piece.length < capacity]
-    while pieces:
-        lengths = [piece.length for piece in pieces]
-        for count in range(fewest, math.floor(fewest * (1 + max_padding)) + 1):
-            windows = balanced_partition(lengths, count - len(full))
-            if windows[0][0] <= capacity:
-                return full + [[pieces[index] for index in sorted(members)] for _, members in windows]
-        too_long = max(lengths) * 3 / 4
-        pieces = [
-            part
-            for piece in pieces
-            for part in (piece.cut(math.ceil(piece.length / 2)) if piece.length > too_long else [piece])
-        ]
-    return full
+def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
+    """The items of each window. From the fewest that could do, one is added whenever the fullest exceeds the capacity."""
+    full = [(index,) for index, length in enumerate(lengths) if length == capacity]
+    rest = [index for index, length in enumerate(lengths) if length < capacity]
+    shorter = [lengths[index] for index in rest]
+    count = math.ceil(sum(shorter) / capacity)
+    while (windows := balanced_partition(shorter, count)) and windows[0][0] > capacity:
+        count += 1
+    return full + [tuple(rest[member] for member in sorted(members)) for _, members in windows]
+
+
+def _with_short_pieces(pieces: list[_Piece], capacity: int, max_padding: float) -> list[_Piece]:
+    """Cut the longest pieces, each at a random point, until there are enough short ones to level the windows.
+
+    Differencing levels them if a few pieces are short and the others vary, as in most corpora, which need
+    no cut. For a half, a quarter and so on of the capacity, down to ``max_padding``, the pieces up to that
+    length must hold a share of the tokens that falls with the length.
+    """
+    full = [piece for piece in pieces if piece.length == capacity]
+    rest = sorted((piece for piece in pieces if piece.length < capacity), key=_LENGTH)
+    tokens, draw, fraction = sum(map(_LENGTH, rest)), random.Random(0), 1 / 2
+    while fraction > max_padding and (width := fraction * capacity) >= 1:
+        wanted = (tokens - capacity) * min(fraction, _SHORT_SHARE * fraction**2)
+        held = sum(piece.length for piece in rest if piece.length <= width)
+        while held < wanted:
+            longest = rest.pop()
+            for part in longest.split(draw.randrange(1, longest.length)):
+                bisect.insort(rest, part, key=_LENGTH)
+                held += part.length * (part.length <= width)
+        fraction /= 2
+    return full + rest
 
 
 def _tokenize(batches: Batches, encode: Encode, capacity: int) -> Batches:

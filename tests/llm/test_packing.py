@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airledger.llm import queries
-from airledger.llm.packing import assemble_sequences, balanced_partition, pack_documents
+from airledger.llm.packing import assemble_sequences, balanced_partition, fill_windows, pack_documents
 from airledger.llm.tables import DOCUMENTS
 from airledger.llm.tokens import Vocabulary, packed_ids
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -49,6 +49,26 @@ def test_differencing_places_each_item_once_and_differs_by_at_most_the_largest(l
     assert len(loads) == min(ways, len(lengths)) and max(loads) - min(loads) <= max(lengths)
 
 
+def plain_differencing(lengths, ways):
+    """The loads that differencing gives when every partial partition is spelled out in full."""
+    partial = [(index, [length] + [0] * (ways - 1)) for index, length in enumerate(lengths)]
+    while len(partial) > 1:
+        (index, one), (_, other), *rest = sorted(partial, key=lambda entry: (entry[1][-1] - entry[1][0], entry[0]))
+        partial = [*rest, (index, sorted(map(sum, zip(one, other[::-1])), reverse=True))]
+    return [load for load in partial[0][1] if load]
+
+
+@given(st.lists(st.integers(1, 99), min_size=1, max_size=40), st.integers(2, 12))
+def test_differencing_and_the_window_count_match_the_plain_method(lengths, ways):
+    assert [load for load, _ in balanced_partition(lengths, ways)] == plain_differencing(lengths, ways)
+    fewest = next(count for count in range(1, 41) if plain_differencing(lengths, count)[0] <= 100)
+    assert len(fill_windows(lengths, 100)) == fewest
+
+
+def test_the_window_count_rises_on_overflow_however_few_there_are():
+    assert sorted(fill_windows([6, 10, 6, 6], 10)) == [(0,), (1,), (2,), (3,)]
+
+
 def test_tokenizing_word_by_word_changes_no_id(spark):
     forgetful = Vocabulary(queries.VOCABULARY.path, end_id=2, wordwise=True, remembered_words=20)
     encode, plain = forgetful.encoder(spark), plain_encoder(forgetful)
@@ -105,4 +125,5 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark, vocabulary):
 
 
 def test_an_empty_table_gives_no_sequences(spark):
-    assert pack_documents(documents(spark, []), queries.VOCABULARY).count() == 0
+    pieces = pack_documents(documents(spark, []), queries.VOCABULARY)
+    assert pieces.count() == assemble_sequences(pieces).count() == 0
