@@ -15,7 +15,6 @@ several lanes, and the few windows that come first in their lane meet in a final
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -54,6 +53,9 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _CUT_FIELDS = pa.struct({"text": pa.binary(), "removed_words": pa.int64(), "removed_spans": _SPANS})
 _CUTS = "text binary, removed_words bigint, removed_spans array<struct<start: bigint, stop: bigint>>"
 
+# A hash join spares sorting the texts, but cannot spill. It is used up to this many shared suffixes a partition.
+MAX_HASHED_SUFFIXES = 1_000_000
+
 _IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _LOW_HALF = np.uint64(0xFFFF_FFFF)
 
@@ -91,7 +93,7 @@ class Minimisers:
         """The suffixes that the windows of a text select. Of equal hashes, the leftmost wins."""
         if len(codes) < self.min_words:
             return Selection(*np.empty((4, 0), np.int64))
-        hashes = np.correlate(codes.astype(np.uint64), self._multipliers)
+        hashes = np.correlate(codes, self._multipliers)
         # With positions in the low bits, a sliding minimum also tells where it was found.
         smallest = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
         width = 1
@@ -110,37 +112,41 @@ def remove_repeated_passages(
     """Cut out every run of at least ``min_words`` words that also occurs earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Words
-    are compared by their CRC-32, whatever white space lies between them. A cut takes the white
+    are compared by a 64-bit hash, whatever white space lies between them. A cut takes the white
     space after it along.
 
     Every row is returned with all its columns, its ``text`` cut, and two more that replace any of
     their names: ``removed_words``, and ``removed_spans`` in code points of the original text. Null
     and short texts stay as they are, and a full copy loses all its words. Null ids come last, and
     different texts under one id are ordered by a hash. Rows equal in id and text are one document,
-    and all get its result. ``lane_size`` bounds how many suffixes with one prefix one task compares.
+    and all get its result. Texts of any length are searched whole, and an empty table stays empty.
+    ``lane_size`` bounds how many suffixes with one prefix one task compares.
     """
     rest = F.struct("*").withField("text", F.lit(""))
     keyed = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("text"), rest.alias("rest"))
+    selected, shared = _select_suffixes(docs, minimisers, lane_size)
+    total, most_lanes = shared.agg(F.sum("count"), F.max("lanes")).first()
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if (total or 0) <= partitions * MAX_HASHED_SUFFIXES else "merge"
 
     def with_context(chosen: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_set(F.array("index", "lanes")))
         per_document = chosen.groupBy("key").agg(F.flatten(in_order).alias("chosen"))
         # Every join passes on all columns of ``keyed``, so that they share one shuffle of the texts.
-        joined = keyed.join(per_document.hint("shuffle_hash"), "key")
+        joined = keyed.join(per_document.hint(strategy), "key")
         schema = from_arrow_schema(_SUFFIX_FIELDS).add(chosen.schema["key"])
         return joined.mapInArrow(partial(_unfold, minimisers=minimisers), schema)
 
-    selected, shared = _select_suffixes(docs, minimisers, lane_size)
     suffixes = with_context(selected.join(shared.where("lanes = 1"), "prefix"))
-    if not (common := shared.where("lanes > 1")).isEmpty():
-        crowd = with_context(selected.join(common, "prefix"))
+    if (most_lanes or 1) > 1:
+        crowd = with_context(selected.join(shared.where("lanes > 1"), "prefix"))
         suffixes = suffixes.unionByName(_without_unique_windows(crowd, minimisers.min_words))
     dealt = suffixes.repartition("bucket").sortWithinPartitions("bucket")
     repeats = _after_final(dealt.mapInArrow(partial(_match, minimisers=minimisers), _MATCHES))
     ranges = repeats.groupBy("key").agg(F.collect_list(F.array("start", "stop")).alias("ranges"))
 
     added = StructType.fromDDL(_CUTS)
-    marked = keyed.join(ranges.hint("shuffle_hash"), "key", "left")
+    marked = keyed.join(ranges.hint(strategy), "key", "left")
     cut = marked.mapInArrow(_cut, StructType([*added, keyed.schema["rest"]]))
     row = F.col("rest").withField("text", F.col("text").cast("string"))
     row = row.withField("removed_words", F.col("removed_words")).withField("removed_spans", F.col("removed_spans"))
@@ -148,7 +154,7 @@ def remove_repeated_passages(
 
 
 def _word_codes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, text.split()), np.uint32)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
 
 
 def _select_suffixes(docs: DataFrame, minimisers: Minimisers, lane_size: int) -> tuple[DataFrame, DataFrame]:
@@ -161,7 +167,7 @@ def _select_suffixes(docs: DataFrame, minimisers: Minimisers, lane_size: int) ->
     selected = per_document.select("key", F.posexplode("prefixes").alias("index", "prefix"))
     shared = selected.groupBy("prefix").count().where("count > 1")
     # Joined straight from their aggregation, the prefixes would keep Spark from splitting a common one.
-    return selected, stored(shared.select("prefix", F.ceil(F.col("count") / lane_size).alias("lanes")), "prefixes")
+    return selected, stored(shared.withColumn("lanes", F.ceil(F.col("count") / lane_size)), "prefixes")
 
 
 def _unfold(batches: Batches, minimisers: Minimisers) -> Batches:
@@ -284,7 +290,7 @@ def _neighbour_matches(words: np.ndarray) -> np.ndarray:
 
 def _as_rows(contexts: pa.BinaryArray, width: int) -> np.ndarray:
     """Word codes as a matrix, filled up with zeros."""
-    return np.array(contexts.to_pylist(), f"S{4 * width}").view(np.uint32).reshape(-1, width)
+    return np.array(contexts.to_pylist(), f"S{8 * width}").view(np.uint64).reshape(-1, width)
 
 
 def _matches(keys: pa.Array, start: np.ndarray, stop: np.ndarray, finalists: list[bytes | None]) -> pa.RecordBatch:
