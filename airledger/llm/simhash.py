@@ -4,22 +4,25 @@ Each distinct fingerprint gets a row of Hamming distances to a fixed set of pivo
 the triangle inequality, two fingerprints are at least as far apart as any two entries of their rows
 differ. Pairs whose rows differ too much anywhere are discarded, and the survivors are verified.
 
-The same table decides which rows meet in a task. The pivots come in ``max_distance + 1`` families,
-and those of a family differ only within that family's own share of the bits. Two close fingerprints
-agree on some share, so in that family their rows differ by a constant. Rows are therefore grouped,
-once per family, by their distances relative to its first pivot, and no close pair is missed.
+The same table decides which rows meet in a task. The bits are dealt into shares, of which two close
+fingerprints differ in at most ``max_distance``. For each choice of that many there is a family of
+pivots, which differ from each other only in the remaining shares. In some family, the rows of two close
+fingerprints thus differ by a constant. Rows are therefore grouped into cells, once per family, by their
+distances relative to its first pivot, and no close pair is missed. The more fingerprints there are, the
+more shares and pivots are used, so that the cells stay small.
 """
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, combinations, islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.llm.components import LINKS, component_roots, star_links, unite
@@ -34,18 +37,21 @@ _BITS = 64
 class SimHash:
     """What makes documents near duplicates, and how they are searched.
 
-    ``seed`` is that of the shingles' XXH64. ``pivots_per_family`` and ``tile_size``, about half the
-    rows that are compared at once, affect only the speed.
+    ``seed`` is that of the shingles' XXH64. The others affect only the speed: ``cell_size`` is the most
+    random fingerprints that a cell should hold on average, ``pivots_per_family`` by default follows from
+    that, and ``tile_size`` is about half the rows of a crowded cell that are compared at once.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     seed: int = 42
-    pivots_per_family: int = 12
+    pivots_per_family: int | None = None
     tile_size: int = 512
+    cell_size: float = 16
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.pivots_per_family, self.tile_size) < 1 or not 0 <= self.max_distance < _BITS:
+        sizes = self.shingle_words, self.pivots_per_family or 1, self.tile_size, self.cell_size
+        if min(sizes) <= 0 or not 0 <= self.max_distance < _BITS:
             raise ValueError(f"settings out of range: {self}")
 
 
@@ -54,7 +60,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Null, empty and blank texts have fingerprint 0 and link like any other. A text with fewer words
     than a shingle is one shingle. Each row is judged by its own text, also where ids repeat. A null
-    id is nobody's ``component_id``, unless the whole group has no other. Extra columns are ignored.
+    id is nobody's ``component_id``, unless the whole group has no other. Every shingle of a text
+    counts, however long it is. Extra columns are ignored, and an empty table gives no row.
     """
     smallest = F.col("root.id")
     component_id = F.when(smallest != MAX_LONG, smallest).otherwise(F.col("doc_id"))
@@ -88,34 +95,34 @@ def fingerprint(text: bytes, settings: SimHash = SimHash()) -> int:
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
-def pivot_families(settings: SimHash) -> list[list[int]]:
-    """Random pivots, as signed integers. Within family ``f`` of ``n``, only bits ``f, f + n, ...`` vary."""
-    draw = random.Random(settings.seed).getrandbits
-    count = settings.max_distance + 1
-    families = []
-    for family in range(count):
-        base, share = draw(_BITS), sum(1 << bit for bit in range(family, _BITS, count))
-        pivots = [base ^ (draw(_BITS) & share) for _ in range(settings.pivots_per_family)]
+def pivot_families(settings: SimHash, count: int) -> list[list[int]]:
+    """Random pivots, as signed integers, in the fewest families that give ``count`` fingerprints small cells."""
+    spared = settings.max_distance
+    needed_bits = math.log2(max(count / settings.cell_size, 1))
+    shares = next((n for n in range(spared + 1, _BITS) if _BITS * (n - spared) / n >= needed_bits), _BITS)
+    draw, families = random.Random(settings.seed).getrandbits, []
+    for fixed in combinations(range(shares), spared):
+        base, varying = draw(_BITS), sum(1 << bit for bit in range(_BITS) if bit % shares not in fixed)
+        # The distance to each further pivot tells over two bits about a fingerprint.
+        size = settings.pivots_per_family or varying.bit_count() // 2 + 2
+        pivots = [base ^ (draw(_BITS) & varying) for _ in range(size)]
         families.append(np.array(pivots, np.uint64).view(np.int64).tolist())
     return families
 
 
 def close_links(nodes: DataFrame, settings: SimHash) -> DataFrame:
     """Enough links to connect all rows of ``node, fingerprint`` that lie within the maximum distance."""
-    pivots = [pivot for family in pivot_families(settings) for pivot in family]
-    distances = ", ".join(f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in pivots)
-    table = nodes.withColumn("distances", F.expr(f"array({distances})"))
-
-    def cell(first: int) -> Column:
-        family = F.slice("distances", first + 1, settings.pivots_per_family)
-        return F.xxhash64(F.lit(first), F.transform(family, lambda distance: distance - F.col("distances")[first]))
-
-    cells = F.array(*map(cell, range(0, len(pivots), settings.pivots_per_family)))
-    tiled = with_tiles(table.withColumn("cell", F.explode(cells)), ["cell"], settings.tile_size)
+    families = pivot_families(settings, nodes.count())
+    columns = [[f"tinyint(bit_count(fingerprint ^ {pivot}L))" for pivot in family] for family in families]
+    relative = (", ".join(f"{distance} - {family[0]}" for distance in family) for family in columns)
+    cells = F.array(*(F.expr(f"xxhash64({number}, {differences})") for number, differences in enumerate(relative)))
+    tiled = with_tiles(nodes.withColumn("cell", F.explode(cells)), ["cell"], settings.tile_size)
     group = F.xxhash64("cell", "low_tile", "high_tile").alias("group")
-    dealt = tiled.select(group, "node", "fingerprint", "distances").repartition("group")
-    in_order = dealt.sortWithinPartitions("group", F.col("distances")[0])
-    return in_order.mapInArrow(partial(_sweep, max_distance=settings.max_distance), LINKS)
+    # A row of the table is far wider than the fingerprint that it follows from, so it is not shuffled.
+    dealt = tiled.select(group, "node", "fingerprint").repartition("group")
+    in_order = dealt.sortWithinPartitions("group", F.expr(columns[0][0]))
+    table = in_order.withColumn("distances", F.expr(f"array({', '.join(chain(*columns))})"))
+    return table.mapInArrow(partial(_sweep, max_distance=settings.max_distance), LINKS)
 
 
 def _fingerprints(docs: DataFrame, settings: SimHash) -> DataFrame:
