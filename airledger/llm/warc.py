@@ -9,7 +9,6 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby, tee
 from operator import itemgetter
 from typing import NamedTuple
@@ -66,16 +65,23 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def read_records(spark: SparkSession, path: str, max_joined_bytes: int = 1 << 27) -> DataFrame:
-    """Each ``record`` of plain or gzipped WARC files, with its ``file``. Files are streamed, not held whole.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` of plain or gzipped WARC files, with its ``file``. Empty files give no row.
 
-    Damaged records are returned as they are, for their reader to judge, and a wrong length harms no
-    other record. A block that quotes a WARC record stays whole if it ends within ``max_joined_bytes``
-    of the quote and, in a plain file, within the same split; otherwise it comes back in parts.
+    Records are framed by their ``Content-Length``, so a block that quotes a record stays whole. That
+    takes reading a file from its start, so each streams through one task: a gzipped one where it is
+    read, and any other after a shuffle has put its splits back in order.
+
+    A record whose length is wrong is returned, for its reader to judge, up to where the next seems to
+    start. It harms no other record, but as much of the file as it claims is held in memory to find that out.
     """
     lines = spark.read.text(path, lineSep=_END_OF_RECORD + _VERSION_PREFIX)
-    fragments = lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("data"))
-    return fragments.mapInArrow(partial(_reassemble, max_joined_bytes=max_joined_bytes), "file string, record binary")
+    is_whole = F.col("_metadata.file_name").endswith(".gz")
+    columns = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("data")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    split = lines.where(~is_whole).select(*columns, place).repartition("file").sortWithinPartitions("file", "place")
+    fragments = lines.where(is_whole).select(*columns).union(split.drop("place"))
+    return fragments.mapInArrow(_reassemble, "file string, record binary")
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -84,12 +90,12 @@ def write_records(records: DataFrame, path: str) -> None:
     raw.write.text(path, compression="gzip", lineSep=_END_OF_RECORD)
 
 
-def _reassemble(batches: Batches, max_joined_bytes: int, batch_bytes: int = 8 << 20) -> Batches:
+def _reassemble(batches: Batches, batch_bytes: int = 8 << 20) -> Batches:
     prefix = _VERSION_PREFIX.encode()
     lines = (line for batch in batches for part in slices(batch["data"]) for line in batch[part].to_pylist())
     rows, size = [], 0
     for file, in_file in groupby(lines, itemgetter("file")):
-        for record in _records((prefix + line["data"].removeprefix(prefix) for line in in_file), max_joined_bytes):
+        for record in _records(prefix * bool(number) + line["data"] for number, line in enumerate(in_file)):
             rows.append({"file": file, "record": record})
             if (size := size + len(record)) >= batch_bytes:
                 yield pa.RecordBatch.from_pylist(rows)
@@ -98,13 +104,13 @@ def _reassemble(batches: Batches, max_joined_bytes: int, batch_bytes: int = 8 <<
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _records(fragments: Iterator[bytes], max_joined_bytes: int) -> Iterator[bytes]:
+def _records(fragments: Iterator[bytes]) -> Iterator[bytes]:
     """Undo the cuts that fell inside a block, where the fragments add up to exactly its declared length."""
-    end = _END_OF_RECORD.encode()
+    end, fragments = _END_OF_RECORD.encode(), filter(None, fragments)
     while first := next(fragments, None):
         fragments, ahead = tee(fragments)
         parts, missing = [first], _missing_bytes(first)
-        while 0 < missing <= max_joined_bytes and (following := next(ahead, None)):
+        while missing > 0 and (following := next(ahead, None)):
             parts.append(following)
             missing -= len(end) + len(following)
         # The last fragment of a file still has the blank lines after it.

@@ -18,10 +18,9 @@ from airledger.llm.web_pages import Page, read_page
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
-
-# As in browsers, a page's own charset declaration counts only this near its start.
-_CHARSET_REACH = 1024
+_META_CHARSET = re.compile(rb"<meta\s[^<>]*?charset[^<>]*", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\n]*|\r)?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
 
 # So few compressed bytes cannot inflate to more than some 32 MB before their size is checked.
 _INFLATED_AT_ONCE = 1024
@@ -44,7 +43,7 @@ class _Derived(NamedTuple):
     record: bytes | None = None
 
 
-def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int = 1 << 28) -> DataFrame:
+def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int | None = 1 << 28) -> DataFrame:
     """For each response in the column ``record``, a ``metadata`` record and, if it holds text, a ``conversion``.
 
     Both refer to the response and keep its target, date and payload digest, and the conversion names
@@ -55,9 +54,10 @@ def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int = 1
 
     ``source_intact`` tells whether the response's declared digests hold, and is null if it has none.
     An empty page gives an empty conversion. Payloads may be compressed by gzip, deflate or Zstandard.
-    One that cannot be decoded in full, or would inflate beyond ``max_page_bytes``, gets only its
-    metadata, with a ``problem``. A null or damaged record gives one row with nothing but its
-    ``problem``. Records of other types give no row.
+    One that cannot be decoded in full gets only its metadata, with a ``problem``. So does one that would
+    inflate beyond ``max_page_bytes``, a guard against compression bombs that ``None`` lifts. A null or
+    damaged record gives one row with nothing but its ``problem``. Records of other types, and an empty
+    table, give no row.
     """
     derived = map_values(F.col("record").cast("binary"), lambda data: _derive(data, max_page_bytes), _DERIVED)
     passed = [f"`{name.replace('`', '``')}`" for name in carried if name.lower() not in _Derived._fields]
@@ -66,7 +66,7 @@ def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int = 1
     return unfolded.where("warc_type IS NOT NULL OR problem IS NOT NULL")
 
 
-def _derive(data: bytes | None, max_page_bytes: int) -> list[_Derived]:
+def _derive(data: bytes | None, max_page_bytes: int | None) -> list[_Derived]:
     source = Message.parse(data or b"")
     if not source.first_line.startswith("WARC/") or not source.get("WARC-Record-ID"):
         return [_Derived(problem="not a WARC record")]
@@ -127,7 +127,7 @@ def _record(source: Message, about: _Derived, kind: str, media: str, text: str,
     return about._replace(warc_type=kind, record_id=record_id, block_digest=block_digest, record=bytes(record))
 
 
-def _page(response: Message, content_type: str, max_bytes: int) -> Page | None:
+def _page(response: Message, content_type: str, max_bytes: int | None) -> Page | None:
     """What an HTML or plain-text payload says. One without a type is taken for HTML if it starts with a tag."""
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in ("", "text/plain", *_HTML_TYPES):
@@ -137,18 +137,15 @@ def _page(response: Message, content_type: str, max_bytes: int) -> Page | None:
         return Page(_decoded(payload, content_type))
     if not media_type and not payload.lstrip().startswith(b"<"):
         return None
-    return read_page(_decoded(payload, f"{content_type} {payload[:_CHARSET_REACH].decode('latin-1')}"))
+    declared = b" ".join(_META_CHARSET.findall(payload)).decode("latin-1")
+    return read_page(_decoded(payload, f"{content_type} {declared}"))
 
 
-def _payload(response: Message, max_bytes: int) -> bytes:
+def _payload(response: Message, max_bytes: int | None) -> bytes:
     """The body without its transfer and content encodings."""
     body = response.body
-    if "chunked" in response.get("Transfer-Encoding", "").lower() and _CHUNK_SIZE.match(body):
-        chunks, at = [], 0
-        while at < len(body) and (size := _CHUNK_SIZE.match(body, at)) and (length := int(size[1], 16)):
-            at = size.end() + length
-            chunks.append(body[size.end() : at])
-        body = b"".join(chunks)
+    if "chunked" in response.get("Transfer-Encoding", "").lower() and body:
+        body = _unchunked(body)
 
     for encoding in reversed(response.get("Content-Encoding", "").lower().replace(",", " ").split()):
         if body and encoding != "identity":
@@ -156,7 +153,22 @@ def _payload(response: Message, max_bytes: int) -> bytes:
     return body
 
 
-def _inflated(body: bytes, encoding: str, max_bytes: int) -> bytes:
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body, joined. Some crawlers store it joined but keep the header; markup gives that away."""
+    if body.lstrip().startswith((b"<", b"\x1f\x8b")):
+        return body
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        if not (length := int(size[1], 16)):
+            return b"".join(chunks)
+        if length > len(body) or not (end := _CHUNK_END.match(body, size.end() + length)):
+            break
+        chunks.append(body[size.end() : end.start()])
+        at = end.end()
+    raise ValueError("a chunk is cut off or has a bad size")
+
+
+def _inflated(body: bytes, encoding: str, max_bytes: int | None) -> bytes:
     """All members of a compressed body, one after another. Other bytes after the last are ignored."""
     inflated, magic, at = bytearray(), body[:2], 0
     while body.startswith(magic, at):
@@ -166,7 +178,7 @@ def _inflated(body: bytes, encoding: str, max_bytes: int) -> bytes:
                 raise ValueError("the compressed data is cut off")
             inflated += member.decompress(piece)
             at += len(piece)
-            if len(inflated) > max_bytes:
+            if max_bytes is not None and len(inflated) > max_bytes:
                 raise ValueError(f"over {max_bytes} bytes")
         at -= len(member.unused_data)
     return bytes(inflated)

@@ -7,10 +7,11 @@ from html import unescape
 from typing import NamedTuple
 
 # Each alternative ends at the end of the page at the latest, so nothing is scanned twice.
+# An element that closes itself, as in SVG and XHTML, hides nothing.
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (script|style|title|template|noscript)(?=[\s/>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
+      | (script|style|title|template|noscript)(?=[\s/>])(?!(?:[^>]*[\s"'])?/>)[^>]*+>?(.*?)(?:</\1\s*>|\Z)
       | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
       | [!?/][^>]*+>?
     )""",

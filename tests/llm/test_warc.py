@@ -3,8 +3,12 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
 import zlib
+from contextlib import suppress
+from http.client import HTTPException, HTTPResponse
+from unittest.mock import Mock
 
 import pytest
 import zstandard
@@ -43,8 +47,9 @@ def records(spark, values):
         ("<!DOCTYPE html>text<div class='cut off", "text"),
         ("text<!-- never closed <p>no", "text"),
         ("<a " * 50_000, ""),
+        ("<svg><title/><style id='a' /></svg><p>body text</p><script src=a/>no</script>", "body text"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_pages_become_their_visible_text(html, text):
     assert read_page(html).text == text
@@ -119,6 +124,40 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path):
     assert sorted(row.record for row in read_records(spark, str(tmp_path / "out")).collect()) == sorted(values * 3)
 
 
+@pytest.mark.parametrize("split_bytes", [997, 4096, 1 << 27])
+def test_quoted_records_stay_inside_theirs_at_any_split_size(spark, tmp_path, split_bytes):
+    values = [response(prose(n, 90).encode() + b"\r\n\r\n" + response(b"quoted %d" % n) * (n % 3)) for n in range(100)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(value + b"\r\n\r\n" for value in values))
+    (tmp_path / "empty.warc").touch()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    assert [row.record for row in read_records(session, str(tmp_path)).collect()] == values
+    assert read_records(session, str(tmp_path / "empty.warc")).collect() == []
+
+
+def test_chunked_bodies_give_what_the_standard_library_reads_or_a_problem(spark):
+    def plain_body(record):
+        reply = HTTPResponse(Mock(makefile=lambda mode: io.BytesIO(record.partition(b"\r\n\r\n")[2])))
+        reply.begin()
+        with suppress(HTTPException):
+            return reply.read()
+
+    whole = b"3\r\none\r\nA;x=y\r\n two three\r\n0\r\n\r\n"
+    bodies = [whole, *(whole[:stop] for stop in range(1, len(whole) - 4)), whole.replace(b"A", b"?"), b"x" + whole]
+    values = [response(body, "Content-Type: text/plain\r\nTransfer-Encoding: chunked") for body in bodies]
+    rows = build_derivatives(records(spark, values), "number").collect()
+    texts = {row.number: Message.parse(row.record).body for row in rows if row.warc_type == "conversion"}
+    assert [texts.get(number) for number in range(len(values))] == list(map(plain_body, values))
+    assert [row.number for row in rows if row.problem] == list(range(1, len(values)))
+
+
+def test_neither_a_late_charset_nor_a_large_page_needs_a_limit(spark):
+    page = b"<!--" + bytes(5_000_000) + b"--><meta charset=cp1251>\xe4\xe0"
+    source = records(spark, [response(gzip.compress(page), "Content-Encoding: gzip")])
+    _, conversion = build_derivatives(source, max_page_bytes=None).collect()
+    assert Message.parse(conversion.record).body.decode() == "да"
+
+
 def test_a_wrong_length_costs_no_other_record(spark, tmp_path):
     def declaring(length):
         return b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: " + length + b"\r\n\r\nshort"
