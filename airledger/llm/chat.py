@@ -113,7 +113,8 @@ def format_conversations(
 
     ``loss_spans`` are the code point ranges of ``text`` that hold what the trained roles said. A
     conversation within one block of turns is one row, and ``is_whole``. A longer one comes in rows
-    of at most ``turns_per_block`` messages, which add up to it in the order of ``part``.
+    of at most ``turns_per_block`` messages, which add up to it in the order of ``part``. An empty log
+    gives no row.
     """
     in_block = Window.partitionBy("block").orderBy("slot", "message_id")
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

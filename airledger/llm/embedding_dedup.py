@@ -76,7 +76,8 @@ def embedding_groups(vectors: DataFrame, join: SubspaceJoin = SubspaceJoin()) ->
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a
     null or non-finite value. Every row is a vector of its own, so repeated rows link with each other
-    and share one result. A null id comes last and is never kept. Extra columns are ignored.
+    and share one result. A null id comes last and is never kept. Extra columns are ignored, and an
+    empty table gives no row.
     """
     values = F.col("embedding")
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

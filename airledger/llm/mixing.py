@@ -64,7 +64,8 @@ def plan_mix(
 
     The result depends on ids and texts, not on partitioning. A null source is a source of its own,
     the last. Null texts and sizes count 0, and nothing is taken from a source of size 0. Repeated
-    rows all count, and share one draw.
+    rows all count, and share one draw. A text is counted and taken whole, however long. An empty table
+    gives an empty mix.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not seeds or min(*values, total_ratio, max_rate) < 0:

@@ -75,8 +75,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, rules: QualityRules
     labels of both kinds among them, the forest rejects nothing.
 
     A null text is an empty one: its counts are 0 and it fails for its length. Each row is judged by
-    its own text, whatever its id. A document whose labels disagree counts partly for each. Extra
-    columns are ignored.
+    its own text, whatever its id. A document whose labels disagree counts partly for each. Texts of any
+    length are measured whole. Extra columns are ignored, and an empty table gives no row.
     """
     measures = map_values(text_bytes(), measure, ", ".join(f"{name} bigint" for name in STATISTICS))
     measured = stored(docs.select("doc_id", measures.alias("counts")).select("doc_id", "counts.*"), "rule-statistics")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from airledger.llm.tables import DOCUMENTS, LABELS
 from airledger.llm.tasks import stored
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
 CLEAN = {number: prose(number, 80 + number) for number in range(60)}
 JUNK = {number: prose(number, 80).upper().replace(" ", "$$$ ") for number in range(100, 120)}
@@ -70,6 +70,30 @@ def test_every_copy_of_the_mix_is_packed(stages):
     assert {doc_id: packed[doc_id] for doc_id in copies} == pytest.approx(copies)
 
 
+def test_what_each_stage_makes_of_null_empty_and_repeated_texts(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, CLEAN[0]), (3, CLEAN[0]), (4, CLEAN[0]), (5, JUNK[100])]
+    docs = DOCUMENTS.conform(documents(spark, rows))
+
+    def labelled(name, quality):
+        labels = spark.createDataFrame([(*label, 0) for label in quality.items()], LABELS.schema)
+        labels.write.parquet(LABELS.path_in(tmp_path / name))
+        return str(tmp_path / name)
+
+    liked, disliked = labelled("liked", {2: 1, 3: 1, 5: 0}), labelled("disliked", {2: 0, 3: 1, 5: 0})
+    assert ids(corpus_pipeline.keep_good_documents(spark, docs, liked).collect()) == [1, 2, 3, 3, 4]
+    assert ids(corpus_pipeline.keep_one_of_each(spark, docs, liked).collect()) == [1, 3, 5]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, liked).select("doc_id", "text")
+    assert in_order(cut.collect()) == in_order(row for row in rows if row[0] != 4)
+    copies = Counter(ids(corpus_pipeline.mix_sources(spark, docs, liked).collect()))
+    assert copies[3] in (2, 4) and {copies[doc_id] for doc_id in (1, 2, 4, 5)} <= {1, 2}
+    pieces = corpus_pipeline.pack_sequences(spark, docs, liked).groupBy("doc_id").sum("length")
+    tokens = dict(pieces.collect())
+    assert (tokens[1], tokens[2], tokens[3]) == (1, 1, 2 * tokens[4])
+
+    docs.write.parquet(DOCUMENTS.path_in(disliked))
+    assert set(ids(corpus_pipeline.run(spark, disliked).collect())) == {3}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     for table in (DOCUMENTS, LABELS):
         table.empty(spark).write.parquet(table.path_in(tmp_path))
