@@ -13,7 +13,10 @@ from airledger.llm.tasks import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labels in ``sf_dir``, rejects. Without labels, everything stays."""
+    """Drop what a classifier, trained on the labels in ``sf_dir``, rejects. Without labels, everything stays.
+
+    Null and empty texts get one score, as the labels teach it, and so all stay or all go. So do equal texts.
+    """
     docs = DOCUMENTS.conform(docs)
     return docs.where(queries.fit_quality_classifier(docs, sf_dir).score() >= queries.MIN_QUALITY_SCORE)
 
