@@ -109,7 +109,9 @@ class ByteNetwork(NamedTuple):
         responses = self._responses(chunks)
         return chunks, responses.max(axis=0), responses.argmax(axis=0)
 
-    def _backward(self, chunks: np.ndarray, pooled: np.ndarray, starts: np.ndarray, d_evidence: np.ndarray) -> ByteNetwork:
+    def _backward(
+        self, chunks: np.ndarray, pooled: np.ndarray, starts: np.ndarray, d_evidence: np.ndarray
+    ) -> ByteNetwork:
         units, _ = self._head(pooled)
         d_units = np.outer(d_evidence, self.output) * (1 - units**2)
         d_pooled = d_units @ self.hidden.T

@@ -53,7 +53,9 @@ WITH RECURSIVE steps (part, prefix, applied, {", ".join(_METRICS)}) AS (
 SELECT * FROM steps LIMIT ALL"""
 
 
-def audit_filters(docs: DataFrame, filters: Filters, labels: DataFrame | None = None, part: str = "source") -> DataFrame:
+def audit_filters(
+    docs: DataFrame, filters: Filters, labels: DataFrame | None = None, part: str = "source"
+) -> DataFrame:
     """A row for each ``part``, ``filter_order`` and ``step``, also where all its counts are zero.
 
     ``filters`` maps a letter to the condition on which a document fails. It may use ``text``, in which
@@ -83,7 +85,7 @@ def audit_filters(docs: DataFrame, filters: Filters, labels: DataFrame | None =
 
 
 def mask_cells(docs: DataFrame, filters: Filters, labels: DataFrame | None = None, part: str = "source") -> DataFrame:
-    """How many ``docs``, ``good`` and ``toxic`` ones each ``part`` has with each ``mask``. The first filter is bit 0."""
+    """The ``docs``, ``good`` and ``toxic`` counts of each ``part`` and ``mask``. The first filter is bit 0."""
     bits = dict(zip(filters, (1 << place for place in range(len(filters)))))
     copy_bits = sum(bits[name] for name, fails in filters.items() if fails is LATER_COPY)
     own = [F.when(fails, bits[name]).otherwise(0) for name, fails in filters.items() if fails is not LATER_COPY]

@@ -40,8 +40,9 @@ def with_position(
     if busy.isEmpty():
         return rows.withColumn(name, position)
     quiet, crowded = (rows.join(busy, group, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
-    told_apart = stored(crowded, "busy-rows").select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("_tie"))
-    numbered, _ = number_rows(told_apart, group, *order, "_tie")
+    # Where a row is stored tells it from equal ones, which a sort would otherwise send to one task.
+    tie = F.struct("_metadata.file_name", "_metadata.row_index")
+    numbered, _ = number_rows(stored(crowded, "busy-rows").withColumn("_tie", tie), group, *order, "_tie")
     numbered = with_group_minimum(numbered, numbered, group, "row_no", "_first")
     from_one = (F.col("row_no") - F.col("_first") + 1).alias(name)
     return quiet.withColumn(name, position).union(numbered.select(*rows.columns, from_one))

@@ -82,8 +82,8 @@ def alignments(wording: Sequence[str], block: Sequence[str]) -> Iterator[Alignme
             continue
         if (anchor := matcher.find_longest_match(blo=low, bhi=high)).size < min(2, len(wording)):
             continue
-        start = anchor.b - anchor.a
-        found = _align(wording, block, max(start - slack(wording), low), min(start + len(wording) + slack(wording), high))
+        start, spare = anchor.b - anchor.a, slack(wording)
+        found = _align(wording, block, max(start - spare, low), min(start + len(wording) + spare, high))
         if 2 * len(found.missing) <= len(wording):
             yield found
         pending += [(low, found.start), (found.stop, high)]

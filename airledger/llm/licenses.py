@@ -159,9 +159,13 @@ class LicenseScanner:
         settings = zstandard.ZstdCompressionParameters(
             window_log=15, hash_log=12, chain_log=12, search_log=4, min_match=5, strategy=zstandard.STRATEGY_LAZY2
         )
+
+        def knowing(text: bytes) -> zstandard.ZstdCompressor:
+            dictionary = zstandard.ZstdCompressionDict(text + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+            return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
         texts = list(map(_encoded, self._wordings))
-        known = (zstandard.ZstdCompressionDict(data + bytes(8), zstandard.DICT_TYPE_RAWCONTENT) for data in (_END, *texts))
-        plain, *compressors = (zstandard.ZstdCompressor(dict_data=data, compression_params=settings) for data in known)
+        plain, compressors = knowing(_END), list(map(knowing, texts))
         most = [len(plain.compress(text)) - len(own.compress(text)) for own, text in zip(compressors, texts)]
         return plain, compressors, most
 
@@ -178,14 +182,11 @@ class LicenseScanner:
 
     def _notices(self, words: list[str], places: list[tuple[int, int]]) -> Iterator[Notice]:
         """Find and blank out the faithful notices among some words, and then the altered ones."""
-        telling = [(at, word) for at, word in enumerate(words) if word not in FILLER] + [(0, "")]
-        anchors = [
-            place
-            for (at, word), (following, next_word) in pairwise(telling)
-            for place in ((at, following) if (word, next_word) in self._anchors else (at,) * (word in self._anchors))
-        ]
+        telling = [at for at, word in enumerate(words) if word not in FILLER]
+        anchors = {at for at in telling if words[at] in self._anchors}
+        anchors.update(*(pair for pair in pairwise(telling) if (words[pair[0]], words[pair[1]]) in self._anchors))
         for faithful in (True, False):
-            for at in dict.fromkeys(anchors):
+            for at in sorted(anchors):
                 if words[at] and (notice := self._take_winner(words, places, at, faithful)):
                     yield notice
 
@@ -202,8 +203,8 @@ class LicenseScanner:
                 is_named = 2 * len(essential.difference(words[start:stop])) < max(len(essential), 1)
                 if start <= at < stop and (confirmed or is_named and not faithful):
                     words[start:stop] = [""] * (stop - start)
-                    span = places[start][0], places[stop - 1][1]
-                    return Notice(*self._templates[index][:2], confirmed, *span, rank, saved, found.missing, found.added)
+                    name, span = self._templates[index][:2], (places[start][0], places[stop - 1][1])
+                    return Notice(*name, confirmed, *span, rank, saved, found.missing, found.added)
         return None
 
     def _in_context(self, notice: Notice, before: str, after: str) -> Notice:

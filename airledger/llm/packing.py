@@ -95,7 +95,7 @@ def pack_documents(
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         in_order = group.sort_by("ticket").select(list(_PIECE))
         cut = _with_short_pieces(list(map(_Piece, *in_order.to_pydict().values())), capacity, max_padding)
-        windows = ([cut[index] for index in window] for window in fill_windows([piece.length for piece in cut], capacity))
+        windows = ([cut[index] for index in window] for window in fill_windows(list(map(_LENGTH, cut)), capacity))
         rows = [
             (number * groups + key[0].as_py(), offset, piece.length, *piece)
             for number, window in enumerate(windows)
@@ -143,7 +143,7 @@ def balanced_partition(lengths: Sequence[int], ways: int) -> list[tuple[int, tup
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]:
-    """The items of each window. From the fewest that could do, one is added whenever the fullest exceeds the capacity."""
+    """The items of each window. To the fewest that could do, one is added whenever the fullest overflows."""
     full = [(index,) for index, length in enumerate(lengths) if length == capacity]
     rest = [index for index, length in enumerate(lengths) if length < capacity]
     shorter = [lengths[index] for index in rest]

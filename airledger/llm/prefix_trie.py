@@ -49,8 +49,8 @@ class PrefixTrie:
 
         SHA-256 cannot be split, so the chunks of a long list stream through one task, one at a time.
         """
-        chunks = self.ends.select("node", "chunk", F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("ids"))
-        in_order = chunks.repartition("node").sortWithinPartitions("node", "chunk")
+        ids = F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("ids")
+        in_order = self.ends.select("node", "chunk", ids).repartition("node").sortWithinPartitions("node", "chunk")
         digests = in_order.mapInArrow(_digest_lists, "node binary, ends_sha256 string")
         return self.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
@@ -77,13 +77,14 @@ def build_prefix_trie(
     members = (turns if conversations is None else conversations).where(known).select("conv_id").distinct()
     numbered = with_position(_digested(turns.where(known), tokens), "conv_id", ["turn", "digest"], "depth", busy_rows)
     roots = members.selectExpr("conv_id", "0L AS depth", "0L AS tokens")
-    steps = _prefixes(numbered.join(members, "conv_id", "left_semi").unionByName(roots, True), block_turns)
+    wanted = numbered.join(members, "conv_id", "left_semi")
+    steps = _steps(wanted.unionByName(roots, allowMissingColumns=True), block_turns)
 
     whole = F.max(F.struct(F.col("depth").alias("length"), F.col("tokens_so_far").alias("total"), "node"))
     wholes = steps.groupBy("conv_id").agg(whole.alias("whole")).select("conv_id", "whole.*")
     chunk = F.shiftright("conv_id", _IDS_PER_CHUNK_BITS).alias("chunk")
-    ends = wholes.groupBy("node", "length", "total", chunk).agg(F.sort_array(F.collect_list("conv_id")).alias("conv_ids"))
-    ends = stored(ends, "trie-ends")
+    conv_ids = F.sort_array(F.collect_list("conv_id")).alias("conv_ids")
+    ends = stored(wholes.groupBy("node", "length", "total", chunk).agg(conv_ids), "trie-ends")
     sequences = ends.groupBy("node", "length", "total").agg(
         F.min(F.col("conv_ids")[0]).alias("conv_id"), F.sum(F.size("conv_ids")).alias("weight")
     )
@@ -100,7 +101,7 @@ def _digested(turns: DataFrame, tokens: Column | None) -> DataFrame:
     return stored(filled.select("conv_id", "turn", digest.alias("digest"), size.alias("tokens")), "turn-digests")
 
 
-def _prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
+def _steps(turns: DataFrame, block_turns: int) -> DataFrame:
     """For each turn and root: the ``node`` that it leads to, that node's ``parent``, and the ``tokens_so_far``."""
     salted = F.sha2(F.concat("digest", F.col("depth").cast("string").cast("binary")), 256)
     halves = {
@@ -113,7 +114,8 @@ def _prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
 
     # Each full block hands on to the next what it and all before it sum up to.
     sums = {"high": F.bit_xor, "low": F.bit_xor, "tokens": F.sum}
-    blocks = terms.groupBy("conv_id", "block").agg(F.count("*").alias("turns"), *(add(n).alias(n) for n, add in sums.items()))
+    totals = (add(name).alias(name) for name, add in sums.items())
+    blocks = terms.groupBy("conv_id", "block").agg(F.count("*").alias("turns"), *totals)
     over_blocks = Window.partitionBy("conv_id").orderBy("block")
     carried = blocks.where(F.col("turns") == block_turns).select(
         "conv_id",
@@ -123,6 +125,7 @@ def _prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
     rows = terms.join(carried, ["conv_id", "block"], "left").fillna(0)
     in_block = Window.partitionBy("conv_id", "block").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
     so_far = {half: F.bit_xor(half).over(in_block).bitwiseXOR(F.col(f"carried_{half}")) for half in halves}
+    without_last = (so_far[half].bitwiseXOR(F.col(half)) for half in halves)
     steps = rows.select(
         "conv_id",
         "block",
@@ -130,7 +133,7 @@ def _prefixes(turns: DataFrame, block_turns: int) -> DataFrame:
         "tokens",
         (F.sum("tokens").over(in_block) + F.col("carried_tokens")).alias("tokens_so_far"),
         _node_id(*so_far.values()).alias("node"),
-        F.when(F.col("depth") > 0, _node_id(*(so_far[half].bitwiseXOR(F.col(half)) for half in halves))).alias("parent"),
+        F.when(F.col("depth") > 0, _node_id(*without_last)).alias("parent"),
     )
     return stored(steps, "trie-steps")
 

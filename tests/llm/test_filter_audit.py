@@ -35,10 +35,12 @@ def plain_audit(rows: list[tuple], good: set[int], toxic: set[int]) -> list[tupl
         for order in map("".join, permutations("ABCDE")):
             left = docs
             for step, name in enumerate(order, 1):
-                gone, left = [doc_id for doc_id, fails in left if name in fails], [doc for doc in left if name not in doc[1]]
+                gone = [doc_id for doc_id, fails in left if name in fails]
+                left = [(doc_id, fails) for doc_id, fails in left if name not in fails]
                 failing = [fails for _, fails in docs if name in fails]
                 lost = sum(doc_id in good for doc_id in gone), sum(doc_id in toxic for doc_id in gone)
-                steps.append((part, order, step, len(left), len(gone), len(failing) - len(gone), failing.count({name}), *lost))
+                counts = len(left), len(gone), len(failing) - len(gone), failing.count({name})
+                steps.append((part, order, step, *counts, *lost))
                 shapley[part, name] += len(gone)
     return in_order((*row, shapley[row[0], row[1][row[2] - 1]]) for row in steps)
 

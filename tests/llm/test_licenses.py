@@ -198,7 +198,8 @@ def test_a_restriction_is_listed_and_a_negation_counts_after_any_number_of_cues(
 def test_compression_picks_the_template_that_aligning_all_of_them_finds_closest():
     def closeness(template, words):
         wording = [word for word in words_of(template.text) if word not in FILLER]
-        return 2 * sum(run.size for run in SequenceMatcher(None, wording, words, False).get_matching_blocks()) - len(wording)
+        runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
+        return 2 * sum(run.size for run in runs) - len(wording)
 
     scanner = LicenseScanner(TEMPLATES, CUES, tolerance=0.15)
     for seed, template in enumerate(TEMPLATES):

@@ -1,8 +1,11 @@
 """Targets worked out by hand, and how close the drawn mix comes to them."""
 
+import struct
 from collections import Counter
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from airledger.llm import queries, queries_sql
@@ -61,3 +64,20 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError):
         plan_mix(documents(spark, []), (1, -2))
+
+
+def test_every_documents_copies_match_a_plain_draw(spark):
+    def chained(*values: int | str) -> int:
+        parts = (value.encode() if isinstance(value, str) else struct.pack("<Q", value) for value in values)
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+
+    rows = [(number, prose(number, 5 + number % 40), "ab"[number % 3 > 0]) for number in range(300)]
+    sizes, weights = Counter(), {"a": 3, "b": 1}
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    expected = Counter()
+    for doc_id, text, source in rows:
+        whole, fraction = divmod(sizes.total() * weights[source] / 4 / sizes[source], 1)
+        expected[doc_id] = int(whole) + (chained(7, doc_id, chained(text)) / 2**64 < fraction)
+    mixed = plan_mix(documents(spark, rows), weights, seeds=[7]).documents()
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
