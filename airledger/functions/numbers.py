@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def round_half_even(value: Column | str) -> Column:
-    """The nearest integer, with ties going to the even one."""
-    return F.rint(value).cast("int")
+    """The nearest integer, with ties going to the even one. Null if it is beyond an integer's range."""
+    return F.rint(value).try_cast("int")
 
 
 def interpolate(start: Column, end: Column, fraction: Column) -> Column:

@@ -137,7 +137,7 @@ class FeatureModel(Forecaster):
         try:
             predicted = model._apply(spark.range(0).select(*(F.col("id").alias(feature) for feature in FEATURES)))
         except (AnalysisException, IllegalArgumentException) as error:
-            raise UnusableModelError(f"the model at {path} does not turn {FEATURES} into {prediction_column}") from error
+            raise UnusableModelError(f"{path} does not turn {FEATURES} into {prediction_column}") from error
         if not isinstance(predicted.schema["_predicted"].dataType, NumericType):
             raise UnusableModelError(f"the {prediction_column} of the model at {path} is not a number")
         return model

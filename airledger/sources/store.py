@@ -188,7 +188,8 @@ class Store:
                     merged.update(folders[most // 2 :])
             if merged:
                 kept = tuple(folder for folder in before.folders if folder not in merged)
-                self._extend(replace(before, folders=kept), _dealt(table, before.rows_in(sorted(merged))))
+                rows = _dealt(table, before.rows_in(sorted(merged)))
+                self._extend(replace(before, folders=kept), rows, max(map(folder_write, merged)))
 
     @property
     def writes(self) -> int:
@@ -200,7 +201,7 @@ class Store:
         return sorted(self.layout(table).folders_per_day(), reverse=True)
 
     def days_written_after(self, table: Table, writes: int) -> set[date]:
-        """The days that have got a folder since the store had seen so many :attr:`writes`."""
+        """The days that may have got new rows since the store had seen so many :attr:`writes`."""
         return {folder_day(folder) for folder in self.layout(table).folders if folder_write(folder) > writes}
 
     def save(self, name: str, write_to: Callable[[str], None]) -> str:
@@ -269,10 +270,13 @@ class Store:
         self._extend(before.without_days(renewed), dealt)
         return changes
 
-    def _extend(self, kept: Layout, dealt: DataFrame) -> Written:
-        """Make the table consist of ``kept`` and of new folders for the ``dealt`` rows, which have their ``day``."""
+    def _extend(self, kept: Layout, dealt: DataFrame, as_of: int | None = None) -> Written:
+        """Make the table consist of ``kept`` and of new folders for the ``dealt`` rows, which have their ``day``.
+
+        Rows that only move are marked ``as_of`` the last write that brought any, so that they do not look new.
+        """
         self._manifest["writes"] += 1
-        name = f"write={self.writes:09d}-{uuid.uuid4().hex[:12]}"
+        name = f"write={as_of or self.writes:09d}-{uuid.uuid4().hex[:12]}"
         path = f"{kept.path}/{name}"
         rows, seen = observed(dealt, count=F.count("*"))
         if kept.table.time_column:

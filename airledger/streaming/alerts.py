@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -39,19 +39,8 @@ _NAME = "keyed_alerts"
 _NONE = -(2**63)
 
 _STATE = "epoch bigint, in_alert boolean, started bigint, last_seq bigint"
-_STEP = {
-    "location_id": "bigint",
-    "ingest_seq": "bigint",
-    "run": "bigint",
-    "target": "bigint",
-    "forecast_aqi": "int",
-    "is_pending": "boolean",
-    "was_in_alert": "boolean",
-    "in_alert": "boolean",
-    "started": "bigint",
-    "is_last": "boolean",
-}
-_STEPS = ", ".join(map(" ".join, _STEP.items()))
+_FLAGS = ["is_pending", "was_in_alert", "in_alert", "is_last"]
+_STEP = pd.Index(["location_id", "ingest_seq", "run", "target", "forecast_aqi", "started", *_FLAGS])
 
 
 def raise_alerts(
@@ -99,31 +88,29 @@ def keyed_transitions(
     A location's forecasts of one batch meet in one task, at under 100 bytes each. For a backlog in
     which one location has tens of millions, use the batch job, which scans them in blocks.
     """
-
-    def or_none(value: Column | str) -> Column:
-        return F.coalesce(value, F.lit(_NONE))
-
-    seeded = forecasts.join(stored, "location_id", "left").select(
-        "location_id",
-        or_none("ingest_seq").alias("ingest_seq"),
-        or_none(F.unix_micros("run_at")).alias("run"),
-        or_none(F.unix_date("target_date")).alias("target"),
-        "forecast_aqi",
-        F.coalesce("in_alert", F.lit(False)).alias("stored_flag"),
-        or_none(F.unix_micros("alert_started_at")).alias("stored_start"),
-        or_none("last_seq").alias("stored_seq"),
+    # Spark converts each column for each location apart, so the numbers travel as one array.
+    forecast = "ingest_seq", F.unix_micros("run_at"), F.unix_date("target_date"), "forecast_aqi"
+    known = F.coalesce(F.col("in_alert").cast("int"), F.lit(0)), F.unix_micros("alert_started_at"), "last_seq"
+    numbers = F.array(*(F.coalesce(number, F.lit(_NONE)) for number in (*forecast, *known))).alias("numbers")
+    per_location = forecasts.join(stored, "location_id", "left").select("location_id", numbers).groupBy("location_id")
+    steps = per_location.applyInPandasWithState(
+        partial(_advance, epoch=epoch, threshold=threshold),
+        ", ".join(f"{name} bigint" for name in _STEP),
+        _STATE,
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
-    steps = seeded.groupBy("location_id").applyInPandasWithState(
-        partial(_advance, epoch=epoch, threshold=threshold), _STEPS, _STATE, "append", GroupStateTimeout.NoTimeout
+    nullable = ("ingest_seq", "run", "target", "started")
+    steps = steps.withColumns({name: F.nullif(F.col(name), F.lit(_NONE)) for name in nullable}).select(
+        "location_id",
+        "ingest_seq",
+        F.timestamp_micros("run").alias("run_at"),
+        F.date_from_unix_date(F.col("target").cast("int")).alias("target_date"),
+        F.col("forecast_aqi").cast("int"),
+        F.timestamp_micros("started").alias("alert_started_at"),
+        *(F.col(name).cast("boolean") for name in _FLAGS),
     )
-    run, target, started = (F.nullif(F.col(name), F.lit(_NONE)) for name in ("run", "target", "started"))
-    typed = {
-        "run_at": F.timestamp_micros(run),
-        "target_date": F.date_from_unix_date(target.cast("int")),
-        "alert_started_at": F.timestamp_micros(started),
-        "event": alerts.event_of(F.col("was_in_alert"), F.col("in_alert")),
-    }
-    return steps.withColumns(typed).drop("run", "target", "started")
+    return steps.withColumn("event", alerts.event_of(F.col("was_in_alert"), F.col("in_alert")))
 
 
 def _state_to_start_from(store: Store) -> DataFrame:
@@ -135,10 +122,10 @@ def _advance(
     key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState, epoch: int, threshold: int
 ) -> Iterator[pd.DataFrame]:
     """Take one location's forecasts through its state, in order of arrival and each once."""
-    rows = np.concatenate([chunk.to_numpy(np.int64) for chunk in chunks])
-    rows = rows[np.unique(rows[:, 1], return_index=True)[1]]
-    location, seq, run, target, aqi = rows[:, :5].T
-    flag, start, last_seq = state.get[1:] if state.exists and state.get[0] == epoch else rows[0, 5:].tolist()
+    rows = np.concatenate([np.stack(chunk["numbers"].to_numpy()) for chunk in chunks])
+    rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
+    seq, run, target, aqi = rows[:, :4].T
+    flag, start, last_seq = state.get[1:] if state.exists and state.get[0] == epoch else rows[0, 4:].tolist()
 
     # Forecasts that the state has passed come first, and leave it as it is.
     pending = seq > last_seq
@@ -150,5 +137,6 @@ def _advance(
     started = np.where(in_alert, opening[np.maximum.accumulate(opens * np.arange(len(seq)))], _NONE)
     if pending[-1]:
         state.update((epoch, bool(in_alert[-1]), int(started[-1]), int(seq[-1])))
-    columns = location, seq, run, target, aqi, pending, was_in_alert, in_alert, started, seq == seq[-1]
-    yield pd.DataFrame(dict(zip(_STEP, columns)))
+    flags = pending, was_in_alert, in_alert, seq == seq[-1]
+    steps = np.column_stack([np.full_like(seq, key[0]), seq, run, target, aqi, started, *flags])
+    yield pd.DataFrame(steps, columns=_STEP)

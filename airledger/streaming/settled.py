@@ -19,7 +19,6 @@ from airledger.operators.daily import LOOKBACK, day_metrics
 from airledger.operators.keys import without_copies
 from airledger.operators.locations import at_known_locations
 from airledger.operators.readings import accepted, is_on_time, rejected, with_reject_reason
-from airledger.session import cached
 from airledger.sources.feeds import typed_readings
 from airledger.sources.store import Store
 from airledger.sources.tables import LOCATIONS, REJECTED_READINGS, SETTLED_DAYS, UNSETTLED_READINGS
@@ -51,29 +50,28 @@ def settle_days(
     both = days.unionByName(incoming.select(F.struct("*").alias("reading")), allowMissingColumns=True)
 
     def record(batch: DataFrame) -> None:
-        with cached(batch):
-            readings = batch.where("reading IS NOT NULL").select("reading.*")
-            closed = batch.where("day IS NOT NULL").select("day.*")
-            (newest,) = _timely(readings, horizon, lead).agg(F.unix_micros(F.max("timestamp_utc"))).first()
-            watermark, locations = store.progress(_WATERMARK), store.read(LOCATIONS)
-
-            checked = with_reject_reason(typed_readings(readings), locations)
-            is_closed = utc_date("timestamp_utc") < utc_date(F.timestamp_micros(F.lit(watermark).cast("bigint")))
-            reason = F.coalesce(_untimeliness(horizon, lead), F.when(is_closed, "closed"))
-            unsettled = without_copies(accepted(checked).withColumn("reason", reason).dropna(subset=["reason"]))
-            received = days_touched(readings, utc_date("received_at"))
-            store.write_all(
-                {
-                    SETTLED_DAYS: at_known_locations(closed, locations),
-                    UNSETTLED_READINGS: store.absent(UNSETTLED_READINGS, unsettled, received),
-                    REJECTED_READINGS: store.absent(REJECTED_READINGS, rejected(checked), received),
-                }
-            )
+        readings = batch.where("reading IS NOT NULL").select("reading.*")
+        closed = batch.where("day IS NOT NULL").select("day.*")
+        (newest,) = _timely(readings, horizon, lead).agg(F.unix_micros(F.max("timestamp_utc"))).first()
+        watermark, locations = store.progress(_WATERMARK), store.read(LOCATIONS)
+
+        checked = with_reject_reason(typed_readings(readings), locations)
+        is_closed = utc_date("timestamp_utc") < utc_date(F.timestamp_micros(F.lit(watermark).cast("bigint")))
+        reason = F.coalesce(_untimeliness(horizon, lead), F.when(is_closed, "closed"))
+        unsettled = without_copies(accepted(checked).withColumn("reason", reason).dropna(subset=["reason"]))
+        received = days_touched(readings, utc_date("received_at"))
+        store.write_all(
+            {
+                SETTLED_DAYS: at_known_locations(closed, locations),
+                UNSETTLED_READINGS: store.absent(UNSETTLED_READINGS, unsettled, received),
+                REJECTED_READINGS: store.absent(REJECTED_READINGS, rejected(checked), received),
+            }
+        )
         if newest is not None:
             reached = newest - (horizon + lead) // _MICROSECOND
             store.record_progress(_WATERMARK, reached if watermark is None else max(watermark, reached))
 
-    return apply_to_store(store, "settle_days", both, record, interval)
+    return apply_to_store(store, "settle_days", both, record, interval, stateful=True)
 
 
 def first_readings(incoming: DataFrame, horizon: timedelta = LOOKBACK, lead: timedelta = MAX_CLOCK_LEAD) -> DataFrame:

@@ -106,8 +106,9 @@ def test_models_that_cannot_forecast_are_refused_and_change_nothing(store, deplo
     assert store.outputs() == []
 
 
-def test_a_prediction_that_is_not_a_number_gives_no_forecast(frame):
-    model = FeatureModel("odd", selecting("*, if(lag1 > 5, double('NaN'), 1D) AS prediction"))
+@pytest.mark.parametrize("odd", ["NaN", "Infinity", "1e30"])
+def test_a_prediction_that_no_integer_holds_gives_no_forecast(frame, odd):
+    model = FeatureModel("odd", selecting(f"*, if(lag1 > 5, double('{odd}'), 1D) AS prediction"))
     assert values(model.forecast(frame(DAILY, series(1, [1] * 7) + series(2, [9] * 7))), "location_id") == [1]
 
 

@@ -194,7 +194,7 @@ def test_a_location_that_needs_the_forest_makes_a_missing_model_an_error(spark,
 
 
 def test_the_restart_drill_fails_if_it_does_not_stop(spark, empty_dir, monkeypatch):
-    monkeypatch.delattr(InterruptingStore, "write_all")
+    monkeypatch.delattr(InterruptingStore, "write")
     with pytest.raises(RuntimeError, match="did not stop"):
         runs.hourly_run_restart(spark, empty_dir)
 

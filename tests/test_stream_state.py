@@ -104,12 +104,14 @@ def test_open_days_are_refined_without_reading_a_stored_reading(store, land):
     first = land(reading(2, 1, at(1), 99), reading(1, 1, at(1), 40), wrong_clock, unknown)
     with pytest.raises(StreamingQueryException):
         keep_days_current(FailingAfterCommit(store.spark, store.root), first).awaitTermination()
-    store.refresh()
-    assert values(store.read(OBSERVATIONS), "aqi") == [5, 40]
+    keep_days_current(store, land(reading(5, 1, at(1, 1), 50))).awaitTermination()
+    store.lay_out(OBSERVATIONS)
+    assert values(store.read(OBSERVATIONS), "aqi") == [5, 40, 50]
     spoil(store.read(OBSERVATIONS))
 
-    keep_days_current(store, land(reading(5, 1, at(1), 77), reading(6, 1, at(1), 60, pollutant=None))).awaitTermination()
-    assert values(store.read(DAILY), "date", "mean_aqi", "readings") == [(day(1), 50, 2), (day(400), 5, 1)]
+    revision, other_pollutant = reading(6, 1, at(1), 77), reading(7, 1, at(1), 60, pollutant=None)
+    keep_days_current(store, land(revision, other_pollutant)).awaitTermination()
+    assert values(store.read(DAILY), "date", "mean_aqi", "readings") == [(day(1), 50, 3), (day(400), 5, 1)]
     assert values(store.read(REJECTED_READINGS), "ingest_seq") == [4]
 
 
@@ -119,7 +121,8 @@ def test_closed_days_and_days_of_other_jobs_are_recomputed(store, frame, land):
     out_of_order = [reading(3, 1, at(1), 99), reading(4, 1, at(1, 1), 30)]
     on_shared_day = [reading(5, 1, at(9, 1), 99), reading(6, 1, at(9, 2), 60)]
     keep_days_current(store, land(*out_of_order, *on_shared_day, reading(7, 1, at(10), 7))).awaitTermination()
-    assert values(store.read(DAILY), "date", "mean_aqi", "readings") == [(day(1), 20, 2), (day(9), 30, 3), (day(10), 7, 1)]
+    days = values(store.read(DAILY), "date", "mean_aqi", "readings")
+    assert days == [(day(1), 20, 2), (day(9), 30, 3), (day(10), 7, 1)]
     assert values(store.read(OBSERVATIONS), "aqi") == [7, 10, 10, 20, 30, 60]
 
 
