@@ -30,8 +30,8 @@ from airledger.llm.tokens import ID_BYTES, Encode, Vocabulary, packed_ids
 # In bytes. The more text is tokenized together, the more of its words are repeats.
 _TOKENIZED_AT_ONCE = 4 << 20
 
-# A large corpus gets a task for about this many groups, some 60 MB of ids.
-_GROUPS_PER_TASK = 8
+# No task packs more groups than this, however large the corpus.
+_GROUPS_PER_TASK = 4
 
 # Pieces up to a small fraction of the capacity should hold this times its square of the tokens.
 _SHORT_SHARE = 4
@@ -103,8 +103,9 @@ def pack_documents(
         ]
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(_PLACED)))
 
-    tasks = min(groups, max(docs.sparkSession.sparkContext.defaultParallelism, groups // _GROUPS_PER_TASK))
-    return pieces.repartition(tasks, "group").groupBy("group").applyInArrow(pack_group, from_arrow_schema(_PLACED))
+    tasks = max(min(groups, docs.sparkSession.sparkContext.defaultParallelism), math.ceil(groups / _GROUPS_PER_TASK))
+    dealt = pieces.withColumn("task", (F.col("group") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("group", "task").applyInArrow(pack_group, from_arrow_schema(_PLACED))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
