@@ -23,7 +23,7 @@ _END_OF_RECORD = "\r\n\r\n"
 _VERSION_PREFIX = "WARC/1."
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_LENGTH = re.compile(r"0*([0-9]{1,18})")
+_LENGTH = re.compile(rb"\nContent-Length[ \t]*:\s*0*([0-9]{1,18})[ \t\r]*\n", re.IGNORECASE)
 
 
 class Message(NamedTuple):
@@ -92,10 +92,11 @@ def write_records(records: DataFrame, path: str) -> None:
 
 def _reassemble(batches: Batches, batch_bytes: int = 8 << 20) -> Batches:
     prefix = _VERSION_PREFIX.encode()
-    lines = (line for batch in batches for part in slices(batch["data"]) for line in batch[part].to_pylist())
+    parts = (batch[part].to_pydict() for batch in batches for part in slices(batch["data"]))
+    lines = (line for part in parts for line in zip(part["file"], part["data"]))
     rows, size = [], 0
-    for file, in_file in groupby(lines, itemgetter("file")):
-        for record in _records(prefix * bool(number) + line["data"] for number, line in enumerate(in_file)):
+    for file, in_file in groupby(lines, itemgetter(0)):
+        for record in _records(prefix * bool(number) + data for number, (_, data) in enumerate(in_file)):
             rows.append({"file": file, "record": record})
             if (size := size + len(record)) >= batch_bytes:
                 yield pa.RecordBatch.from_pylist(rows)
@@ -124,6 +125,7 @@ def _records(fragments: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def _missing_bytes(data: bytes) -> int:
-    record = Message.parse(data)
-    declared = _LENGTH.fullmatch(record.get("Content-Length", ""))
-    return int(declared[1]) - len(record.body) if declared else 0
+    blank_line = _BLANK_LINE.search(data)
+    body_start = blank_line.end() if blank_line else len(data)
+    declared = _LENGTH.search(data, 0, body_start)
+    return int(declared[1]) - (len(data) - body_start) if declared else 0
