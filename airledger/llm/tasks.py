@@ -61,6 +61,7 @@ def slices(values: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]
         if size >= slice_bytes or stop == len(values):
             yield slice(start, stop)
             start, size = stop, 0
+            _return_freed_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
@@ -74,8 +75,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
             yield rows[:last_group]
         held = [rows[last_group:]]
     yield from held
+    _return_freed_memory()
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """One or more lists of equal length, as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _return_freed_memory() -> None:
+    """Allocators hold on to what is freed, so every reused worker would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
