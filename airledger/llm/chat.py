@@ -12,7 +12,8 @@ which may be null where every turn has one message. The kinds are:
     set it anew, and abandon the messages of later turns that were begun before.
 
 Other kinds are ignored. The log is partitioned by conversation, and a long conversation by blocks
-of turns, so texts are shuffled once and no task holds more than a block.
+of turns, so texts are shuffled once and no task holds more than a block. A block that is still
+crowded, as when a log numbers no turns, is split further: by turn, and into lanes of messages.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from airledger.llm.hot_groups import BUSY_ROWS, with_position
 from airledger.llm.tables import MAX_LONG
-from airledger.llm.tasks import Batches, slices
+from airledger.llm.tasks import Batches, slices, stored
 
 _REWINDS = ("edit", "regenerate")
 _KINDS = ("message", "delta", *_REWINDS)
@@ -95,30 +97,32 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def fold_events(events: DataFrame, turns_per_block: int = 256) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_block: int = 256, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """The final ``role`` and ``text`` of each message, with its ``conv_id``, ``turn`` and ``message_id``.
 
     A null text is empty. A message has the last role given for it, or else an empty one. A null
     ``conv_id`` is a conversation like any other, a null turn is the last, and a null ``seq`` the
     earliest. Repeated events count once. Of different events with the same ``seq``, deltas come
     last, and otherwise they are ordered by text. Extra columns are ignored.
+
+    A block of turns with over ``busy_rows`` events is split across tasks, with the same result.
     """
-    return _fold(events, turns_per_block).select("block.conv_id", "turn", "message_id", "role", "text")
+    return _fold(events, turns_per_block, busy_rows).select("block.conv_id", "turn", "message_id", "role", "text")
 
 
 def format_conversations(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_block: int = 256
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_block: int = 256, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """Render the messages of :func:`fold_events` as ``conv_id, part, is_whole, n_turns, text, loss_spans``.
 
     ``loss_spans`` are the code point ranges of ``text`` that hold what the trained roles said. A
-    conversation within one block of turns is one row, and ``is_whole``. A longer one comes in rows
-    of at most ``turns_per_block`` messages, which add up to it in the order of ``part``. An empty log
-    gives no row.
+    conversation within one block of turns is one row, and ``is_whole``. A longer or crowded one comes
+    in rows of at most ``turns_per_block`` messages, which add up to it in the order of ``part``. An
+    empty log gives no row.
     """
     in_block = Window.partitionBy("block").orderBy("slot", "message_id")
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    turns = _fold(events, turns_per_block).select(
+    turns = _fold(events, turns_per_block, busy_rows).select(
         "block",
         F.row_number().over(in_block).alias("place"),
         ((F.col("blocks") == 1) & (F.count("*").over(whole_block) <= turns_per_block)).alias("is_whole"),
@@ -137,7 +141,7 @@ def format_conversations(
         F.array_join(F.sort_array(F.collect_list(F.struct("place", rendered.alias("text"))))["text"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
     )
-    part = F.struct(F.col("block.number").alias("block"), "section").alias("part")
+    part = F.struct(F.col("block.number").alias("block"), "block.slot", "block.lane", "section").alias("part")
     return parts.select("block.conv_id", part, "is_whole", "n_turns", "text", "loss_spans")
 
 
@@ -164,11 +168,13 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate = ChatTempla
     return parts.where("is_whole").unionByName(in_order).mapInArrow(_digest_all, from_arrow_schema(_DIGESTS))
 
 
-def _fold(events: DataFrame, turns_per_block: int) -> DataFrame:
+def _fold(events: DataFrame, turns_per_block: int, busy_rows: int) -> DataFrame:
     """The final messages, partitioned by ``block``, with their ``slot`` in it and their conversation's ``blocks``."""
     turn = f"coalesce(bigint(turn), {MAX_LONG})"
+    block = F.expr(f"struct(conv_id, {turn} div {turns_per_block} AS number, 0L AS slot, 0L AS lane)")
     log = events.select(
-        F.struct("conv_id", F.expr(f"{turn} div {turns_per_block}").alias("number")).alias("block"),
+        # Stored blocks come back with nullable fields. Any other type would cost their join a shuffle of the texts.
+        block.cast(events.select(block).schema[0].dataType.toNullable()).alias("block"),
         F.expr(f"{turn} % {turns_per_block}").alias("slot"),
         "turn",
         "message_id",
@@ -177,9 +183,9 @@ def _fold(events: DataFrame, turns_per_block: int) -> DataFrame:
         "role",
         F.coalesce("text", F.lit("")).alias("text"),
     ).where(F.col("kind").isin(*_KINDS))
-    is_delta, rewound = F.col("kind") == "delta", F.max(F.when(F.col("kind").isin(*_REWINDS), F.col("seq")))
+    log, blocks = _split_crowded(log, busy_rows)
 
-    message = ["block", "slot", "turn", "message_id"]
+    is_delta, message = F.col("kind") == "delta", ["block", "slot", "turn", "message_id"]
     last_set = F.max(F.when(~is_delta, F.col("seq"))).over(Window.partitionBy(*message))
     marked = log.repartition("block").withColumn("live", F.coalesce(F.col("seq") >= last_set, F.lit(True)))
     deltas = F.sort_array(F.collect_set(F.when(F.col("live") & is_delta, F.struct("seq", "text"))))
@@ -187,15 +193,17 @@ def _fold(events: DataFrame, turns_per_block: int) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"], F.lit("")).alias("role"),
         F.concat_ws("", F.max(F.when(F.col("live") & ~is_delta, F.col("text"))), deltas["text"]).alias("text"),
         F.min(F.when(F.col("live"), F.col("seq"))).alias("begun"),
-        rewound.alias("rewound"),
+        _last_rewind(),
     )
 
-    # A block needs to know only the latest rewind in the blocks before it.
-    by_block = Window.partitionBy("block.conv_id").orderBy("block.number")
-    earlier_blocks = log.groupBy("block").agg(rewound.alias("rewound")).select(
+    # A block needs to know only the latest rewind in the blocks of earlier turns.
+    in_conversation = Window.partitionBy("conv_id")
+    stretch = F.dense_rank().over(in_conversation.orderBy("block.number", "block.slot")).alias("stretch")
+    before = in_conversation.orderBy("stretch").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = blocks.select("*", "block.conv_id").select("*", stretch).select(
         "block",
-        F.max("rewound").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("rewound_before"),
-        F.count("*").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("blocks"),
+        F.max("rewound").over(before).alias("rewound_before"),
+        F.count("*").over(in_conversation).alias("blocks"),
     )
     earlier_turns = Window.partitionBy("block").orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
     horizon = F.greatest("rewound_before", F.max("rewound").over(earlier_turns))
@@ -203,6 +211,35 @@ def _fold(events: DataFrame, turns_per_block: int) -> DataFrame:
     return judged.where("horizon IS NULL OR begun >= horizon")
 
 
+def _split_crowded(log: DataFrame, busy_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The log with its crowded blocks split up, and when each of its blocks was last ``rewound``.
+
+    Each turn of a crowded block gets blocks of its own: one for every ``busy_rows`` of its messages.
+    """
+
+    def summaries(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("block").agg((F.count("*") > busy_rows).alias("is_crowded"), _last_rewind())
+
+    blocks = stored(summaries(log), "chat-blocks")
+    if blocks.where("is_crowded").isEmpty():
+        return log, blocks
+    crowded = stored(blocks.where("is_crowded").select("block"), "crowded-blocks")
+    quiet, busy = (log.join(crowded, "block", how) for how in ("left_anti", "left_semi"))
+
+    # Structs are equal even where their fields are null.
+    key = {"in_turn": F.struct("block", "slot"), "message": F.struct("message_id")}
+    busy = stored(busy.distinct(), "crowded-events").withColumns(key)
+    messages = stored(busy.select(*key).distinct(), "crowded-messages")
+    placed = busy.join(with_position(messages, "in_turn", ["message"], "place", busy_rows), list(key))
+    lane = F.col("block").withField("slot", F.col("slot")).withField("lane", F.expr(f"(place - 1) div {busy_rows}"))
+    split = stored(placed.withColumn("block", lane).select(*log.columns), "split-events")
+    return quiet.unionByName(split), blocks.where("NOT is_crowded").unionByName(summaries(split))
+
+
+def _last_rewind() -> Column:
+    return F.max(F.when(F.col("kind").isin(*_REWINDS), F.col("seq"))).alias("rewound")
+
+
 def _digest_all(batches: Batches) -> Batches:
     parts = (row for batch in batches for part in slices(batch["turns"]) for row in batch[part].to_pylist())
     digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))

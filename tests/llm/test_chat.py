@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.chat import ChatTemplate, fold_events, format_conversations, transcript_digests
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, with_clashing_columns
+from tests.probes import work_of
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id string, kind string, role string, text string"
 
@@ -79,6 +80,29 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark, turns_per_block):
     assert transcript_digests(formatted).collect() == [expected]
 
 
+def test_a_crowded_turn_is_split_into_lanes_without_changing_the_transcript(spark):
+    crowd = [(turn, number) for turn in (1, None) for number in range(40)]
+    events = [(1, 10 + number, turn, f"{number:02}", "message", "user", f"{turn}/{number}") for turn, number in crowd]
+    events += [(1, 0, 0, None, "message", "system", "first")] * 30
+    events += [(1, 20, 1, "03", "edit", None, "edited"), (1, 21, 1, "03", "delta", None, " twice")]
+    events += [(1, 15, 2, None, "message", "user", "abandoned"), (2, 0, 0, None, "message", "user", "quiet")]
+    formatted = format_conversations(spark.createDataFrame(events[::-1], EVENTS), busy_rows=7)
+    rows = formatted.withColumn("turns", ChatTemplate().parse(F.col("text"))).orderBy("conv_id", "part").collect()
+
+    same_turn = ["edited twice" if number == 3 else f"1/{number}" for number in range(40)]
+    begun_after_the_edit = [f"None/{number}" for number in range(10, 40)]
+    assert [turn.text for row in rows for turn in row.turns] == ["first", *same_turn, *begun_after_the_edit, "quiet"]
+    assert max(row.n_turns for row in rows) == 7
+    assert [row.conv_id for row in rows if row.is_whole] == [2]
+
+
+def test_messages_are_shuffled_once(spark, no_automatic_broadcasts):
+    log = spark.createDataFrame([(at % 4, at, at // 4, None, None, "user", "hi") for at in range(1000)], EVENTS)
+    with work_of(spark) as work:
+        assert len(format_conversations(log).collect()) == 4
+    assert work.shuffled_rows < 1100
+
+
 def test_nulls_and_ties(spark):
     events = [
         (None, None, None, None, None, None, None),
