@@ -33,6 +33,9 @@ _FOUND = "query_id bigint, vec_id array<bigint>, score array<double>"
 # So many vectors are compared with all pivots at once.
 _ENCODED_AT_ONCE = 1024
 
+# A list with this share of a shard's rows is summed up faster in one sweep than row by row.
+_LONG_LIST_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class Pivots:
@@ -56,24 +59,38 @@ class Encoded(NamedTuple):
 
 
 class InvertedFile:
-    """For each pivot, the rows that have it in their prefix and how far to the front."""
+    """For each pivot, the rows that have it in their prefix, with a weight that is higher the earlier it comes."""
 
     def __init__(self, prefixes: np.ndarray) -> None:
         self._size, self._length = prefixes.shape
         order = np.argsort(prefixes.ravel(), kind="stable").astype(np.int32)
-        self._rows, self._places = order // self._length, (order % self._length).astype(np.int16)
-        self._starts = np.searchsorted(prefixes.ravel()[order], np.arange(2**15))
+        lists = np.split(order, np.cumsum(np.bincount(prefixes.ravel())))
+        self._lists = {pivot: self._postings(entries) for pivot, entries in enumerate(lists) if len(entries)}
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each row's sum of how far the pivots' places differ from ``prefix``. A pivot not listed comes just after it.
 
-        That is the distance of disjoint prefixes, less what each shared pivot saves.
+        That is the distance of disjoint prefixes, less what each shared pivot saves. It comes in the
+        narrowest type that holds it, since NumPy sorts numbers of up to 16 bits in linear time.
         """
-        lists = [slice(*bounds) for bounds in zip(self._starts[prefix].tolist(), self._starts[prefix + 1].tolist())]
-        rows = np.concatenate([self._rows[postings] for postings in lists])
-        later = np.concatenate([np.maximum(self._places[postings], place) for place, postings in enumerate(lists)])
-        shared = np.bincount(rows, self._length - later, self._size).astype(np.int64)
-        return self._length * (self._length + 1) - 2 * shared
+        disjoint = self._length * (self._length + 1)
+        shared = np.zeros(self._size, np.min_scalar_type(disjoint))
+        for place, pivot in enumerate(prefix.tolist()):
+            if pivot in self._lists:
+                rows, weights = self._lists[pivot]
+                # NumPy vectorizes the minimum of two integer arrays, but not that of an array and a number.
+                shared[rows] += np.minimum(weights, np.full_like(weights, self._length - place))
+        return disjoint - 2 * shared
+
+    def _postings(self, entries: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+        """The rows and weights of one list. A long one has a weight for every row, which is zero if it is absent."""
+        rows, places = np.divmod(entries, self._length)
+        weights = (self._length - places).astype(np.min_scalar_type(self._length))
+        if len(rows) < _LONG_LIST_SHARE * self._size:
+            return rows.astype(np.intp), weights
+        for_every_row = np.zeros(self._size, weights.dtype)
+        for_every_row[rows] = weights
+        return slice(None), for_every_row
 
 
 @dataclass(frozen=True)
