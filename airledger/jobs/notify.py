@@ -29,6 +29,7 @@ from airledger.operators.features import HISTORY_ROWS
 from airledger.operators.locations import with_names
 from airledger.operators.readings import accepted, rejected
 from airledger.session import cached, concurrently, observed
+from airledger.sources.layout import row_day
 from airledger.sources.store import Store, Written
 from airledger.sources.tables import (
     ALERT_LOG,
@@ -161,33 +162,33 @@ def apply_scoring_runs(
         offered = alerts.with_pending_flag(alerts.alerting_forecasts(incoming, locations, model_name), state)
         waiting = offered.where("is_pending")
         with cached(offered), cached(alerts.replay(waiting, state, threshold)) as transitions:
-            days = days_touched(offered, utc_date("run_at"))
             named = with_names(transitions.where(F.col("in_alert") | F.col("was_in_alert")), locations)
             final = alerts.last_transitions(transitions).withColumn("last_seq", F.col("ingest_seq"))
             changes = {
                 ALERT_STATE: alerts.state_after(final),
                 OUTBOX: alerts.notifications(named, threshold),
-                **delivery_records(store, offered, model_name, days),
+                **delivery_records(store, offered, model_name),
             }
             if write_log:
+                days = days_touched(offered, utc_date("run_at"))
                 changes[ALERT_LOG] = store.absent(ALERT_LOG, alerts.log_entries(named, waiting, threshold), days)
             store.write_all(changes)
 
 
-def delivery_records(
-    store: Store, offered: DataFrame, model_name: str, days: Sequence[DayRange]
-) -> dict[Table, DataFrame]:
-    """The rows that record the ``offered`` forecasts of runs on ``days``: as applied, or as overtaken.
+def delivery_records(store: Store, offered: DataFrame, model_name: str) -> dict[Table, DataFrame]:
+    """The rows that record the ``offered`` forecasts: as applied, or as overtaken.
 
-    One that is not pending but was applied earlier is only a repeat, and needs no record.
+    One that is not pending but was applied earlier is only a repeat, and needs no record. Earlier records
+    are read just for the days of such forecasts, so a batch that arrives in order reads none.
     """
-    overtaken = store.absent(ALERTED_FORECASTS, offered.where("NOT is_pending"), days).withColumns(
-        {"model_name": F.lit(model_name), "reject_reason": F.lit("out_of_order")}
-    )
-    return {
-        ALERTED_FORECASTS: offered.where("is_pending"),
-        REJECTED_FORECASTS: store.absent(REJECTED_FORECASTS, overtaken, days),
-    }
+    store.create(REJECTED_FORECASTS)
+    records, passed = {ALERTED_FORECASTS: offered.where("is_pending")}, offered.where("NOT is_pending")
+    if days := days_touched(passed, row_day(ALERTED_FORECASTS)):
+        overtaken = store.absent(ALERTED_FORECASTS, passed, days).withColumns(
+            {"model_name": F.lit(model_name), "reject_reason": F.lit("out_of_order")}
+        )
+        records[REJECTED_FORECASTS] = store.absent(REJECTED_FORECASTS, overtaken, days)
+    return records
 
 
 def _warn_if_stale(real_days: DataFrame, today: date) -> None:

@@ -19,12 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airledger.functions.aqi import ALERT_THRESHOLD
-from airledger.functions.times import utc_date
 from airledger.jobs.alert_state import current_epoch, settle_alert_state
 from airledger.jobs.notify import delivery_records
 from airledger.models.regression import FOREST
 from airledger.operators import alerts
-from airledger.operators.calendar import days_touched
 from airledger.operators.locations import with_names
 from airledger.sources.store import Store
 from airledger.sources.tables import ALERT_CHANGES, ALERT_STATE, LOCATIONS, OUTBOX
@@ -70,7 +68,7 @@ def raise_alerts(
             {
                 OUTBOX: alerts.notifications(with_names(applied, locations), threshold),
                 ALERT_CHANGES: alerts.state_after(applied.where("is_last").withColumn("last_seq", F.col("ingest_seq"))),
-                **delivery_records(store, batch, model_name, days_touched(batch, utc_date("run_at"))),
+                **delivery_records(store, batch, model_name),
             }
         )
 

@@ -18,6 +18,7 @@ from airledger.sources.store import Store
 from airledger.sources.tables import (
     ALERT_CHANGES,
     ALERT_STATE,
+    ALERTED_FORECASTS,
     DAILY,
     INCOMING_FORECASTS,
     INCOMING_READINGS,
@@ -85,6 +86,21 @@ def test_a_batch_of_alerts_writes_state_for_its_own_locations_only(store, frame,
     ]
 
 
+def test_forecasts_that_arrive_in_order_read_no_earlier_record(store, land_forecasts):
+    raise_alerts(store, land_forecasts(scored(1, 1, 120))).awaitTermination()
+    spoil(store.read(ALERTED_FORECASTS))
+    raise_alerts(store, land_forecasts(scored(2, 1, 20))).awaitTermination()
+    assert values(store.read(OUTBOX), "event") == ["alert", "all_clear"]
+    assert store.has(REJECTED_FORECASTS) and store.read(REJECTED_FORECASTS).isEmpty()
+
+
+def test_a_repeated_forecast_without_a_run_time_is_not_taken_for_an_overtaken_one(store, land_forecasts):
+    untimed = {**scored(2, 1, 20), "run_at": None}
+    raise_alerts(store, land_forecasts(untimed)).awaitTermination()
+    raise_alerts(store, land_forecasts(untimed, {**untimed, "ingest_seq": 1})).awaitTermination()
+    assert values(store.read(REJECTED_FORECASTS), "ingest_seq") == [1]
+
+
 def test_the_alert_stream_and_a_batch_run_see_each_others_state(store, frame, land_forecasts):
     store.write(DAILY, frame(DAILY, [daily_row(1, 1, 20)]))
     query = raise_alerts(store, land_forecasts(scored(1, 1, 120), scored(2, 2, 120)), interval="100 milliseconds")
