@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_date, utc_instant
-from airledger.jobs.rollup import forget_recent_days, repair_days
+from airledger.jobs.rollup import days_after, forget_recent_days
 from airledger.operators import coverage, gaps
 from airledger.operators.calendar import DayRange, distinct_days, on_days_of
 from airledger.operators.daily import count_per_day, with_replaced
 from airledger.operators.keys import DAY_KEY, READING_KEY, Key, join_on, matching, unseen
 from airledger.operators.readings import first_arrivals
-from airledger.session import checkpointed, observed
+from airledger.session import cached, checkpointed, observed
 from airledger.sources import feeds
 from airledger.sources.store import Store, Written
 from airledger.sources.tables import DAILY, LOCATIONS, OBSERVATIONS
@@ -50,8 +50,9 @@ def backfill_history(store: Store, responses: DataFrame, counties: DataFrame, ca
         sampled_days = distinct_days(samples, day)
         # Daily samples stand at midnight, so no reading of another time can share their key.
         at_midnight = store.layout(OBSERVATIONS).rows_on(sampled_days).where(F.col("timestamp_utc") == utc_instant(day))
-        added = store.write(OBSERVATIONS, unseen(samples, at_midnight, READING_KEY)).rows
-        repaired = repair_days(store, samples, sampled_days).rows
+        with cached(unseen(samples, at_midnight, READING_KEY)) as new:
+            written = store.write_all({DAILY: days_after(store, new, samples, sampled_days), OBSERVATIONS: new})
+        added, repaired = written[OBSERVATIONS].rows, written[DAILY].rows
         recount = coverage.missing_days_by_stage(
             store.read(LOCATIONS), calendar, missing_before=daily_before, missing_after=store.read(DAILY)
         )

@@ -15,8 +15,8 @@ from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.functions.times import as_utc, epoch_hour, hour_end, utc_date
 from airledger.jobs import notify
 from airledger.jobs.alert_state import take_over_alert_state
-from airledger.jobs.ingest import ingest_current_feed, load_readings
-from airledger.jobs.rollup import refresh_recent_days, repair_days
+from airledger.jobs.ingest import ingest_current_feed
+from airledger.jobs.rollup import load_with_days, refresh_recent_days
 from airledger.jobs.setup import merge_crowded_days
 from airledger.models.baseline import PERSISTENCE, BaselineModel
 from airledger.models.forecaster import Forecaster
@@ -110,8 +110,8 @@ def catch_up(store: Store, responses: DataFrame, threshold: int = ALERT_THRESHOL
     notify.log_start(store, runs, run_days)
     with store.transaction():
         daily_before, observations_before = store.read(DAILY), store.layout(OBSERVATIONS)
-        loaded = load_readings(store, feeds.current_readings(responses), (epoch_hour("received_at"), *ARRIVAL_ORDER))
-        repair_days(store, loaded.rows, loaded.days)
+        run_by_run = (epoch_hour("received_at"), *ARRIVAL_ORDER)
+        loaded, _ = load_with_days(store, feeds.current_readings(responses), run_by_run)
 
         added = loaded.rows.withColumn("run_at", hour_end("received_at"))
         seen = checkpointed(newest_days_by_run(added, runs, observations_before.rows_on(loaded.days), daily_before))

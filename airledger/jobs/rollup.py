@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.jobs.ingest import load_readings
-from airledger.operators.calendar import DayRange, any_of, cover, on_days_of
+from airledger.functions.times import utc_date
+from airledger.jobs.ingest import sifted
+from airledger.operators.calendar import DayRange, any_of, cover, distinct_days, on_days_of
 from airledger.operators.daily import (
     LOOKBACK,
     count_per_day,
@@ -21,8 +22,10 @@ from airledger.operators.daily import (
 )
 from airledger.operators.features import HISTORY_ROWS, with_recency
 from airledger.operators.keys import DAY_KEY, join_on
+from airledger.operators.readings import ARRIVAL_ORDER
+from airledger.session import cached
 from airledger.sources.store import Store, Written
-from airledger.sources.tables import DAILY, LATE_READINGS, OBSERVATIONS
+from airledger.sources.tables import DAILY, LATE_READINGS, OBSERVATIONS, REJECTED_READINGS
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +54,25 @@ def rebuild_days(store: Store) -> Written:
         return store.write(DAILY, roll_up(store.read(OBSERVATIONS)))
 
 
-def repair_days(store: Store, readings: DataFrame, days: Collection[date]) -> Written:
-    """Recompute and upsert just the daily rows on which ``readings`` fall. Those lie on ``days``, however old."""
-    with store.transaction():
-        return store.write(DAILY, recompute_days(store.layout(OBSERVATIONS).rows_on(days), readings))
+def days_after(store: Store, new: DataFrame, readings: DataFrame, days: Collection[date]) -> DataFrame:
+    """The daily rows on which ``readings`` fall, as they will be once the ``new`` ones among those are stored.
+
+    The readings lie on ``days``, however old. Neither table's write has to wait for the other's.
+    """
+    return recompute_days(store.layout(OBSERVATIONS).rows_on(days).union(OBSERVATIONS.conform(new)), readings)
+
+
+def load_with_days(
+    store: Store, readings: DataFrame, order: Sequence[Column | str] = ARRIVAL_ORDER
+) -> tuple[Written, Written]:
+    """Load readings as :func:`~airledger.jobs.ingest.load_readings` does, and meanwhile upsert the days that gain one.
+
+    Returns the readings that were added, and the daily rows.
+    """
+    with store.transaction(), sifted(store, readings, order) as batch, cached(batch.new) as new:
+        repaired = days_after(store, new, new, distinct_days(new, utc_date("timestamp_utc")))
+        written = store.write_all({DAILY: repaired, OBSERVATIONS: new, REJECTED_READINGS: batch.refused})
+    return written[OBSERVATIONS], written[DAILY]
 
 
 def load_and_repair(store: Store, readings: DataFrame) -> DataFrame:
@@ -65,9 +83,8 @@ def load_and_repair(store: Store, readings: DataFrame) -> DataFrame:
     """
     with store.transaction():
         daily_before = store.by_day(DAILY)
-        added = load_readings(store, readings)
-        repaired = repair_days(store, added.rows, added.days).rows
-    days = with_replaced(repaired, on_days_of(daily_before, repaired, "date"))
+        added, repaired = load_with_days(store, readings)
+    days = with_replaced(repaired.rows, on_days_of(daily_before, repaired.rows, "date"))
     return join_on(days, count_per_day(added.rows, "inserted"), DAY_KEY)
 
 

@@ -16,7 +16,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +38,16 @@ LARGE_FILE_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Written:
-    """The ``rows`` of a write, read back. Their ``count`` and ``days`` were taken while they were written."""
+    """The ``count`` and the ``days`` of a write's rows, which were taken while they were written."""
 
-    rows: DataFrame
     count: int
     days: frozenset[date]
+    _read: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, read back. Their folders are listed only if this is asked for."""
+        return self._read()
 
 
 class Store:
@@ -157,10 +162,10 @@ class Store:
     def stage(self, table: Table, rows: DataFrame) -> Written:
         """Compute ``rows`` once, into a folder that is no part of the table."""
         path = f"{self._blank(table).path}/staged-{uuid.uuid4().hex}"
-        rows, seen = observed(rows, count=F.count("*"), days=F.collect_set(row_day(table).cast("string")))
+        rows, seen = observed(rows, count=F.count("*"), days=F.collect_set(row_day(table)).cast("array<string>"))
         rows.write.parquet(path)
         days = frozenset(map(date.fromisoformat, seen.get["days"]))
-        return Written(table.read(self.spark, path), seen.get["count"], days)
+        return Written(seen.get["count"], days, partial(table.read, self.spark, path))
 
     def clear(self, table: Table) -> None:
         """Make the table empty. Its files stay where they are."""
@@ -286,7 +291,7 @@ class Store:
             rows.drop("day").write.parquet(path)
             added = [name] if seen.get["count"] else []
         self._switch(replace(kept, folders=(*kept.folders, *added)))
-        return Written(kept.rows_in(added), seen.get["count"], frozenset(map(folder_day, added)))
+        return Written(seen.get["count"], frozenset(map(folder_day, added)), partial(kept.rows_in, added))
 
     def _blank(self, table: Table) -> Layout:
         return Layout(self.spark, table, f"{self.root}/tables/{table.name}")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.functions.aqi import ALERT_THRESHOLD
 from airledger.jobs import notify
 from airledger.jobs.ingest import load_readings
-from airledger.jobs.rollup import repair_days
+from airledger.jobs.rollup import load_with_days
 from airledger.models.forecaster import Forecaster
 from airledger.operators.calendar import DayRange
 from airledger.session import spread
@@ -56,8 +56,7 @@ def repair_continuously(
     """Store typed readings of any age and recompute the days they touch, replacing estimates."""
 
     def repair(batch: DataFrame) -> None:
-        added = load_readings(store, feeds.typed_readings(batch))
-        repair_days(store, added.rows, added.days)
+        load_with_days(store, feeds.typed_readings(batch))
 
     fresh = without_redeliveries(incoming, memory)
     return apply_to_store(store, "repair_continuously", fresh, repair, interval, stateful=True)
@@ -81,8 +80,7 @@ def run_continuously(
         if last_fetch is not None:
             run_at = datetime.fromtimestamp(last_fetch, timezone.utc)
             notify.log_start(store, notify.single_run(store, run_at), [DayRange.of(run_at)])
-            added = load_readings(store, feeds.current_readings(spread(batch)))
-            repaired = repair_days(store, added.rows, added.days)
+            added, repaired = load_with_days(store, feeds.current_readings(spread(batch)))
             notify.finish_run(store, run_at, model, threshold, added.count, repaired.count)
 
     return apply_to_store(store, "run_continuously", responses, run, interval)

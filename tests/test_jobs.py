@@ -17,6 +17,7 @@ from airledger.plans import daily_sql, streams_sql
 from airledger.plans.runs import InterruptingStore, RunInterrupted
 from airledger.plans.workspace import CALENDAR, RUN_AT
 from airledger.sources import feeds, tables
+from airledger.sources.layout import Layout
 from airledger.sources.store import Store
 from airledger.sources.tables import DAILY, FORECASTS, LOCATIONS, OBSERVATIONS
 from tests.compare import assert_matches_sql, assert_same_rows, content_of
@@ -131,6 +132,18 @@ def test_a_stop_between_readings_and_days_loses_no_repair(awkward_store, awkward
     assert_matches_sql(awkward_store.read(DAILY).drop("id", "readings"), streams_sql.STREAM_LATE_REPAIR, awkward_dir)
 
 
+def test_a_repair_counts_each_reading_once_and_reads_back_none_of_its_folders(store, frame, monkeypatch):
+    def load(*rows):
+        added, days = rollup.load_with_days(store, feeds.typed_readings(frame(tables.INCOMING_READINGS, rows)))
+        return added.count, days.count
+
+    monkeypatch.setattr(Layout, "rows_in", lambda *_: pytest.fail("a write was read back"))
+    store.write(LOCATIONS, frame(LOCATIONS, [place(1)]))
+    assert load(reading(1, 1, at(1), 10), reading(2, 1, at(2), 70)) == (2, 2)
+    assert load(reading(3, 1, at(1, 1), 30), reading(4, 1, at(1, 1), 99), reading(5, 1, at(2), 99)) == (1, 1)
+    assert values(store.read(DAILY), "date", "mean_aqi", "readings") == [(day(1), 20, 2), (day(2), 70, 1)]
+
+
 def test_a_rebuild_keeps_days_whose_readings_are_gone(store, frame):
     days = frame(DAILY, [daily_row(1, 1, 5), daily_row(1, 2, 5, estimate=True)])
     store.write_all({DAILY: days, OBSERVATIONS: frame(OBSERVATIONS, [reading(1, 1, at(2), 40)])})
