@@ -33,10 +33,11 @@ class PrefixTrie:
     """The trie's ``nodes``, and the ``ends``: which conversations stop at which node.
 
     A node has its 16-byte id ``node``, its ``parent``'s id, and its ``depth`` in turns. Its members are
-    the conversations that start with it. ``n_convs`` counts them, ``conv_id`` is the smallest, and
-    ``parent_conv_id`` that of the parent. ``tokens`` are those of its last turn. ``n_children`` counts
-    its children and ``n_leaves`` the childless nodes of its subtree, which includes itself.
-    ``saved_tokens`` is how many fewer tokens that subtree has than its members spell out in it.
+    the conversations that start with it. ``n_convs`` counts them and ``n_ends`` those that stop there.
+    ``conv_id`` is the smallest member, and ``parent_conv_id`` that of the parent. ``tokens`` are those of
+    its last turn. ``n_children`` counts its children and ``n_leaves`` the childless nodes of its subtree,
+    which includes itself. ``saved_tokens`` is how many fewer tokens that subtree has than its members
+    spell out in it.
 
     ``ends`` has a row for each ``node`` and ``chunk`` with ``conv_ids``, ascending within and across chunks.
     """
@@ -52,7 +53,8 @@ class PrefixTrie:
         ids = F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("ids")
         in_order = self.ends.select("node", "chunk", ids).repartition("node").sortWithinPartitions("node", "chunk")
         digests = in_order.mapInArrow(_digest_lists, "node binary, ends_sha256 string")
-        return self.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+        inner = self.nodes.where("n_ends = 0").withColumn("ends_sha256", F.lit(hashlib.sha256().hexdigest()))
+        return inner.unionByName(self.nodes.where("n_ends > 0").join(digests, "node"))
 
 
 def build_prefix_trie(
@@ -153,7 +155,8 @@ def _aggregate(prefixes: DataFrame, leaves: DataFrame, block_turns: int) -> Data
 
     A node is *owned* by the sequence of its smallest member, and a sequence owns all its nodes from some
     depth on: its ``fork``. A sum over a subtree is therefore a sum over the sequences that pass through
-    its top, in which each adds the nodes that it owns.
+    its top, in which each adds the nodes that it owns. And only at a fork has the parent another owner,
+    so that one is looked up once for each sequence, among the nodes that sequences share.
     """
     owners = prefixes.groupBy("node", "depth", "tokens").agg(F.min("conv_id").alias("conv_id"))
     facts = prefixes.where("depth = 0").select("conv_id", "length")
@@ -171,12 +174,21 @@ def _aggregate(prefixes: DataFrame, leaves: DataFrame, block_turns: int) -> Data
     nodes = nodes.agg(
         F.min("conv_id").alias("conv_id"),
         F.sum("weight").alias("n_convs"),
+        F.sum(F.when(depth == F.col("length"), F.col("weight")).otherwise(0)).alias("n_ends"),
         F.count_if((depth < F.col("length")) & (F.col("fork") <= depth + 1)).alias("n_children"),
         F.sum("leaf").alias("n_leaves"),
         F.sum(F.col("weight") * from_here - F.least(from_here, "owned_tokens")).alias("saved_tokens"),
+        (F.min("fork") == depth).alias("is_fork"),
+        (F.count("*") > 1).alias("is_shared"),
     )
-    passing = prefixes.select(F.col("node").alias("parent"), "conv_id")
-    return with_group_minimum(nodes, passing, "parent", "conv_id", "parent_conv_id")
+    return _with_parent_owners(stored(nodes, "trie-nodes")).drop("is_fork", "is_shared")
+
+
+def _with_parent_owners(nodes: DataFrame) -> DataFrame:
+    forks = nodes.where("is_fork")
+    passing = forks.select("parent", "conv_id").union(nodes.where("is_shared").select("node", "conv_id"))
+    forks = with_group_minimum(forks, passing.dropna(), "parent", "conv_id", "parent_conv_id")
+    return forks.unionByName(nodes.where("NOT is_fork").withColumn("parent_conv_id", F.col("conv_id")))
 
 
 def _digest_lists(batches: Batches) -> Batches:

@@ -13,6 +13,7 @@ from airledger.llm.prefix_trie import build_prefix_trie
 from airledger.llm.queries import shared_prefixes
 from airledger.llm.tables import CONVERSATIONS
 from tests.llm.corpus import in_order, with_clashing_columns
+from tests.probes import work_of
 
 COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split()
 
@@ -69,10 +70,20 @@ def test_a_much_repeated_conversation_with_its_own_measure_of_tokens(spark):
     trie = build_prefix_trie(turns, tokens=F.size(F.split("text", " ")))
     root, leaf = trie.with_end_digests().orderBy("depth").collect()
     assert (root.saved_tokens, leaf.parent, root.parent) == (2 * 29_999, root.node, None)
+    assert (root.n_ends, leaf.n_ends) == (0, 30_000)
     assert leaf.ends_sha256 == hashlib.sha256(",".join(map(str, range(30_000))).encode()).hexdigest()
     assert trie.ends.agg(F.max(F.size("conv_ids"))).first()[0] == 4096
 
 
+def test_parents_and_ends_are_looked_up_for_sequences_and_not_for_every_node(spark, no_automatic_broadcasts):
+    said = "id % 10 AS conv_id", "id DIV 10 AS turn", "'user' AS role", "if(id < 20, 'hello', string(id)) AS text"
+    trie = build_prefix_trie(spark.range(5000).selectExpr(*said))
+    with work_of(spark) as work:
+        nodes = trie.with_end_digests().collect()
+    assert len(nodes) == 3 + 10 * 498 and work.shuffled_rows < 250
+    assert all(node.parent_conv_id == (node.conv_id if node.depth > 3 else 0) for node in nodes if node.depth)
+
+
 def test_an_empty_table_has_no_node(spark):
     assert shared_prefixes(CONVERSATIONS.empty(spark)).collect() == []
 
