@@ -107,7 +107,7 @@ class FeatureModel(Forecaster):
         return rows.select("location_id", F.inline(F.array(*steps))).dropna(subset=["forecast_aqi"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder. Its subfolder ``stages`` can be loaded by Spark alone."""
+        """Write the model to a new folder. Its subfolder ``stages`` is in the format of ``pyspark.ml``."""
         if self.is_blank:
             raise NotFittedError("a model that was fitted to no examples cannot be saved")
         self.stages.write().save(f"{path}/stages")

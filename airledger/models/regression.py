@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.models.binned_forest import MAX_DEPTH, bin_edges, grow_forest
 from airledger.models.pipelines import FeatureModel, feature_vector
 from airledger.operators.features import FEATURES
 from airledger.session import cached, concurrently
@@ -27,10 +28,12 @@ _SEED_STEP = 1 << 32
 class ForestSettings:
     """How the forest is grown.
 
-    Every training task sends histograms of all open nodes of its trees. The trees are therefore grown
-    in ``groves``, side by side and each on all examples, which fills as many cores with that many
-    times fewer histograms. On a large cluster, raise ``examples_per_task`` until there is about one
-    task for each core.
+    MLlib grows it from up to ``max_mllib_examples``. Each of its tasks sends histograms of all open nodes
+    of its trees. The trees are therefore grown in ``groves``, side by side and each on all examples,
+    which fills as many cores with that many times fewer histograms.
+
+    MLlib caches kilobytes for each example, so from more of them :mod:`~airledger.models.binned_forest`
+    grows the forest, by the same recipe and also on all examples, unless the trees are too deep for it.
     """
 
     trees: int = 100
@@ -39,45 +42,30 @@ class ForestSettings:
     max_bins: int = 64
     groves: int = 4
     examples_per_task: int = 100_000
+    max_mllib_examples: int = 250_000
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> FeatureModel:
     """Fit a random forest to the features and ``target`` of all examples, by one recipe however many they are.
 
-    Each tree learns from a bootstrap sample how far the target lies from its mean, so one that draws
-    none of a very few examples votes for the mean. A leaf holds at least the fourth root of the
-    examples: one of ten, or twenty of 160,000.
+    Each tree learns from a bootstrap sample, and one that draws none of a very few examples votes for
+    the mean. A leaf holds at least the fourth root of the examples: one of ten, or twenty of 160,000.
 
-    MLlib seeds its bootstrap by partition and position. Both are made to follow from the data
+    The bootstrap is seeded by partition and position. Both are made to follow from the data
     alone, so the same examples give the same forest on any cluster and after any lost executor.
     """
     with cached(examples.select(*FEATURES, "target")) as rows:
         count, centre = rows.agg(F.count("*"), F.round(F.avg("target"))).first()
         if count == 0:
             return FeatureModel(FOREST)
-        sizes = filter(None, (len(range(grove, settings.trees, settings.groves)) for grove in range(settings.groves)))
-        groves = [
-            RandomForestRegressor(
-                labelCol="deviation",
-                predictionCol=f"grove{grove}",
-                numTrees=trees,
-                seed=settings.seed + grove * _SEED_STEP,
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                minInstancesPerNode=math.isqrt(math.isqrt(count)),
-                featureSubsetStrategy="all",
-                cacheNodeIds=True,
-            )
-            for grove, trees in enumerate(sizes)
-        ]
+        min_leaf = math.isqrt(math.isqrt(count))
         dealt = rows.repartition(math.ceil(count / settings.examples_per_task), *rows.columns)
-        labelled = dealt.sortWithinPartitions(*rows.columns).withColumn("deviation", F.col("target") - centre)
-        with cached(feature_vector().transform(labelled)) as vectors:
-            grown = concurrently(examples.sparkSession, [partial(grove.fit, vectors) for grove in groves])
-
-    votes = " + ".join(f"{grove.getNumTrees()} * {grove.getPredictionCol()}" for grove in groves)
-    mean = SQLTransformer(statement=f"SELECT *, {centre}D + ({votes}) / {settings.trees} AS prediction FROM __THIS__")
-    return FeatureModel(FOREST, PipelineModel([feature_vector(), *grown, mean]))
+        pinned = dealt.sortWithinPartitions(*rows.columns)
+        if count <= settings.max_mllib_examples or settings.max_depth > MAX_DEPTH:
+            return FeatureModel(FOREST, _grow_groves(pinned, settings, min_leaf, centre))
+        edges = bin_edges(rows, FEATURES, settings.max_bins)
+        forest = grow_forest(pinned, edges, settings.trees, settings.seed, settings.max_depth, min_leaf)
+    return FeatureModel(FOREST, PipelineModel([forest]))
 
 
 def fit_least_squares(examples: DataFrame) -> FeatureModel:
@@ -105,5 +93,30 @@ def fit_principal_components(examples: DataFrame, components: int = 2) -> Pipeli
         return Pipeline(stages=stages).fit(rows.union(rows) if count == 1 else rows) if count else None
 
 
+def _grow_groves(examples: DataFrame, settings: ForestSettings, min_leaf: int, centre: float) -> PipelineModel:
+    """MLlib's trees, which learn how far the target lies from ``centre``."""
+    sizes = filter(None, (len(range(grove, settings.trees, settings.groves)) for grove in range(settings.groves)))
+    groves = [
+        RandomForestRegressor(
+            labelCol="deviation",
+            predictionCol=f"grove{grove}",
+            numTrees=trees,
+            seed=settings.seed + grove * _SEED_STEP,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            minInstancesPerNode=min_leaf,
+            featureSubsetStrategy="all",
+            cacheNodeIds=True,
+        )
+        for grove, trees in enumerate(sizes)
+    ]
+    with cached(feature_vector().transform(examples.withColumn("deviation", F.col("target") - centre))) as vectors:
+        grown = concurrently(examples.sparkSession, [partial(grove.fit, vectors) for grove in groves])
+
+    votes = " + ".join(f"{grove.getNumTrees()} * {grove.getPredictionCol()}" for grove in groves)
+    mean = SQLTransformer(statement=f"SELECT *, {centre}D + ({votes}) / {settings.trees} AS prediction FROM __THIS__")
+    return PipelineModel([feature_vector(), *grown, mean])
+
+
 def _least_squares(features: str) -> LinearRegression:
     return LinearRegression(featuresCol=features, labelCol="target", solver="normal")
