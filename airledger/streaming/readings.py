@@ -23,7 +23,7 @@ from airledger.operators.calendar import DayRange
 from airledger.session import spread
 from airledger.sources import feeds
 from airledger.sources.store import Store
-from airledger.streaming.micro_batches import REDELIVERY_MEMORY, apply_to_store, without_redeliveries
+from airledger.streaming.micro_batches import REDELIVERY_MEMORY, apply_to_store, state_on_disk, without_redeliveries
 
 
 def ingest_feed(
@@ -35,7 +35,8 @@ def ingest_feed(
         load_readings(store, feeds.current_readings(batch))
 
     fresh = without_redeliveries(responses, memory)
-    return apply_to_store(store, "ingest_feed", fresh, ingest, interval, stateful=True)
+    with state_on_disk(fresh.sparkSession):
+        return apply_to_store(store, "ingest_feed", fresh, ingest, interval, stateful=True)
 
 
 def ingest_readings(
@@ -47,7 +48,8 @@ def ingest_readings(
         load_readings(store, feeds.typed_readings(batch))
 
     fresh = without_redeliveries(incoming, memory)
-    return apply_to_store(store, "ingest_readings", fresh, ingest, interval, stateful=True)
+    with state_on_disk(fresh.sparkSession):
+        return apply_to_store(store, "ingest_readings", fresh, ingest, interval, stateful=True)
 
 
 def repair_continuously(
@@ -59,7 +61,8 @@ def repair_continuously(
         load_with_days(store, feeds.typed_readings(batch))
 
     fresh = without_redeliveries(incoming, memory)
-    return apply_to_store(store, "repair_continuously", fresh, repair, interval, stateful=True)
+    with state_on_disk(fresh.sparkSession):
+        return apply_to_store(store, "repair_continuously", fresh, repair, interval, stateful=True)
 
 
 def run_continuously(

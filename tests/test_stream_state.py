@@ -153,3 +153,15 @@ def test_redeliveries_are_dropped_in_state_that_expires_and_no_late_row_is_lost(
     years_late = reading(10, 1, at(-2000), 6, received_at=at(-2000))
     assert rows_in_state(ingest(land(rows[0], years_late))) <= 2
     assert values(store.read(OBSERVATIONS), "aqi") == [1, 2, 3, 4, 5, 6]
+
+
+def readings_of_four_days() -> list[dict]:
+    return [reading(seq, 1 + seq % 3, at(1 + seq % 4, seq / 10), seq) for seq in range(80)]
+
+
+def test_ingesting_writes_one_file_for_a_quiet_day_and_keeps_its_state_off_the_heap(spark, store, land):
+    query = ingest_readings(store, land(*readings_of_four_days()))
+    query.awaitTermination()
+    assert (store.read(OBSERVATIONS).count(), len(store.read(OBSERVATIONS).inputFiles())) == (80, 4)
+    assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
