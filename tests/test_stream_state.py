@@ -30,7 +30,7 @@ from airledger.sources.tables import (
 )
 from airledger.streaming.alerts import raise_alerts
 from airledger.streaming.open_days import keep_days_current
-from airledger.streaming.readings import ingest_readings
+from airledger.streaming.readings import ingest_readings, repair_continuously
 from tests.probes import FailingAfterCommit, spoil
 from tests.rows import at, daily_row, day, place, reading, scored, values
 
@@ -165,3 +165,9 @@ def test_ingesting_writes_one_file_for_a_quiet_day_and_keeps_its_state_off_the_h
     assert (store.read(OBSERVATIONS).count(), len(store.read(OBSERVATIONS).inputFiles())) == (80, 4)
     assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_repairing_writes_one_file_for_a_quiet_day_in_both_tables(store, land):
+    repair_continuously(store, land(*readings_of_four_days())).awaitTermination()
+    assert [store.read(table).count() for table in (OBSERVATIONS, DAILY)] == [80, 12]
+    assert [len(store.read(table).inputFiles()) for table in (OBSERVATIONS, DAILY)] == [4, 4]
