@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airledger.models.binned_forest import bin_edges
 from airledger.models.pipelines import FeatureModel
 from airledger.models.regression import ForestSettings, fit_forest
+from airledger.models.splits import split_by_position
 from airledger.operators.features import FEATURES, training_examples
 from airledger.sources.tables import DAILY
 from tests.rows import series, values
@@ -63,3 +64,16 @@ def test_the_binned_forest_depends_on_the_examples_alone(spark):
 def test_the_binned_forest_copes_with_a_single_example_of_extreme_values(frame):
     daily = frame(DAILY, series(1, [2**31 - 1, -(2**31), 0, -1, 7, 7, 7, 2**31 - 1]))
     assert values(fit_forest(training_examples(daily), BINNED).forecast(daily), "forecast_aqi") == [2**31 - 1]
+
+
+@pytest.fixture
+def seesaw(frame, without_mllib):
+    """Daily rows that go round three values, so that only a fitted model can tell the next."""
+    return frame(DAILY, [row for location in range(5) for row in series(location, [10, 50, 150] * 20)])
+
+
+def test_a_reloaded_binned_forest_predicts_as_the_original(spark, seesaw, tmp_path):
+    split = split_by_position(training_examples(seesaw))
+    forest = fit_forest(split.train, BINNED)
+    forest.save(spark, str(tmp_path))
+    assert values(FeatureModel.load(spark, str(tmp_path)).predict(split.test)) == values(forest.predict(split.test))
