@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from airledger.models import evaluation
 from airledger.models.binned_forest import bin_edges
 from airledger.models.pipelines import FeatureModel
 from airledger.models.regression import ForestSettings, fit_forest
@@ -77,3 +78,8 @@ def test_a_reloaded_binned_forest_predicts_as_the_original(spark, seesaw, tmp_pa
     forest = fit_forest(split.train, BINNED)
     forest.save(spark, str(tmp_path))
     assert values(FeatureModel.load(spark, str(tmp_path)).predict(split.test)) == values(forest.predict(split.test))
+
+
+def test_binned_forests_walk_forward_side_by_side(seesaw):
+    months = evaluation.walk_forward(training_examples(seesaw), BINNED)
+    assert values(months, "n_train", "n_test", "mae_forest") == [(120, 140, 0)]
