@@ -9,14 +9,15 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from airledger.jobs import hourly, train
 from airledger.models import evaluation
 from airledger.models.binned_forest import bin_edges
 from airledger.models.pipelines import FeatureModel
 from airledger.models.regression import ForestSettings, fit_forest
 from airledger.models.splits import split_by_position
 from airledger.operators.features import FEATURES, training_examples
-from airledger.sources.tables import DAILY
-from tests.rows import series, values
+from airledger.sources.tables import CURRENT_RESPONSES, DAILY, LOCATIONS
+from tests.rows import at, day, place, series, values
 
 BINNED = ForestSettings(trees=7, max_depth=3, max_mllib_examples=0)
 
@@ -83,3 +84,10 @@ def test_a_reloaded_binned_forest_predicts_as_the_original(spark, seesaw, tmp_pa
 def test_binned_forests_walk_forward_side_by_side(seesaw):
     months = evaluation.walk_forward(training_examples(seesaw), BINNED)
     assert values(months, "n_train", "n_test", "mae_forest") == [(120, 140, 0)]
+
+
+def test_the_hourly_run_alerts_with_a_saved_binned_forest(store, frame, seesaw):
+    store.write_all({DAILY: seesaw.where(F.col("date") < day(60)), LOCATIONS: frame(LOCATIONS, [place(1)])})
+    train.train_forest(store, BINNED)
+    run = hourly.run_hourly(store, frame(CURRENT_RESPONSES, []), at(60))
+    assert values(run.transitions, "location_id", "forecast_aqi", "event") == [(1, 150, "alert")]
