@@ -91,3 +91,9 @@ def test_the_hourly_run_alerts_with_a_saved_binned_forest(store, frame, seesaw):
     train.train_forest(store, BINNED)
     run = hourly.run_hourly(store, frame(CURRENT_RESPONSES, []), at(60))
     assert values(run.transitions, "location_id", "forecast_aqi", "event") == [(1, 150, "alert")]
+
+
+def test_training_reports_on_and_saves_a_binned_forest(store, seesaw):
+    store.write(DAILY, seesaw)
+    assert values(train.train_forest(store, BINNED), "n_train", "n_test", "mae_forest") == [(212, 53, 0)]
+    assert values(train.load_active_model(store).forecast(seesaw), "forecast_aqi") == [10] * 5
