@@ -97,3 +97,8 @@ def test_training_reports_on_and_saves_a_binned_forest(store, seesaw):
     store.write(DAILY, seesaw)
     assert values(train.train_forest(store, BINNED), "n_train", "n_test", "mae_forest") == [(212, 53, 0)]
     assert values(train.load_active_model(store).forecast(seesaw), "forecast_aqi") == [10] * 5
+
+
+def test_a_challenger_cannot_beat_a_binned_forest_without_error(store, seesaw):
+    store.write(DAILY, seesaw)
+    assert values(train.try_challenger(store, BINNED), "mae_forest", "promote") == [(0, False)]
