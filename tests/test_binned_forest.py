@@ -102,3 +102,8 @@ def test_training_reports_on_and_saves_a_binned_forest(store, seesaw):
 def test_a_challenger_cannot_beat_a_binned_forest_without_error(store, seesaw):
     store.write(DAILY, seesaw)
     assert values(train.try_challenger(store, BINNED), "mae_forest", "promote") == [(0, False)]
+
+
+def test_a_binned_forest_feeds_its_forecasts_back(seesaw):
+    ahead = fit_forest(training_examples(seesaw), BINNED).forecast_ahead(seesaw.where("location_id = 1"), 3)
+    assert values(ahead, "horizon", "forecast_aqi") == [(1, 10), (2, 50), (3, 150)]
