@@ -14,7 +14,7 @@ from airledger.models import evaluation
 from airledger.models.binned_forest import bin_edges
 from airledger.models.pipelines import FeatureModel
 from airledger.models.regression import ForestSettings, fit_forest
-from airledger.models.splits import split_by_position
+from airledger.models.splits import split_by_date, split_by_position
 from airledger.operators.features import FEATURES, training_examples
 from airledger.sources.tables import CURRENT_RESPONSES, DAILY, LOCATIONS
 from tests.rows import at, day, place, series, values
@@ -107,3 +107,8 @@ def test_a_challenger_cannot_beat_a_binned_forest_without_error(store, seesaw):
 def test_a_binned_forest_feeds_its_forecasts_back(seesaw):
     ahead = fit_forest(training_examples(seesaw), BINNED).forecast_ahead(seesaw.where("location_id = 1"), 3)
     assert values(ahead, "horizon", "forecast_aqi") == [(1, 10), (2, 50), (3, 150)]
+
+
+def test_a_binned_forest_is_scored_on_the_latest_dates(seesaw):
+    scores = evaluation.score_fresh_forest(split_by_date(training_examples(seesaw)), BINNED)
+    assert values(scores, "n_train", "n_test", "mae_forest") == [(210, 55, 0)]
