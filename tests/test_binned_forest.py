@@ -112,3 +112,8 @@ def test_a_binned_forest_feeds_its_forecasts_back(seesaw):
 def test_a_binned_forest_is_scored_on_the_latest_dates(seesaw):
     scores = evaluation.score_fresh_forest(split_by_date(training_examples(seesaw)), BINNED)
     assert values(scores, "n_train", "n_test", "mae_forest") == [(210, 55, 0)]
+
+
+def test_binned_forests_make_a_learning_curve(seesaw):
+    curve = evaluation.learning_curve(training_examples(seesaw), (7, 28), BINNED)
+    assert values(curve, "train_days", "n_train", "mae_forest") == [(7, 35, 0), (28, 140, 0)]
