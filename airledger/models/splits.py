@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.ordering import number_rows
-from airledger.session import checkpointed
+from airledger.operators.keys import Key, join_on
+from airledger.operators.ordering import group_offsets
+from airledger.session import checkpointed, set_aside
 
 TRAIN_SHARE = Fraction(4, 5)
 
@@ -19,7 +20,7 @@ MIN_EXAMPLES_TO_HOLD_OUT = 20
 
 @dataclass(frozen=True)
 class Split:
-    """Checkpointed examples with the flags ``in_train`` and ``in_test``, and how many train."""
+    """Examples that were computed once, with the flags ``in_train`` and ``in_test``, and how many train."""
 
     examples: DataFrame
     n_train: int
@@ -35,13 +36,27 @@ class Split:
         return self.examples.where("in_test")
 
 
-def split_by_position(examples: DataFrame, share: Fraction = TRAIN_SHARE) -> Split:
-    """Train on the first examples by location and date, which holds out the last locations."""
-    numbered, total = number_rows(examples, "location_id", "date")
+def split_by_position(examples: DataFrame, share: Fraction = TRAIN_SHARE, numbered: bool = False) -> Split:
+    """Train on the first examples by location and date, which holds out the last locations.
+
+    The last example that trains is found from each location's count, so the examples are never sorted as
+    a whole. If they are to be ``numbered``, a join adds their ``row_no`` in that order.
+    """
+    place = F.row_number().over(Window.partitionBy("location_id").orderBy("date"))
+    placed = set_aside(examples.withColumn("_place", place), "examples")
+    offsets, total = group_offsets(placed, "location_id")
     too_few = total < MIN_EXAMPLES_TO_HOLD_OUT
     n_train = total if too_few else int(total * share)
-    in_train = F.col("row_no") <= n_train
-    return Split(numbered.withColumns({"in_train": in_train, "in_test": ~in_train | F.lit(too_few)}), n_train)
+    in_train = F.lit(False)
+    if n_train:
+        (last,) = offsets.where((n_train - F.col("rows_before")).between(1, F.col("count"))).collect()
+        end = F.struct(F.lit(last.location_id).alias("location_id"), F.lit(n_train - last.rows_before).alias("_place"))
+        in_train = F.struct("location_id", "_place") <= end
+    flagged = placed.withColumns({"in_train": in_train, "in_test": ~in_train | F.lit(too_few)})
+    if numbered:
+        with_offsets = join_on(flagged, offsets, Key((), nullable=("location_id",)))
+        flagged = with_offsets.select((F.col("rows_before") + F.col("_place")).alias("row_no"), *flagged.columns)
+    return Split(flagged.drop("_place"), n_train)
 
 
 def split_by_date(examples: DataFrame, share: Fraction = TRAIN_SHARE) -> Split:

@@ -6,7 +6,7 @@ import math
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.session import checkpointed
@@ -30,12 +30,22 @@ def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     position = F.col("_place") % (1 << _POSITION_BITS)
 
     sizes = dict(placed.groupBy(partition).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    rows_before = F.expr("array({})".format(", ".join(f"{n}L" for n in accumulate(in_order, initial=0))))
-    numbered = placed.select((rows_before[partition] + position + 1).alias("row_no"), *rows.columns)
+    numbered = placed.select((_rows_before(sizes)[partition] + position + 1).alias("row_no"), *rows.columns)
     return numbered, sum(sizes.values())
 
 
+def group_offsets(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Each ``key`` with the ``count`` of its rows and the ``rows_before`` them by key. Also returns the whole count.
+
+    Only a row for each key is sorted, where :func:`number_rows` sorts and keeps all rows.
+    """
+    groups = checkpointed(rows.groupBy(key).count().orderBy(key).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(groups.groupBy("_range").sum("count").collect())
+    within = F.sum("count").over(Window.partitionBy("_range").orderBy(key)) - F.col("count")
+    rows_before = _rows_before(sizes)[F.col("_range")] + within
+    return groups.select(key, "count", rows_before.alias("rows_before")), sum(sizes.values())
+
+
 def with_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
     """Add ``block``, which cuts the numeric column ``order`` into ranges of about equal size.
 
@@ -56,3 +66,9 @@ def quantile_bounds(rows: DataFrame, order: str, parts: int) -> list[float]:
         return []
     quantiles = [index / parts for index in range(1, parts)]
     return sorted(set(rows.approxQuantile(order, quantiles, 0.1 / parts)))
+
+
+def _rows_before(sizes: dict[int, int]) -> Column:
+    """An array of how many rows lie before each partition, from the ``sizes`` of those that have any."""
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    return F.expr("array({})".format(", ".join(f"{n}L" for n in accumulate(in_order, initial=0))))

@@ -37,7 +37,7 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training examples, numbered by location and date and split 80 to 20."""
-    split = split_by_position(_examples(spark, data_dir).select("location_id", "date"))
+    split = split_by_position(_examples(spark, data_dir).select("location_id", "date"), numbered=True)
     return split.examples.select("location_id", "date", "row_no", "in_train", "in_test")
 
 
