@@ -53,18 +53,21 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings())
 
     The bootstrap is seeded by partition and position. Both are made to follow from the data
     alone, so the same examples give the same forest on any cluster and after any lost executor.
+
+    ``examples`` are read up to three times and not cached, so pass costly ones through
+    :func:`~airledger.session.set_aside`, as the splits do.
     """
-    with cached(examples.select(*FEATURES, "target")) as rows:
-        count, centre = rows.agg(F.count("*"), F.round(F.avg("target"))).first()
-        if count == 0:
-            return FeatureModel(FOREST)
-        min_leaf = math.isqrt(math.isqrt(count))
-        dealt = rows.repartition(math.ceil(count / settings.examples_per_task), *rows.columns)
-        pinned = dealt.sortWithinPartitions(*rows.columns)
-        if count <= settings.max_mllib_examples or settings.max_depth > MAX_DEPTH:
-            return FeatureModel(FOREST, _grow_groves(pinned, settings, min_leaf, centre))
-        edges = bin_edges(rows, FEATURES, settings.max_bins)
-        forest = grow_forest(pinned, edges, settings.trees, settings.seed, settings.max_depth, min_leaf)
+    rows = examples.select(*FEATURES, "target")
+    count, centre = rows.agg(F.count("*"), F.round(F.avg("target"))).first()
+    if count == 0:
+        return FeatureModel(FOREST)
+    min_leaf = math.isqrt(math.isqrt(count))
+    dealt = rows.repartition(math.ceil(count / settings.examples_per_task), *rows.columns)
+    pinned = dealt.sortWithinPartitions(*rows.columns)
+    if count <= settings.max_mllib_examples or settings.max_depth > MAX_DEPTH:
+        return FeatureModel(FOREST, _grow_groves(pinned, settings, min_leaf, centre))
+    edges = bin_edges(rows, FEATURES, settings.max_bins)
+    forest = grow_forest(pinned, edges, settings.trees, settings.seed, settings.max_depth, min_leaf)
     return FeatureModel(FOREST, PipelineModel([forest]))
 
 

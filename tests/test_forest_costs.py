@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from airledger.models import splits
-from airledger.models.regression import ForestSettings
+from airledger.models.regression import ForestSettings, fit_forest
 from airledger.operators.features import training_examples
 from airledger.session import shared_folder
 from tests.probes import work_of
@@ -47,3 +47,9 @@ def test_a_split_by_position_is_exact_despite_null_and_repeated_keys(spark, loca
     split = splits.split_by_position(rows, numbered=True)
     expected = [(number, *row, number <= 80, number > 80) for number, row in enumerate(values(rows), 1)]
     assert values(split.examples) == expected
+
+
+def test_a_large_forest_caches_no_copy_of_its_examples(daily, monkeypatch):
+    split = splits.split_by_position(training_examples(daily))
+    monkeypatch.setattr(type(daily), "persist", lambda *_: pytest.fail("the examples were cached"))
+    assert not fit_forest(split.train, BINNED).is_blank
