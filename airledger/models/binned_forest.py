@@ -5,14 +5,17 @@ an example. Here an example is kept once, as a byte for each feature's bin and i
 drawn again from the same seed on each pass, and every tree still learns from a bootstrap of all examples.
 
 One Spark job grows all trees by one level: tasks sum their examples into histograms, a shuffle adds
-those up by tree, and only the chosen splits are collected.
+those up by tree, and only the chosen splits are collected. Of two sibling leaves only the smaller is
+summed, since the other's histogram is what remains of their parent's.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+import threading
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 from operator import add
 from typing import NamedTuple
@@ -36,13 +39,19 @@ _BLOCK_EXAMPLES = 16_384
 # Trees are held complete, so each level doubles their size.
 MAX_DEPTH = 14
 
-# A task holds and sends a histogram for each leaf of its trees, however many examples it takes.
+# A task holds and sends a histogram for every other leaf of its trees, however many examples it takes.
 _LEAVES_PER_TASK = 12_800
 _EXAMPLES_PER_TASK = 4_000_000
 
 # Bin edges are chosen among values rounded up to this many binary digits, which bounds how many are counted.
 _EDGE_DIGITS = 10
 
+# Down to this level, a bit for each example and node costs less than following each example's path.
+_BITWISE_LEVELS = 8
+
+# Shuffled examples take more room than their blocks, so forests that grow side by side take turns at packing.
+_PACKING = threading.Lock()
+
 
 class Trees(NamedTuple):
     """Complete binary trees, as arrays with a row for each. Node ``n`` has the children ``2n`` and ``2n + 1``.
@@ -55,6 +64,11 @@ class Trees(NamedTuple):
     last_left: np.ndarray
     values: np.ndarray
 
+    @property
+    def depth(self) -> int:
+        """How many splits lie on the way to a leaf."""
+        return self.values.shape[1].bit_length() - 1
+
     def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
         """For each column of ``bins``, the place in the lowest level that it reaches in one tree."""
         count = bins.shape[1]
@@ -69,6 +83,84 @@ class Trees(NamedTuple):
         return nodes - self.values.shape[1]
 
 
+class Route:
+    """One of the ``trees``, laid out for a :class:`Block` whose bins are all below ``width``.
+
+    ``splits`` numbers each node's split by feature and bin, level by level. Within a level the nodes
+    are in the order of ``places``: each left child where its parent was, and then all right children.
+    """
+
+    def __init__(self, trees: Trees, tree: int, width: int):
+        self.feature, self.last_left = trees.feature[tree], trees.last_left[tree]
+        self.places, self.splits = [np.zeros(1, np.intp)], []
+        for level in range(trees.depth):
+            nodes = self.places[level] + (1 << level)
+            self.splits.append(self.feature[nodes] * width + self.last_left[nodes])
+            self.places.append(np.concatenate([2 * self.places[level], 2 * self.places[level] + 1]))
+
+
+class Block:
+    """Examples as columns of ``bins``, all below ``width``, prepared for being sent down many trees.
+
+    Every possible split is answered once, with a bit for each example. The upper levels of a tree
+    then handle 64 examples in one operation.
+    """
+
+    def __init__(self, bins: np.ndarray, width: int):
+        self._bins, self._count = np.ascontiguousarray(bins), bins.shape[1]
+        padded = np.pad(bins, ((0, 0), (0, -self._count % 64)))
+        edges = np.arange(width, dtype=bins.dtype)[:, None]
+        above = np.concatenate([np.packbits(row > edges, axis=1) for row in padded]).view(np.uint64)
+        # Row ``n`` holds the examples that split ``n`` sends right, and row ``~n`` those that it sends left.
+        self._sides = np.concatenate([above, ~above[::-1]])
+        self._members = np.empty((2 << _BITWISE_LEVELS, above.shape[1]), np.uint64)
+
+    def leaves(self, route: Route) -> np.ndarray:
+        """For each example, the place in the lowest level that it reaches."""
+        upper = route.splits[:_BITWISE_LEVELS]
+        places = self._descend(upper).astype(np.intp)
+        for level in range(len(upper), len(route.splits)):
+            nodes = slice(1 << level, 2 << level)
+            cells = (route.feature[nodes] * self._count).take(places, mode="wrap")
+            cells += np.arange(self._count)
+            last_left = route.last_left[nodes].astype(self._bins.dtype).take(places, mode="wrap")
+            places += places
+            places += self._bins.take(cells, mode="wrap") > last_left
+        return places
+
+    def reaching(self, route: Route, is_wanted: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the examples flagged in ``among`` that reach a wanted leaf, and the places of its parent.
+
+        Of two sibling leaves, exactly one ``is_wanted``.
+        """
+        if not 0 < len(route.splits) <= _BITWISE_LEVELS + 1:
+            leaves = self.leaves(route)
+            found = (among & is_wanted.take(leaves, mode="wrap")).nonzero()[0]
+            return found, leaves.take(found, mode="wrap") >> 1
+        *upper, last = route.splits
+        parents, members = self._descend(upper), self._members[len(last) : 2 * len(last)]
+        self._sides.take(np.where(is_wanted[::2][route.places[-2]], ~last, last), axis=0, out=members, mode="wrap")
+        members &= self._members[: len(last)]
+        found = (among & self._in_any(members).view(bool)).nonzero()[0]
+        return found, parents.take(found, mode="wrap").astype(np.intp)
+
+    def _descend(self, levels: Sequence[np.ndarray]) -> np.ndarray:
+        """Each example's place below these levels of splits. The members of the nodes there are kept."""
+        places = np.zeros(self._count, np.uint8)
+        self._members[0] = ~np.uint64(0)
+        for splits in levels:
+            left, right = self._members[: len(splits)], self._members[len(splits) : 2 * len(splits)]
+            self._sides.take(splits, axis=0, out=right, mode="wrap")
+            right &= left
+            left ^= right
+            places += places
+            places += self._in_any(right)
+        return places
+
+    def _in_any(self, members: np.ndarray) -> np.ndarray:
+        return np.unpackbits(np.bitwise_or.reduce(members).view(np.uint8), count=self._count)
+
+
 class BinnedForestModel(Transformer, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that adds the mean vote of its trees on the input columns, which are doubles without nulls."""
 
@@ -114,34 +206,50 @@ def grow_forest(
     context = examples.sparkSession.sparkContext
     pack = partial(_packed, list(edges.values()))
     packed = examples.select(*edges, "target").mapInArrow(pack, "part int, block int, bins binary, targets binary")
-    blocks = packed.rdd.map(partial(_unpacked, list(edges.values()))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        count, total = blocks.map(lambda block: np.array([len(block[2]), block[2].sum()])).sum()
-        group_count = math.ceil(trees * 2 ** (max_depth - 1) / _LEAVES_PER_TASK)
-        groups = [range(first, trees, group_count) for first in range(group_count)]
-        shares_at_once = max(2, context.defaultParallelism // group_count)
-        shares = blocks.coalesce(shares_at_once * math.ceil(count / shares_at_once / _EXAMPLES_PER_TASK))
-        width = max(map(len, edges.values())) + 1
+    with ExitStack() as held:
+        with _PACKING:
+            blocks = packed.rdd.map(partial(_unpacked, list(edges.values()), trees, seed))
+            held.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+            count, total = blocks.map(lambda block: np.array([len(block[2]), block[2].sum()])).sum()
+            blocks.cleanShuffleDependencies(blocking=True)
         grown = Trees(np.zeros((trees, 1), int), np.zeros((trees, 1), int), np.full((trees, 1), total / count))
+        is_summed, level = np.ones((trees, 1), bool), None
         for _ in range(max_depth):
-            grown = _deepened(grown, shares, groups, seed, width, min_leaf)
-    finally:
-        blocks.unpersist()
+            group_count = math.ceil(grown.values.size / _LEAVES_PER_TASK)
+            groups = [range(first, trees, group_count) for first in range(group_count)]
+            shares_at_once = max(2, context.defaultParallelism // group_count)
+            shares = blocks.coalesce(shares_at_once * math.ceil(count / shares_at_once / _EXAMPLES_PER_TASK))
+            shared = context.broadcast((tuple(grown), is_summed))
+            held.callback(shared.destroy)
+            level = _level_histograms(shared, shares, level, groups, _width(edges.values()))
+            held.callback(level.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+            grown, is_summed = _deepened(shared, level, min_leaf)
     model = BinnedForestModel()
     arrays = [array.tolist() for array in grown]
     return model.copy({model.inputCols: list(edges), model.edges: list(edges.values()), model.trees: arrays})
 
 
-def _deepened(trees: Trees, blocks: RDD, groups: Sequence[range], seed: int, width: int, min_leaf: int) -> Trees:
-    """The trees with one more level, from one pass over the blocks for each of their ``groups``."""
-    shared = blocks.context.broadcast(tuple(trees))
-    sums = [blocks.mapPartitions(partial(_histograms, shared, group, seed, width)) for group in groups]
-    totals = blocks.context.union(sums).reduceByKey(add, len(groups))
-    splits = totals.map(lambda one: (one[0], *_best_splits(one[1], Trees(*shared.value).values[one[0]], min_leaf)))
-    _, feature, last_left, values = map(np.array, zip(*sorted(splits.collect())))
+def _level_histograms(shared: Broadcast, blocks: RDD, parents: RDD | None, groups: Sequence[range], width: int) -> RDD:
+    """By tree, the histograms of its leaves, from their ``parents``' and a pass over the blocks for each group."""
+    sums = [blocks.mapPartitions(partial(_histograms, shared, group, width)) for group in groups]
+    totals = blocks.context.union(sums).reduceByKey(add, max(len(groups), blocks.context.defaultParallelism))
+    if parents is None:
+        return totals
+    pairs = totals.join(parents, totals.getNumPartitions())
+    return pairs.mapPartitions(partial(_with_siblings, shared), preservesPartitioning=True)
+
+
+def _deepened(shared: Broadcast, level: RDD, min_leaf: int) -> tuple[Trees, np.ndarray]:
+    """The trees with one more level, and which of its leaves are the smaller of two siblings."""
+    trees = Trees(*shared.value[0])
+    splits = level.map(lambda one: (one[0], *_best_splits(one[1], Trees(*shared.value[0]).values[one[0]], min_leaf)))
+    _, feature, last_left, values, is_smaller = map(np.array, zip(*sorted(splits.collect())))
     splits.cleanShuffleDependencies()
-    shared.destroy()
-    return Trees(np.hstack([trees.feature, feature]), np.hstack([trees.last_left, last_left]), values)
+    return Trees(np.hstack([trees.feature, feature]), np.hstack([trees.last_left, last_left]), values), is_smaller
+
+
+def _width(edges: Iterable[Sequence[float]]) -> int:
+    return max(map(len, edges)) + 1
 
 
 def _bin_type(edges: Sequence[Sequence[float]]) -> np.dtype:
@@ -174,42 +282,61 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _unpacked(edges: Sequence[Sequence[float]], row: tuple) -> tuple[tuple[int, int], np.ndarray, np.ndarray]:
+def _unpacked(edges: Sequence[Sequence[float]], trees: int, seed: int, row: tuple) -> tuple[np.ndarray, ...]:
+    """A block as the state from which each tree makes its draws, the bins, and the targets."""
     part, block, bins, targets = row
-    return (part, block), np.frombuffer(bins, _bin_type(edges)).reshape(len(edges), -1), np.frombuffer(targets)
+    sources = (np.random.SFC64([tree, part, block, seed % (1 << 64)]) for tree in range(trees))
+    states = np.array([source.state["state"]["state"] for source in sources])
+    return states, np.frombuffer(bins, _bin_type(edges)).reshape(len(edges), -1), np.frombuffer(targets)
 
 
 def _histograms(
-    shared: Broadcast, group: range, seed: int, width: int, blocks: Iterable[tuple]
+    shared: Broadcast, group: range, width: int, blocks: Iterable[tuple]
 ) -> Iterable[tuple[int, np.ndarray]]:
-    """For each tree of the group, sums over its bootstrap by feature, leaf and bin.
+    """For each tree of the group, sums over its bootstrap by feature, summed leaf and bin.
 
     The real part counts the draws and the imaginary part sums their targets, so one addition serves both.
     """
-    trees, sums = Trees(*shared.value), {}
+    trees, is_summed, sums = Trees(*shared.value[0]), shared.value[1], {}
     # Looking up 16 random bits is many times faster than NumPy's own Poisson draws.
     at_most = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
     poisson = np.searchsorted(at_most, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
     first_drawn = np.uint16(poisson.searchsorted(1))
-    for place, bins, targets in blocks:
-        once = 1 + 1j * targets
-        for tree in group:
+    routes, source = {tree: Route(trees, tree, width) for tree in group}, np.random.SFC64(0)
+    state = source.state
+    for states, bins, targets in blocks:
+        block, once = Block(bins, width), 1 + 1j * targets
+        # An example's bins are fetched fastest side by side, in whole machine words.
+        by_example = np.pad(bins, ((0, -len(bins) % 8), (0, 0))).T.copy()
+        for tree, route in routes.items():
             if tree not in sums:
-                sums[tree] = np.zeros((len(bins), trees.values.shape[1], width), complex)
-            source = np.random.SFC64([tree, *place, seed % (1 << 64)])
+                sums[tree] = np.zeros((len(bins), is_summed[tree].sum(), width), complex)
+            source.state = {**state, "state": {"state": states[tree]}}
             bits = source.random_raw(len(targets) // 4 + 1).view(np.uint16)[: len(targets)]
-            drawn = np.flatnonzero(bits >= first_drawn)
+            drawn, starts = block.reaching(route, is_summed[tree], bits >= first_drawn)
+            starts *= width
             terms = once.take(drawn, mode="wrap")
             terms *= poisson.take(bits.take(drawn, mode="wrap"), mode="wrap")
-            drawn_bins = bins.take(drawn, axis=1, mode="wrap")
-            starts = trees.leaves(tree, drawn_bins) * width
-            for histogram, feature_bins in zip(sums[tree], drawn_bins):
+            for histogram, feature_bins in zip(sums[tree], by_example.take(drawn, axis=0, mode="wrap").T):
                 np.add.at(histogram.ravel(), starts + feature_bins, terms)
     return sums.items()
 
 
-def _best_splits(sums: np.ndarray, values: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From one tree's histograms: each leaf's best feature and last left bin, and the values of its children."""
+def _with_siblings(shared: Broadcast, pairs: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each tree, the histograms of all leaves, from those of the summed ones and of their parents."""
+    for tree, (summed, parents) in pairs:
+        is_summed, sums = shared.value[1][tree], (parents - summed).repeat(2, axis=1)
+        sums[:, is_summed] = summed
+        # Subtracting fractions can leave a rounding error in a bin without draws.
+        sums[sums.real == 0] = 0
+        yield tree, sums
+
+
+def _best_splits(sums: np.ndarray, values: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """From one tree's histograms: each leaf's best feature and last left bin, and two arrays on its children.
+
+    Those hold each child's value, and whether it is the one of the two with fewer draws.
+    """
     left = sums.swapaxes(0, 1).cumsum(axis=2)
     whole, right, leaves = left[:, 0, -1], left[:, :, -1:] - left, np.arange(len(values))
     gains = left.real * right.real * (_mean(left) - _mean(right)) ** 2
@@ -218,7 +345,9 @@ def _best_splits(sums: np.ndarray, values: np.ndarray, min_leaf: int) -> tuple[n
     best = leaves, feature, last_left
     is_split, unsplit = gains[best] > 0, np.where(whole.real > 0, _mean(whole), values)
     children = np.where(is_split, [_mean(left[best]), _mean(right[best])], unsplit)
-    return feature, np.where(is_split, last_left, sums.shape[2] - 1), children.T.ravel()
+    left_is_smaller = is_split & (left[best].real < right[best].real)
+    is_smaller = np.array([left_is_smaller, ~left_is_smaller])
+    return feature, np.where(is_split, last_left, sums.shape[2] - 1), children.T.ravel(), is_smaller.T.ravel()
 
 
 def _mean(sums: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from airledger.models.pipelines import FeatureModel
 from airledger.models.regression import ForestSettings, fit_forest
 from airledger.models.splits import Split
 from airledger.operators.daily import real_rows
-from airledger.session import checkpointed, concurrently
+from airledger.session import checkpointed, concurrently, set_aside
 
 
 def holdout_scores(split: Split, **models: FeatureModel) -> DataFrame:
@@ -45,7 +45,7 @@ def score_fresh_forest(split: Split, settings: ForestSettings = ForestSettings()
 
 def walk_forward(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Score each month with a forest fitted to the examples whose target was known before it."""
-    examples = checkpointed(examples)
+    examples = set_aside(examples, "examples")
     dated, known = (F.unix_date(month_start(day)) for day in ("date", "known_on"))
     sizes = examples.groupBy(dated.alias("dated"), known.alias("known")).count().collect()
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
-from airledger.models import splits
+from airledger.models import binned_forest, evaluation, splits
 from airledger.models.regression import ForestSettings, fit_forest
 from airledger.operators.features import training_examples
 from airledger.session import shared_folder
@@ -53,3 +55,34 @@ def test_a_large_forest_caches_no_copy_of_its_examples(daily, monkeypatch):
     split = splits.split_by_position(training_examples(daily))
     monkeypatch.setattr(type(daily), "persist", lambda *_: pytest.fail("the examples were cached"))
     assert not fit_forest(split.train, BINNED).is_blank
+
+
+def random_tree(depth: int, width: int) -> tuple[binned_forest.Trees, np.ndarray, np.ndarray]:
+    """A tree, the bins of some examples, and the leaf that each reaches when it is led down node by node."""
+    random, size, count = np.random.default_rng(depth), 1 << depth, 1001
+    tree = binned_forest.Trees(*(random.integers(limit, size=(1, size)) for limit in (5, width, 500)))
+    bins, nodes = random.integers(width, size=(5, count)).astype(np.min_scalar_type(width - 1)), np.ones(count, int)
+    for _ in range(depth):
+        nodes = 2 * nodes + (bins[tree.feature[0, nodes], np.arange(count)] > tree.last_left[0, nodes])
+    return tree, bins, nodes - size
+
+
+@pytest.mark.parametrize(("depth", "width"), [(1, 1), (2, 256), (8, 64), (9, 64), (11, 300)])
+def test_summing_one_of_two_sibling_leaves_gives_the_histograms_of_both(depth, width):
+    tree, bins, leaves = random_tree(depth, width)
+    terms, whole = 1 + 1j * np.arange(len(leaves)), np.zeros((5, 1 << depth, width), complex)
+    np.add.at(whole, (np.arange(5)[:, None], leaves, bins), terms)
+    is_summed, summed = np.resize([True, False, False, True, False, True], 1 << depth), np.zeros_like(whole[:, ::2])
+
+    route = binned_forest.Route(tree, 0, width)
+    found, parents = binned_forest.Block(bins, width).reaching(route, is_summed, np.ones(len(leaves), bool))
+    np.add.at(summed, (np.arange(5)[:, None], parents, bins[:, found]), terms[found])
+    pairs = [(0, (summed, whole[:, ::2] + whole[:, 1::2]))]
+    ((_, sums),) = binned_forest._with_siblings(SimpleNamespace(value=(tree, [is_summed])), pairs)
+    assert np.array_equal(sums, whole)
+
+
+def test_walking_forward_keeps_its_examples_compactly(daily, bytes_kept):
+    months = evaluation.walk_forward(training_examples(daily), BINNED)
+    assert values(months, "n_train", "n_test") == [(24 * LOCATIONS, 16 * LOCATIONS)]
+    assert 0 < bytes_kept() < 16 * EXAMPLES
