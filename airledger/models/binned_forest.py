@@ -17,12 +17,13 @@ import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import groupby, pairwise
 from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel, TaskContext, cloudpickle
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasPredictionCol
@@ -196,29 +197,31 @@ def bin_edges(examples: DataFrame, features: Sequence[str], max_bins: int) -> di
 
 
 def grow_forest(
-    examples: DataFrame, edges: dict[str, list[float]], trees: int, seed: int, max_depth: int, min_leaf: int
+    examples: DataFrame, count: int, edges: dict[str, list[float]], trees: int, seed: int, max_depth: int, min_leaf: int
 ) -> BinnedForestModel:
-    """Grow each tree on its own Poisson bootstrap of all ``examples``, by the least squared error of ``target``.
+    """Grow each tree on its own Poisson bootstrap of all ``count`` examples, by the least squared error of ``target``.
 
     Any feature in ``edges`` may be split at any of its edges, if each side keeps ``min_leaf`` draws. The
     draws follow from ``seed`` and from an example's partition and position, which the caller has to pin.
     """
     context = examples.sparkSession.sparkContext
     pack = partial(_packed, list(edges.values()))
-    packed = examples.select(*edges, "target").mapInArrow(pack, "part int, block int, bins binary, targets binary")
+    # Starting a Python task costs about as much as packing a small partition, so each task takes many.
+    parts = examples.select(F.spark_partition_id().alias("part"), *edges, "target")
+    parts = parts.coalesce(_task_count(count, context.defaultParallelism))
+    packed = parts.mapInArrow(pack, "part int, block int, bins binary, targets binary")
     with ExitStack() as held:
         with _PACKING:
             blocks = packed.rdd.map(partial(_unpacked, list(edges.values()), trees, seed))
             held.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
-            count, total = blocks.map(lambda block: np.array([len(block[2]), block[2].sum()])).sum()
+            total = blocks.map(lambda block: block[2].sum()).sum()
             blocks.cleanShuffleDependencies(blocking=True)
         grown = Trees(np.zeros((trees, 1), int), np.zeros((trees, 1), int), np.full((trees, 1), total / count))
         is_summed, level = np.ones((trees, 1), bool), None
         for _ in range(max_depth):
             group_count = math.ceil(grown.values.size / _LEAVES_PER_TASK)
             groups = [range(first, trees, group_count) for first in range(group_count)]
-            shares_at_once = max(2, context.defaultParallelism // group_count)
-            shares = blocks.coalesce(shares_at_once * math.ceil(count / shares_at_once / _EXAMPLES_PER_TASK))
+            shares = blocks.coalesce(_task_count(count, max(2, context.defaultParallelism // group_count)))
             shared = context.broadcast((tuple(grown), is_summed))
             held.callback(shared.destroy)
             level = _level_histograms(shared, shares, level, groups, _width(edges.values()))
@@ -248,6 +251,11 @@ def _deepened(shared: Broadcast, level: RDD, min_leaf: int) -> tuple[Trees, np.n
     return Trees(np.hstack([trees.feature, feature]), np.hstack([trees.last_left, last_left]), values), is_smaller
 
 
+def _task_count(examples: int, at_once: int) -> int:
+    """How many tasks share so many examples, in whole waves."""
+    return at_once * math.ceil(examples / at_once / _EXAMPLES_PER_TASK)
+
+
 def _width(edges: Iterable[Sequence[float]]) -> int:
     return max(map(len, edges)) + 1
 
@@ -262,11 +270,18 @@ def _binned(features: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> n
 
 
 def _packed(edges: Sequence[Sequence[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block of a partition."""
-    for number, block in enumerate(_in_blocks(batches)):
-        arrays = {"bins": _binned(block.columns[:-1], edges).tobytes(), "targets": block["target"].to_numpy().tobytes()}
-        place = {"part": np.int32([TaskContext.get().partitionId()]), "block": np.int32([number])}
-        yield pa.record_batch({**place, **{name: [content] for name, content in arrays.items()}})
+    """A row for each block of each ``part``."""
+    for part, pieces in groupby(_cut_between_parts(batches), lambda piece: piece["part"][0].as_py()):
+        for number, block in enumerate(_in_blocks(pieces)):
+            bins, targets = _binned(block.columns[1:-1], edges), block["target"].to_numpy()
+            place = {"part": np.int32([part]), "block": np.int32([number])}
+            yield pa.record_batch({**place, "bins": [bins.tobytes()], "targets": [targets.tobytes()]})
+
+
+def _cut_between_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["part"].to_numpy(), prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts.tolist(), len(batch)]))
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

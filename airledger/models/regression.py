@@ -67,7 +67,7 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = ForestSettings())
     if count <= settings.max_mllib_examples or settings.max_depth > MAX_DEPTH:
         return FeatureModel(FOREST, _grow_groves(pinned, settings, min_leaf, centre))
     edges = bin_edges(rows, FEATURES, settings.max_bins)
-    forest = grow_forest(pinned, edges, settings.trees, settings.seed, settings.max_depth, min_leaf)
+    forest = grow_forest(pinned, count, edges, settings.trees, settings.seed, settings.max_depth, min_leaf)
     return FeatureModel(FOREST, PipelineModel([forest]))
 
 

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.models import binned_forest, evaluation, splits
 from airledger.models.regression import ForestSettings, fit_forest
@@ -86,3 +87,12 @@ def test_walking_forward_keeps_its_examples_compactly(daily, bytes_kept):
     months = evaluation.walk_forward(training_examples(daily), BINNED)
     assert values(months, "n_train", "n_test") == [(24 * LOCATIONS, 16 * LOCATIONS)]
     assert 0 < bytes_kept() < 16 * EXAMPLES
+
+
+def test_many_small_partitions_are_packed_by_few_tasks_and_keep_their_draws(spark, daily, monkeypatch):
+    tasks, pack = spark.sparkContext.accumulator(0), binned_forest._packed
+    monkeypatch.setattr(binned_forest, "_packed", lambda *arguments: tasks.add(1) or pack(*arguments))
+    examples = training_examples(daily)
+    forest = fit_forest(examples, ForestSettings(trees=3, max_mllib_examples=0, examples_per_task=3000))
+    assert values(forest.predict(examples).agg(F.sum(F.floor(F.col("prediction") * 1000)))) == [4090860903]
+    assert 0 < tasks.value <= spark.sparkContext.defaultParallelism
