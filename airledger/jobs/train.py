@@ -79,7 +79,8 @@ def try_challenger(store: Store, settings: ForestSettings = ForestSettings()) ->
     ``promotion_report``, which has no row without examples.
     """
     split = holdout_split(store)
-    forest, challenger = fit_forest(split.train, settings), fit_least_squares(split.train)
+    fits = [partial(fit_forest, split.train, settings), partial(fit_least_squares, split.train)]
+    forest, challenger = concurrently(store.spark, fits)
     scores = holdout_scores(split, forest=forest, challenger=challenger).where(F.col("n_train") > 0)
     promote = F.col("mae_challenger") < F.least("mae_lag1", "mae_forest")
     with store.transaction():

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.jobs import train
 from airledger.models import binned_forest, evaluation, splits
 from airledger.models.regression import ForestSettings, fit_forest
 from airledger.operators.features import training_examples
@@ -96,3 +98,19 @@ def test_many_small_partitions_are_packed_by_few_tasks_and_keep_their_draws(spar
     forest = fit_forest(examples, ForestSettings(trees=3, max_mllib_examples=0, examples_per_task=3000))
     assert values(forest.predict(examples).agg(F.sum(F.floor(F.col("prediction") * 1000)))) == [4090860903]
     assert 0 < tasks.value <= spark.sparkContext.defaultParallelism
+
+
+def test_the_challenger_is_fitted_while_the_forest_grows(store, daily, monkeypatch):
+    both_started = Barrier(2, timeout=30)
+
+    def meeting(fit):
+        def wait_and_fit(*arguments):
+            both_started.wait()
+            return fit(*arguments)
+
+        return wait_and_fit
+
+    for name in ("fit_forest", "fit_least_squares"):
+        monkeypatch.setattr(train, name, meeting(getattr(train, name)))
+    store.write(DAILY, daily.where("date <= '2026-05-08'"))
+    assert values(train.try_challenger(store, BINNED), "n_test") == [LOCATIONS // 5]
