@@ -70,19 +70,6 @@ class Trees(NamedTuple):
         """How many splits lie on the way to a leaf."""
         return self.values.shape[1].bit_length() - 1
 
-    def leaves(self, tree: int, bins: np.ndarray) -> np.ndarray:
-        """For each column of ``bins``, the place in the lowest level that it reaches in one tree."""
-        count = bins.shape[1]
-        starts, last_left = self.feature[tree] * count, self.last_left[tree].astype(bins.dtype)
-        examples, nodes = np.arange(count), np.ones(count, np.intp)
-        for _ in range(self.values.shape[1].bit_length() - 1):
-            places = starts.take(nodes, mode="wrap")
-            places += examples
-            goes_right = bins.take(places, mode="wrap") > last_left.take(nodes, mode="wrap")
-            nodes += nodes
-            nodes += goes_right
-        return nodes - self.values.shape[1]
-
 
 class Route:
     """One of the ``trees``, laid out for a :class:`Block` whose bins are all below ``width``.
@@ -170,12 +157,18 @@ class BinnedForestModel(Transformer, HasInputCols, HasPredictionCol, DefaultPara
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         edges, trees = self.getOrDefault(self.edges), Trees(*map(np.array, self.getOrDefault(self.trees)))
+        width = _width(edges)
+        routes = [Route(trees, tree, width) for tree in range(len(trees.values))]
 
         @F.arrow_udf("double")
         def mean_vote(*features: pa.Array) -> pa.Array:
-            bins = _binned(features, edges)
-            votes = (values.take(trees.leaves(tree, bins)) for tree, values in enumerate(trees.values))
-            return pa.array(np.clip(sum(votes) / len(trees.values), trees.values.min(), trees.values.max()))
+            bins, votes = _binned(features, edges), np.zeros(len(features[0]))
+            for first in range(0, len(votes), _BLOCK_EXAMPLES):
+                part = slice(first, first + _BLOCK_EXAMPLES)
+                block = Block(bins[:, part], width)
+                for route, values in zip(routes, trees.values):
+                    votes[part] += values.take(block.leaves(route), mode="wrap")
+            return pa.array(np.clip(votes / len(trees.values), trees.values.min(), trees.values.max()))
 
         return rows.withColumn(self.getPredictionCol(), mean_vote(*self.getInputCols()))
 

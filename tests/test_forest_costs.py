@@ -114,3 +114,9 @@ def test_the_challenger_is_fitted_while_the_forest_grows(store, daily, monkeypat
         monkeypatch.setattr(train, name, meeting(getattr(train, name)))
     store.write(DAILY, daily.where("date <= '2026-05-08'"))
     assert values(train.try_challenger(store, BINNED), "n_test") == [LOCATIONS // 5]
+
+
+@pytest.mark.parametrize(("depth", "width"), [(0, 1), (3, 256), (8, 64), (10, 64), (14, 300)])
+def test_a_block_is_scored_at_the_leaves_that_its_examples_reach_one_by_one(depth, width):
+    tree, bins, leaves = random_tree(depth, width)
+    assert np.array_equal(binned_forest.Block(bins, width).leaves(binned_forest.Route(tree, 0, width)), leaves)
