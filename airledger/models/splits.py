@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators.keys import Key, join_on
 from airledger.operators.ordering import group_offsets
-from airledger.session import checkpointed, set_aside
+from airledger.session import set_aside
 
 TRAIN_SHARE = Fraction(4, 5)
 
@@ -61,7 +61,7 @@ def split_by_position(examples: DataFrame, share: Fraction = TRAIN_SHARE, number
 
 def split_by_date(examples: DataFrame, share: Fraction = TRAIN_SHARE) -> Split:
     """Train on the earliest of the distinct dates, which holds out the latest days everywhere."""
-    examples = checkpointed(examples)
+    examples = set_aside(examples, "examples")
     day_number = F.unix_date("date")
     per_date = sorted(examples.groupBy(day_number).count().collect())
     training_dates = dict(per_date[: int(len(per_date) * share)])

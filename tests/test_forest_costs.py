@@ -120,3 +120,9 @@ def test_the_challenger_is_fitted_while_the_forest_grows(store, daily, monkeypat
 def test_a_block_is_scored_at_the_leaves_that_its_examples_reach_one_by_one(depth, width):
     tree, bins, leaves = random_tree(depth, width)
     assert np.array_equal(binned_forest.Block(bins, width).leaves(binned_forest.Route(tree, 0, width)), leaves)
+
+
+def test_a_split_by_date_keeps_its_examples_compactly(daily, bytes_kept):
+    split = splits.split_by_date(training_examples(daily))
+    assert (split.n_train, split.train.count(), split.test.count()) == (32 * LOCATIONS, 32 * LOCATIONS, 9 * LOCATIONS)
+    assert 0 < bytes_kept() < 16 * EXAMPLES
