@@ -16,7 +16,7 @@ from airledger.models.pipelines import FeatureModel
 from airledger.models.regression import ForestSettings, fit_forest
 from airledger.models.splits import Split
 from airledger.operators.daily import real_rows
-from airledger.session import checkpointed, concurrently, set_aside
+from airledger.session import concurrently, set_aside
 
 
 def holdout_scores(split: Split, **models: FeatureModel) -> DataFrame:
@@ -68,7 +68,7 @@ def learning_curve(
     On those examples it is compared with their mean target, and on all later ones with ``lag1``. A
     number that leaves no later example has no row.
     """
-    examples, day = checkpointed(examples), F.unix_date("date")
+    examples, day = set_aside(examples, "examples"), F.unix_date("date")
     per_date = sorted(examples.groupBy(day).agg(F.count("*"), F.sum("target")).collect())
 
     def score(days: int) -> DataFrame:

@@ -15,6 +15,7 @@ from airledger.models import binned_forest, evaluation, splits
 from airledger.models.regression import ForestSettings, fit_forest
 from airledger.operators.features import training_examples
 from airledger.session import shared_folder
+from airledger.sources.tables import DAILY
 from tests.probes import work_of
 from tests.rows import values
 
@@ -126,3 +127,9 @@ def test_a_split_by_date_keeps_its_examples_compactly(daily, bytes_kept):
     split = splits.split_by_date(training_examples(daily))
     assert (split.n_train, split.train.count(), split.test.count()) == (32 * LOCATIONS, 32 * LOCATIONS, 9 * LOCATIONS)
     assert 0 < bytes_kept() < 16 * EXAMPLES
+
+
+def test_a_learning_curve_keeps_its_examples_compactly(daily, bytes_kept):
+    curve = evaluation.learning_curve(training_examples(daily), (7,), BINNED)
+    assert values(curve, "n_train", "n_test") == [(7 * LOCATIONS, 34 * LOCATIONS)]
+    assert 0 < bytes_kept() < 16 * EXAMPLES
