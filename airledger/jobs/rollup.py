@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_date
 from airledger.jobs.ingest import sifted
-from airledger.operators.calendar import DayRange, any_of, cover, distinct_days, on_days_of
+from airledger.operators import bloom
+from airledger.operators.calendar import DayRange, any_of, collectable, cover, on_days_of
 from airledger.operators.daily import (
     LOOKBACK,
     count_per_day,
@@ -54,12 +55,20 @@ def rebuild_days(store: Store) -> Written:
         return store.write(DAILY, roll_up(store.read(OBSERVATIONS)))
 
 
-def days_after(store: Store, new: DataFrame, readings: DataFrame, days: Collection[date]) -> DataFrame:
+def days_after(
+    store: Store, new: DataFrame, readings: DataFrame, days: Collection[date], count: int | None = None
+) -> DataFrame:
     """The daily rows on which ``readings`` fall, as they will be once the ``new`` ones among those are stored.
 
     The readings lie on ``days``, however old. Neither table's write has to wait for the other's.
+    Late readings touch many days at few locations each. Given their ``count``, a Bloom filter keeps the
+    other locations' readings of those days from being rolled up and shuffled.
     """
-    return recompute_days(store.layout(OBSERVATIONS).rows_on(days).union(OBSERVATIONS.conform(new)), readings)
+    stored = store.layout(OBSERVATIONS).rows_on(days)
+    if count:
+        day_key = F.xxhash64("location_id", utc_date("timestamp_utc"))
+        stored = bloom.possibly_matching(stored, OBSERVATIONS.conform(readings), day_key, count)
+    return recompute_days(stored.union(OBSERVATIONS.conform(new)), readings)
 
 
 def load_with_days(
@@ -70,7 +79,8 @@ def load_with_days(
     Returns the readings that were added, and the daily rows.
     """
     with store.transaction(), sifted(store, readings, order) as batch, cached(batch.new) as new:
-        repaired = days_after(store, new, new, distinct_days(new, utc_date("timestamp_utc")))
+        days, count = new.agg(F.collect_set(collectable(utc_date("timestamp_utc"))), F.count("*")).first()
+        repaired = days_after(store, new, new, set(days), count)
         written = store.write_all({DAILY: repaired, OBSERVATIONS: new, REJECTED_READINGS: batch.refused})
     return written[OBSERVATIONS], written[DAILY]
 

@@ -34,10 +34,19 @@ def possibly_matching(rows: DataFrame, members: DataFrame, key: Column, expected
 
     ``rows`` are not shuffled, and none comes twice. Those with the same key pass or fail together.
     """
+    return _asked(rows, members, key, expected, "left_semi")
+
+
+def surely_lacking(rows: DataFrame, members: DataFrame, key: Column, expected: int) -> DataFrame:
+    """Exactly the ``rows`` that :func:`possibly_matching` leaves out, also without shuffling them."""
+    return _asked(rows, members, key, expected, "left_anti")
+
+
+def _asked(rows: DataFrame, members: DataFrame, key: Column, expected: int, how: str) -> DataFrame:
     blocks = min(max(math.ceil(expected * BITS_PER_KEY / _BLOCK_BITS), 1), MAX_BLOCKS)
     place = {"_bloom_block": F.pmod(F.xxhash64(key), F.lit(blocks)), "_bloom_hash": F.xxhash64(F.lit(1), key)}
     words = (F.expr(f"bit_or({mask}) AS _bloom_{word}") for word, mask in enumerate(_MASKS))
     bits = members.withColumns(place).groupBy("_bloom_block").agg(*words).withColumnRenamed("_bloom_block", "_bloom_at")
     all_set = " AND ".join(f"_bloom_{word} & {mask} != 0" for word, mask in enumerate(_MASKS))
     is_hit = F.expr(f"_bloom_block = _bloom_at AND {all_set}")
-    return rows.withColumns(place).join(F.broadcast(bits), is_hit, "left_semi").drop(*place)
+    return rows.withColumns(place).join(F.broadcast(bits), is_hit, how).drop(*place)

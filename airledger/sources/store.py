@@ -22,6 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.operators import bloom
 from airledger.operators.calendar import DayRange, cover, is_among
 from airledger.operators.keys import compare_with, difference, lacking, unseen
 from airledger.session import concurrently, observed, prepare
@@ -254,20 +255,31 @@ class Store:
             self._manifest["progress"][name] = position
 
     def _upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Write anew the days on which a stored row changes, and append to the others the rows that they lack."""
+        """Write anew the days on which a stored row changes, and append to the others the rows that they lack.
+
+        Changes too many to broadcast go into a Bloom filter, so only the stored rows that they may replace are joined.
+        """
         self.create(table)
         before, changes = self.layout(table), self.stage(table, rows)
         if not changes.count:
             return changes
         are_few = changes.count <= MAX_BROADCAST_CHANGES
         offered = F.broadcast(changes.rows) if are_few else changes.rows
+        sieve = {"members": changes.rows, "key": F.xxhash64(*table.key), "expected": changes.count}
         renewed, repeated = changes.days, set()
+
+        def contested(stored: DataFrame) -> DataFrame:
+            return stored if are_few else bloom.possibly_matching(stored, **sieve)
+
         if table.time_column:
-            pairs = compare_with(before.rows_on(changes.days), offered, table.key)
+            pairs = compare_with(contested(before.rows_on(changes.days)), offered, table.key)
             renewed, repeated = _split(dict(pairs.groupBy(row_day(table)).agg(F.bool_or("differs")).collect()))
-        fresh = unseen(changes.rows, before.rows_on(repeated), table.key) if repeated else changes.rows
+        fresh = unseen(changes.rows, contested(before.rows_on(repeated)), table.key) if repeated else changes.rows
 
-        kept = lacking(before.rows_on(renewed), offered, table.key)
+        rewritten = before.rows_on(renewed)
+        kept = lacking(contested(rewritten), offered, table.key)
+        if not are_few:
+            kept = kept.union(bloom.surely_lacking(rewritten, **sieve))
         if are_few and _lie_in_large_files(before, renewed):
             dealt = kept.withColumn("day", row_day(table)).union(_dealt(table, fresh))
         else:
