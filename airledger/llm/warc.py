@@ -21,7 +21,7 @@ from airledger.llm.tasks import Batches, slices
 
 _END_OF_RECORD = "\r\n\r\n"
 _VERSION_PREFIX = "WARC/1."
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(rb"\nContent-Length[ \t]*:\s*0*([0-9]{1,18})[ \t\r]*\n", re.IGNORECASE)
 
@@ -37,17 +37,21 @@ class Message(NamedTuple):
     def parse(cls, data: bytes) -> Message:
         """Fields keep their order, spelling and repeats. Without a blank line there is no body."""
         head, body, *_ = *_BLANK_LINE.split(data, maxsplit=1), b""
-        first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
-        fields = [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
+        text = head.decode(errors="replace")
+        first_line, *lines = (_FOLD.sub(" ", text) if "\n " in text or "\n\t" in text else text).split("\n")
+        fields = [(name.strip(), value.strip()) for name, _, value in [line.partition(":") for line in lines]]
         return cls(first_line.strip(), fields, body)
 
+    def by_name(self) -> dict[str, str]:
+        """The first value of each field, by its name in lower case."""
+        return {name.lower(): value for name, value in reversed(self.fields)}
+
     def get(self, name: str, default: str | None = None) -> str | None:
         """The first field of that name, in any case."""
-        name = name.lower()
-        return next((value for field, value in self.fields if field.lower() == name), default)
+        return self.by_name().get(name.lower(), default)
 
     def __bytes__(self) -> bytes:
-        lines = [self.first_line, *(f"{name}: {value}" for name, value in self.fields), "", ""]
+        lines = [self.first_line, *[f"{name}: {value}" for name, value in self.fields], "", ""]
         return "\r\n".join(lines).encode() + self.body
 
 
@@ -84,10 +88,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return fragments.mapInArrow(_reassemble, "file string, record binary")
 
 
-def write_records(records: DataFrame, path: str) -> None:
-    """Write the non-null values of the column ``record`` to a new folder of gzipped WARC files, one per partition."""
+def write_records(records: DataFrame, path: str, *, short_lived: bool = False) -> None:
+    """Write the non-null values of the column ``record`` to a new folder of gzipped WARC files, one per partition.
+
+    Compressing is most of the cost. Files that are ``short_lived`` get gzip's fastest level, and are a little larger.
+    """
     raw = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
-    raw.write.text(path, compression="gzip", lineSep=_END_OF_RECORD)
+    writer = raw.write.option("zlib.compress.level", "BEST_SPEED") if short_lived else raw.write
+    writer.text(path, compression="gzip", lineSep=_END_OF_RECORD)
 
 
 def _reassemble(batches: Batches, batch_bytes: int = 8 << 20) -> Batches:

@@ -6,6 +6,7 @@ import json
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import zstandard
@@ -21,6 +22,7 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _META_CHARSET = re.compile(rb"<meta\s[^<>]*?charset[^<>]*", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\n]*|\r)?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
+_JSON = json.JSONEncoder(check_circular=False)
 
 # So few compressed bytes cannot inflate to more than some 32 MB before their size is checked.
 _INFLATED_AT_ONCE = 1024
@@ -43,6 +45,17 @@ class _Derived(NamedTuple):
     record: bytes | None = None
 
 
+class _Source(NamedTuple):
+    """What a response's derivatives all say about it."""
+
+    record_id: str
+    date: str | None
+    target_uri: str | None
+    digest: str
+    intact: bool | None
+    problem: str | None
+
+
 def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int | None = 1 << 28) -> DataFrame:
     """For each response in the column ``record``, a ``metadata`` record and, if it holds text, a ``conversion``.
 
@@ -68,86 +81,89 @@ def build_derivatives(records: DataFrame, *carried: str, max_page_bytes: int | N
 
 def _derive(data: bytes | None, max_page_bytes: int | None) -> list[_Derived]:
     source = Message.parse(data or b"")
-    if not source.first_line.startswith("WARC/") or not source.get("WARC-Record-ID"):
+    warc = source.by_name()
+    if not source.first_line.startswith("WARC/") or not warc.get("warc-record-id"):
         return [_Derived(problem="not a WARC record")]
-    if source.get("Content-Length", "?").lstrip("0") != str(len(source.body)).lstrip("0"):
+    if warc.get("content-length", "?").lstrip("0") != str(len(source.body)).lstrip("0"):
         return [_Derived(problem="the block is not of its declared length")]
-    if source.get("WARC-Type", "").lower() != "response":
+    if warc.get("warc-type", "").lower() != "response":
         return []
 
     is_http = source.body.startswith(b"HTTP/")
     response = Message.parse(source.body) if is_http else Message("", [], source.body)
-    declared = source.get("WARC-Payload-Digest")
-    checks = {digest_holds(declared, response.body), digest_holds(source.get("WARC-Block-Digest"), source.body)}
-    about = _Derived(
-        refers_to=source.get("WARC-Record-ID"),
-        target_uri=source.get("WARC-Target-URI"),
-        source_digest=declared or digest(response.body),
-        source_intact=None if checks == {None} else False not in checks,
-    )
+    http = response.by_name()
+    content_type = (http if is_http else warc).get("content-type", "")
     try:
-        page = _page(response, (response if is_http else source).get("Content-Type", ""), max_page_bytes)
+        page, problem = _page(response.body, http, content_type, max_page_bytes), None
     except (ValueError, zlib.error, zstandard.ZstdError) as error:
-        page, about = None, about._replace(problem=f"unreadable payload: {error}")
-
+        page, problem = None, f"unreadable payload: {error}"
+
+    declared = warc.get("warc-payload-digest")
+    checks = {digest_holds(declared, response.body), digest_holds(warc.get("warc-block-digest"), source.body)}
+    about = _Source(
+        record_id=warc["warc-record-id"],
+        date=warc.get("warc-date"),
+        target_uri=warc.get("warc-target-uri"),
+        digest=declared or digest(response.body),
+        intact=None if checks == {None} else False not in checks,
+        problem=problem,
+    )
     summary = {
         "warc_headers": source.fields,
         "http_status": response.first_line,
         "http_headers": response.fields,
-        "payload_digest": about.source_digest,
+        "payload_digest": about.digest,
         "payload_length": len(response.body),
         "title": page and page.title,
         "links": page and page.links,
     }
-    metadata = _record(source, about, "metadata", "application/json", json.dumps(summary))
+    metadata = _record(about, "metadata", "application/json", _JSON.encode(summary))
     if page is None:
         return [metadata]
     concurrent = ("WARC-Concurrent-To", metadata.record_id)
-    return [metadata, _record(source, about, "conversion", "text/plain; charset=utf-8", page.text, concurrent)]
+    return [metadata, _record(about, "conversion", "text/plain; charset=utf-8", page.text, concurrent)]
 
 
-def _record(source: Message, about: _Derived, kind: str, media: str, text: str, *more: tuple[str, str]) -> _Derived:
+def _record(about: _Source, kind: str, media: str, text: str, *more: tuple[str, str]) -> _Derived:
+    refers_to, date, target_uri, source_digest, intact, problem = about
     block = text.encode(errors="replace")
     block_digest = digest(block)
-    record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{about.refers_to} {kind} {block_digest}').urn}>"
-    date = source.get("WARC-Date")
+    record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers_to} {kind} {block_digest}').urn}>"
     fields = [
         ("WARC-Type", kind),
         ("WARC-Record-ID", record_id),
         ("WARC-Date", date),
-        ("WARC-Target-URI", about.target_uri),
-        ("WARC-Refers-To", about.refers_to),
+        ("WARC-Target-URI", target_uri),
+        ("WARC-Refers-To", refers_to),
         *more,
-        ("WARC-Source-Payload-Digest", about.source_digest),
+        ("WARC-Source-Payload-Digest", source_digest),
         ("WARC-Block-Digest", block_digest),
         ("Content-Type", media),
         ("Content-Length", str(len(block))),
     ]
-    record = Message("WARC/1.1", [field for field in fields if field[1] is not None], block)
-    return about._replace(warc_type=kind, record_id=record_id, block_digest=block_digest, record=bytes(record))
+    record = bytes(Message("WARC/1.1", [field for field in fields if field[1] is not None], block))
+    return _Derived(kind, record_id, refers_to, target_uri, block_digest, source_digest, intact, problem, record)
 
 
-def _page(response: Message, content_type: str, max_bytes: int | None) -> Page | None:
+def _page(body: bytes, http: dict[str, str], content_type: str, max_bytes: int | None) -> Page | None:
     """What an HTML or plain-text payload says. One without a type is taken for HTML if it starts with a tag."""
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in ("", "text/plain", *_HTML_TYPES):
         return None
-    payload = _payload(response, max_bytes)
+    payload = _payload(body, http, max_bytes)
     if media_type == "text/plain":
-        return Page(_decoded(payload, content_type))
+        return Page(_decoded(payload, _charsets(content_type)))
     if not media_type and not payload.lstrip().startswith(b"<"):
         return None
-    declared = b" ".join(_META_CHARSET.findall(payload)).decode("latin-1")
-    return read_page(_decoded(payload, f"{content_type} {declared}"))
+    return read_page(_decoded(payload, _charsets(content_type, payload)))
 
 
-def _payload(response: Message, max_bytes: int | None) -> bytes:
+def _payload(body: bytes, http: dict[str, str], max_bytes: int | None) -> bytes:
     """The body without its transfer and content encodings."""
-    body = response.body
-    if "chunked" in response.get("Transfer-Encoding", "").lower() and body:
+    if "chunked" in http.get("transfer-encoding", "").lower() and body:
         body = _unchunked(body)
 
-    for encoding in reversed(response.get("Content-Encoding", "").lower().replace(",", " ").split()):
+    for encoding in reversed(http.get("content-encoding", "").lower().replace(",", " ").split()):
         if body and encoding != "identity":
             body = _inflated(body, encoding, max_bytes)
     return body
@@ -194,9 +210,16 @@ def _decompressor(encoding: str, magic: bytes):
     return zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header or encoding != "deflate" else -zlib.MAX_WBITS)
 
 
-def _decoded(payload: bytes, declarations: str) -> str:
+def _charsets(content_type: str, html: bytes = b"") -> Iterator[str]:
+    """The charsets of the header, then those of the page, which is searched only as far as they are asked for."""
+    yield from _CHARSET.findall(content_type)
+    for element in _META_CHARSET.finditer(html):
+        yield from _CHARSET.findall(element[0].decode("latin-1"))
+
+
+def _decoded(payload: bytes, charsets: Iterator[str]) -> str:
     """By the first declared charset that is known, or else as UTF-8."""
-    for charset in _CHARSET.findall(declarations):
+    for charset in charsets:
         try:
             return payload.decode(charset, errors="replace").removeprefix("\N{BYTE ORDER MARK}")
         except (LookupError, UnicodeError):

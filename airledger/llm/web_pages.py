@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import compress
 from typing import NamedTuple
 
 # Each alternative ends at the end of the page at the latest, so nothing is scanned twice.
@@ -11,8 +12,8 @@ from typing import NamedTuple
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (script|style|title|template|noscript)(?=[\s/>])(?!(?:[^>]*[\s"'])?/>)[^>]*+>?(.*?)(?:</\1\s*>|\Z)
-      | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | (?=[stn])(script|style|title|template|noscript)(?=[\s/>])(?!(?:[^>]*[\s"'])?/>)[^>]*+>?(.*?)(?:</\1\s*>|\Z)
+      | (/?[a-z][^\s/>]*+)(?:>|((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)
       | [!?/][^>]*+>?
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -24,6 +25,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+_INLINE_TAGS = _INLINE | {f"/{name}" for name in _INLINE}
 
 
 class Page(NamedTuple):
@@ -36,21 +38,26 @@ class Page(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Block elements end lines, white space collapses, and scripts, styles and comments are left out."""
-    first, *parts = _MARKUP.split(html)
-    lines, title, links = [[first]], None, []
-    for hidden, content, tag, attributes, text in zip(*[iter(parts)] * 5):
-        if tag:
-            name = tag.lstrip("/").lower()
-            if attributes and (target := _TARGET.search(attributes)):
-                links.append((name, unescape(target[target.lastindex])))
-            if name not in _INLINE and lines[-1]:
-                lines.append([])
-        elif hidden and title is None and hidden.lower() == "title":
-            title = _tidy(content)
-        if text:
-            lines[-1].append(text)
-    return Page("\n".join(filter(None, (_tidy("".join(line)) for line in lines))), title, tuple(links))
+    parts = _MARKUP.split(html)
+    texts, hidden, contents, tags, attributes = parts[::5], parts[1::5], parts[2::5], parts[3::5], parts[4::5]
+    titles = [content for name, content in compress(zip(hidden, contents), hidden) if name.lower() == "title"]
+    links = [
+        (tag.lstrip("/").lower(), unescape(target[target.lastindex]))
+        for tag, written in compress(zip(tags, attributes), attributes)
+        if (target := _TARGET.search(written))
+    ]
+    return Page(_visible_text(texts, tags), _tidy(titles[0]) if titles else None, tuple(links))
+
+
+def _visible_text(texts: list[str], tags: list[str | None]) -> str:
+    """The ``texts`` around ``tags`` as lines. Only a tag ends one; a line feed in a text is white space."""
+    pieces = [""] * (len(texts) + len(tags))
+    pieces[::2] = [text and text.replace("\n", " ") for text in texts]
+    pieces[1::2] = ["\n" if tag and tag.lower() not in _INLINE_TAGS else "" for tag in tags]
+    return "\n".join([tidied for line in "".join(pieces).split("\n") if line and (tidied := _tidy(line))])
 
 
 def _tidy(text: str) -> str:
-    return " ".join(unescape(text).split())
+    text = unescape(text).strip()
+    # The space is the only printable white space, so such a text need not be cut into words.
+    return text if "  " not in text and text.isprintable() else " ".join(text.split())

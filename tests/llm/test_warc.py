@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import io
 import json
+import sys
+import tracemalloc
 import zlib
 from contextlib import suppress
 from http.client import HTTPException, HTTPResponse
@@ -55,6 +57,30 @@ def test_pages_become_their_visible_text(html, text):
     assert read_page(html).text == text
 
 
+def test_every_kind_of_white_space_collapses_and_only_tags_end_lines():
+    for space in (*filter(str.isspace, map(chr, range(sys.maxunicode + 1))), "&#10;", "&NewLine;", "&nbsp;"):
+        html = "<title>_a_b_</title><P>_one_two_</P>_<p>three__four<B>_</B>_five".replace("_", space)
+        assert read_page(html) == ("one two\nthree four five", "a b", ())
+
+
+def test_tidy_prose_is_not_cut_into_words():
+    text = prose(1, 100_000)
+    html = f"<p>{text}</p>"
+    tracemalloc.start()
+    try:
+        page = read_page(html)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert page.text == text and peak < 5 * sys.getsizeof(text)
+
+
+def test_the_first_of_repeated_fields_counts_in_any_case():
+    message = Message.parse(b"HTTP/1.1 200 OK\nVary: a,\r\n\tb\r\nVARY: c\r\nAge: 1\r\n\nbody\r\n\r\n")
+    assert message.by_name() == {"vary": "a, b", "age": "1"}
+    assert (message.get("vArY"), message.get("Date", "none"), message.body) == ("a, b", "none", b"body\r\n\r\n")
+
+
 def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     body = "<title>A &amp; B</title><p>Grüße <a HREF='/x?a=1&amp;b=2'>here</a><img src=i.png>".encode()
     headers = "Content-Type: text/html\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2;\r\n Path=/"
@@ -124,6 +150,18 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path):
     assert sorted(row.record for row in read_records(spark, str(tmp_path / "out")).collect()) == sorted(values * 3)
 
 
+def test_short_lived_files_hold_the_same_records_less_tightly(spark, tmp_path):
+    values, sizes = [response(prose(number, 900).encode()) for number in range(40)], {}
+    source = records(spark, values).coalesce(1)
+    for name in ("before", "short", "after"):
+        write_records(source, str(tmp_path / name), short_lived=name == "short")
+        (file,) = (tmp_path / name).glob("*.gz")
+        assert gzip.decompress(file.read_bytes()) == b"".join(value + b"\r\n\r\n" for value in values)
+        sizes[name] = file.stat().st_size
+    assert sizes["before"] == sizes["after"] < sizes["short"] < 1.3 * sizes["before"]
+    assert [row.record for row in read_records(spark, str(tmp_path / "short")).collect()] == values
+
+
 @pytest.mark.parametrize("split_bytes", [997, 4096, 1 << 27])
 def test_quoted_records_stay_inside_theirs_at_any_split_size(spark, tmp_path, split_bytes):
     values = [response(prose(n, 90).encode() + b"\r\n\r\n" + response(b"quoted %d" % n) * (n % 3)) for n in range(100)]
