@@ -67,7 +67,7 @@ _OPTIONS = {
     "model": {"required": True, "help": "folder of a fitted model that pyspark.ml has saved"},
     "as-name": {"required": True, "help": "the model name that its forecasts will carry"},
     "prediction-column": {"default": "prediction", "help": "the column in which the model predicts"},
-    "url": {"required": True, "help": "JDBC address of the database"},
+    "url": {"required": True, "help": "JDBC address of the database, or sqlite:PATH"},
     "schema": {"help": "the database's schema that holds the tables"},
     "user": {"help": f"the database's user, whose password is taken from ${_PASSWORD}"},
     "connections": {"type": int, "default": Database.connections, "help": "most connections for one table"},
